@@ -17,6 +17,11 @@ def listed(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def text_schema(names: Iterable[str]) -> str:
+    """A schema in which each of the names is a text column."""
+    return ", ".join(f"{quoted(name)} string" for name in names)
+
+
 def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """The names, numbered where Spark, which ignores case, could not tell them apart."""
     seen = {name.lower() for name in taken}

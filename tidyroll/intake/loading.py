@@ -6,27 +6,28 @@ from pyspark.sql import functions as F
 from tidyroll.datasets import DATASETS, ROW_NO
 from tidyroll.session import side_by_side
 from tidyroll.sources.records import dataset_rows, header_names, named_fields, with_usual_columns
-from tidyroll.sources.uploads import admitted
+from tidyroll.sources.uploads import CSV_DATASETS, admitted
 
 OTHER_DATASETS = "other_datasets"
 
 
 def store_datasets(files: DataFrame, folder: str) -> None:
-    """Overwrite a Parquet table for each dataset in the opened files, named after it.
+    """Overwrite a Parquet table for each dataset in the opened CSV files, named after it.
 
     A table has `file_id`, `record_no` and a column for each header name. Records of datasets that
-    the programme does not know go to `other_datasets`, partitioned by dataset, with their fields in
-    a map. `files` is read several times.
+    are not expected as CSV go to `other_datasets`, partitioned by dataset, with their fields in a
+    map. `files` is read several times.
     """
     found = header_names(files)
+    expected = [dataset.name for dataset in CSV_DATASETS]
 
     def store(name: str) -> None:
         if name == OTHER_DATASETS:
-            unknown = admitted(files).where(~F.col("dataset").isin(*DATASETS))
+            unknown = admitted(files).where(~F.col("dataset").isin(expected))
             writer = named_fields(unknown, "dataset", "file_id").write.partitionBy("dataset")
         else:
             rows = dataset_rows(files, DATASETS[name], with_usual_columns(DATASETS[name], found[name]))
             writer = rows.select(f"{ROW_NO}.*", "*").drop(ROW_NO).write
         writer.mode("overwrite").parquet(f"{folder}/{name}")
 
-    list(side_by_side(files.sparkSession, store, [*filter(found.get, found), OTHER_DATASETS]))
+    list(side_by_side(files.sparkSession, store, [*filter(found.get, expected), OTHER_DATASETS]))

@@ -19,7 +19,11 @@ MISSING = 0
 
 _SHARED_PIECE = "exists(a.pieces, piece -> length(piece) > 1 AND array_contains(b.pieces, piece))"
 _ABBREVIATED = "a.initials = b.initials AND exists(concat(a.pieces, b.pieces), piece -> length(piece) = 1)"
-_TYPO = "levenshtein(a.name, b.name, 2) >= 0 OR levenshtein(array_join(a.pieces, ' '), array_join(b.pieces, ' '), 2) >= 0"
+_TYPO = (
+    "levenshtein(a.name, b.name, 2) >= 0"
+    " OR levenshtein(array_join(a.pieces, ' '), array_join(b.pieces, ' '), 2) >= 0"
+)
+_SAME_AGE = "abs(year(try_cast(a.birth_date AS date)) - year(try_cast(b.birth_date AS date))) <= 1"
 _DATE_SLIP = (
     "levenshtein(a.birth_date, b.birth_date, 1) >= 0"
     " OR sort_array(split(a.birth_date, '-')) = sort_array(split(b.birth_date, '-'))"
@@ -28,13 +32,16 @@ _DATE_SLIP = (
 # Per field, SQL conditions on profiles `a` and `b` for levels 2 and up, from the weakest to the strongest.
 AGREEMENTS = {
     "name": (_SHARED_PIECE, f"{_SHARED_PIECE} AND {_ABBREVIATED}", _TYPO, "a.name = b.name"),
-    "birth_date": (_DATE_SLIP, "a.birth_date = b.birth_date"),
+    "birth_date": (_SAME_AGE, _DATE_SLIP, "a.birth_date = b.birth_date"),
     "town": ("a.town = b.town",),
     "emails": ("arrays_overlap(a.emails, b.emails)",),
     "phones": ("arrays_overlap(a.phones, b.phones)",),
 }
 LEVEL_COUNTS = {field: len(conditions) + 2 for field, conditions in AGREEMENTS.items()}
 
+# From this level on, two names could be the same one written differently.
+SAME_NAME_FROM = 3
+
 
 def build_profiles(roster: DataFrame, responses: DataFrame) -> DataFrame:
     """What is known of each fellow, in comparable form. Dummy contacts and default dates count as unknown."""

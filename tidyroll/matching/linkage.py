@@ -1,8 +1,10 @@
 """Deduplicating the roster without labels.
 
-This is the model of Fellegi and Sunter, "A theory for record linkage" (JASA 1969). How often
-strangers agree in a field is measured on random pairs. How often one person's records agree, and
-how many such pairs there are, is learned from candidate pairs by expectation maximisation.
+This is the model of Fellegi and Sunter, "A theory for record linkage" (JASA 1969), with Winkler's
+third class of pairs. Members of a household share a surname, a town and a phone all at once, and
+with two classes they would pass for one person. How often strangers agree in a field is measured
+on random pairs. How often matches and relatives do, and how many there are, is learned from the
+candidate pairs by expectation maximisation.
 """
 
 import numpy as np
@@ -10,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from tidyroll.datasets import ROW_NO
 from tidyroll.matching.clusters import with_components
-from tidyroll.matching.comparison import LEVEL_COUNTS, MISSING, compare, with_profiles
-from tidyroll.matching.weights import MatchWeights
+from tidyroll.matching.comparison import LEVEL_COUNTS, MISSING, SAME_NAME_FROM, compare, with_profiles
+from tidyroll.matching.weights import Weights, match_probability
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.edit_distance import near_pairs
 from tidyroll.operators.groups import later_repeats, with_group
@@ -32,7 +34,7 @@ def link_people(profiles: DataFrame, threshold: float = 0.5) -> DataFrame:
     fellows = profiles.count()
     strangers = compare(_random_pairs(profiles, fellows))
     weights = learn_without_labels(_patterns(candidates), _patterns(strangers), fellows * (fellows - 1) / 2)
-    scored = candidates.withColumn("probability", weights.probability())
+    scored = candidates.withColumn("probability", match_probability(*weights))
 
     links = scored.where(f"probability >= {threshold}").select("left_row_no", "right_row_no")
     people = with_group(with_components(profiles.select(ROW_NO, "fellow_id"), links), ["component"])
@@ -44,44 +46,56 @@ def link_people(profiles: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pairs that agree in two respects, since no single field can outweigh the odds against a match.
+    """The pairs worth comparing, as `left_row_no` below `right_row_no`.
 
-    One is a birth date or a contact; the other an equal, abbreviated or mistyped name, or for a
-    contact the birth date. An equal name in the same town counts too. Fellows who agree exactly are
-    paired with the first of them only, which connects them all at a cost linear in their number.
+    They share a contact, or a town and a name, or a birth date and an equal, abbreviated or mistyped
+    name. Fellows who agree exactly are paired with the first of them only, which connects them all
+    at a cost linear in their number.
     """
     anchors = "array_append(ifnull(shared_contacts, array()), 'born:' || birth_date)"
     anchored = drop_missing(profiles.selectExpr("*", f"explode({anchors}) AS anchor"), "anchor")
     details = """
-        concat(array('name:' || name, nullif('born:' || birth_date, anchor)),
-               transform(filter(pieces, piece -> length(piece) > 1), piece -> initials || ' ' || piece))"""
+        concat(array('name:' || name),
+               transform(filter(pieces, piece -> length(piece) > 1), piece -> initials || ' ' || piece),
+               if(anchor LIKE 'born:%', array(), array('', 'born:' || birth_date)))"""
     keys = anchored.selectExpr(ROW_NO, "anchor", f"explode({details}) AS detail").union(
         profiles.selectExpr(ROW_NO, "'town:' || town", "name")
     )
     hashed = drop_missing(keys, "anchor", "detail").selectExpr(ROW_NO, "xxhash64(anchor, detail) AS key")
     exact = later_repeats(hashed, ["key"]).selectExpr("first.row_no AS left_row_no", f"{ROW_NO} AS right_row_no")
 
-    spellings = summarise(drop_missing(anchored, "name"), ["anchor", "name"], row_no=f"min({ROW_NO})")
-    near = near_pairs(materialise(spellings, "spellings"), "name", block=["anchor"])
-    return exact.union(near.selectExpr("least(left.row_no, right.row_no)", "greatest(left.row_no, right.row_no)")).distinct()
+    # A slip in a first letter or a space can reorder the sorted key, so the name as typed is tried too.
+    forms = anchored.selectExpr(ROW_NO, "anchor", "explode(array(name, array_join(pieces, ' '))) AS form")
+    spellings = summarise(forms.where("form != ''"), ["anchor", "form"], row_no=f"min({ROW_NO})")
+    near = near_pairs(materialise(spellings, "spellings"), "form", block=["anchor"]).selectExpr(
+        "least(left.row_no, right.row_no)", "greatest(left.row_no, right.row_no)"
+    )
+    return exact.union(near).where("left_row_no < right_row_no").distinct()
 
 
-def learn_without_labels(candidates: np.ndarray, strangers: np.ndarray, all_pairs: float) -> MatchWeights:
-    """Fit the weights from two tables whose rows are a combination of levels followed by its count.
+def learn_without_labels(candidates: np.ndarray, strangers: np.ndarray, all_pairs: float) -> list[Weights]:
+    """The weights of matches and of relatives, from tables of level combinations followed by their counts.
 
-    Pairs that are not candidates are taken to be strangers.
+    Pairs that are not candidates are taken to be strangers. To begin with, so as to tell the two
+    classes apart, a candidate is a match if its names could be the same, and relatives otherwise.
     """
     levels, counts = candidates[:, :-1], candidates[:, -1]
     by_chance = _log_shares(strangers[:, :-1], strangers[:, -1])
-    matches = counts.astype(float)
+    same_name = levels[:, list(LEVEL_COUNTS).index("name")] >= SAME_NAME_FROM
+    members = counts * np.array([same_name, ~same_name], dtype=float)
     for _ in range(_MAX_ITERATIONS):
-        prior = np.log((matches.sum() + 0.5) / (all_pairs - matches.sum() + 0.5))
-        fields = [same - chance for same, chance in zip(_log_shares(levels, matches), by_chance)]
-        log_odds = prior + sum(weights[column] for weights, column in zip(fields, levels.T))
-        before, matches = matches, counts / (1 + np.exp(-log_odds))
-        if np.allclose(before, matches):
+        classes = [
+            Weights(
+                float(np.log((pairs.sum() + 0.5) / (all_pairs - members.sum() + 0.5))),
+                [(own - chance).tolist() for own, chance in zip(_log_shares(levels, pairs), by_chance)],
+            )
+            for pairs in members
+        ]
+        odds = np.exp([kind.prior + sum(map(np.take, kind.fields, levels.T)) for kind in classes])
+        before, members = members, counts * odds / (1 + odds.sum(axis=0))
+        if np.allclose(before, members):
             break
-    return MatchWeights(float(prior), [weights.tolist() for weights in fields])
+    return classes
 
 
 def _log_shares(levels: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -95,7 +109,7 @@ def _log_shares(levels: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
 
 
 def _patterns(compared: DataFrame) -> np.ndarray:
-    """Pairs counted per combination of levels, of which there are only a few hundred."""
+    """Pairs counted per combination of levels, of which there are fewer than a thousand."""
     rows = sorted([*levels, pairs] for levels, pairs in compared.groupBy("levels").count().collect())
     return np.array(rows, dtype=np.int64).reshape(-1, len(LEVEL_COUNTS) + 1)
 

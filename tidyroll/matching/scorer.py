@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.matching.comparison import LEVEL_COUNTS, compare, with_profiles
-from tidyroll.matching.weights import MatchWeights
+from tidyroll.matching.weights import Weights, match_probability
 from tidyroll.operators.combine import summarise
 from tidyroll.storage import materialise
 
@@ -21,19 +21,19 @@ def score_suspects(suspects: DataFrame, profiles: DataFrame, held_out_from: date
     pairs = compare(with_profiles(suspects, profiles, "fellow_id"))
     pairs = materialise(pairs.withColumn("held_out", F.col("reviewed_at") >= F.lit(held_out_from)), "suspects")
     weights = learn_from_verdicts(pairs.where("NOT held_out AND same_person IS NOT NULL"))
-    return pairs.select("review_id", "held_out", "same_person", weights.probability().alias("score"))
+    return pairs.select("review_id", "held_out", "same_person", match_probability(weights).alias("score"))
 
 
-def learn_from_verdicts(judged: DataFrame) -> MatchWeights:
+def learn_from_verdicts(judged: DataFrame) -> Weights:
     """Fit a logistic regression on agreement levels; without both verdicts, every pair gets even odds.
 
-    There are only a few hundred combinations of levels, so the pairs are counted per combination
+    There are fewer than a thousand combinations of levels, so the pairs are counted per combination
     once, and the fit iterates over those weighted rows in a fixed order.
     """
     patterns = summarise(judged, ["levels", "same_person"], pairs="count(*)")
     patterns = materialise(patterns.repartition(1).sortWithinPartitions("levels", "same_person"), "patterns")
     if patterns.select("same_person").distinct().count() < 2:
-        return MatchWeights(0.0, [[0.0] * count for count in LEVEL_COUNTS.values()])
+        return Weights(0.0, [[0.0] * count for count in LEVEL_COUNTS.values()])
 
     indicators = (
         f"double(levels[{at}] = {level})" for at, count in enumerate(LEVEL_COUNTS.values()) for level in range(count)
@@ -42,4 +42,4 @@ def learn_from_verdicts(judged: DataFrame) -> MatchWeights:
     examples = patterns.withColumns({"features": features, "label": F.expr("double(same_person)")})
     model = LogisticRegression(weightCol="pairs", regParam=_REGULARISATION, tol=1e-4).fit(examples)
     coefficients = iter(model.coefficients.toArray().tolist())
-    return MatchWeights(model.intercept, [[next(coefficients) for _ in range(count)] for count in LEVEL_COUNTS.values()])
+    return Weights(model.intercept, [[next(coefficients) for _ in range(count)] for count in LEVEL_COUNTS.values()])

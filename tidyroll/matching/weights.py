@@ -1,4 +1,4 @@
-"""A model that turns agreement levels into the probability that a pair is one person."""
+"""Turning agreement levels into the probability that a pair is one person."""
 
 from dataclasses import dataclass
 
@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
-class MatchWeights:
-    """The log odds of a match before looking, and what each level of each field adds to them."""
+class Weights:
+    """The log odds of one kind of pair against strangers: before looking, and what each field's levels add."""
 
     prior: float
     fields: list[list[float]]
 
-    def probability(self) -> Column:
-        """The probability of a match for a row with `levels`."""
+    def log_odds(self) -> str:
+        """SQL for the log odds of a row with `levels`."""
         terms = [f"double({self.prior})"]
         for at, weights in enumerate(self.fields):
             terms.append(f"array({', '.join(f'double({weight})' for weight in weights)})[levels[{at}]]")
-        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+        return f"({' + '.join(terms)})"
+
+
+def match_probability(match: Weights, *rivals: Weights) -> Column:
+    """How likely a row with `levels` is a match, rather than strangers or one of the rival kinds of pair."""
+    against = (f"exp({other} - {match.log_odds()})" for other in ("0", *(rival.log_odds() for rival in rivals)))
+    return F.expr(f"1 / (1 + {' + '.join(against)})")

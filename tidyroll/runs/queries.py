@@ -14,7 +14,7 @@ from tidyroll.runs.uploads import run_upload_cleaning
 from tidyroll.runs.weekly import run_dataset_cleaning, run_identity_resolution, run_weekly_cleaning
 from tidyroll.session import summary_frame
 from tidyroll.sinks.csv_outputs import count_records, read_back, write_csv
-from tidyroll.sources.csv_files import in_source_order
+from tidyroll.sources.source_order import in_source_order
 from tidyroll.sources.tables import dataset_paths, read_table, table_path
 from tidyroll.storage import scratch_folder
 

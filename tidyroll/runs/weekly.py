@@ -63,15 +63,11 @@ def run_identity_resolution(
 
 def _load(spark: SparkSession, log: RunLog) -> dict[str, DataFrame]:
     """Load the run's inputs side by side, and log them in order up to the first that is refused."""
-    paths = log.record["inputs"]
-    names = [name for name in DATASETS if name in paths]
+    paths, raw = log.record["inputs"], {}
 
-    def load(name: str) -> tuple[DataFrame, int]:
-        table = load_dataset(spark, DATASETS[name], paths[name])
-        return table, table.count()
+    def load(name: str) -> tuple[str, int]:
+        raw[name] = load_dataset(spark, DATASETS[name], paths[name])
+        return name, raw[name].count()
 
-    raw = {}
-    for name, (table, rows) in zip(names, side_by_side(spark, load, names)):
-        log.loaded(name, rows)
-        raw[name] = table
+    log.loaded(side_by_side(spark, load, [name for name in DATASETS if name in paths]))
     return raw

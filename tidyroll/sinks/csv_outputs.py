@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import ROW_NO
 from tidyroll.functions.dates import day_text, utc_text
-from tidyroll.sources.csv_files import csv_reader, text_schema
+from tidyroll.functions.names import text_schema
 
 # Part files are numbered with five digits, so path order follows their numbers only this far.
 _MAX_ORDERED_FILES = 100_000
@@ -39,8 +39,11 @@ def write_csv(rows: DataFrame, path: str, ordered: bool = False) -> None:
 
 
 def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The leading `columns` of a written output as text, an empty field as null."""
-    return csv_reader(spark, quoted_line_breaks=True).csv(path, text_schema(columns), header=True, lineSep="\n")
+    """The leading `columns` of a written output as text, an empty field as null.
+
+    A task reads one part file, which is no more than a task wrote.
+    """
+    return spark.read.csv(path, text_schema(columns), header=True, escape='"', multiLine=True, lineSep="\n")
 
 
 def count_records(spark: SparkSession, path: str) -> DataFrame:

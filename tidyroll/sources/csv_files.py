@@ -1,119 +1,76 @@
-"""Large CSV files of one layout, read by Spark's own reader with their record order recovered."""
+"""Large CSV files of one layout as a checked and typed dataset."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyroll.datasets import ROW_NO, Dataset
 from tidyroll.errors import InputError
 from tidyroll.functions.cells import is_bad_number, null_if_token, whole_number
-from tidyroll.functions.csv_text import has_unclosed_quote, split_fields
-from tidyroll.functions.names import distinct_names, quoted
+from tidyroll.functions.csv_text import has_unclosed_quote, is_one_record, split_fields
+from tidyroll.functions.names import distinct_names, text_schema
 from tidyroll.operators.combine import summarise
-from tidyroll.storage import materialise, require_input
-
-# Offsets are three numbers per split. This many cover 500 TB in default splits, in about 100 MB.
-_MAX_BROADCAST_SPLITS = 4_000_000
-
-
-def csv_reader(spark: SparkSession, quoted_line_breaks: bool) -> DataFrameReader:
-    """A reader of standard CSV: quotes are doubled, and backslashes are ordinary.
-
-    A file with line breaks inside quotes cannot be split, and is read by a single task.
-    """
-    return spark.read.options(escape='"', multiLine=quoted_line_breaks)
+from tidyroll.sources.csv_lines import read_multiline_records
+from tidyroll.sources.source_order import number_records
+from tidyroll.storage import require_input
 
 
 def read_csv_dataset(
     spark: SparkSession, path: str, dataset: Dataset, quoted_line_breaks: bool | None = None
 ) -> DataFrame:
-    """A headed CSV file, or a folder of files with one header, as a checked and typed dataset.
+    """Read a headed CSV file, or a folder of files with one header, or raise `InputError` with the cause.
 
     `row_no` numbers the records from 1 across the files in path order. Null tokens become null,
-    short records are padded, and all columns but the dataset's whole number stay text. Unless
-    `quoted_line_breaks` says so, a first scan finds out whether the files can be split.
+    short records are padded, and all columns but the dataset's whole number stay text. Line breaks
+    inside quotes cost a shuffle; unless `quoted_line_breaks` says whether there are any, a first
+    scan looks for one.
     """
     require_input(spark, dataset.name, path)
     if quoted_line_breaks is None:
         quoted_line_breaks = not spark.read.text(path).where(has_unclosed_quote(F.col("value"))).isEmpty()
-    first = csv_reader(spark, quoted_line_breaks).csv(path).head()
-    if first is None:
-        raise InputError(f"{dataset.name} input is empty: {path}")
-    header = [name or "" for name in first]
-    dataset.check(header)
-
-    # Headers are scanned as records, so that every file's own can be compared with the first one.
-    slots = [f"_c{at}" for at in range(len(header))]
-    reader = csv_reader(spark, quoted_line_breaks).schema(text_schema([*slots, "_ragged"]))
-    staged = _stage(reader.csv(path, columnNameOfCorruptRecord="_ragged"))
-    _check_headers(staged, slots, header, dataset)
-    records = _number(staged, headed=True)
-    _check_records(records, header, dataset)
+    records = _rejoined_records(spark, path) if quoted_line_breaks else _one_line_records(spark, path)
 
-    values = [null_if_token(F.col(slot)) for slot in slots]
+    header = _common_header(records.where("_is_header"), dataset, path)
+    data = records.where("NOT _is_header")
+    _check_records(data, header, dataset)
+    values = [null_if_token(F.get("fields", at)) for at in range(len(header))]
     if dataset.whole_number:
         at = header.index(dataset.whole_number)
-        values[at] = whole_number(F.col(slots[at]))
-    return records.select(ROW_NO, *values).toDF(ROW_NO, *_column_names(header, dataset))
+        values[at] = whole_number(F.get("fields", at))
+    return data.select(ROW_NO, *values).toDF(ROW_NO, *_column_names(header, dataset))
+
 
+def _one_line_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records by Spark's own reader. Headers are read as records, so that each file's can be checked."""
+    slots = spark.read.csv(path, escape='"').columns or ["_c0"]
+    # The reader keeps the text of a record that is too short or too long, which is then cut here.
+    scan = spark.read.csv(path, text_schema([*slots, "record"]), escape='"', columnNameOfCorruptRecord="record")
+    fields = F.coalesce(split_fields(F.col("record")), F.array(*slots))
+    return number_records(scan, headed=True).withColumn("fields", fields)
 
-def in_source_order(scan: DataFrame) -> DataFrame:
-    """Add `row_no` to a bare file scan, counting from 1 across its files in path order."""
-    return _number(_stage(scan), headed=False).select(ROW_NO, *map(quoted, scan.columns))
 
+def _rejoined_records(spark: SparkSession, path: str) -> DataFrame:
+    return read_multiline_records(spark, path).withColumn("fields", split_fields(F.col("record")))
 
-def text_schema(names: Sequence[str]) -> str:
-    """A schema in which every column is text."""
-    return ", ".join(f"{quoted(name)} string" for name in names)
 
+def _common_header(headers: DataFrame, dataset: Dataset, path: str) -> list[str]:
+    layouts = summarise(headers, ["fields"], example="min(_path)").orderBy("example").take(2)
+    if not layouts:
+        raise InputError(f"{dataset.name} input is empty: {path}")
+    header = [name or "" for name in layouts[0].fields]
+    dataset.check(header)
+    if len(layouts) > 1:
+        raise InputError(f"{dataset.name} files do not share one header: {layouts[1].example} differs")
+    return header
 
-def _stage(scan: DataFrame) -> DataFrame:
-    """The scan with each row's split and a number that rises by one from row to row within it.
 
-    How files are split depends on the executors present, so the scan is written once, and counting
-    and numbering see the same splits.
-    """
-    located = scan.selectExpr(
-        "*",
-        "_metadata.file_path AS _path",
-        "_metadata.file_block_start AS _start",
-        "struct(spark_partition_id(), xxhash64(_metadata.file_path, _metadata.file_block_start)) AS _split",
-        "monotonically_increasing_id() AS _id",
-    )
-    return materialise(located, "csv")
-
-
-def _number(staged: DataFrame, headed: bool) -> DataFrame:
-    """Number the records by a running total over one row per split; the records are never sorted."""
-    splits = summarise(staged, ["_path", "_start", "_split"], first_id="min(_id)", lines="count(*)")
-    header_lines = "int(_start = min(_start) OVER (PARTITION BY _path))" if headed else "0"
-    offsets = splits.selectExpr("*", f"{header_lines} AS skipped").selectExpr(
-        "_split",
-        "first_id + skipped AS _first_id",
-        "sum(lines - skipped) OVER (ORDER BY _path, _start) - (lines - skipped) AS _before",
-    )
-    offsets = materialise(offsets, "csv-offsets")
-    if offsets.count() <= _MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
-    records = staged.join(offsets, "_split").where("_id >= _first_id")
-    return records.selectExpr("*", f"_id - _first_id + _before + 1 AS {ROW_NO}")
-
-
-def _check_headers(staged: DataFrame, slots: Sequence[str], header: list[str], dataset: Dataset) -> None:
-    names = ", ".join(f"ifnull({slot}, '')" for slot in slots)
-    headers = summarise(staged.where("_start = 0"), ["_path"], header=f"min_by(array({names}), _id)")
-    other = headers.where(F.col("header") != F.lit(header)).head()
-    if other:
-        raise InputError(f"{dataset.name} files do not share one header: {other['_path']} differs")
-
-
-def _check_records(records: DataFrame, header: list[str], dataset: Dataset) -> None:
-    """Refuse the input at its first record that is too long or holds a bad number."""
-    # The reader keeps the text of short and long records alike; only the long ones are faults.
-    problem = F.when(F.array_size(split_fields(F.col("_ragged"))) > len(header), "more fields than the header")
+def _check_records(records: DataFrame, header: Sequence[str], dataset: Dataset) -> None:
+    """Refuse the input at its first record that is malformed or holds a bad number."""
+    problem = F.when(~is_one_record(F.col("record")), "a bare carriage return outside quotes")
+    problem = problem.when(F.size("fields") > len(header), "more fields than the header")
     if dataset.whole_number:
-        number = F.col(f"_c{header.index(dataset.whole_number)}")
+        number = F.get("fields", header.index(dataset.whole_number))
         problem = problem.when(is_bad_number(number), f"a {dataset.whole_number} that is not a whole number")
     faults = records.select(ROW_NO, "_path", problem.alias("problem")).where("problem IS NOT NULL")
     fault = faults.orderBy(ROW_NO).head()
@@ -121,7 +78,7 @@ def _check_records(records: DataFrame, header: list[str], dataset: Dataset) -> N
         raise InputError(f"{dataset.name} record {fault[ROW_NO]} has {fault.problem}: {fault['_path']}")
 
 
-def _column_names(header: list[str], dataset: Dataset) -> list[str]:
+def _column_names(header: Sequence[str], dataset: Dataset) -> list[str]:
     """The header with clashing names numbered; a required column always keeps its name."""
     required = {header.index(name): name for name in dataset.required}
     others = [name for at, name in enumerate(header) if at not in required]

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import ROW_NO, Dataset
 from tidyroll.errors import InputError
-from tidyroll.sources.csv_files import in_source_order, read_csv_dataset
+from tidyroll.sources.csv_files import read_csv_dataset
 from tidyroll.sources.records import dataset_rows, header_names
+from tidyroll.sources.source_order import in_source_order
 from tidyroll.sources.uploads import open_workbook_uploads
 from tidyroll.storage import materialise, require_input
 

@@ -5,20 +5,23 @@ An upload is a row with a whole file in `content`. Opening it replaces `content`
 task that reads it, so admission needs no shuffle, and a bad file is a row like any other.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidyroll.datasets import DATASETS, SURVEY, Dataset
+from tidyroll.datasets import ALC, EMPLOYER, FELLOWS, SURVEY, Dataset
 from tidyroll.functions.cells import is_bad_number
 from tidyroll.functions.csv_text import has_unclosed_quote, split_fields, split_records
 from tidyroll.session import spread
 from tidyroll.sources.tables import read_table
 from tidyroll.sources.xlsx import SHEET_SCHEMA, unpack_workbooks
 
+# The datasets that are handed in as CSV. A CSV file of any other has no required columns.
+CSV_DATASETS = (FELLOWS, ALC, EMPLOYER)
+
 # Workbook columns that hold spreadsheet day numbers.
 SERIAL_TIME_COLUMNS = ("submitted_at",)
 
@@ -44,7 +47,7 @@ def open_csv_uploads(uploads: DataFrame) -> DataFrame:
         "slice(table, 2, array_size(table)) AS records",
         "unclosed_quote OR exists(table, fields -> size(fields) > size(table[0])) AS malformed",
     )
-    return _judge(files)
+    return _judge(files, CSV_DATASETS)
 
 
 def open_workbook_uploads(uploads: DataFrame, dataset: Dataset = SURVEY, header_row: int = 2) -> DataFrame:
@@ -52,7 +55,7 @@ def open_workbook_uploads(uploads: DataFrame, dataset: Dataset = SURVEY, header_
     marked = uploads.selectExpr("*", f"'{dataset.name}' AS dataset", "content IS NULL AS lost")
     schema = StructType([*marked.drop("content").schema, *StructType.fromDDL(SHEET_SCHEMA)])
     unpack = partial(unpack_workbooks, header_row=header_row, numeric_only=SERIAL_TIME_COLUMNS)
-    return _judge(marked.mapInArrow(unpack, schema))
+    return _judge(marked.mapInArrow(unpack, schema), [dataset])
 
 
 def admitted(files: DataFrame, dataset: Dataset | None = None) -> DataFrame:
@@ -68,28 +71,29 @@ def verdicts(files: DataFrame) -> DataFrame:
     return counted.drop("header", "unclosed_quote")
 
 
-def whole_number_field(fields: Column) -> Column:
+def whole_number_field(fields: Column, datasets: Sequence[Dataset] = CSV_DATASETS) -> Column:
     """The field of an opened file's record that its dataset wants to be a whole number, if any."""
-    name = _per_dataset(lambda dataset: filter(None, [dataset.whole_number]))
+    name = _per_dataset(datasets, lambda dataset: filter(None, [dataset.whole_number]))
     return F.get(fields, F.expr(f"int(array_position(header, get({name}, 0))) - 1"))
 
 
-def _judge(files: DataFrame) -> DataFrame:
-    absent = f"array_except({_per_dataset(lambda dataset: sorted(dataset.required))}, header)"
+def _judge(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    absent = f"array_except({_per_dataset(datasets, lambda dataset: sorted(dataset.required))}, header)"
+    reserved = _per_dataset(datasets, lambda dataset: dataset.reserved)
     fault = F.expr(f"""
         CASE WHEN lost THEN 'missing_file'
              WHEN malformed THEN 'malformed'
              WHEN header IS NULL THEN 'empty'
              WHEN size({absent}) > 0 THEN 'missing_columns'
-             WHEN arrays_overlap(header, {_per_dataset(lambda dataset: dataset.reserved)}) THEN 'reserved_column'
+             WHEN arrays_overlap(header, {reserved}) THEN 'reserved_column'
         END""")
-    bad_number = F.exists("records", lambda fields: is_bad_number(whole_number_field(fields)))
+    bad_number = F.exists("records", lambda fields: is_bad_number(whole_number_field(fields, datasets)))
     judged = files.withColumn("verdict", F.coalesce(fault, F.when(bad_number, "bad_number"), F.lit("ok")))
     missing = f"if(verdict = 'missing_columns', array_join({absent}, ','), NULL) AS missing"
     return judged.selectExpr("* EXCEPT (lost, malformed)", missing)
 
 
-def _per_dataset(names: Callable[[Dataset], Iterable[str]]) -> str:
+def _per_dataset(datasets: Sequence[Dataset], names: Callable[[Dataset], Iterable[str]]) -> str:
     """SQL for the array of column names that `names` gives for a row's dataset; empty for others."""
-    cases = (f"WHEN '{key}' THEN array({', '.join(map(repr, names(dataset)))})" for key, dataset in DATASETS.items())
-    return f"(CASE dataset {' '.join(cases)} ELSE array() END)"
+    cases = (f"WHEN '{dataset.name}' THEN array({', '.join(map(repr, names(dataset)))})" for dataset in datasets)
+    return f"(CASE dataset {' '.join(cases)} ELSE CAST(array() AS array<string>) END)"
