@@ -31,7 +31,7 @@ def assert_maps(spark, expression, expected, kind=pa.string()):
 
 def test_phone_layouts_give_one_form(spark):
     layouts = ["05123456789", "2345123456789", "+234 512 345 6789", "(+234) 512.345-6789", "0512\xa0345\t6789\x1f"]
-    layouts += ["002345123456789", "+002345123456789", "0005123456789", "5123456789"]
+    layouts += [f"0512{text.WHITE_SPACE}3456789", "002345123456789", "+002345123456789", "0005123456789", "5123456789"]
     expected = dict.fromkeys(layouts, "2345123456789") | {"02341234567": "2342341234567", "512345678.0": "2345123456780"}
     assert_maps(spark, standard_phone("value"), expected)
 
@@ -122,6 +122,13 @@ def test_every_short_csv_text_is_cut_as_by_hand(spark):
     assert cut_in_spark(spark, contents) == [cut_csv(content) for content in contents]
 
 
+def test_single_fields_agree_with_the_whole_cut(spark):
+    records = ["", "a", "a,", '"a,b","c""d"e', ',"x\ny",z']
+    for position in range(-1, 4):
+        single = csv_text.field_at(F.col("value"), F.lit(position))
+        assert all(evaluate(spark, single.eqNullSafe(F.get(csv_text.split_fields(F.col("value")), position)), records))
+
+
 def test_huge_fields_and_records_do_not_exhaust_the_stack(spark):
     contents = ['"' + 'a""\n' * 100_000 + '"', '"x",' * 100_000, " \n" * 100_000 + "a"]
     expected = [[['a"\n' * 100_000]], [["x"] * 100_000 + [""]], [["a"]]]

@@ -1,6 +1,7 @@
 """Opening and loading uploaded files. The workbooks and their contents are made up for the tests."""
 
 import json
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +13,10 @@ from tidyroll.datasets import DATASETS, EMPLOYER, SURVEY
 from tidyroll.intake.loading import OTHER_DATASETS, store_datasets
 from tidyroll.intake.queries import workbook_admission, workbook_ingest
 from tidyroll.session import summary_frame
-from tidyroll.sources.records import MAX_COLUMNS, OTHER_COLUMNS, dataset_rows, header_names
+from tidyroll.sources.records import MAX_COLUMNS, OTHER_COLUMNS, PART_LINES, dataset_rows, header_names
 from tidyroll.sources.tables import read_table
 from tidyroll.sources.uploads import open_csv_uploads
-from tidyroll.sources.xlsx import read_sheet
+from tidyroll.sources.xlsx import sheet_lines
 
 ERROR = RawCell('t="e"><v>#DIV/0!</v>')
 
@@ -23,7 +24,7 @@ ERROR = RawCell('t="e"><v>#DIV/0!</v>')
 @pytest.mark.parametrize(
     ("cell", "text"),
     [
-        (" a\r\n<b> ", " a\r\n<b> "),
+        (' a\r\n<"b> ', '" a\r\n<""b> "'),
         (RawCell("><v>5.123456789E+9</v>"), "5123456789"),
         (RawCell("><v>3.0</v>"), "3"),
         (RawCell("><v>-0.0</v>"), "0"),
@@ -34,18 +35,18 @@ ERROR = RawCell('t="e"><v>#DIV/0!</v>')
         (RawCell('t="str"><f>A1</f><v>007</v>'), "007"),
         (RawCell('t="inlineStr"><is><r><rPr><b/></rPr><t>a</t></r><r><t>b</t></r><rPh><t>hint</t></rPh></is>'), "ab"),
         (RawCell('t="b"><v>1</v>'), "True"),
-        (ERROR, None),
+        (ERROR, ""),
     ],
 )
 def test_cell_kinds(cell, text):
-    assert read_sheet(workbook(["name"], [[cell]], shared_text=True), header_row=2) == (False, ["name"], [[text]])
+    assert sheet_lines(workbook(["name"], [[cell]], shared_text=True), header_row=2) == ["name", text]
 
 
 def test_records_run_to_the_last_value_or_error():
     rows = [[None] * 27 + ["far"], [], [ERROR], [""], [RawCell('s="0">')]]
-    _, header, records = read_sheet(workbook(["name"], rows), header_row=2)
-    assert (header[0], header[-1]) == ("name", "column 28")
-    assert records == [[None] * 27 + ["far"], [], [None]]
+    header, *records = sheet_lines(workbook(["name"], rows), header_row=2)
+    assert header.split(",") == ["name", *(f"column {number}" for number in range(2, 29))]
+    assert records == ["," * 27 + "far", "", ""]
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
@@ -74,10 +75,22 @@ def test_stored_tables_bind_columns_by_name(spark, awkward_dir, tmp_path):
     assert_same_rows(list(map(dict, stored)), [row for file in others for row in file["rows"]])
 
 
+def opened_employer_file(spark, lines):
+    upload = (1, "employer", "\n".join(lines))
+    return open_csv_uploads(summary_frame(spark, [upload], "file_id int, dataset string, content string"))
+
+
+def test_a_large_file_is_spread_over_tasks_and_keeps_its_order(spark, many_tasks):
+    numbers = range(1, 20 * PART_LINES + 1)
+    rows = dataset_rows(opened_employer_file(spark, ["alc_code", *map(str, numbers)]), EMPLOYER)
+    found = rows.selectExpr("row_no.record_no", "int(alc_code)", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == list(zip(numbers, numbers))
+    assert max(Counter(row.task for row in found).values()) < len(numbers) / 3
+
+
 def test_columns_beyond_the_widest_table_are_kept_as_json(spark):
     names = ["alc_code", *(f"c{number}" for number in range(MAX_COLUMNS + 5))]
-    content = ",".join(names) + "\n" + ",".join(names)
-    files = open_csv_uploads(summary_frame(spark, [(1, "employer", content)], "file_id int, dataset string, content string"))
+    files = opened_employer_file(spark, [",".join(names)] * 2)
     row = dataset_rows(files, EMPLOYER, header_names(files)["employer"]).drop("row_no").head().asDict()
     others = json.loads(row.pop(OTHER_COLUMNS))
     assert len(row) == MAX_COLUMNS

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tidyroll.datasets import DATASETS, ROW_NO, SURVEY
 from tidyroll.operators.tallies import totals
-from tidyroll.plans.audited import audit_outputs, audit_responses
+from tidyroll.plans.audited import Audited, audit_outputs, audit_responses
+from tidyroll.storage import materialise
 
 _STAGE_METRICS = {
     "fellows": ("duplicate_rows", "codes_filled", "dates_unparsed", "duplicate_keys", "clean_rows"),
@@ -25,7 +26,8 @@ LEDGER = (
 
 def run_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
     """One row with every count that cleaning the four raw datasets would give."""
-    responses = audit_responses(raw["survey"].select(ROW_NO, *SURVEY.required))
+    tallied = audit_responses(raw["survey"].select(ROW_NO, *SURVEY.required)).tallied
+    responses = Audited(materialise(tallied.drop("phone_number"), "responses"))
     return totals(output.tallied for output in audit_outputs(raw, responses).values())
 
 

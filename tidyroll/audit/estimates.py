@@ -41,13 +41,11 @@ def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.0
     The cut is made at three quarters of `share`, which leaves room for the sketch's error on both
     sides: nothing as frequent as `share` is missed, and nothing below half of it is reported.
     """
-    most = int(2 / share)
-    tops = {
-        name: f"approx_top_k({name}, {most}, {_TRACKED_VALUES}) FILTER (WHERE {name} IS NOT NULL)" for name in columns
-    }
+    # One more place than there can be such values, since null may take one.
+    tops = {name: f"approx_top_k({name}, {int(1 / share) + 1}, {_TRACKED_VALUES})" for name in columns}
     found = summarise(table, total_rows="count(*)", **tops).unpivot("total_rows", list(columns), "kind", "top")
     values = found.selectExpr("kind", "inline(top) AS (value, rows_estimate)", "total_rows")
-    return values.where(f"rows_estimate >= {0.75 * share} * total_rows")
+    return values.where(f"value IS NOT NULL AND rows_estimate >= {0.75 * share} * total_rows")
 
 
 def value_ranges(table: DataFrame, per_mille: Sequence[int] = PER_MILLE) -> DataFrame:

@@ -33,9 +33,14 @@ _FIRST_SERIAL, _EPOCH_SERIAL, _END_SERIAL = -693_593, 25_569, 2_958_466
 _DAY_SECONDS = 86_400
 
 
+def is_null_token(text: Column) -> Column:
+    """Whether the text is a spelling of a missing value. Nothing is trimmed first."""
+    return text.isin(*NULL_TOKENS)
+
+
 def null_if_token(text: Column) -> Column:
-    """Null for a spelling of a missing value, else the text. Nothing is trimmed first."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    """Null for a spelling of a missing value, else the text."""
+    return F.when(~is_null_token(text), text)
 
 
 def whole_number(text: Column) -> Column:
@@ -45,7 +50,7 @@ def whole_number(text: Column) -> Column:
 
 def is_bad_number(text: Column) -> Column:
     """True for text that is neither missing nor a whole number; never null."""
-    return text.isNotNull() & ~(text.rlike(_WHOLE_NUMBER) | text.isin(*NULL_TOKENS))
+    return text.isNotNull() & ~(text.rlike(_WHOLE_NUMBER) | is_null_token(text))
 
 
 def serial_time(text: Column) -> Column:

@@ -27,6 +27,12 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
+def field_at(record: Column, position: Column) -> Column:
+    """One unquoted field, counted from 0, without cutting out the others; null if the record has none there."""
+    pattern = F.concat(F.lit(rf"\A(?:{_FIELD},){{"), position.cast("string"), F.lit(f"}}+({_FIELD})"))
+    return F.when(position >= 0, F.get(F.transform(F.regexp_extract_all(record, pattern, 1), _unquote), 0))
+
+
 def is_one_record(text: Column) -> Column:
     """Whether every quoted field of the text is closed, and it has no line break outside them."""
     return text.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidyroll.functions.names import ColumnOrName
-from tidyroll.functions.text import WHITE_SPACE
+from tidyroll.functions.text import WHITE_SPACE_CLASS
 
 # The programme's country calling code, and the length of a national number there.
 COUNTRY_CODE = "234"
@@ -18,6 +18,7 @@ def standard_phone(phone: ColumnOrName, country_code: str = COUNTRY_CODE, digits
     then a trunk zero or the country code. A prefix that is present is never reread as part of the
     national number, so `2341234567` is three digits short.
     """
-    compact = F.regexp_replace(phone, f"[-().{WHITE_SPACE}]+", "")
-    national = F.regexp_extract(compact, rf"\A\+?+(?:00)?+(?:0|{country_code})?+([0-9]{{{digits}}})\z", 1)
-    return F.concat(F.lit(country_code), F.nullif(national, F.lit("")))
+    compact = F.regexp_replace(phone, f"[-().{WHITE_SPACE_CLASS}]+", "")
+    number = rf"\A\+?+(?:00)?+(?:0|{country_code})?+([0-9]{{{digits}}})\z"
+    # Taking the first of all matches gives null for none without naming, and so running, the match twice.
+    return F.concat(F.lit(country_code), F.get(F.regexp_extract_all(compact, F.lit(number), 1), 0))

@@ -14,6 +14,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same inside a pattern's character class. Java tests listed wide characters one by one, which is slow.
+WHITE_SPACE_CLASS = r"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\p{Z}"
+
 
 def strip(text: ColumnOrName) -> Column:
     """Remove outer white space of every kind; Spark's `trim` removes only plain spaces."""

@@ -9,7 +9,6 @@ from tidyroll.incremental.contacts import StoredContacts
 from tidyroll.incremental.enrolments import StoredEnrolments
 from tidyroll.incremental.roster import StoredRoster
 from tidyroll.plans.cleaning import clean_responses, clean_roster
-from tidyroll.session import spread
 from tidyroll.sinks.batch_tables import BATCH
 from tidyroll.sources.tables import read_tables
 from tidyroll.storage import scratch_folder
@@ -55,5 +54,5 @@ def _at_least_once(uploads: DataFrame) -> list[DataFrame]:
     """All uploads in two batches by ascending file id, the second coming twice as a retry would bring it."""
     low, high = uploads.selectExpr("ifnull(min(file_id), 0)", "ifnull(max(file_id), 0)").head()
     middle = (low + high) // 2
-    earlier, later = (spread(uploads.where(f"file_id {side} {middle}"), "file_id") for side in ("<=", ">"))
+    earlier, later = uploads.where(f"file_id <= {middle}"), uploads.where(f"file_id > {middle}")
     return [earlier, later, later]

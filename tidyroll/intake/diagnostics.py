@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyroll.functions.cells import NULL_TOKENS, is_bad_number
+from tidyroll.functions.cells import NULL_TOKENS, is_bad_number, is_null_token
+from tidyroll.functions.csv_text import has_unclosed_quote, split_fields
 from tidyroll.functions.text import ascii_lower
 from tidyroll.operators.combine import summarise
-from tidyroll.sources.records import cells, header_columns, numbered_records
-from tidyroll.sources.uploads import admitted, whole_number_field
+from tidyroll.sources.records import numbered_lines, raw_cells
+from tidyroll.sources.uploads import admitted, whole_number_position
 from tidyroll.storage import materialise
 
 # The types a column's text can have, from the narrowest to the widest.
@@ -19,24 +20,12 @@ _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
 def bad_records(files: DataFrame) -> DataFrame:
     """Every record that stops its file from loading, with the reason. The header is record 0."""
-    # Only a file with a verdict other than ok can hold one; its header is examined like a record.
-    suspects = files.where("verdict != 'ok' AND header IS NOT NULL").selectExpr(
-        "file_id",
-        "dataset",
-        "header",
-        "if(unclosed_quote, size(records), NULL) AS unclosed_at",
-        "array_prepend(records, header) AS records",
-    )
-    records = numbered_records(suspects, "file_id", "dataset", "header", "unclosed_at", null_tokens=False)
-    measured = records.withColumns(
-        {
-            "record_no": F.expr("record_no - 1"),
-            "surplus": F.expr("bigint(size(fields) - size(header))"),
-            "number": whole_number_field(F.col("fields")),
-        }
+    lines = numbered_lines(files.where("verdict != 'ok'"), "dataset", "header")
+    measured = lines.withColumn("fields", split_fields(F.col("line"))).withColumns(
+        {"surplus": F.expr("bigint(size(fields) - size(header))"), "number": F.get("fields", whole_number_position())}
     )
     problem = (
-        F.when(F.expr("record_no = unclosed_at"), "unclosed_quote")
+        F.when(has_unclosed_quote(F.col("line")), "unclosed_quote")
         .when(F.expr("surplus > 0"), "too_many_fields")
         .when(F.expr("record_no > 0") & is_bad_number(F.col("number")), "bad_number")
     )
@@ -53,12 +42,12 @@ def bad_records(files: DataFrame) -> DataFrame:
 
 def null_spellings(files: DataFrame) -> DataFrame:
     """How the admitted files spell a missing value, including near misses that load as real text."""
-    fields = cells(admitted(files), "file_id", "dataset", null_tokens=False).withColumnRenamed("value", "token")
+    fields = raw_cells(admitted(files), "dataset").where("record_no > 0").withColumnRenamed("text", "token")
     trimmed = F.trim("token")
     is_short = F.octet_length(trimmed) <= max(map(len, NULL_TOKENS))
-    spellings = fields.where(is_short & ascii_lower(trimmed).isin(*{token.lower() for token in NULL_TOKENS}))
+    spellings = fields.where(is_short & ascii_lower(trimmed).isin(*map(str.lower, NULL_TOKENS)))
     return summarise(
-        spellings.withColumn("becomes_null", F.col("token").isin(*NULL_TOKENS)),
+        spellings.withColumn("becomes_null", is_null_token(F.col("token"))),
         ["dataset", "column_name", "token", "becomes_null"],
         cells="count(*)",
         files="count(DISTINCT file_id)",
@@ -67,21 +56,16 @@ def null_spellings(files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Which columns the readable files of each dataset have: when, where in the header, and of what type."""
-
-    def with_type(column: Column) -> Column:
-        ranks = F.transform("records", lambda fields: _type_rank(F.get(fields, column["position"])))
-        return column.withField("type_rank", F.array_max(ranks))
-
     readable = files.where("verdict NOT IN ('missing_file', 'malformed', 'empty')")
     columns = summarise(
-        readable.select("dataset", "received_at", F.inline(F.transform(header_columns(), with_type))),
+        raw_cells(readable, "dataset", "received_at").withColumn("type_rank", _type_rank(F.col("text"))),
         ["dataset", "column_name"],
-        files="count(*)",
-        opens="count_if(position = 0)",
+        files="count_if(record_no = 0)",
+        opens="count_if(record_no = 0 AND position = 0)",
         positions="count(DISTINCT position)",
         first_seen="min(received_at)",
         last_seen="max(received_at)",
-        value_type=f"array{VALUE_TYPES}[ifnull(max(type_rank), 0)]",
+        value_type=f"array{VALUE_TYPES}[max(if(record_no = 0, 0, type_rank))]",
     )
     columns = materialise(columns, "columns")
     # Exactly one column opens each header, which counts the files without reading them again.
@@ -100,5 +84,5 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
 def _type_rank(text: Column) -> Column:
     """The place in `VALUE_TYPES` of the narrowest type that holds a field."""
-    missing = text.isNull() | text.isin(*NULL_TOKENS)
+    missing = text.isNull() | is_null_token(text)
     return F.when(missing, 0).when(text.rlike(_INTEGER), 1).when(text.rlike(_DECIMAL), 2).otherwise(3)

@@ -24,7 +24,7 @@ def store_datasets(files: DataFrame, folder: str) -> None:
     def store(name: str) -> None:
         if name == OTHER_DATASETS:
             unknown = admitted(files).where(~F.col("dataset").isin(expected))
-            writer = named_fields(unknown, "dataset", "file_id").write.partitionBy("dataset")
+            writer = named_fields(unknown, "dataset").write.partitionBy("dataset")
         else:
             rows = dataset_rows(files, DATASETS[name], with_usual_columns(DATASETS[name], found[name]))
             writer = rows.select(f"{ROW_NO}.*", "*").drop(ROW_NO).write

@@ -8,21 +8,21 @@ from tidyroll.intake.loading import store_datasets
 from tidyroll.operators.combine import stack, summarise
 from tidyroll.sources.inputs import load_dataset
 from tidyroll.sources.records import cells, dataset_rows
-from tidyroll.sources.tables import table_path
-from tidyroll.sources.uploads import admitted, open_csv_uploads, open_workbook_uploads, read_uploads, verdicts
+from tidyroll.sources.tables import read_table, table_path
+from tidyroll.sources.uploads import admitted, open_csv_uploads, open_workbook_uploads
 from tidyroll.storage import materialise, scratch_folder
 
 
 def csv_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded CSV file can be loaded as its dataset, and if not, why."""
-    return verdicts(_csv_files(spark, data_dir)).select("file_id", "dataset", "verdict", "missing", "records")
+    return _csv_files(spark, data_dir).select("file_id", "dataset", "verdict", "missing", "records")
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the admitted CSV files into one table per dataset, and list every cell that was loaded."""
     files = materialise(admitted(_csv_files(spark, data_dir)), "uploads")
     store_datasets(files, scratch_folder(spark, "datasets"))
-    return cells(files, "file_id", "dataset")
+    return cells(files, "dataset")
 
 
 def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded survey workbook can be loaded, and if not, why."""
-    return verdicts(_workbooks(spark, data_dir)).select("file_id", "verdict", "missing", "records")
+    return _workbooks(spark, data_dir).select("file_id", "verdict", "missing", "records")
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def table_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_csv_uploads(read_uploads(spark, data_dir, "csv_files"))
+    return open_csv_uploads(read_table(spark, data_dir, "csv_files"))
 
 
 def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_workbook_uploads(read_uploads(spark, data_dir, "workbook_files"))
+    return open_workbook_uploads(read_table(spark, data_dir, "workbook_files"))

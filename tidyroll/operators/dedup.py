@@ -34,9 +34,10 @@ def keep_first(rows: DataFrame, keys: Sequence[str], nulls: Nulls = Nulls.EQUAL,
     return _top_row(rows, grouping(keys, nulls, order), quoted(order))
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], by: str, order: str = ROW_NO) -> DataFrame:
-    """Keep each key's row with the greatest `by`, null ranking lowest; ties go to the first."""
-    return _top_row(rows, grouping(keys, Nulls.EQUAL, order), f"{quoted(by)} DESC NULLS LAST, {quoted(order)}")
+def keep_latest(rows: DataFrame, keys: Sequence[str], by: Sequence[str], order: str = ROW_NO) -> DataFrame:
+    """Keep each key's row with the greatest `by` columns, null ranking lowest; ties go to the first."""
+    ranking = [*(f"{quoted(name)} DESC NULLS LAST" for name in by), quoted(order)]
+    return _top_row(rows, grouping(keys, Nulls.EQUAL, order), ", ".join(ranking))
 
 
 def grouping(keys: Sequence[str], nulls: Nulls, order: str) -> list[str]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidyroll.datasets import ROW_NO
 from tidyroll.functions.names import listed, quoted
+from tidyroll.session import shuffle_partitions
 
 _SALTS_PER_PARTITION = 4
 _JOIN_COLUMNS = ["_group_hash", "_group", "_salt"]
@@ -41,7 +42,7 @@ def with_group(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = (),
 
 
 def _join_groups(rows: DataFrame, keys: Sequence[str], carry: Sequence[str], order: str, how: str) -> DataFrame:
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.selectExpr(
         f"xxhash64({listed(keys)}) AS _group_hash",
         f"struct({listed(keys)}) AS _group",

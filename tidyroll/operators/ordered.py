@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.functions.names import listed, quoted
+from tidyroll.session import shuffle_partitions
 from tidyroll.storage import materialise
 
 
@@ -29,6 +30,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ca
     return (
         sliced.selectExpr("*", "false AS _borrowed")
         .unionByName(borrowed)
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .selectExpr("*", f"lag(struct({listed(carry)})) OVER ({window}) AS previous")
         .where("NOT _borrowed")
         .drop("_slice", "_borrowed")

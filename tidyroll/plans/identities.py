@@ -13,7 +13,9 @@ CONTACT_COLUMNS = ("phone_std", "email")
 
 def latest_contacts(responses: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each fellow's clean response of the highest week that has a valid phone, a null week lowest."""
-    return keep_latest(drop_missing(responses, "phone_std"), [*within, "fellow_id"], by="week")
+    # Filtering first would be pushed below the phone's standardisation, and so repeat it for every row.
+    ranked = responses.selectExpr("*", "phone_std IS NOT NULL AS _has_phone")
+    return keep_latest(ranked, [*within, "fellow_id"], by=["_has_phone", "week"]).where("_has_phone").drop("_has_phone")
 
 
 def attach_contacts(roster: DataFrame, responses: DataFrame, within: Sequence[str] = ()) -> DataFrame:

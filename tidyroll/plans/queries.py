@@ -92,7 +92,7 @@ def first_use_of_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fellow's response of the highest week."""
-    return keep_latest(read_table(spark, data_dir, "survey"), ["fellow_id"], by="week")
+    return keep_latest(read_table(spark, data_dir, "survey"), ["fellow_id"], by=["week"])
 
 
 def latest_contact(spark: SparkSession, data_dir: str) -> DataFrame:

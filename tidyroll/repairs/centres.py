@@ -1,93 +1,99 @@
 """Predicting the centre of fellows whose code is missing.
 
-The centres grow in number with the data, so a model with a dense row of weights for each will not
-do. This is naive Bayes kept as sparse count tables: a fellow's place proposes the centres that
-were seen there, and each centre's own mix of tracks, cohorts and states weighs them.
+The centres grow in number with the data, so a model that scores every centre for every fellow will
+not do, nor one that scores every centre of the fellow's town. Instead, a few simple predictors each
+name the most frequent centre among fellows who share some traits, and naive Bayes decides between
+their answers. The model is one sparse table of counts, and a prediction takes a fixed number of
+lookups in it, however large a town is.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidyroll.datasets import ROW_NO
 from tidyroll.operators.combine import join_null_safe, summarise
-from tidyroll.operators.standardise import drop_missing
 from tidyroll.plans.cleaning import UNKNOWN_CENTRE
 from tidyroll.storage import materialise
 
-# A fellow's place is the first of these whose value occurs in training.
-PLACES = ("town", "state")
-FEATURES = ("track", "cohort_number", "state")
+TRAITS = ("town", "state", "track", "cohort_number")
+
+# The traits on which each predictor conditions. The last has none, so it always has an answer.
+PREDICTORS = (
+    ("town", "track", "cohort_number"),
+    ("town", "track"),
+    ("town", "cohort_number"),
+    ("town",),
+    ("state", "track", "cohort_number"),
+    (),
+)
 
 # One known fellow in this many is held out, so that every run shows how good its predictions are.
 TEST_EVERY = 5
 
-# A centre's mix of a feature is blended with the overall mix as if that were this many more fellows.
-_SMOOTHING = 2.0
+# A centre's mix of a trait is blended with the overall mix, as if that were this many more fellows.
+_SMOOTHING = 2
 
-_TRAITS = tuple(dict.fromkeys(PLACES + FEATURES))
+_EVIDENCE = ((), *((trait,) for trait in TRAITS))
+_CONTEXTS = tuple(dict.fromkeys(PREDICTORS + _EVIDENCE))
 
 
 def impute_centres(roster: DataFrame) -> DataFrame:
     """Each clean roster row with its `role`, and unless that is train, `predicted_code` and `confidence`."""
     role = f"""CASE WHEN alc_code = '{UNKNOWN_CENTRE}' THEN 'missing'
                     WHEN {ROW_NO} % {TEST_EVERY} = 0 THEN 'test' ELSE 'train' END AS role"""
-    fellows = materialise(roster.selectExpr(ROW_NO, "fellow_id", "alc_code", role, *_TRAITS), "fellows")
+    fellows = materialise(roster.selectExpr(ROW_NO, "fellow_id", "alc_code", role, *TRAITS), "fellows")
     predictions = predict_centres(fellows.where("role = 'train'"), fellows.where("role != 'train'"))
-    return join_null_safe(fellows, predictions, _TRAITS).selectExpr(
-        ROW_NO,
-        "fellow_id",
-        "alc_code",
-        "role",
-        *(f"if(role != 'train', {name}, NULL) AS {name}" for name in ("predicted_code", "confidence")),
-    )
+    return fellows.drop(*TRAITS).join(predictions, ROW_NO, "left")
 
 
 def predict_centres(known: DataFrame, unknown: DataFrame) -> DataFrame:
-    """The likeliest centre for each combination of traits in `unknown`, however many fellows share it.
-
-    The largest centre is a candidate everywhere, so there is a prediction even for unseen places.
-    """
-    cases = unknown.select(*_TRAITS).distinct()
-    counts = materialise(summarise(_traits(known), ["alc_code", "trait", "value"], seen="count(*)"), "centre-counts")
-    sizes = summarise(counts.where(f"trait = '{_TRAITS[0]}'"), ["alc_code"], size="sum(seen)")
-    largest = summarise(sizes, top="min(struct(-size, alc_code, size))", total="sum(size)").head()
-    if largest.top is None:
-        return cases.selectExpr("*", "string(NULL) AS predicted_code", "double(NULL) AS confidence")
-
-    counts = drop_missing(counts, "value")
-    overall = summarise(counts, ["trait", "value"], share=f"sum(seen) / {largest.total}")
-    fallback = cases.withColumns({"alc_code": F.lit(largest.top.alc_code), "seen": F.lit(largest.top.size / largest.total)})
-    proposals = _proposals(cases, counts, overall).unionByName(fallback)
-    candidates = summarise(proposals, [*_TRAITS, "alc_code"], prior="sum(seen)")
-
-    # A feature multiplies the odds by the centre's smoothed share of its value over the overall share.
-    lifts = join_null_safe(counts, overall, ["trait", "value"]).selectExpr(
-        "alc_code", "trait", "value", "seen / share AS expected_size"
+    """The likeliest centre for each `row_no` of `unknown`, and its share of the odds of all that were named."""
+    key = ["context", "values"]
+    counts = materialise(summarise(_in_contexts(known, _CONTEXTS), [*key, "alc_code"], seen="count(*)"), "counts")
+    usual = summarise(counts, key, usual_code="min_by(alc_code, struct(-seen, alc_code))", fellows="sum(seen)")
+
+    cases = summarise(
+        join_null_safe(_in_contexts(unknown.select(ROW_NO, *TRAITS), _CONTEXTS), usual, key, "inner"),
+        [ROW_NO, *TRAITS],
+        named=f"collect_set(usual_code) FILTER (WHERE context < {len(PREDICTORS)})",
+        overall=_by_trait("fellows"),
     )
-    evidence = _traits(join_null_safe(candidates, sizes, ["alc_code"]), FEATURES)
-    log_lift = f"ln((ifnull(expected_size, 0) + {_SMOOTHING}) / (size + {_SMOOTHING}))"
-    scored = summarise(
-        join_null_safe(evidence, lifts, ["alc_code", "trait", "value"]),
-        [*_TRAITS, "alc_code"],
-        odds=f"max(prior) * exp(round(sum(if(value IS NULL, 0, {log_lift})), 9))",
+    candidates = _in_contexts(cases.selectExpr("* EXCEPT (named)", "explode(named) AS alc_code"), _EVIDENCE)
+    weighed = summarise(
+        join_null_safe(candidates, counts, [*key, "alc_code"]), [ROW_NO, "alc_code", "overall"], own=_by_trait("seen")
     )
+    # A known town already says which state it is in.
+    place = f"if(overall.town IS NULL, {_lift('state')}, {_lift('town')})"
+    odds = f"own.total * {place} * {_lift('track')} * {_lift('cohort_number')} AS odds"
     return summarise(
-        scored,
-        _TRAITS,
+        weighed.selectExpr(ROW_NO, "alc_code", odds),
+        [ROW_NO],
         predicted_code="min_by(alc_code, struct(-odds, alc_code))",
-        # The added one stands for all the centres that were not proposed.
-        confidence="round(max(odds) / (sum(odds) + 1), 6)",
+        confidence="round(max(odds) / sum(odds), 6)",
     )
 
 
-def _proposals(cases: DataFrame, counts: DataFrame, overall: DataFrame) -> DataFrame:
-    """The centres that were seen in each case's place, and how often."""
-    seen_places = join_null_safe(_traits(cases, PLACES), overall, ["trait", "value"], "semi")
-    nearest = summarise(seen_places, _TRAITS, place=f"min_by(struct(trait, value), array_position(array{PLACES}, trait))")
-    proposed = join_null_safe(nearest.select(*_TRAITS, "place.*"), counts, ["trait", "value"], "inner")
-    return proposed.drop("trait", "value")
+def _in_contexts(rows: DataFrame, contexts: Iterable[tuple[str, ...]]) -> DataFrame:
+    """Each row once per context whose traits it has: the context's number, and the row's `values` in it."""
+    entries = (
+        f"struct({_CONTEXTS.index(traits)}, CAST(array({', '.join(f'string({t})' for t in traits)}) AS array<string>))"
+        for traits in contexts
+    )
+    placed = rows.selectExpr("*", f"inline(array({', '.join(entries)})) AS (context, values)")
+    return placed.where("size(array_compact(values)) = size(values)")
+
+
+def _by_trait(count: str) -> str:
+    """SQL that gathers the rows of the evidence contexts into a struct: `total`, and a count for each trait."""
+    fields = (
+        f"max({count}) FILTER (WHERE context = {_CONTEXTS.index(traits)}) AS {traits[0] if traits else 'total'}"
+        for traits in _EVIDENCE
+    )
+    return f"struct({', '.join(fields)})"
 
 
-def _traits(rows: DataFrame, names: tuple[str, ...] = _TRAITS) -> DataFrame:
-    pairs = ", ".join(f"'{name}', string({name})" for name in names)
-    return rows.selectExpr("*", f"stack({len(names)}, {pairs}) AS (trait, value)")
+def _lift(trait: str) -> str:
+    """SQL for the centre's smoothed share of the fellow's value over everyone's; 1 for an unknown value."""
+    scaled = f"ifnull(own.{trait}, 0) / overall.{trait} * overall.total"
+    return f"ifnull(({scaled} + {_SMOOTHING}) / (own.total + {_SMOOTHING}), 1)"

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.functions.cells import null_if_token
+from tidyroll.functions.csv_text import field_at
 from tidyroll.functions.dates import LAYOUTS, parse_layout
-from tidyroll.sources.records import numbered_records
+from tidyroll.sources.records import numbered_lines
 
 
 def read_any_layout(rows: DataFrame, text: str) -> DataFrame:
@@ -29,19 +30,26 @@ def read_guessed_layout(files: DataFrame, column: str) -> DataFrame:
 
     Dates in another layout become null, so one file never mixes day-first and month-first readings.
     If the first date fits no layout, `guessed_layout` is null and each date is read on its own. The
-    guess is made while the file is still one row, so nothing is shuffled.
+    guess is made while the file is still one row, so its records need not be grouped again.
     """
-    position = F.array_position("header", column).cast("int") - 1
-    dates = files.select(
-        "file_id", F.transform("records", lambda fields: F.array(null_if_token(F.get(fields, position)))).alias("records")
+
+    def date_in(line: Column) -> Column:
+        return null_if_token(field_at(line, F.col("position")))
+
+    first_date = F.aggregate(
+        F.expr("slice(lines, 2, size(lines))"),
+        F.lit(None).cast("string"),
+        lambda found, line: F.coalesce(found, date_in(line)),
     )
-    first = dates.selectExpr("*", "get(array_compact(flatten(records)), 0) AS first_date")
-    guessed = first.withColumn("guessed_layout", _layout_of("first_date"))
-    records = numbered_records(guessed, "file_id", "guessed_layout", null_tokens=False)
-    texts = records.selectExpr("file_id", "record_no", "fields[0] AS raw_text", "guessed_layout")
-    readings = (
-        F.when(F.expr(f"ifnull(guessed_layout = '{layout}', true)"), parse_layout("raw_text", layout)) for layout in LAYOUTS
+    guessed = (
+        files.withColumn("position", F.array_position("header", column) - 1)
+        .withColumn("first_date", first_date)
+        .withColumn("guessed_layout", _layout_of("first_date"))
     )
+    records = numbered_lines(guessed, "position", "guessed_layout").where("record_no > 0")
+    texts = records.select("file_id", "record_no", date_in(F.col("line")).alias("raw_text"), "guessed_layout")
+    allowed = {layout: F.expr(f"ifnull(guessed_layout = '{layout}', true)") for layout in LAYOUTS}
+    readings = (F.when(applies, parse_layout("raw_text", layout)) for layout, applies in allowed.items())
     return texts.withColumn("parsed", F.coalesce(*readings))
 
 

@@ -9,7 +9,7 @@ from tidyroll.repairs.centres import impute_centres
 from tidyroll.repairs.dates import read_any_layout, read_guessed_layout
 from tidyroll.repairs.spelling import suggest_spellings
 from tidyroll.sources.tables import read_table, read_tables
-from tidyroll.sources.uploads import admitted, open_csv_uploads, read_uploads
+from tidyroll.sources.uploads import admitted, open_csv_uploads
 
 
 def parse_dates_declared_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def parse_dates_declared_formats(spark: SparkSession, data_dir: str) -> DataFram
 
 def parse_dates_guessed_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrolment dates of each admitted roster file, read in the layout of the file's first date."""
-    files = open_csv_uploads(read_uploads(spark, data_dir, "csv_files"))
+    files = open_csv_uploads(read_table(spark, data_dir, "csv_files"))
     return read_guessed_layout(admitted(files, FELLOWS), "enrollment_date")
 
 

@@ -53,7 +53,7 @@ def _judge_deliveries(files: DataFrame) -> DataFrame:
 
     entries = (
         f"""named_struct('dataset', '{name}', 'file_id', {latest("file_id", name)},
-                         'file_name', {latest("file_name", name)}, 'records', {latest("record_count", name)},
+                         'file_name', {latest("file_name", name)}, 'records', {latest("records", name)},
                          'verdict', ifnull({latest("verdict", name)}, 'missing_file'))"""
         for name in DATASETS
     )

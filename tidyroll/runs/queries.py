@@ -8,7 +8,7 @@ from tidyroll.operators.combine import stack
 from tidyroll.plans import cleaning
 from tidyroll.plans.identities import CONTACT_COLUMNS
 from tidyroll.runs.deliveries import run_deliveries
-from tidyroll.runs.log import leaves, read_log, step_values
+from tidyroll.runs.log import leaves, read_log, run_history, step_values
 from tidyroll.runs.outputs import output_path
 from tidyroll.runs.uploads import run_upload_cleaning
 from tidyroll.runs.weekly import run_dataset_cleaning, run_identity_resolution, run_weekly_cleaning
@@ -73,6 +73,16 @@ def audit_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_frame(spark, rows, "path string, value string")
 
 
+def logged_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the weekly run, and query its saved log for the status, the number of issues and each dataset's rows."""
+    output_dir = scratch_folder(spark, "run")
+    run_weekly_cleaning(spark, dataset_paths(data_dir), output_dir)
+    datasets = run_history(spark, output_dir).selectExpr("*", "explode(rows_in) AS (dataset, loaded)")
+    return datasets.selectExpr(
+        "status", "size(issues_summary) AS issues", "dataset", "loaded AS rows_in", "rows_out[dataset] AS rows_out"
+    )
+
+
 def cleaning_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the uploaded files, and return the final roster with each row's source."""
     roster = run_upload_cleaning(spark, *_upload_paths(data_dir), scratch_folder(spark, "run"))

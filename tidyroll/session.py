@@ -44,6 +44,11 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     return (future.result() for future in futures)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session uses after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has few splits but much work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

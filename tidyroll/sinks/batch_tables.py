@@ -103,7 +103,7 @@ class KeyedTable(BatchTable):
 
     def read(self, until: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current row of each key. The columns of `among` must be key columns."""
-        latest = keep_latest(super().read(until, among), self.keys, by=BATCH, order=DELETED)
+        latest = keep_latest(super().read(until, among), self.keys, by=[BATCH], order=DELETED)
         return latest.where(f"NOT {DELETED}").drop(BATCH, DELETED)
 
     def _folders(self, until: int | None) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyroll.datasets import ROW_NO
 from tidyroll.functions.dates import day_text, utc_text
 from tidyroll.functions.names import text_schema
+from tidyroll.session import shuffle_partitions
 
 # Part files are numbered with five digits, so path order follows their numbers only this far.
 _MAX_ORDERED_FILES = 100_000
@@ -52,6 +53,6 @@ def count_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _in_order(rows: DataFrame) -> DataFrame:
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MAX_ORDERED_FILES:
+    if shuffle_partitions(rows.sparkSession) <= _MAX_ORDERED_FILES:
         return rows.orderBy(ROW_NO)
     return rows.repartitionByRange(_MAX_ORDERED_FILES, ROW_NO).sortWithinPartitions(ROW_NO)

@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.datasets import DATASETS, ROW_NO, Dataset
 from tidyroll.functions.cells import null_if_token, serial_time, whole_number
+from tidyroll.functions.csv_text import split_fields
 from tidyroll.functions.names import distinct_names, quoted
 from tidyroll.operators.combine import summarise
 from tidyroll.sources.uploads import SERIAL_TIME_COLUMNS, admitted
 
+# Files are dealt out to tasks in parts of this many lines, so that a huge one is no straggler.
+PART_LINES = 2_000
+
 # The most common header names of a dataset become columns. Values under rarer names are kept
 # together as JSON in one more column, so that stray headers cannot widen a table without end.
 MAX_COLUMNS = 200
@@ -19,35 +23,38 @@ OTHER_COLUMNS = "other_columns"
 # Names that jobs give to columns of their own; a file's column of such a name is numbered.
 _OWN_NAMES = (ROW_NO, "file_id", "record_no", "delivery_id", "phone_std", OTHER_COLUMNS)
 
+# A header's names with their positions from 0. Of repeated names the first counts.
+_COLUMNS = """transform(array_distinct(header),
+                        name -> struct(name AS column_name, int(array_position(header, name)) - 1 AS position))"""
+
 
-def numbered_records(files: DataFrame, *carry: str, null_tokens: bool = True) -> DataFrame:
-    """One row per record: the `carry` columns, `record_no` from 1, and the array `fields`."""
-    records = F.col("records")
-    if null_tokens:
-        records = F.transform(records, lambda fields: F.transform(fields, null_if_token))
-    exploded = files.select(*carry, F.posexplode(records))
-    return exploded.selectExpr(*carry, "bigint(pos) + 1 AS record_no", "col AS fields")
+def numbered_lines(files: DataFrame, *carry: str) -> DataFrame:
+    """One row per line of the files: `file_id`, the `carry` columns, `record_no` (0 for the header) and `line`."""
+    starts = f"sequence(0, greatest(size(lines) - 1, 0), {PART_LINES})"
+    cut = f"transform({starts}, start -> struct(start, slice(lines, start + 1, {PART_LINES}) AS lines))"
+    parts = files.selectExpr("file_id", *carry, f"inline({cut})").repartition("file_id", "start")
+    lines = parts.selectExpr("*", "posexplode(lines) AS (place, line)")
+    return lines.selectExpr("file_id", *carry, "bigint(start + place) AS record_no", "line")
 
 
-def header_columns() -> Column:
-    """An opened file's `(column_name, position)` pairs, from 0. Of repeated names the first counts."""
-    return F.expr("""
-        transform(array_distinct(header),
-                  name -> named_struct('column_name', name, 'position', int(array_position(header, name)) - 1))""")
+def raw_cells(files: DataFrame, *carry: str) -> DataFrame:
+    """`numbered_lines` with a row for each header name: `column_name`, `position`, and the unquoted `text`."""
+    lines = numbered_lines(files.selectExpr("*", f"{_COLUMNS} AS columns"), *carry, "columns")
+    exploded = lines.withColumn("fields", split_fields(F.col("line"))).selectExpr("*", "inline(columns)")
+    return exploded.selectExpr("* EXCEPT (columns, line, fields)", "get(fields, position) AS text")
 
 
-def cells(files: DataFrame, *carry: str, null_tokens: bool = True) -> DataFrame:
-    """One row per record and header name: the `carry` columns, `record_no`, `column_name` and `value`."""
-    records = numbered_records(files.withColumn("columns", header_columns()), *carry, "columns", null_tokens=null_tokens)
-    exploded = records.selectExpr(*carry, "record_no", "fields", "inline(columns)")
-    return exploded.selectExpr(*carry, "record_no", "column_name", "get(fields, position) AS value")
+def cells(files: DataFrame, *carry: str) -> DataFrame:
+    """The `value` of every data record under every header name, null tokens and absent fields as null."""
+    values = raw_cells(files, *carry).where("record_no > 0").withColumn("value", null_if_token(F.col("text")))
+    return values.drop("position", "text")
 
 
 def named_fields(files: DataFrame, *carry: str) -> DataFrame:
-    """`numbered_records` with `fields` as a map from header name to value."""
-    records = numbered_records(files.withColumn("columns", header_columns()), *carry, "columns")
+    """One row per data record, with `fields` as a map from header name to value."""
+    records = _records(files.selectExpr("*", f"{_COLUMNS} AS columns"), *carry, "columns")
     named = "map_from_arrays(columns.column_name, transform(columns.position, at -> get(fields, at)))"
-    return records.selectExpr(*carry, "record_no", f"{named} AS fields")
+    return records.selectExpr(*carry, "file_id", "record_no", f"{named} AS fields")
 
 
 def header_names(files: DataFrame) -> dict[str, list[str]]:
@@ -55,13 +62,8 @@ def header_names(files: DataFrame) -> dict[str, list[str]]:
 
     At most one name more than `MAX_COLUMNS` is listed, which is enough to tell that there are more.
     """
-    known = admitted(files).where(F.col("dataset").isin(*DATASETS))
-    usage = summarise(
-        known.select("dataset", F.inline(header_columns())),
-        ["dataset", "column_name"],
-        files="count(*)",
-        position="min(position)",
-    )
+    known = admitted(files).where(F.col("dataset").isin(*DATASETS)).selectExpr("dataset", f"inline({_COLUMNS})")
+    usage = summarise(known, ["dataset", "column_name"], files="count(*)", position="min(position)")
     rank = "row_number() OVER (PARTITION BY dataset ORDER BY files DESC, position, column_name) AS rank"
     common = usage.selectExpr(rank, "dataset", "column_name").where(f"rank <= {MAX_COLUMNS + 1}")
     names = {name: [] for name in DATASETS}
@@ -85,26 +87,32 @@ def dataset_rows(
     """
     names = list(names or dataset.columns)
     bound = names[:MAX_COLUMNS]
-    unknown = [name for name in bound if name not in dataset.columns]
-    taken = (*_OWN_NAMES, *dataset.reserved, *set(bound).difference(unknown))
-    labels = dict(zip(unknown, distinct_names(unknown, taken)))
-    values = [f"get(fields, positions[{at}]) AS {quoted(labels.get(name, name))}" for at, name in enumerate(bound)]
+    values = [f"get(fields, positions[{at}]) AS {quoted(label)}" for at, label in enumerate(_labels(bound, dataset))]
     if len(names) > MAX_COLUMNS:
-        others = "transform(unbound, name -> struct(name, get(fields, int(array_position(header, name)) - 1) AS value))"
+        others = "transform(unbound, other -> struct(other.column_name, get(fields, other.position) AS value))"
         filled = f"map_from_entries(filter({others}, other -> other.value IS NOT NULL))"
         values.append(f"nullif(to_json({filled}), '{{}}') AS {OTHER_COLUMNS}")
 
-    located = (
-        admitted(files, dataset)
-        .withColumn("bound", F.lit(bound))
-        .selectExpr(
-            "*",
-            "transform(bound, name -> int(array_position(header, name)) - 1) AS positions",
-            "sort_array(array_except(header, bound)) AS unbound",
-        )
+    wanted = admitted(files, dataset).withColumn("bound", F.lit(bound))
+    located = wanted.selectExpr(
+        "*",
+        "transform(bound, name -> int(array_position(header, name)) - 1) AS positions",
+        f"sort_array(filter({_COLUMNS}, other -> NOT array_contains(bound, other.column_name))) AS unbound",
     )
-    records = numbered_records(located, "file_id", "header", "positions", "unbound", *carry)
+    records = _records(located, "positions", "unbound", *carry)
     table = records.selectExpr(*carry, f"struct(file_id, record_no) AS {ROW_NO}", *values)
     parsers = {dataset.whole_number: whole_number, **dict.fromkeys(SERIAL_TIME_COLUMNS, serial_time)}
     typed = {name: parse(F.col(name)) for name, parse in parsers.items() if name in dataset.columns and name in bound}
     return table.withColumns(typed)
+
+
+def _records(files: DataFrame, *carry: str) -> DataFrame:
+    data = numbered_lines(files, *carry).where("record_no > 0")
+    return data.withColumn("fields", F.transform(split_fields(F.col("line")), null_if_token))
+
+
+def _labels(names: Sequence[str], dataset: Dataset) -> list[str]:
+    unknown = [name for name in names if name not in dataset.columns]
+    taken = (*_OWN_NAMES, *dataset.reserved, *set(names).difference(unknown))
+    renamed = dict(zip(unknown, distinct_names(unknown, taken)))
+    return [renamed.get(name, name) for name in names]

@@ -1,23 +1,29 @@
 """Opening uploaded files and deciding which of them can be loaded.
 
-An upload is a row with a whole file in `content`. Opening it replaces `content` with `header`,
-`records` (arrays of text fields), `verdict` and `missing`. A file is judged and unpacked in the
-task that reads it, so admission needs no shuffle, and a bad file is a row like any other.
+An upload is a row with a whole file in `content`. Opening it replaces `content` with:
+
+- `lines`: the CSV text of the header and of each record,
+- `header`: the column names,
+- `verdict`: `ok`, or why the file is refused,
+- `missing`: the absent required columns, if that is why,
+- `records`: the number of data records of a file that is ok.
+
+A file is judged in the task that reads it, so admission needs no shuffle, and a bad file is a row
+like any other. Cutting records into fields is left until they have been spread over the cluster.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidyroll.datasets import ALC, EMPLOYER, FELLOWS, SURVEY, Dataset
 from tidyroll.functions.cells import is_bad_number
-from tidyroll.functions.csv_text import has_unclosed_quote, split_fields, split_records
+from tidyroll.functions.csv_text import field_at, has_unclosed_quote, split_fields, split_records
 from tidyroll.session import spread
-from tidyroll.sources.tables import read_table
-from tidyroll.sources.xlsx import SHEET_SCHEMA, unpack_workbooks
+from tidyroll.sources.xlsx import unpack_workbooks
 
 # The datasets that are handed in as CSV. A CSV file of any other has no required columns.
 CSV_DATASETS = (FELLOWS, ALC, EMPLOYER)
@@ -26,36 +32,21 @@ CSV_DATASETS = (FELLOWS, ALC, EMPLOYER)
 SERIAL_TIME_COLUMNS = ("submitted_at",)
 
 
-def read_uploads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of uploads, spread over the cores that will open them."""
-    return spread(read_table(spark, data_dir, table), "file_id")
-
-
 def open_csv_uploads(uploads: DataFrame) -> DataFrame:
-    """Cut each CSV upload into header and records, and judge it as the dataset in `dataset`."""
-    lines = F.col("lines")
-    parts = F.struct(
-        F.transform(lines, split_fields).alias("table"),
-        has_unclosed_quote(F.try_element_at(lines, F.lit(-1))).alias("unclosed_quote"),
-    )
-    # Passing through a generator stops the optimiser from repeating the cut in every later filter.
-    cut = uploads.withColumn("lines", split_records(F.col("content"))).select("*", F.inline(F.array(parts)))
-    files = cut.selectExpr(
-        "* EXCEPT (content, lines, table)",
-        "content IS NULL AS lost",
-        "get(table, 0) AS header",
-        "slice(table, 2, array_size(table)) AS records",
-        "unclosed_quote OR exists(table, fields -> size(fields) > size(table[0])) AS malformed",
-    )
-    return _judge(files, CSV_DATASETS)
+    """Cut each CSV upload into lines, and judge it as the dataset that its `dataset` column names."""
+    files = _with_header(_computed_once(uploads, "lines", split_records(F.col("content"))))
+    unclosed = has_unclosed_quote(F.try_element_at("lines", F.lit(-1)))
+    too_long = F.exists("lines", lambda line: field_at(line, F.size("header")).isNotNull())
+    checked = files.withColumns({"lost": F.isnull("content"), "malformed": unclosed | too_long})
+    return _judge(checked.drop("content"), CSV_DATASETS)
 
 
 def open_workbook_uploads(uploads: DataFrame, dataset: Dataset = SURVEY, header_row: int = 2) -> DataFrame:
     """Unpack the first sheet of each workbook, below its title row, and judge it as `dataset`."""
-    marked = uploads.selectExpr("*", f"'{dataset.name}' AS dataset", "content IS NULL AS lost")
-    schema = StructType([*marked.drop("content").schema, *StructType.fromDDL(SHEET_SCHEMA)])
-    unpack = partial(unpack_workbooks, header_row=header_row, numeric_only=SERIAL_TIME_COLUMNS)
-    return _judge(marked.mapInArrow(unpack, schema), [dataset])
+    marked = spread(uploads, "file_id").selectExpr("*", f"'{dataset.name}' AS dataset", "content IS NULL AS lost")
+    schema = StructType([*marked.drop("content").schema, *StructType.fromDDL("lines array<string>")])
+    files = marked.mapInArrow(partial(unpack_workbooks, header_row=header_row, numeric=SERIAL_TIME_COLUMNS), schema)
+    return _judge(_with_header(files).withColumn("malformed", F.isnull("lines")), [dataset])
 
 
 def admitted(files: DataFrame, dataset: Dataset | None = None) -> DataFrame:
@@ -65,16 +56,19 @@ def admitted(files: DataFrame, dataset: Dataset | None = None) -> DataFrame:
     return files.where("verdict = 'ok'")
 
 
-def verdicts(files: DataFrame) -> DataFrame:
-    """The opened files without their contents. `records` becomes a count, null if refused."""
-    counted = files.withColumn("records", F.expr("if(verdict = 'ok', bigint(size(records)), NULL)"))
-    return counted.drop("header", "unclosed_quote")
+def refused(files: DataFrame) -> DataFrame:
+    """The opened files that cannot be loaded, without their contents."""
+    return files.where("verdict != 'ok'").drop("lines", "header", "records")
 
 
-def whole_number_field(fields: Column, datasets: Sequence[Dataset] = CSV_DATASETS) -> Column:
-    """The field of an opened file's record that its dataset wants to be a whole number, if any."""
+def whole_number_position(datasets: Sequence[Dataset] = CSV_DATASETS) -> Column:
+    """Where an opened file has the column that its dataset wants to be a whole number; -1 if nowhere."""
     name = _per_dataset(datasets, lambda dataset: filter(None, [dataset.whole_number]))
-    return F.get(fields, F.expr(f"int(array_position(header, get({name}, 0))) - 1"))
+    return F.expr(f"ifnull(int(array_position(header, get({name}, 0))), 0) - 1")
+
+
+def _with_header(files: DataFrame) -> DataFrame:
+    return _computed_once(files, "header", split_fields(F.get("lines", 0)))
 
 
 def _judge(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
@@ -87,10 +81,19 @@ def _judge(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
              WHEN size({absent}) > 0 THEN 'missing_columns'
              WHEN arrays_overlap(header, {reserved}) THEN 'reserved_column'
         END""")
-    bad_number = F.exists("records", lambda fields: is_bad_number(whole_number_field(fields, datasets)))
-    judged = files.withColumn("verdict", F.coalesce(fault, F.when(bad_number, "bad_number"), F.lit("ok")))
-    missing = f"if(verdict = 'missing_columns', array_join({absent}, ','), NULL) AS missing"
-    return judged.selectExpr("* EXCEPT (lost, malformed)", missing)
+    position = whole_number_position(datasets)
+    numbers = F.transform(F.expr("slice(lines, 2, size(lines))"), lambda line: field_at(line, position))
+    verdict = F.coalesce(fault, F.when(F.exists(numbers, is_bad_number), "bad_number"), F.lit("ok"))
+    return _computed_once(files, "verdict", verdict).selectExpr(
+        "* EXCEPT (lost, malformed)",
+        f"if(verdict = 'missing_columns', array_join({absent}, ','), NULL) AS missing",
+        "if(verdict = 'ok', size(lines) - 1L, NULL) AS records",
+    )
+
+
+def _computed_once(files: DataFrame, name: str, value: Column) -> DataFrame:
+    """`withColumn` through a generator, which the optimiser does not copy into later filters and lambdas."""
+    return files.withColumn(name, F.explode(F.array(value)))
 
 
 def _per_dataset(datasets: Sequence[Dataset], names: Callable[[Dataset], Iterable[str]]) -> str:

@@ -1,6 +1,7 @@
 """Unpacking workbooks on the executors, since Spark has no XLSX source.
 
-This only turns a sheet into text cells. Checking, binding and typing them is left to Spark.
+A compressed sheet cannot be split, but the format limits it to about a million rows. This only
+turns it into lines of text; checking, binding and typing them is left to Spark.
 """
 
 import io
@@ -15,63 +16,63 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark import cloudpickle
 
-SHEET_SCHEMA = "malformed boolean, header array<string>, records array<array<string>>"
-
-_SHEET_TYPES = (pa.bool_(), pa.list_(pa.string()), pa.list_(pa.list_(pa.string())))
-_COLUMN_LETTERS = re.compile("[A-Z]{1,3}")
-_MAX_SHEET_ROWS = 1_048_576
-_RECORDS_PER_BATCH = 20_000
+_SHEET_ROWS, _SHEET_COLUMNS = 1_048_576, 16_384
+_LINES_PER_BATCH = 20_000
+_NEEDS_QUOTES = re.compile('[,"\r\n]')
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def unpack_workbooks(
-    batches: Iterator[pa.RecordBatch], header_row: int, numeric_only: Collection[str]
+    batches: Iterator[pa.RecordBatch], header_row: int, numeric: Collection[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each row's `content` with the columns of `SHEET_SCHEMA`, a few files at a time."""
+    """Replace each row's `content` with its `sheet_lines`, holding only a few unpacked files at a time."""
     for batch in batches:
-        sheets, records = [], 0
+        sheets, held = [], 0
         for end, content in enumerate(batch.column("content"), start=1):
-            sheets.append(read_sheet(content.as_py() or b"", header_row, numeric_only))
-            records += len(sheets[-1][2])
-            if records >= _RECORDS_PER_BATCH or end == batch.num_rows:
-                result = batch.drop_columns("content").slice(end - len(sheets), len(sheets))
-                for name, kind, values in zip(("malformed", "header", "records"), _SHEET_TYPES, zip(*sheets)):
-                    result = result.append_column(name, pa.array(values, kind))
-                yield result
-                sheets, records = [], 0
+            sheets.append(sheet_lines(content.as_py() or b"", header_row, numeric))
+            held += len(sheets[-1] or ())
+            if held >= _LINES_PER_BATCH or end == batch.num_rows:
+                files = batch.drop_columns("content").slice(end - len(sheets), len(sheets))
+                yield files.append_column("lines", pa.array(sheets, pa.list_(pa.string())))
+                sheets, held = [], 0
 
 
-def read_sheet(content: bytes, header_row: int, numeric_only: Collection[str] = ()) -> tuple[bool, list | None, list]:
-    """Whether the workbook is unreadable, and the header and records of its first sheet.
+def sheet_lines(content: bytes, header_row: int, numeric: Collection[str] = ()) -> list[str] | None:
+    """The first sheet from its header on, as a CSV line per row; empty without a header, `None` if unreadable.
 
-    Records run to the last row with a value or an error. Under the `numeric_only` header names,
-    cells that are not numbers are left empty.
+    It runs to the last row with a value or an error. Errors are left empty, and so are cells that
+    are not numbers under the `numeric` header names.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            rows = dict(_first_sheet_rows(archive))
+            return _lines(_first_sheet_rows(archive), header_row, numeric)
     except MemoryError:
         raise
     except Exception:
         # Damaged archives fail in many ways, and none of them may stop the other files.
-        return True, None, []
-
-    names = {at: text for at, (text, _) in rows.get(header_row, {}).items() if text is not None}
+        return None
+
+
+def _lines(rows: Iterator[tuple[int, dict]], header_row: int, numeric: Collection[str]) -> list[str]:
+    names, lines, width = {}, {}, 0
+    for number, cells in rows:
+        if number < header_row:
+            continue
+        if number == header_row:
+            names = {at: text for at, (text, _) in cells.items() if text}
+        texts = {at: text for at, (text, is_number) in cells.items() if is_number or names.get(at) not in numeric}
+        lines[number] = _csv_line(texts.get(at) or "" for at in range(max(cells) + 1))
+        width = max(width, max(cells) + 1)
     if not names:
-        return False, None, []
-    width = 1 + max(max(cells) for number, cells in rows.items() if number >= header_row)
-    header = [names.get(at, f"column {at + 1}") for at in range(width)]
-    records = []
-    for number in range(header_row + 1, max(rows) + 1):
-        cells = rows.pop(number, {})
-        record = [None] * (max(cells, default=-1) + 1)
-        for at, (text, is_number) in cells.items():
-            if is_number or header[at] not in numeric_only:
-                record[at] = text
-        records.append(record)
-    return False, header, records
+        return []
+    lines[header_row] = _csv_line(names.get(at, f"column {at + 1}") for at in range(width))
+    return [lines.get(number, "") for number in range(header_row, max(lines) + 1)]
+
+
+def _csv_line(texts: Iterator[str]) -> str:
+    return ",".join('"' + text.replace('"', '""') + '"' if _NEEDS_QUOTES.search(text) else text for text in texts)
 
 
 def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict]]:
@@ -87,14 +88,15 @@ def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict]]:
     number = 0
     for row in _elements(archive, parts[sheet_id], "row"):
         number = int(row.get("r", number + 1))
-        if number > _MAX_SHEET_ROWS:
-            raise ValueError(f"a sheet has no row {number}")
-        cells, at = {}, -1
-        for cell in row:
-            at = _column_index(cell.get("r")) if cell.get("r") else at + 1
-            text = _cell_text(cell, shared)
+        namespace, cells, at = row.tag.removesuffix("row"), {}, -1
+        for cell in row.findall(f"{namespace}c"):
+            address, kind = cell.get("r"), cell.get("t", "n")
+            at = _column_index(address) if address else at + 1
+            if not (0 < number <= _SHEET_ROWS and 0 <= at < _SHEET_COLUMNS):
+                raise ValueError(f"cell {address} of row {number} lies outside the sheet")
+            text = _cell_text(cell, kind, namespace, shared)
             if text != "":
-                cells[at] = (text, cell.get("t", "n") == "n")
+                cells[at] = (text, kind == "n")
         if cells:
             yield number, cells
 
@@ -117,12 +119,11 @@ def _elements(archive: zipfile.ZipFile, path: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
+def _cell_text(cell: ElementTree.Element, kind: str, namespace: str, shared: list[str]) -> str | None:
     """A cell's stored value as text: empty if it has none, and `None` for an error."""
-    kind, children = cell.get("t", "n"), {_local(child.tag): child for child in cell}
-    if "is" in children:
-        return _rich_text(children["is"])
-    value = children["v"].text if "v" in children else None
+    if kind == "inlineStr":
+        return "".join(map(_rich_text, cell.findall(f"{namespace}is")))
+    value = cell.findtext(f"{namespace}v")
     if not value:
         return ""
     if kind == "s":
@@ -154,7 +155,7 @@ def _number_text(value: str) -> str:
 
 def _column_index(address: str) -> int:
     index = 0
-    for letter in _COLUMN_LETTERS.match(address).group():
+    for letter in address.rstrip("0123456789"):
         index = index * 26 + ord(letter) - ord("A") + 1
     return index - 1
 

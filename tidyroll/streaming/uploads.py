@@ -7,7 +7,7 @@ from tidyroll.functions.dates import DAY_MICROS, week_start
 from tidyroll.operators.combine import summarise
 from tidyroll.sinks.batch_tables import BATCH, BatchTable
 from tidyroll.sources.records import named_fields
-from tidyroll.sources.uploads import admitted, open_csv_uploads, verdicts
+from tidyroll.sources.uploads import admitted, open_csv_uploads, refused
 from tidyroll.streaming.job import KeyedStreamJob, StreamJob
 
 
@@ -29,10 +29,10 @@ class CsvIntake(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         files = rows.persist()
         try:
-            self._records.write(named_fields(admitted(files), "dataset", "file_id"), batch)
-            self._refused.write(verdicts(files).where("verdict != 'ok'").drop("records"), batch)
+            self._records.write(named_fields(admitted(files), "dataset"), batch)
+            self._refused.write(refused(files), batch)
             counts = summarise(
-                verdicts(files).withColumn("week_start", week_start("received_at")),
+                files.withColumn("week_start", week_start("received_at")),
                 ["dataset", "week_start"],
                 files="count(*)",
                 refused="count_if(verdict != 'ok')",
