@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 
 from tidyroll.datasets import DATASETS, ROW_NO, SURVEY
 from tidyroll.operators.tallies import totals
-from tidyroll.plans.audited import Audited, audit_outputs, audit_responses
+from tidyroll.plans.audited import (
+    Audited,
+    audit_engagements,
+    audit_identities,
+    audit_responses,
+    audit_roster,
+    audit_weekly_log,
+)
 from tidyroll.storage import materialise
 
 _STAGE_METRICS = {
@@ -28,7 +35,9 @@ def run_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
     """One row with every count that cleaning the four raw datasets would give."""
     tallied = audit_responses(raw["survey"].select(ROW_NO, *SURVEY.required)).tallied
     responses = Audited(materialise(tallied.drop("phone_number"), "responses"))
-    return totals(output.tallied for output in audit_outputs(raw, responses).values())
+    people = audit_identities(audit_roster(raw["fellows"]), responses.rows)
+    outputs = (people, audit_weekly_log(raw["alc"]), responses, audit_engagements(raw["employer"]))
+    return totals(output.tallied for output in outputs)
 
 
 def count_ledger(counts: DataFrame) -> DataFrame:

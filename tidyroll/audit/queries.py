@@ -10,7 +10,7 @@ from tidyroll.audit.profile import profile_columns
 from tidyroll.datasets import DATASETS, ROW_NO
 from tidyroll.operators.combine import stack
 from tidyroll.operators.tallies import totals
-from tidyroll.plans.audited import DATASET_AUDITS, audit_responses
+from tidyroll.plans.audited import audit_dataset, audit_responses
 from tidyroll.plans.cleaning import RESPONSE_KEY, clean_engagements, clean_weekly_log, standardise_responses
 from tidyroll.sinks.batch_tables import BatchTable
 from tidyroll.sources.tables import read_datasets, read_table, read_tables
@@ -140,6 +140,6 @@ def approx_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _metric(spark: SparkSession, data_dir: str, metric: str, *datasets: str) -> DataFrame:
     """One count of the ledger for the given datasets, reading no others."""
     tables = read_tables(spark, data_dir, *datasets)
-    counts = totals(DATASET_AUDITS[name](table).tallied for name, table in zip(datasets, tables))
+    counts = totals(audit_dataset(name, table).tallied for name, table in zip(datasets, tables))
     named = counts.selectExpr(*(f"{name}_{metric} AS {name}" for name in datasets))
     return named.unpivot([], list(datasets), "dataset", metric)

@@ -18,7 +18,8 @@ class StoredEnrolments:
 
     def start(self, roster: DataFrame) -> None:
         """Store a clean roster as the first content."""
-        self._table.write(roster.selectExpr(*FELLOWS.columns, "bigint(NULL) AS file_id", "bigint(NULL) AS record_no"), 0)
+        no_source = ("bigint(NULL) AS file_id", "bigint(NULL) AS record_no")
+        self._table.write(roster.selectExpr(*FELLOWS.columns, *no_source), batch=0)
 
     def merge(self, csv_uploads: DataFrame) -> None:
         """Add the first record of each new id in the admitted roster files. Stored rows are never rewritten."""

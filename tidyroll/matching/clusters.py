@@ -29,8 +29,8 @@ def merged_records(roster: DataFrame, responses: DataFrame) -> DataFrame:
     def latest(column: str) -> str:
         return f"max(struct(submitted_at, {ROW_NO}, {column})) FILTER (WHERE {column} IS NOT NULL)"
 
-    def first_known(column: str, *placeholders: str) -> str:
-        return f"min_by({column}, {ROW_NO}) FILTER (WHERE {column} NOT IN ({', '.join(map(repr, ('', *placeholders)))}))"
+    def first_known(column: str, placeholder: str = "") -> str:
+        return f"min_by({column}, {ROW_NO}) FILTER (WHERE {column} NOT IN ('', '{placeholder}'))"
 
     details = roster.select(ROW_NO, "fellow_id", "full_name", "birth_date", "state", "alc_code", "enrollment_date")
     contacts = summarise(responses, ["fellow_id"], last_phone=latest("phone_std"), last_email=latest("email"))

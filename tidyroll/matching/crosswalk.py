@@ -19,10 +19,13 @@ def survivors(roster: DataFrame, responses: DataFrame, *carry: str) -> DataFrame
     """
     enrolled = attach_contacts(roster, responses).select(ROW_NO, "fellow_id", *carry, *CONTACT_COLUMNS)
     by_email = with_group(materialise(enrolled, "contacts"), ["email"], carry=["fellow_id", "phone_std"])
-    stood = by_email.selectExpr(
+    moved = by_email.selectExpr(
         f"struct({', '.join([ROW_NO, 'fellow_id', *carry])}) AS own",
         f"if(email IS NULL, struct({ROW_NO}, fellow_id, phone_std), first) AS stand_in",
-    ).selectExpr("own", "stand_in.fellow_id", "stand_in.phone_std", "struct(stand_in.row_no, own.row_no AS own) AS place")
+    )
+    # Rows now rank by their stand-in. Their own number keeps the place unique, and so the salts spread.
+    place = "struct(stand_in.row_no, own.row_no AS own_row_no) AS place"
+    stood = moved.selectExpr("own", "stand_in.fellow_id", "stand_in.phone_std", place)
     by_phone = with_group(stood, ["phone_std"], carry=["fellow_id"], order="place")
     ended = by_phone.selectExpr("own", "place", "if(phone_std IS NULL, struct(place, fellow_id), first) AS survivor")
     moves = "if(place.row_no != own.row_no, 'email', NULL), if(survivor.place.row_no != place.row_no, 'phone', NULL)"

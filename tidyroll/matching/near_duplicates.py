@@ -19,10 +19,8 @@ def similar_names(roster: DataFrame, tile_rows: int = 1_000) -> DataFrame:
     """
     named = roster.withColumn("name", name_key("full_name")).select(ROW_NO, "fellow_id", "birth_date", "name")
     grouped = with_group(drop_missing(named, "birth_date", "name"), ["birth_date", "name"])
-    fellows = materialise(
-        grouped.selectExpr(*named.columns, "first.row_no AS spelling", "group_size", f"ceil(group_size / {tile_rows}) AS tiles"),
-        "spellings",
-    )
+    sized = ("first.row_no AS spelling", "group_size", f"ceil(group_size / {tile_rows}) AS tiles")
+    fellows = materialise(grouped.selectExpr(*named.columns, *sized), "spellings")
     spellings = fellows.where(f"{ROW_NO} = spelling").drop(ROW_NO, "fellow_id")
     shared = spellings.where("group_size > 1").selectExpr("struct(*) AS left", "struct(*) AS right", "0 AS distance")
 
@@ -33,14 +31,13 @@ def similar_names(roster: DataFrame, tile_rows: int = 1_000) -> DataFrame:
             "spelling", f"pmod(xxhash64({ROW_NO}), tiles) AS tile", f"struct({ROW_NO}, fellow_id) AS {side}_fellow"
         )
         pairs = tiles.join(members.hint("merge"), ["spelling", "tile"]).drop("spelling", "tile")
-    return (
-        pairs.where("distance > 0 OR left_fellow.row_no < right_fellow.row_no")
-        .selectExpr("least(left_fellow, right_fellow) AS low", "greatest(left_fellow, right_fellow) AS high", "distance")
-        .selectExpr(
-            "low.row_no AS left_row_no",
-            "high.row_no AS right_row_no",
-            "low.fellow_id AS left_fellow_id",
-            "high.fellow_id AS right_fellow_id",
-            "distance",
-        )
+    ordered = pairs.where("distance > 0 OR left_fellow.row_no < right_fellow.row_no").selectExpr(
+        "least(left_fellow, right_fellow) AS low", "greatest(left_fellow, right_fellow) AS high", "distance"
+    )
+    return ordered.selectExpr(
+        "low.row_no AS left_row_no",
+        "high.row_no AS right_row_no",
+        "low.fellow_id AS left_fellow_id",
+        "high.fellow_id AS right_fellow_id",
+        "distance",
     )

@@ -84,7 +84,8 @@ def _signatures(rows: DataFrame, text: str, block: Sequence[str], cases: Iterabl
 def _verify(candidates: DataFrame, left: DataFrame, right: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
     pairs = candidates.distinct()
     for side, rows in (("left", left), ("right", right)):
-        pairs = pairs.join(rows.selectExpr(f"{_row_id(text, block)} AS {side}_id", f"struct(*) AS {side}"), f"{side}_id")
+        identified = rows.selectExpr(f"{_row_id(text, block)} AS {side}_id", f"struct(*) AS {side}")
+        pairs = pairs.join(identified, f"{side}_id")
     distance = f"levenshtein(left.{quoted(text)}, right.{quoted(text)}, {MAX_EDITS}) AS distance"
     return pairs.selectExpr("left", "right", distance).where("distance > 0")
 

@@ -4,8 +4,9 @@ These give the same rows as `plans.cleaning` and `plans.identities`, and take ev
 at its own stage on the way. With `within`, each value of those columns is cleaned on its own.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -75,12 +76,15 @@ def audit_engagements(employer: DataFrame) -> Audited:
     return Audited(tallied, standardise_engagements)
 
 
-DATASET_AUDITS = {
-    "fellows": audit_roster,
-    "alc": audit_weekly_log,
-    "survey": audit_responses,
-    "employer": audit_engagements,
-}
+def audit_dataset(name: str, raw: DataFrame, within: Sequence[str] = ()) -> Audited:
+    """Clean the dataset of this name. Whole rows include the `within` columns, so only keys need them added."""
+    audits = {
+        "fellows": partial(audit_roster, within=within),
+        "alc": audit_weekly_log,
+        "survey": partial(audit_responses, within=within),
+        "employer": audit_engagements,
+    }
+    return audits[name](raw)
 
 
 def audit_identities(
@@ -94,16 +98,3 @@ def audit_identities(
     )
     by_phone = fold_into_first(by_email, [*within, "phone_std"], "dedup_phone_drops", Nulls.DISTINCT)
     return Audited(tally(by_phone, dedup_final_rows="1"))
-
-
-def audit_outputs(
-    raw: Mapping[str, DataFrame], responses: Audited, null_emails: Nulls = Nulls.EQUAL, within: Sequence[str] = ()
-) -> dict[str, Audited]:
-    """The four outputs of a run, by dataset. The responses feed two, so the caller supplies them."""
-    roster = audit_roster(raw["fellows"], within)
-    return {
-        "fellows": audit_identities(roster, responses.rows, null_emails, within),
-        "alc": audit_weekly_log(raw["alc"]),
-        "survey": responses,
-        "employer": audit_engagements(raw["employer"]),
-    }

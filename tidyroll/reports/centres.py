@@ -38,7 +38,7 @@ def reporting_gaps(log: DataFrame) -> DataFrame:
     )
     starts = "filter(weeks, week -> NOT array_contains(weeks, week - 1))"
     ends = "filter(weeks, week -> NOT array_contains(weeks, week + 1))"
-    gaps = absent.selectExpr("alc_code", "cohort_number", f"inline(arrays_zip({starts}, {ends})) AS (from_week, to_week)")
+    gaps = absent.selectExpr("* EXCEPT (weeks)", f"inline(arrays_zip({starts}, {ends})) AS (from_week, to_week)")
     return gaps.selectExpr("*", "to_week - from_week + 1 AS weeks_missing")
 
 

@@ -62,7 +62,7 @@ def without_email(roster: DataFrame, responses: DataFrame) -> DataFrame:
     enrolled = materialise(enrolled.select("*", "contact.*").drop("contact"), "contacts")
     # Null emails form one group, so this has one row at most.
     survivor = drop_duplicate_people(enrolled).where("email IS NULL").selectExpr(ROW_NO, "true AS kept")
-    reason = "CASE WHEN responses IS NULL THEN 'no_response' WHEN phone_std IS NULL THEN 'no_valid_phone' ELSE 'no_email' END"
+    reason = "if(responses IS NULL, 'no_response', if(phone_std IS NULL, 'no_valid_phone', 'no_email'))"
     return (
         enrolled.where("email IS NULL")
         .join(F.broadcast(survivor), ROW_NO, "left")

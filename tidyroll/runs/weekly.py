@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyroll.datasets import DATASETS
 from tidyroll.errors import InputError
 from tidyroll.operators.dedup import Nulls
-from tidyroll.plans.audited import DATASET_AUDITS, audit_identities, audit_roster
+from tidyroll.plans.audited import audit_dataset, audit_identities, audit_roster
 from tidyroll.plans.cleaning import clean_responses
 from tidyroll.runs.log import RunLog, logged_run
 from tidyroll.runs.outputs import Writer, publish, stage, stage_outputs
@@ -45,7 +45,7 @@ def run_dataset_cleaning(spark: SparkSession, dataset: str, path: str, output_di
     For the roster this leaves one row per id; `run_identity_resolution` leaves one per person.
     """
     with logged_run(spark, {dataset: path}, output_dir) as log:
-        output = stage(DATASET_AUDITS[dataset](_load(spark, log)[dataset]))
+        output = stage(audit_dataset(dataset, _load(spark, log)[dataset]))
         publish(spark, log, {dataset: output})
     return output.rows
 
@@ -63,11 +63,12 @@ def run_identity_resolution(
 
 def _load(spark: SparkSession, log: RunLog) -> dict[str, DataFrame]:
     """Load the run's inputs side by side, and log them in order up to the first that is refused."""
-    paths, raw = log.record["inputs"], {}
+    paths = log.record["inputs"]
+    raw = dict.fromkeys(name for name in DATASETS if name in paths)
 
     def load(name: str) -> tuple[str, int]:
         raw[name] = load_dataset(spark, DATASETS[name], paths[name])
         return name, raw[name].count()
 
-    log.loaded(side_by_side(spark, load, [name for name in DATASETS if name in paths]))
+    log.loaded(side_by_side(spark, load, list(raw)))
     return raw

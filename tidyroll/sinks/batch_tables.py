@@ -45,8 +45,7 @@ class BatchTable:
 
         With `among`, only the rows that match one of its rows in all of its columns are read.
         """
-        rows = self._load(self._folders(until))
-        return rows if among is None else join_null_safe(rows, among.distinct(), among.columns, "semi")
+        return self._load(self._folders(until), among)
 
     def _folders(self, until: int | None) -> list[str]:
         return [self._folder("batch", batch) for batch in self._complete("batch", until)]
@@ -64,11 +63,12 @@ class BatchTable:
         stamped.write.mode("overwrite").parquet(self._folder(kind, batch))
         self._schema = stamped.schema
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def _load(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"no complete batch in {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+        rows = reader.parquet(*folders)
+        return rows if among is None else join_null_safe(rows, among.distinct(), among.columns, "semi")
 
 
 class KeyedTable(BatchTable):
@@ -103,8 +103,11 @@ class KeyedTable(BatchTable):
 
     def read(self, until: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current row of each key. The columns of `among` must be key columns."""
-        latest = keep_latest(super().read(until, among), self.keys, by=[BATCH], order=DELETED)
-        return latest.where(f"NOT {DELETED}").drop(BATCH, DELETED)
+        folders = self._folders(until)
+        rows = self._load(folders, among)
+        if len(folders) > 1:
+            rows = keep_latest(rows, self.keys, by=[BATCH], order=DELETED)
+        return rows.where(f"NOT {DELETED}").drop(BATCH, DELETED)
 
     def _folders(self, until: int | None) -> list[str]:
         snapshot = max(self._complete("snapshot", until), default=-1)

@@ -38,7 +38,10 @@ def read_multiline_records(spark: SparkSession, path: str) -> DataFrame:
     if cut_short:
         raise InputError(f"a quote is never closed: {cut_short['_path']}")
 
-    settled = splits.selectExpr("_path", "_start", "_split", "int(open_before[0]) AS _case", "started[_case] AS _records")
+    # A file starts outside quotes, which settles the case that holds for each of its splits.
+    settled = splits.selectExpr(
+        "_path", "_start", "_split", "int(open_before[0]) AS _case", "started[_case] AS _records"
+    )
     pieces = lay_end_to_end(lines, settled, "started[_case]", headed=True)
     place = ["_path", ROW_NO, "_is_header"]
     is_piece = "(open_before[_case] OR open_after[_case])"

@@ -56,6 +56,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, inside an existing folder, at which nothing lies yet."""
+    file_system, new_path = _locate(spark, target)
+    if file_system.exists(new_path) or not file_system.rename(_locate(spark, source)[1], new_path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def require_input(spark: SparkSession, name: str, path: str) -> None:
     """Raise `InputError` unless the path of the input called `name`, which may be a glob, exists."""
     file_system, glob = _locate(spark, path)

@@ -1,7 +1,8 @@
-"""Feeding stored tables through a streaming job, to load its history before live data follows."""
+"""Feeding stored tables through a streaming job, to rebuild its result from history."""
 
 from pyspark.sql import DataFrame
 
+from tidyroll.storage import matching_paths, move
 from tidyroll.streaming.job import StreamJob
 
 
@@ -9,16 +10,24 @@ def backfill(job: StreamJob, *tables: DataFrame, by: str, instalments: int = 3)
     """Stream every row of the tables through a new job, and return its stored result.
 
     Rows are dealt to the instalments by a hash of the unique column `by`, so they arrive in no
-    useful order. Each instalment lands in the job's inbox; the job then resumes from its saved
+    useful order. Each instalment lands in the job's folder; the job then resumes from its saved
     progress, takes what is new, and stops again.
     """
-    inboxes = [f"{job.folder}/inbox-{number}" for number in range(len(tables))]
-    writer = None
+    spark = job.spark
+    folders = {f"{job.folder}/backfill-{number}": table for number, table in enumerate(tables)}
+    for folder, table in folders.items():
+        dealt = table.selectExpr("*", f"pmod(xxhash64({by}), {instalments}) AS instalment")
+        dealt.write.parquet(f"{folder}/waiting", partitionBy="instalment")
+
+    streams = (spark.readStream.schema(table.schema).parquet(f"{folder}/landed-*") for folder, table in folders.items())
+    writer = job.writer(*streams).trigger(availableNow=True)
     for instalment in range(instalments):
-        for table, inbox in zip(tables, inboxes):
-            table.where(f"pmod(xxhash64({by}), {instalments}) = {instalment}").write.mode("append").parquet(inbox)
-        if writer is None:
-            streams = (job.spark.readStream.schema(table.schema).parquet(inbox) for table, inbox in zip(tables, inboxes))
-            writer = job.writer(*streams).trigger(availableNow=True)
+        for folder, table in folders.items():
+            landing = f"{folder}/landed-{instalment}"
+            if waiting := matching_paths(spark, f"{folder}/waiting/instalment={instalment}"):
+                move(spark, waiting[0], landing)
+            else:
+                # A batch without rows still creates the job's tables.
+                table.where("false").write.parquet(landing)
         writer.start().awaitTermination()
     return job.read()

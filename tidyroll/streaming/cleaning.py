@@ -33,7 +33,8 @@ class CleanWeeklyLog(KeyedStreamJob):
     def updates(self, alc: DataFrame) -> DataFrame:
         # Void rows go first, so that they take up no state.
         first = drop_copies(drop_sentinel(alc, "week_number", SENTINEL_WEEK))
-        return standardise_weekly_log(first.selectExpr("*", f"struct({listed(alc.drop(ROW_NO).columns)}) AS raw_values"))
+        raw_values = f"struct({listed(alc.drop(ROW_NO).columns)}) AS raw_values"
+        return standardise_weekly_log(first.selectExpr("*", raw_values))
 
     def read(self) -> DataFrame:
         return super().read().drop(*self.keys)

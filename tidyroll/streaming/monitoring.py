@@ -51,7 +51,8 @@ class SharedPhoneAlerts(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._sightings.write(rows, batch)
-        around = self._sightings.batch(batch).selectExpr("phone_std", "explode(sequence(period - 1, period + 1)) AS period")
+        fresh = self._sightings.batch(batch)
+        around = fresh.selectExpr("phone_std", "explode(sequence(period - 1, period + 1)) AS period")
         linked = with_previous(
             self._sightings.read(batch, among=around),
             keys=["phone_std"],

@@ -65,7 +65,8 @@ class DeliveryReadiness(KeyedStreamJob):
 
     def updates(self, csv_uploads: DataFrame, workbook_uploads: DataFrame) -> DataFrame:
         facts = ("delivery_id", "received_at", "content IS NOT NULL AS arrived")
-        uploads = csv_uploads.selectExpr(*facts, "dataset").union(workbook_uploads.selectExpr(*facts, repr(SURVEY.name)))
+        surveys = workbook_uploads.selectExpr(*facts, f"'{SURVEY.name}' AS dataset")
+        uploads = csv_uploads.selectExpr(*facts, "dataset").union(surveys)
         names = sorted(DATASETS)
         arrivals = summarise(
             uploads,
