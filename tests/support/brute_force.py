@@ -136,7 +136,8 @@ def _first_sheet(content):
     shared = [_joined(item) for item in re.findall(r"(?s)<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))]
 
     cells = {}
-    for column, row, style, body in re.findall(r'(?s)<c r="(\D+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/worksheets/{sheet}"]):
+    cell = r'(?s)<c r="(\D+)(\d+)"([^>/]*)>(.*?)</c>'
+    for column, row, style, body in re.findall(cell, parts[f"xl/worksheets/{sheet}"]):
         text = shared[int(_joined(body))] if 't="s"' in style else _joined(body)
         if text:
             cells[int(row), column] = None if 't="e"' in style else text if "t=" in style else float(text)

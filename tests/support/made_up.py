@@ -25,9 +25,10 @@ CODES = [None, "", "UNKNOWN", "ALC-0", "ALC-0", "ALC-0", "ALC-1", "alc-1", "ALC-
 DATES = [None, "", "2025-01-06", "2025-1-6", "2024-02-29", "2025-02-29", "0000-01-01", "0001-01-01", "1500-02-29"]
 DATES += ["1582-10-10", "9999-12-31", "2025-01-06\n", " 2025-01-06", "2025-03-09 02:30:00", "2025-01-06 24:00:00"]
 DATES += ["2025/1/6", "01/02/2025", "13/1/2025", "2/2/2025", "6 jAN 2025", "31 Feb 2025", "\uff12025-01-06", "45630"]
-NAMES = [None, "", " ,.", "Salu Gorfe", "gorfe, SALU", "Salu Gorfee", "Slu Gorf", "S. Gorfe", "Sal\xfa Gorfe", "Al", "B"]
-NOTES = [None, "", "NA", " padded ", 'say "hi", twice', "back\\slash\\", "one\ntwo", "one\r\ntwo", "one\rtwo", '"', "#1"]
-NOTES += ['\\"', "\U0001f600", '""', "long " * 5_000]
+NAMES = [None, "", " ,.", "Salu Gorfe", "gorfe, SALU", "Salu Gorfee", "Slu Gorf", "S. Gorfe"]
+NAMES += ["Sal\xfa Gorfe", "Al", "B"]
+NOTES = [None, "", "NA", " padded ", 'say "hi", twice', "back\\slash\\", "one\ntwo", "one\r\ntwo", "one\rtwo"]
+NOTES += ['"', "#1", '\\"', "\U0001f600", '""', "long " * 5_000]
 BAD_PHONES = [None, "", " ", "ask me", "2341234567", "+234 (0) 5120000001", "5120000001.0", "\uff105120000001", "N/A"]
 ODD_EMAILS = [None, None, "", " ", "none@example.com", "none@example.com", "none@example.com", "P1@example.com "]
 CELLS = ["", "NA", " NA ", "none", "N/A", "nan", "7", "-07", "1.5", "2e-3", "a,b", 'q"q', "x\ny", " ", "\\"]
@@ -133,7 +134,8 @@ def awkward_tables(seed=7):
     def survey_workbook():
         names = rng.sample([*DATASETS["survey"].columns, "phone_std", "mood"], 9)
         serials = [None, 45666.29248843, 45666, "soon", "45666", RawCell('t="e"><v>#REF!</v>')]
-        rows = with_copies(lambda: response() | {"submitted_at": pick(serials), "mood": pick(CELLS)}, rng.randint(0, 24))
+        size = rng.randint(0, 24)
+        rows = with_copies(lambda: response() | {"submitted_at": pick(serials), "mood": pick(CELLS)}, size)
         return workbook(names, [[row.get(name) for name in names] for row in rows], shared_text=rng.random() < 0.5)
 
     def uploads(files):

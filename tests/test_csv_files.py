@@ -1,5 +1,6 @@
 """Reading and writing CSV files on disk. The damaged files are made up for the tests."""
 
+import itertools
 import random
 from datetime import datetime, timezone
 
@@ -10,8 +11,9 @@ from tests.support.made_up import NOTES
 from tidyroll.datasets import ALC, EMPLOYER
 from tidyroll.errors import InputError
 from tidyroll.session import summary_frame
-from tidyroll.sinks.csv_outputs import count_records, write_csv
+from tidyroll.sinks.csv_outputs import count_records, read_back, write_csv
 from tidyroll.sources.csv_files import read_csv_dataset
+from tidyroll.sources.source_order import in_source_order
 
 HEADER = "week_number,alc_code,state\n"
 
@@ -38,8 +40,9 @@ def test_records_with_line_breaks_are_rejoined_across_splits(spark, settings, tm
     settings({"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 1})
     rng = random.Random(1)
     fields = ["a", 'b"', '"\n"', '"""\n"""', '",\r\n \n,"c"', '"1,""A"",x\n2"', '"' + "long\n" * 70 + '"']
+    header = 'alc_code,"second\nname"\n'
     contents = [
-        'alc_code,"second\nname"\n' + "".join(f"{rng.choice(fields)},{rng.choice(fields[:-1])}\n\n" for _ in range(size))
+        header + "".join(f"{rng.choice(fields)},{rng.choice(fields[:-1])}\n\n" for _ in range(size))
         for size in (30, 0, 30)
     ]
     records = [fields for content in contents for fields in cut_csv(content)[0][1:]]
@@ -86,6 +89,16 @@ def test_awkward_text_survives_for_a_standard_reader(spark, many_tasks, tmp_path
     assert len(list(tmp_path.glob("*.csv"))) > 1
 
 
+@pytest.mark.parametrize("alphabet", ['a,"\\ #\0\ufeff', 'a,"\\ \r\n\0'], ids=["one line", "line breaks"])
+def test_every_short_text_survives_a_round_trip(spark, tmp_path, alphabet):
+    texts = ["".join(chars) for size in range(1, 5) for chars in itertools.product(alphabet, repeat=size)]
+    rows = [(number, text, text) for number, text in enumerate(texts, start=1)]
+    write_csv(summary_frame(spark, rows, "row_no int, alc_code string, notes string"), str(tmp_path), ordered=True)
+    assert read(spark, str(tmp_path), EMPLOYER) == rows
+    assert sorted(in_source_order(read_back(spark, str(tmp_path), ["alc_code", "notes"])).collect()) == rows
+    assert count_records(spark, str(tmp_path)).head().records == len(rows)
+
+
 def test_a_single_column_keeps_its_blank_values(spark, tmp_path):
     rows = summary_frame(spark, list(enumerate([None, "", " ", "A"])), "row_no int, alc_code string")
     write_csv(rows, str(tmp_path), ordered=True)

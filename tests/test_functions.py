@@ -32,7 +32,8 @@ def assert_maps(spark, expression, expected, kind=pa.string()):
 def test_phone_layouts_give_one_form(spark):
     layouts = ["05123456789", "2345123456789", "+234 512 345 6789", "(+234) 512.345-6789", "0512\xa0345\t6789\x1f"]
     layouts += [f"0512{text.WHITE_SPACE}3456789", "002345123456789", "+002345123456789", "0005123456789", "5123456789"]
-    expected = dict.fromkeys(layouts, "2345123456789") | {"02341234567": "2342341234567", "512345678.0": "2345123456780"}
+    expected = dict.fromkeys(layouts, "2345123456789")
+    expected |= {"02341234567": "2342341234567", "512345678.0": "2345123456780"}
     assert_maps(spark, standard_phone("value"), expected)
 
 
@@ -96,7 +97,8 @@ def test_dates_are_strict(spark):
 
 
 def test_first_declared_layout_wins(spark):
-    expected = {"1/2/2025": datetime(2025, 2, 1), "1/13/2025": datetime(2025, 1, 13), "9 dEC 2024": datetime(2024, 12, 9)}
+    expected = {"1/2/2025": datetime(2025, 2, 1), "1/13/2025": datetime(2025, 1, 13)}
+    expected["9 dEC 2024"] = datetime(2024, 12, 9)
     assert_maps(spark, dates.parse_date("value", ["day_first", "month_first", "month_name"]), expected)
 
 

@@ -6,9 +6,15 @@ import pytest
 
 from tests.support.brute_force import dataset_files, records_of
 from tests.support.tables import assert_same_rows, contact_columns, numbered, rows_of, stated, table_rows, write_tables
+from tests.support.workbooks import workbook
 from tidyroll.incremental import queries
+from tidyroll.incremental.contacts import StoredContacts
+from tidyroll.incremental.roster import StoredRoster
+from tidyroll.operators.dedup import Nulls
+from tidyroll.plans.cleaning import clean_roster
 from tidyroll.session import summary_frame
 from tidyroll.sinks.batch_tables import KeyedTable
+from tidyroll.sources.tables import read_tables
 
 
 def followed_by_uploads(data_dir, dataset):
@@ -38,6 +44,32 @@ def test_upserted_contacts(spark, awkward_dir, tmp_path):
     assert_same_rows(queries.upsert_delivered_contacts(spark, awkward_dir), expected)
 
 
+def test_an_upsert_that_stopped_between_its_writes_is_redone(spark, tmp_path):
+    def upload(file_id, *rows):
+        # The responses are made up for the test.
+        content = workbook(["fellow_id", "week", "phone_number", "email"], rows)
+        return summary_frame(spark, [(file_id, content)], "file_id bigint, content binary")
+
+    stored = StoredContacts(spark, str(tmp_path))
+    stored.start(summary_frame(spark, [], "row_no int, fellow_id string, week bigint, phone_std string, email string"))
+    first = upload(1, ["A", None, 5120000001], ["A", 2, "lost"])
+    stored.upsert(first)
+    max(tmp_path.glob("weeks_without_phone/*/_SUCCESS")).unlink()
+    stored.upsert(first)
+    stored.upsert(upload(2, ["A", 2, 5120000002], ["A", None, 5120000003]))
+    assert stored.read().collect() == [("A", None, "2345120000001", None, 1, "inserted")]
+
+
+def test_stored_roster_can_keep_fellows_without_email(spark, awkward_dir, tmp_path):
+    fellows, survey = read_tables(spark, awkward_dir, "fellows", "survey")
+    stored = StoredRoster(spark, str(tmp_path), clean_roster(fellows), Nulls.DISTINCT)
+    stored.add_responses(survey.where("row_no >= 400"), batch=0)
+    stored.add_responses(survey.where("row_no < 400"), batch=1)
+    expected = stated(awkward_dir, "roster_keeping_no_email")
+    assert_same_rows(stored.people.read(), expected)
+    assert 0 < stored.changes(1).count() < expected.num_rows
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)

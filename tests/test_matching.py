@@ -51,9 +51,8 @@ def test_scorer_ranks_held_out_verdicts(spark, sample_dir):
         if {row["left_fellow_id"], row["right_fellow_id"]} <= ids
     }
     assert all(0 <= row["score"] <= 1 for row in scored)
-    same, different = (
-        [row["score"] for row in scored if row["held_out"] and row["same_person"] is verdict] for verdict in (True, False)
-    )
+    held_out = [row for row in scored if row["held_out"]]
+    same, different = ([row["score"] for row in held_out if row["same_person"] is verdict] for verdict in (True, False))
     wins = [(one > other) + (one == other) / 2 for one in same for other in different]
     assert sum(wins) / len(wins) >= 0.9
 
@@ -63,8 +62,8 @@ def test_scores_ignore_sides_and_held_out_verdicts(spark, awkward_dir):
     suspects = read_table(spark, awkward_dir, "pair_reviews")
 
     def scores(*columns):
-        scored = score_suspects(suspects.selectExpr("review_id", "reviewed_at", *columns), profiles, queries.HELD_OUT_FROM)
-        return dict(scored.select("review_id", "score").collect())
+        variant = suspects.selectExpr("review_id", "reviewed_at", *columns)
+        return dict(score_suspects(variant, profiles, queries.HELD_OUT_FROM).select("review_id", "score").collect())
 
     sides = ("left_fellow_id", "right_fellow_id")
     swapped = ("left_fellow_id AS right_fellow_id", "right_fellow_id AS left_fellow_id")
@@ -79,8 +78,9 @@ def linked_people(spark, data_dir):
     people = rows_of(queries.probabilistic_roster_linkage(spark, data_dir))
     assert sorted(row["row_no"] for row in people) == sorted(stated(data_dir, "clean_roster")["row_no"].to_pylist())
     sizes = Counter(row["person_row_no"] for row in people)
-    assert all(row["person_row_no"] <= row["row_no"] and row["person_size"] == sizes[row["person_row_no"]] for row in people)
-    assert all((row["person_size"] > 1) == ((row["match_probability"] or 0) >= 0.5) for row in people)
+    for row in people:
+        assert row["person_row_no"] <= row["row_no"] and row["person_size"] == sizes[row["person_row_no"]]
+        assert (row["person_size"] > 1) == ((row["match_probability"] or 0) >= 0.5)
     return {row["fellow_id"]: row["person_row_no"] for row in people}
 
 

@@ -49,7 +49,8 @@ def test_csv_admission_needs_no_shuffle_or_python_and_cuts_each_file_once(spark,
 
 def test_filters_reach_the_scan(spark, settings, sample_dir):
     settings({"spark.sql.maxMetadataStringLength": 1_000})
-    assert re.search(r"PushedFilters: .*EqualNullSafe\(week_number,99\)", plan_of(centre_reporting_gaps(spark, sample_dir)))
+    plan = plan_of(centre_reporting_gaps(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*EqualNullSafe\(week_number,99\)", plan)
 
 
 def test_a_hot_group_is_spread_when_rows_learn_their_group(skewed):

@@ -49,6 +49,10 @@ def test_records_run_to_the_last_value_or_error():
     assert records == ["," * 27 + "far", "", ""]
 
 
+def projected(files, columns):
+    return [{name: row.get(name) for name in columns} for row in records_of(files)]
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_workbooks_match_brute_force(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -60,14 +64,14 @@ def test_workbooks_match_brute_force(spark, request, tables):
     ]
     assert_same_rows(workbook_admission(spark, folder), verdicts)
     columns = ("file_id", "record_no", *SURVEY.columns)
-    assert_same_rows(workbook_ingest(spark, folder), [{name: row.get(name) for name in columns} for row in records_of(files)])
+    assert_same_rows(workbook_ingest(spark, folder), projected(files, columns))
 
 
 def test_stored_tables_bind_columns_by_name(spark, awkward_dir, tmp_path):
     store_datasets(open_csv_uploads(read_table(spark, awkward_dir, "csv_files")), str(tmp_path))
     for name in ("fellows", "alc", "employer"):
         columns = ["file_id", "record_no", *DATASETS[name].columns, "batch.no"]
-        expected = [{column: row.get(column) for column in columns} for row in records_of(dataset_files(awkward_dir)[name])]
+        expected = projected(dataset_files(awkward_dir)[name], columns)
         assert_same_rows(pq.read_table(tmp_path / name).select(columns), expected)
     assert {"Notes (2)", "file_id (2)", "unnamed", "a.b`c"} < set(pq.read_table(tmp_path / "employer").column_names)
     others = [file for file in opened_uploads(awkward_dir)[0] if file["dataset"] in ("survey", "Other")]

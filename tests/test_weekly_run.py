@@ -11,11 +11,12 @@ from tests.support.brute_force import written_rows
 from tests.support.workbooks import workbook
 from tidyroll.__main__ import parse_arguments, run
 from tidyroll.datasets import DATASETS
-from tidyroll.errors import RunFailed
+from tidyroll.errors import InputError, RunFailed
 from tidyroll.runs.log import LOG_NAME, step_values
 from tidyroll.runs.outputs import output_path
 from tidyroll.runs.weekly import run_identity_resolution, run_weekly_cleaning
 from tidyroll.sinks.csv_outputs import write_csv
+from tidyroll.sources.inputs import load_dataset
 from tidyroll.sources.tables import dataset_paths
 
 FILES = {
@@ -30,11 +31,11 @@ F5,varenu,A1,2,Data,2025-02-01,left,no,02
 """,
     "alc.csv": b"week_number,alc_code,state\n1,A1,varenu\n99,A1,varenu\n,,VARENU\n",
     "survey.xlsx": workbook(
-        ["email", "fellow_id", "week", "phone_number", "mood"],
+        ["email", "fellow_id", "week", "phone_number", "mood", "submitted_at"],
         [
-            ["one@example.com", "F1", 1, 5120000001, "fine"],
+            ["one@example.com", "F1", 1, 5120000001, "fine", 45666.25],
             ["other@example.com", "F1", 1, 5120000009],
-            ["two@example.com", "F2", 1, "0512 000 0002"],
+            ["two@example.com", "F2", 1, "0512 000 0002", None, "last night"],
             ["one@example.com", "F3", 1, "0512 000 0003"],
             ["four@example.com", "F4", 1, "none"],
         ],
@@ -66,7 +67,10 @@ def test_command_line_run_from_csv_files_and_a_workbook(spark, tmp_path, capsys)
         ("F4", "Varenu", "A1", "2", "Data", "2025-02-01", "left", "no", "02", "", ""),
     ]
     assert written["alc"] == [("1", "A1", "Varenu"), ("", "UNKNOWN", "Varenu")]
-    assert written["survey"][0] == ("one@example.com", "F1", "1", "5120000001", "fine", "2345120000001")
+    assert written["survey"][:2] == [
+        ("one@example.com", "F1", "1", "5120000001", "fine", "2025-01-09 06:00:00", "2345120000001"),
+        ("two@example.com", "F2", "1", "0512 000 0002", "", "last night", "2345120000002"),
+    ]
     assert written["employer"] == [("A1", "two\nlines"), ("UNKNOWN", "x")]
 
     log = saved_log(options.output)
@@ -89,6 +93,17 @@ def test_command_line_failure_is_one_plain_line(spark, awkward_dir, tmp_path, ca
     assert not any(path.is_dir() for path in tmp_path.iterdir())
 
 
+@pytest.mark.parametrize(
+    ("content", "cause"),
+    [(b"", "is empty"), (b"not a workbook", "malformed"), (workbook(["week", "email"], []), "fellow_id,phone_number")],
+    ids=["no bytes", "damaged", "columns absent"],
+)
+def test_refused_workbook_names_its_cause(spark, tmp_path, content, cause):
+    (tmp_path / "answers.xlsx").write_bytes(content)
+    with pytest.raises(InputError, match=cause):
+        load_dataset(spark, DATASETS["survey"], f"{tmp_path}/*.xlsx")
+
+
 def test_roster_with_contact_columns_is_refused(spark, awkward_dir, tmp_path):
     paths = dataset_paths(awkward_dir)
     spark.read.parquet(paths["fellows"]).withColumn("email", F.lit("")).write.parquet(f"{tmp_path}/fellows.parquet")

@@ -11,6 +11,7 @@ FROM (
     UNION ALL
     SELECT 'survey', row_no, 'phone_number', phone_number, phone_std FROM clean_responses
     UNION ALL
-    SELECT 'employer', row_no, 'alc_code', r.alc_code, c.alc_code FROM employer r JOIN clean_engagements c USING (row_no)
+    SELECT 'employer', row_no, 'alc_code', r.alc_code, c.alc_code
+    FROM employer r JOIN clean_engagements c USING (row_no)
 )
 WHERE old_value IS DISTINCT FROM new_value

@@ -6,7 +6,8 @@ SELECT * FROM (
     UNION ALL
     SELECT 'fellows', row_no, 'duplicate_key', min(row_no) OVER (PARTITION BY fellow_id) FROM distinct_enrolments
     UNION ALL
-    SELECT 'fellows', row_no, if(email IS NULL, 'missing_email', 'duplicate_email'), min(row_no) OVER (PARTITION BY email)
+    SELECT 'fellows', row_no, if(email IS NULL, 'missing_email', 'duplicate_email'),
+           min(row_no) OVER (PARTITION BY email)
     FROM roster_with_contacts
     UNION ALL
     SELECT 'fellows', row_no, 'duplicate_phone', min(row_no) OVER (PARTITION BY phone_std)

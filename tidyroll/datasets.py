@@ -11,13 +11,19 @@ ROW_NO = "row_no"
 
 @dataclass(frozen=True)
 class Dataset:
-    """The columns of one dataset. Its schema is open: columns not named here pass through."""
+    """The columns of one dataset. Its schema is open: columns not named here pass through.
+
+    `optional` columns are usual but not needed. `whole_number` is the column that files must hold as
+    a whole number, and workbooks hold the `serial_times` as spreadsheet day numbers. `reserved`
+    columns are added by cleaning, so an input must not have them.
+    """
 
     name: str
     output_name: str
     required: tuple[str, ...]
     optional: tuple[str, ...]
     whole_number: str | None = None
+    serial_times: tuple[str, ...] = ()
     reserved: tuple[str, ...] = ()
 
     @property
@@ -34,6 +40,7 @@ class Dataset:
             raise InputError(f"{self.name} already has columns that cleaning adds: {', '.join(taken)}")
 
 
+# The names, outputs and columns that senders and readers of the programme's data rely on.
 FELLOWS = Dataset(
     name="fellows",
     output_name="fellows_cohort_clean",
@@ -64,6 +71,7 @@ SURVEY = Dataset(
     required=("fellow_id", "week", "phone_number", "email"),
     optional=("submitted_at", "rating", "reflection"),
     whole_number="week",
+    serial_times=("submitted_at",),
 )
 EMPLOYER = Dataset(
     name="employer",

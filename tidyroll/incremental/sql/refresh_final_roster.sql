@@ -12,7 +12,8 @@ WITH early AS (
 )
 SELECT row_no, coalesce(o.fellow_id, n.fellow_id) AS fellow_id,
        CASE WHEN o.row_no IS NULL THEN 'insert' WHEN n.row_no IS NULL THEN 'delete'
-            WHEN o.phone_std IS DISTINCT FROM n.phone_std OR o.email IS DISTINCT FROM n.email THEN 'update' END AS change,
+            WHEN o.phone_std IS DISTINCT FROM n.phone_std OR o.email IS DISTINCT FROM n.email THEN 'update'
+       END AS change,
        o.phone_std AS old_phone, o.email AS old_email, n.phone_std AS new_phone, n.email AS new_email
 FROM earlier_roster o FULL JOIN final_roster n USING (row_no)
 WHERE change IS NOT NULL

@@ -1,2 +1,3 @@
 -- uses: csv_fields
-SELECT file_id, dataset, field AS column_name, min(position) AS position FROM csv_fields WHERE record_no = 0 GROUP BY ALL
+SELECT file_id, dataset, field AS column_name, min(position) AS position
+FROM csv_fields WHERE record_no = 0 GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH compact AS (
     SELECT *, regexp_replace(phone_number, '[\p{Z}\t-\r\x1c-\x1f\x85().-]', '', 'g') AS digits FROM survey
 ), dialled AS (
-    SELECT * REPLACE (regexp_replace(regexp_replace(regexp_replace(digits, '^\+', ''), '^00', ''), '^0', '234') AS digits)
+    SELECT * REPLACE (
+        regexp_replace(regexp_replace(regexp_replace(digits, '^\+', ''), '^00', ''), '^0', '234') AS digits)
     FROM compact
 ), prefixed AS (
     SELECT * REPLACE (CASE WHEN starts_with(digits, '234') THEN digits ELSE '234' || digits END AS digits) FROM dialled

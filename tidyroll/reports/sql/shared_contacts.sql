@@ -1,6 +1,7 @@
 -- uses: offered_contacts
 WITH spans AS (
-    SELECT kind, value, fellow_id, min(submitted_at) AS since, max(submitted_at) AS until FROM offered_contacts GROUP BY ALL
+    SELECT kind, value, fellow_id, min(submitted_at) AS since, max(submitted_at) AS until
+    FROM offered_contacts GROUP BY ALL
 ), clashes AS (
     SELECT DISTINCT kind, value, true AS found
     FROM spans a JOIN spans b USING (kind, value)

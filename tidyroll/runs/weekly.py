@@ -4,13 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyroll.datasets import DATASETS
+from tidyroll.datasets import DATASETS, FELLOWS
 from tidyroll.errors import InputError
 from tidyroll.operators.dedup import Nulls
+from tidyroll.operators.tallies import totals
 from tidyroll.plans.audited import audit_dataset, audit_identities, audit_roster
 from tidyroll.plans.cleaning import clean_responses
 from tidyroll.runs.log import RunLog, logged_run
-from tidyroll.runs.outputs import Writer, publish, stage, stage_outputs
+from tidyroll.runs.outputs import Writer, output_path, publish, stage, stage_outputs
 from tidyroll.session import side_by_side
 from tidyroll.sinks.csv_outputs import write_csv
 from tidyroll.sources.inputs import load_dataset
@@ -40,13 +41,15 @@ def run_weekly_cleaning(
 
 
 def run_dataset_cleaning(spark: SparkSession, dataset: str, path: str, output_dir: str) -> DataFrame:
-    """Check, clean, write and log one dataset on its own, and return its clean rows.
+    """Check, clean, log and write one dataset on its own, and return its clean rows.
 
-    For the roster this leaves one row per id; `run_identity_resolution` leaves one per person.
+    The clean roster is not written: it has one row per id, and the roster's output one per person.
     """
     with logged_run(spark, {dataset: path}, output_dir) as log:
         output = stage(audit_dataset(dataset, _load(spark, log)[dataset]))
-        publish(spark, log, {dataset: output})
+        log.cleaned(totals([output.tallied]))
+        if dataset != FELLOWS.name:
+            write_csv(output.rows, output_path(output_dir, dataset))
     return output.rows
 
 

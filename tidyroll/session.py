@@ -52,7 +52,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has few splits but much work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, key) if rows.isStreaming or rows.rdd.getNumPartitions() < cores else rows
 
 
 def summary_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

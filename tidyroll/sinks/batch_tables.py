@@ -86,8 +86,9 @@ class KeyedTable(BatchTable):
     def write(self, rows: DataFrame, batch: int) -> None:
         """Apply one row per key. A row whose `_deleted` column is true removes its key."""
         super().write(_flagged(rows), batch)
-        if batch and batch % self.snapshot_every == 0 and batch not in self._complete("snapshot", batch):
-            self._save(_flagged(self.read(batch)), "snapshot", batch)
+        if batch and batch % self.snapshot_every == 0:
+            current = self._merge([*self._folders(batch - 1), self._folder("batch", batch)])
+            self._save(_flagged(current), "snapshot", batch)
 
     def replace(self, rows: DataFrame, batch: int, among: DataFrame | None = None) -> None:
         """Make `rows` the content of the part of the table that `among` selects.
@@ -103,7 +104,9 @@ class KeyedTable(BatchTable):
 
     def read(self, until: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current row of each key. The columns of `among` must be key columns."""
-        folders = self._folders(until)
+        return self._merge(self._folders(until), among)
+
+    def _merge(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         rows = self._load(folders, among)
         if len(folders) > 1:
             rows = keep_latest(rows, self.keys, by=[BATCH], order=DELETED)

@@ -15,6 +15,9 @@ from tidyroll.sources.csv_lines import read_multiline_records
 from tidyroll.sources.source_order import number_records
 from tidyroll.storage import require_input
 
+# Standard CSV for Spark's reader: quotes are doubled, and no other character escapes anything.
+READER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def read_csv_dataset(
     spark: SparkSession, path: str, dataset: Dataset, quoted_line_breaks: bool | None = None
@@ -43,9 +46,9 @@ def read_csv_dataset(
 
 def _one_line_records(spark: SparkSession, path: str) -> DataFrame:
     """Records by Spark's own reader. Headers are read as records, so that each file's can be checked."""
-    slots = spark.read.csv(path, escape='"').columns or ["_c0"]
+    slots = spark.read.csv(path, **READER_OPTIONS).columns or ["_c0"]
     # The reader keeps the text of a record that is too short or too long, which is then cut here.
-    scan = spark.read.csv(path, text_schema([*slots, "record"]), escape='"', columnNameOfCorruptRecord="record")
+    scan = spark.read.csv(path, text_schema([*slots, "record"]), columnNameOfCorruptRecord="record", **READER_OPTIONS)
     fields = F.coalesce(split_fields(F.col("record")), F.array(*slots))
     return number_records(scan, headed=True).withColumn("fields", fields)
 

@@ -1,13 +1,18 @@
 """Loading a dataset from the path that a user gives to a run."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyroll.datasets import ROW_NO, Dataset
 from tidyroll.errors import InputError
+from tidyroll.functions.cells import serial_time
+from tidyroll.functions.dates import utc_text
 from tidyroll.sources.csv_files import read_csv_dataset
 from tidyroll.sources.records import dataset_rows, header_names
 from tidyroll.sources.source_order import in_source_order
-from tidyroll.sources.uploads import open_workbook_uploads
+from tidyroll.sources.uploads import open_workbook_uploads, refused
 from tidyroll.storage import materialise, require_input
 
 
@@ -30,11 +35,20 @@ def _read_table(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
 
 
 def _read_workbooks(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """Times only pass through a run, so day numbers are spelt out and any other text in their place stays."""
     require_input(spark, dataset.name, path)
+    untyped = replace(dataset, serial_times=())
     uploads = spark.read.format("binaryFile").load(path).selectExpr("path AS file_id", "content")
-    files = materialise(open_workbook_uploads(uploads, dataset), "workbooks")
-    refused = files.where("verdict != 'ok'").selectExpr("file_id", "concat_ws(' ', verdict, missing) AS cause")
-    first = refused.orderBy("file_id").head()
-    if first:
-        raise InputError(f"{dataset.name} workbook is refused ({first.cause}): {first.file_id}")
-    return dataset_rows(files, dataset, header_names(files)[dataset.name])
+    files = materialise(open_workbook_uploads(uploads, untyped), "workbooks")
+    if first := refused(files).orderBy("file_id").head():
+        cause = f"{first.verdict} {first.missing}" if first.missing else first.verdict
+        raise InputError(f"{dataset.name} workbook is refused ({cause}): {first.file_id}")
+    names = header_names(files)[dataset.name]
+    if not names:
+        raise InputError(f"{dataset.name} input is empty: {path}")
+
+    rows = dataset_rows(files, untyped, names)
+    for name in set(dataset.serial_times).intersection(rows.columns):
+        timed = rows.withColumn("_time", serial_time(F.col(name)))
+        rows = timed.withColumn(name, F.coalesce(utc_text("_time"), name)).drop("_time")
+    return rows

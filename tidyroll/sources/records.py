@@ -10,7 +10,7 @@ from tidyroll.functions.cells import null_if_token, serial_time, whole_number
 from tidyroll.functions.csv_text import split_fields
 from tidyroll.functions.names import distinct_names, quoted
 from tidyroll.operators.combine import summarise
-from tidyroll.sources.uploads import SERIAL_TIME_COLUMNS, admitted
+from tidyroll.sources.uploads import admitted
 
 # Files are dealt out to tasks in parts of this many lines, so that a huge one is no straggler.
 PART_LINES = 2_000
@@ -101,9 +101,8 @@ def dataset_rows(
     )
     records = _records(located, "positions", "unbound", *carry)
     table = records.selectExpr(*carry, f"struct(file_id, record_no) AS {ROW_NO}", *values)
-    parsers = {dataset.whole_number: whole_number, **dict.fromkeys(SERIAL_TIME_COLUMNS, serial_time)}
-    typed = {name: parse(F.col(name)) for name, parse in parsers.items() if name in dataset.columns and name in bound}
-    return table.withColumns(typed)
+    parsers = {dataset.whole_number: whole_number, **dict.fromkeys(dataset.serial_times, serial_time)}
+    return table.withColumns({name: parse(F.col(name)) for name, parse in parsers.items() if name in bound})
 
 
 def _records(files: DataFrame, *carry: str) -> DataFrame:

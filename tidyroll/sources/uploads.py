@@ -28,9 +28,6 @@ from tidyroll.sources.xlsx import unpack_workbooks
 # The datasets that are handed in as CSV. A CSV file of any other has no required columns.
 CSV_DATASETS = (FELLOWS, ALC, EMPLOYER)
 
-# Workbook columns that hold spreadsheet day numbers.
-SERIAL_TIME_COLUMNS = ("submitted_at",)
-
 
 def open_csv_uploads(uploads: DataFrame) -> DataFrame:
     """Cut each CSV upload into lines, and judge it as the dataset that its `dataset` column names."""
@@ -45,7 +42,7 @@ def open_workbook_uploads(uploads: DataFrame, dataset: Dataset = SURVEY, header_
     """Unpack the first sheet of each workbook, below its title row, and judge it as `dataset`."""
     marked = spread(uploads, "file_id").selectExpr("*", f"'{dataset.name}' AS dataset", "content IS NULL AS lost")
     schema = StructType([*marked.drop("content").schema, *StructType.fromDDL("lines array<string>")])
-    files = marked.mapInArrow(partial(unpack_workbooks, header_row=header_row, numeric=SERIAL_TIME_COLUMNS), schema)
+    files = marked.mapInArrow(partial(unpack_workbooks, header_row=header_row, numeric=dataset.serial_times), schema)
     return _judge(_with_header(files).withColumn("malformed", F.isnull("lines")), [dataset])
 
 

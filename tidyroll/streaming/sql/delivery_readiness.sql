@@ -2,7 +2,8 @@ WITH uploads AS (
     SELECT delivery_id, dataset, received_at, content IS NOT NULL AS arrived FROM csv_files
     UNION ALL SELECT delivery_id, 'survey', received_at, content IS NOT NULL FROM workbook_files
 ), needs AS (
-    SELECT delivery_id, min(received_at) AS first_received_at, unnest(['alc', 'employer', 'fellows', 'survey']) AS dataset
+    SELECT delivery_id, min(received_at) AS first_received_at,
+           unnest(['alc', 'employer', 'fellows', 'survey']) AS dataset
     FROM uploads GROUP BY delivery_id
 ), present AS (
     SELECT delivery_id, dataset, min(received_at) AS since FROM uploads WHERE arrived GROUP BY ALL
