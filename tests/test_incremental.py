@@ -10,6 +10,7 @@ from tests.support.workbooks import workbook
 from tidyroll.incremental import queries
 from tidyroll.incremental.contacts import StoredContacts
 from tidyroll.incremental.roster import StoredRoster
+from tidyroll.operators.combine import key_filter
 from tidyroll.operators.dedup import Nulls
 from tidyroll.plans.cleaning import clean_roster
 from tidyroll.session import summary_frame
@@ -104,6 +105,7 @@ def test_replacing_stores_only_the_difference(spark, table):
         return summary_frame(spark, list(values.items()), "key string, value int")
 
     table.replace(rows(same=1, changed=1, gone=1, elsewhere=1), 0)
-    table.replace(rows(same=1, changed=2, new=2), 1, among=rows(same=0, changed=0, gone=0, new=0).select("key"))
+    touched = key_filter(rows(same=0, changed=0, gone=0, new=0).select("key"))
+    table.replace(rows(same=1, changed=2, new=2), 1, among=touched)
     assert dict(table.read().collect()) == {"same": 1, "changed": 2, "new": 2, "elsewhere": 1}
     assert sorted(row.key for row in table.batch(1).collect()) == ["changed", "changed", "gone", "new"]

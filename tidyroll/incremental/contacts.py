@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import ROW_NO, SURVEY
-from tidyroll.operators.combine import join_null_safe
+from tidyroll.operators.combine import join_null_safe, key_filter
 from tidyroll.plans.cleaning import RESPONSE_KEY, clean_responses
 from tidyroll.plans.identities import CONTACT_COLUMNS, latest_contacts
 from tidyroll.sinks.batch_tables import BatchTable, KeyedTable
@@ -35,10 +35,11 @@ class StoredContacts:
     def upsert(self, workbook_uploads: DataFrame) -> None:
         """Apply the admitted workbooks. A contact gives way only to a valid phone in a higher, unseen week."""
         batch = self._spent_weeks.next_batch()
-        delivered = clean_responses(dataset_rows(open_workbook_uploads(workbook_uploads), SURVEY, SURVEY.required))
-        unseen = join_null_safe(delivered, self._spent_weeks.read(), RESPONSE_KEY, "anti")
-        unseen = materialise(unseen.select(ROW_NO, *_DETAILS), "responses")
-        stored = self._contacts.read(batch - 1, among=unseen.select("fellow_id"))
+        records = dataset_rows(open_workbook_uploads(workbook_uploads), SURVEY, SURVEY.required)
+        delivered = materialise(clean_responses(records).select(ROW_NO, *_DETAILS), "responses")
+        respondents = key_filter(delivered.select("fellow_id"))
+        unseen = join_null_safe(delivered, self._spent_weeks.read(batch - 1, respondents), RESPONSE_KEY, "anti")
+        stored = self._contacts.read(batch - 1, respondents)
         offers = join_null_safe(
             latest_contacts(unseen), stored.selectExpr("fellow_id", "struct(week, action) AS stored"), ["fellow_id"]
         )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import FELLOWS, ROW_NO
-from tidyroll.operators.combine import join_null_safe
+from tidyroll.operators.combine import join_null_safe, key_filter
 from tidyroll.plans.cleaning import clean_roster
 from tidyroll.sinks.batch_tables import BATCH, BatchTable
 from tidyroll.sources.records import dataset_rows
 from tidyroll.sources.uploads import open_csv_uploads
+from tidyroll.storage import materialise
 
 
 class StoredEnrolments:
@@ -23,8 +24,9 @@ class StoredEnrolments:
 
     def merge(self, csv_uploads: DataFrame) -> None:
         """Add the first record of each new id in the admitted roster files. Stored rows are never rewritten."""
-        delivered = clean_roster(dataset_rows(open_csv_uploads(csv_uploads), FELLOWS))
-        new = join_null_safe(delivered, self.read().select("fellow_id"), ["fellow_id"], "anti")
+        delivered = materialise(clean_roster(dataset_rows(open_csv_uploads(csv_uploads), FELLOWS)), "enrolments")
+        known = self._table.read(among=key_filter(delivered.select("fellow_id")))
+        new = join_null_safe(delivered, known.select("fellow_id"), ["fellow_id"], "anti")
         self._table.write(new.select(*FELLOWS.columns, f"{ROW_NO}.*"), self._table.next_batch())
 
     def read(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import ROW_NO
-from tidyroll.operators.combine import summarise
+from tidyroll.operators.combine import RowFilter, key_filter, summarise
 from tidyroll.operators.dedup import Nulls, keep_first
 from tidyroll.plans.cleaning import RESPONSE_KEY, clean_responses
 from tidyroll.plans.identities import CONTACT_COLUMNS, attach_contacts
@@ -34,8 +34,8 @@ class StoredRoster:
         """Take raw survey rows as the batch with this number. Batches count up from 0."""
         self._responses.write(clean_responses(survey).select(ROW_NO, *RESPONSE_KEY, *CONTACT_COLUMNS), batch)
 
-        def touched(table: BatchTable, column: str) -> DataFrame | None:
-            return table.batch(batch).select(column) if batch else None
+        def touched(table: BatchTable, column: str) -> RowFilter | None:
+            return key_filter(table.batch(batch).select(column)) if batch else None
 
         ids = touched(self._responses, "fellow_id")
         fellows = self._enrolled.read(batch - 1, ids).drop(*CONTACT_COLUMNS) if batch else self._roster

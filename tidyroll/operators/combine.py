@@ -1,6 +1,6 @@
 """Joining, stacking and summarising frames."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from tidyroll.functions.names import listed, quoted
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
+# Keys are broadcast as eight-byte hashes, so this many make a table of about 300 MB on an executor.
+_MAX_BROADCAST_KEYS = 5_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which a null key matches a null key. The result has the left side's keys.
@@ -21,6 +26,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop("_key_hash", "_key")
 
 
+def key_filter(keys: DataFrame, max_broadcast: int = _MAX_BROADCAST_KEYS) -> RowFilter:
+    """A filter for the rows that match some row of `keys` in all of its columns, null matching null.
+
+    The keys are counted. Few enough are broadcast as hashes, so that the filtered rows do not move;
+    a hash collision may then let a whole further key through. More are matched by a shuffled join.
+    """
+    if keys.count() > max_broadcast:
+        return lambda rows: join_null_safe(rows, keys.distinct(), keys.columns, "semi")
+    key_hash = f"xxhash64({listed(keys.columns)})"
+    hashes = F.broadcast(keys.selectExpr(f"{key_hash} AS _key_hash"))
+    return lambda rows: rows.join(hashes, F.expr(f"{key_hash} = _key_hash"), "semi")
+
+
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All frames' rows, led by a column `label` that holds each frame's key in the mapping."""
     labelled = (frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())

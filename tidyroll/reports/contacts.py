@@ -84,6 +84,7 @@ def history(responses: DataFrame) -> DataFrame:
 def discarded_corrections(survey: DataFrame) -> DataFrame:
     """Weeks in which a repeated response gave another valid phone than the first, which is the one kept."""
     # If the last valid phone is the kept row's own, the two do not differ, so it needs no excluding.
+    # Phones are carried as numbers, which lets Spark aggregate by hashing instead of sorting.
     weeks = summarise(
         standardise_responses(drop_missing(survey, *RESPONSE_KEY)),
         RESPONSE_KEY,

@@ -11,7 +11,7 @@ from tidyroll.audit.issues import issue_list
 from tidyroll.datasets import DATASETS
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.tallies import totals
-from tidyroll.runs.log import STAGE_ENDS, RunLog
+from tidyroll.runs.log import STAGES, RunLog
 from tidyroll.runs.outputs import stage_outputs, write_outputs
 from tidyroll.runs.uploads import load_uploads, stage_uploads, upload_datasets
 from tidyroll.storage import materialise
@@ -71,7 +71,7 @@ def _judge_deliveries(files: DataFrame) -> DataFrame:
 def _run_records(results: DataFrame, log: RunLog) -> DataFrame:
     """Rows in the shape of a run log. The deliveries share the times of the job that ran them all."""
     succeeded = F.col("status") == "SUCCESS"
-    rows_out = {output: count for _, count, output in STAGE_ENDS.values()}
+    rows_out = {stage.output: stage.size for stage in STAGES}
 
     def if_succeeded(counts: dict[str, str]) -> Column:
         pairs = ", ".join(f"'{name}', {count}" for name, count in counts.items())
@@ -96,9 +96,9 @@ def _run_records(results: DataFrame, log: RunLog) -> DataFrame:
 def _steps(time: str) -> Column:
     """The completed steps. Each has a key of its own, so they are variants rather than one struct type."""
     values = {f"{name}_raw_rows": f"files[{at}].records" for at, name in enumerate(DATASETS)}
-    for stage, (key, count, _) in STAGE_ENDS.items():
-        values[f"{stage}_issues"] = f"filter(issues, issue -> issue.dataset = '{stage}').message"
-        values[key] = count
+    for stage in STAGES:
+        values[f"{stage.name}_issues"] = f"filter(issues, issue -> issue.dataset = '{stage.name}').message"
+        values[stage.step] = stage.size
     steps = (f"to_variant_object(named_struct('{key}', {value}, 'ts', '{time}'))" for key, value in values.items())
     completed = f"ifnull(int(array_position(files.dataset, failed_dataset)) - 1, {len(values)})"
     return F.expr(f"slice(array({', '.join(steps)}), 1, {completed})")

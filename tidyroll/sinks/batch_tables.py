@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidyroll.functions.names import quoted
-from tidyroll.operators.combine import join_null_safe, summarise
+from tidyroll.operators.combine import RowFilter, summarise
 from tidyroll.operators.dedup import keep_latest
 from tidyroll.storage import matching_paths
 
@@ -40,11 +40,8 @@ class BatchTable:
         """The number after that of the last complete batch."""
         return max(self._complete("batch", None), default=-1) + 1
 
-    def read(self, until: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table as it stood after batch `until`, by default the latest.
-
-        With `among`, only the rows that match one of its rows in all of its columns are read.
-        """
+    def read(self, until: int | None = None, among: RowFilter | None = None) -> DataFrame:
+        """The table as it stood after batch `until`, by default the latest, or the part that `among` keeps."""
         return self._load(self._folders(until), among)
 
     def _folders(self, until: int | None) -> list[str]:
@@ -63,12 +60,12 @@ class BatchTable:
         stamped.write.mode("overwrite").parquet(self._folder(kind, batch))
         self._schema = stamped.schema
 
-    def _load(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    def _load(self, folders: Sequence[str], among: RowFilter | None = None) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"no complete batch in {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(*folders)
-        return rows if among is None else join_null_safe(rows, among.distinct(), among.columns, "semi")
+        return among(rows) if among else rows
 
 
 class KeyedTable(BatchTable):
@@ -90,8 +87,8 @@ class KeyedTable(BatchTable):
             current = self._merge([*self._folders(batch - 1), self._folder("batch", batch)])
             self._save(_flagged(current), "snapshot", batch)
 
-    def replace(self, rows: DataFrame, batch: int, among: DataFrame | None = None) -> None:
-        """Make `rows` the content of the part of the table that `among` selects.
+    def replace(self, rows: DataFrame, batch: int, among: RowFilter | None = None) -> None:
+        """Make `rows` the content of the part of the table that `among` keeps.
 
         Only the difference is stored. A changed row is stored twice: as it was, with `_deleted`
         set, and as it is now.
@@ -102,11 +99,11 @@ class KeyedTable(BatchTable):
             rows = sides.where("_sides = 1").drop("_sides")
         self.write(rows, batch)
 
-    def read(self, until: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current row of each key. The columns of `among` must be key columns."""
+    def read(self, until: int | None = None, among: RowFilter | None = None) -> DataFrame:
+        """The current row of each key. `among` is applied before the merge, so it must filter on key columns."""
         return self._merge(self._folders(until), among)
 
-    def _merge(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    def _merge(self, folders: Sequence[str], among: RowFilter | None = None) -> DataFrame:
         rows = self._load(folders, among)
         if len(folders) > 1:
             rows = keep_latest(rows, self.keys, by=[BATCH], order=DELETED)

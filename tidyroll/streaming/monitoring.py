@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import ROW_NO
 from tidyroll.functions.dates import WEEK_MICROS, period_number, utc_day
-from tidyroll.operators.combine import summarise
+from tidyroll.operators.combine import key_filter, summarise
 from tidyroll.operators.ordered import with_previous
 from tidyroll.operators.standardise import drop_missing
 from tidyroll.plans.cleaning import standardise_responses
@@ -54,7 +54,7 @@ class SharedPhoneAlerts(StreamJob):
         fresh = self._sightings.batch(batch)
         around = fresh.selectExpr("phone_std", "explode(sequence(period - 1, period + 1)) AS period")
         linked = with_previous(
-            self._sightings.read(batch, among=around),
+            self._sightings.read(batch, among=key_filter(around)),
             keys=["phone_std"],
             order=["submitted_at", ROW_NO],
             carry=[ROW_NO, "fellow_id", "submitted_at", BATCH],
