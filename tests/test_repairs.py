@@ -44,6 +44,23 @@ def test_each_file_is_read_in_the_layout_of_its_first_date(spark, tmp_path):
     assert_same_rows(queries.parse_dates_guessed_format(spark, write_tables(tmp_path, csv_files=uploads)), expected)
 
 
+def test_each_repair_mends_its_kind_of_damage(spark, tmp_path):
+    # The numbers are made up for the test.
+    repairs = {
+        "5120000001.0": "decimal_suffix",
+        "+234 (0) 512 000 0001": "bracketed_zero",
+        "05120000001, 05120000002": "first_of_several",
+        "O512000000\uff11": "lookalike_digits",
+        "0512/000/0001": "digits_only",
+    }
+    expected = {typed: (repair, "2345120000001", True) for typed, repair in repairs.items()}
+    expected |= {"0512/000/0009": ("digits_only", "2345120000009", False), "ask me": (None, None, False)}
+    phones = ["05120000001", None, *expected]
+    survey = numbered({"fellow_id": "A", "week": week, "phone_number": typed} for week, typed in enumerate(phones))
+    found = queries.phone_repair_suggestions(spark, write_tables(tmp_path, survey=survey)).collect()
+    assert {row.phone_number: row[-3:] for row in found} == expected
+
+
 def test_centre_predictions_beat_the_usual_centre_of_the_town(spark, sample_dir):
     fellows = rows_of(queries.learned_centre_imputation(spark, sample_dir))
     towns = {row["row_no"]: row["town"] for row in table_rows(sample_dir, "fellows")}

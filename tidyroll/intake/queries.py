@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyroll.datasets import DATASETS, ROW_NO, SURVEY
 from tidyroll.intake import diagnostics
 from tidyroll.intake.loading import store_datasets
+from tidyroll.intake.resends import compare_resends
 from tidyroll.operators.combine import stack, summarise
 from tidyroll.sources.inputs import load_dataset
 from tidyroll.sources.records import cells, dataset_rows
@@ -40,6 +41,11 @@ def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.schema_drift(_csv_files(spark, data_dir))
 
 
+def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each CSV file that was sent again, whether that mended it and how many records it changed."""
+    return compare_resends(materialise(_csv_files(spark, data_dir), "uploads"))
+
+
 def workbook_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded survey workbook can be loaded, and if not, why."""
     return _workbooks(spark, data_dir).select("file_id", "verdict", "missing", "records")

@@ -1 +1 @@
-"""Suggestions for values that cleaning gives up on: dates, state names and centre codes."""
+"""Suggestions for values that cleaning gives up on: dates, phones, state names and centre codes."""

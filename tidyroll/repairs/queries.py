@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import FELLOWS, ROW_NO
 from tidyroll.operators.combine import stack
-from tidyroll.plans.cleaning import clean_roster, clean_weekly_log
+from tidyroll.plans.cleaning import clean_responses, clean_roster, clean_weekly_log
 from tidyroll.repairs.centres import impute_centres
 from tidyroll.repairs.dates import read_any_layout, read_guessed_layout
+from tidyroll.repairs.phones import suggest_phones
 from tidyroll.repairs.spelling import suggest_spellings
 from tidyroll.sources.tables import read_table, read_tables
 from tidyroll.sources.uploads import admitted, open_csv_uploads
@@ -28,6 +29,11 @@ def parse_dates_guessed_format(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_guessed_layout(admitted(files, FELLOWS), "enrollment_date")
 
 
+def phone_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A second reading of each lost phone number, and whether the fellow's other responses bear it out."""
+    return suggest_phones(clean_responses(read_table(spark, data_dir, "survey")))
+
+
 def state_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual spelling for rare state names that title-casing leaves misspelt."""
     fellows, alc = read_tables(spark, data_dir, "fellows", "alc")

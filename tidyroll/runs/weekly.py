@@ -11,7 +11,7 @@ from tidyroll.operators.tallies import totals
 from tidyroll.plans.audited import audit_dataset, audit_identities, audit_roster
 from tidyroll.plans.cleaning import clean_responses
 from tidyroll.runs.log import RunLog, logged_run
-from tidyroll.runs.outputs import Writer, output_path, publish, stage, stage_outputs
+from tidyroll.runs.outputs import Writer, publish, stage, stage_outputs
 from tidyroll.session import side_by_side
 from tidyroll.sinks.csv_outputs import write_csv
 from tidyroll.sources.inputs import load_dataset
@@ -47,9 +47,10 @@ def run_dataset_cleaning(spark: SparkSession, dataset: str, path: str, output_di
     """
     with logged_run(spark, {dataset: path}, output_dir) as log:
         output = stage(audit_dataset(dataset, _load(spark, log)[dataset]))
-        log.cleaned(totals([output.tallied]))
-        if dataset != FELLOWS.name:
-            write_csv(output.rows, output_path(output_dir, dataset))
+        if dataset == FELLOWS.name:
+            log.cleaned(totals([output.tallied]))
+        else:
+            publish(spark, log, {dataset: output})
     return output.rows
 
 
