@@ -4,7 +4,7 @@ import pytest
 
 from tidyroll.operators.dedup import Nulls
 from tidyroll.operators.tallies import totals
-from tidyroll.plans.audited import Audited, audit_identities
+from tidyroll.plans.audited import Audited, Rules, audit_identities
 from tidyroll.plans.identities import resolve_identities
 from tidyroll.session import summary_frame
 
@@ -40,7 +40,7 @@ def test_survivors_and_drops(spark, null_emails, phones, counts):
         [(row_no, *response) for row_no, response in enumerate(RESPONSES)],
         "row_no bigint, fellow_id string, week bigint, phone_std string, email string",
     )
-    audited = audit_identities(Audited(roster), responses, null_emails)
+    audited = audit_identities(Audited(roster), responses, Rules(null_emails))
     for people in (resolve_identities(roster, responses, null_emails), audited.rows):
         assert dict(people.select("fellow_id", "phone_std").collect()) == phones
     names = ("dedup_email_drops", "dedup_null_email_drops", "dedup_phone_drops", "dedup_final_rows")

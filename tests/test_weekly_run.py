@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.brute_force import written_rows
+from tests.support.tables import numbered, write_tables
 from tests.support.workbooks import workbook
 from tidyroll.__main__ import parse_arguments, run
 from tidyroll.datasets import DATASETS
@@ -52,6 +53,16 @@ def outputs(folder):
     return {name: [tuple(row.values()) for row in written_rows(output_path(str(folder), name))] for name in DATASETS}
 
 
+def test_command_line_options_change_the_rules(spark, tmp_path):
+    dates = {"F1": "1/2/2025", "F2": "2025-03-04", "F3": "2025/03/04"}
+    fellows = numbered({"fellow_id": fellow, "enrollment_date": date} for fellow, date in dates.items())
+    paths = dataset_paths(write_tables(tmp_path, fellows=fellows)) | {"output": tmp_path}
+    choices = ["--ordered", "--keep-no-email", "--date-layouts", "day_first", "iso"]
+    assert run(spark, parse_arguments([*(f"--{name}={path}" for name, path in paths.items()), *choices])) == 0
+    roster = written_rows(output_path(tmp_path, "fellows"))
+    assert [row["enrollment_date"] for row in roster] == ["2025-02-01", "2025-03-04", ""]
+
+
 def test_command_line_run_from_csv_files_and_a_workbook(spark, tmp_path, capsys):
     arguments = ["--output", str(tmp_path / "new" / "folder"), "--ordered"]
     for name, content in FILES.items():

@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 
 from tidyroll.datasets import DATASETS
 from tidyroll.errors import RunFailed
+from tidyroll.functions.dates import DEFAULT_LAYOUTS, LAYOUTS
 from tidyroll.operators.dedup import Nulls
+from tidyroll.plans.audited import Rules
 from tidyroll.runs.log import LOG_NAME
 from tidyroll.runs.weekly import DEFAULT_OUTPUT_DIR, run_weekly_cleaning
 from tidyroll.session import build_session
@@ -23,6 +25,9 @@ def parse_arguments(arguments: Sequence[str]) -> argparse.Namespace:
         parser.add_argument(f"--{name}", required=True, metavar="PATH", help="CSV, .xlsx or .parquet input")
     parser.add_argument("--output", default=DEFAULT_OUTPUT_DIR, metavar="FOLDER", help="default: %(default)s")
     parser.add_argument("--keep-no-email", action="store_true", help="keep every fellow who has no email")
+    parser.add_argument(
+        "--date-layouts", nargs="+", choices=LAYOUTS, default=DEFAULT_LAYOUTS, help="how enrolment dates are written"
+    )
     parser.add_argument("--ordered", action="store_true", help="write rows in source order")
     return parser.parse_args(arguments)
 
@@ -34,7 +39,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
             spark,
             {name: getattr(options, name) for name in DATASETS},
             options.output,
-            null_emails=Nulls.DISTINCT if options.keep_no_email else Nulls.EQUAL,
+            rules=Rules(Nulls.DISTINCT if options.keep_no_email else Nulls.EQUAL, tuple(options.date_layouts)),
             write=partial(write_csv, ordered=options.ordered),
         )
     except RunFailed as failure:

@@ -25,9 +25,9 @@ LAYOUTS = {
     "day_first": f"{_DAY}/{_MONTH}/{_YEAR}",
     "month_name": f"{_DAY} {_MONTH_NAME} {_YEAR}",
 }
+DEFAULT_LAYOUTS = ("iso",)
 
-SECOND_MICROS = 1_000_000
-HOUR_MICROS = 3_600 * SECOND_MICROS
+HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
 WEEK_MICROS = 7 * DAY_MICROS
 
@@ -50,7 +50,7 @@ def parse_layout(text: ColumnOrName, layout: str) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), iso.try_cast("timestamp_ntz"))
 
 
-def parse_date(text: ColumnOrName, layouts: Sequence[str] = ("iso",)) -> Column:
+def parse_date(text: ColumnOrName, layouts: Sequence[str] = DEFAULT_LAYOUTS) -> Column:
     """The reading of the text under the first of `layouts` that gives a real date; else null."""
     return F.coalesce(*(parse_layout(text, layout) for layout in layouts))
 

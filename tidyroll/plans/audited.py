@@ -1,15 +1,16 @@
 """The cleaning rules for runs that must also say what they changed.
 
 These give the same rows as `plans.cleaning` and `plans.identities`, and take every quality count
-at its own stage on the way. With `within`, each value of those columns is cleaned on its own.
+at its own stage on the way.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tidyroll.functions.dates import DEFAULT_LAYOUTS
 from tidyroll.operators.dedup import Nulls
 from tidyroll.operators.tallies import fold_copies, fold_into_first, tally, tally_column, without_tallies
 from tidyroll.plans.cleaning import (
@@ -23,6 +24,22 @@ from tidyroll.plans.cleaning import (
 from tidyroll.plans.identities import attach_contacts
 
 
+@dataclass(frozen=True)
+class Rules:
+    """The choices that a run can make.
+
+    `null_emails` says whether fellows without an email are one person, and `date_layouts` how
+    enrolment dates may be written. Each value of the `within` columns is cleaned on its own.
+    """
+
+    null_emails: Nulls = Nulls.EQUAL
+    date_layouts: tuple[str, ...] = DEFAULT_LAYOUTS
+    within: tuple[str, ...] = ()
+
+
+DEFAULT_RULES = Rules()
+
+
 @dataclass(frozen=True)
 class Audited:
     """A dataset's rows with their tallies, and any last row-by-row step that would lose tallies."""
@@ -36,12 +53,12 @@ class Audited:
         return self.finish(rows) if self.finish else rows
 
 
-def audit_roster(fellows: DataFrame, within: Sequence[str] = ()) -> Audited:
+def audit_roster(fellows: DataFrame, rules: Rules = DEFAULT_RULES) -> Audited:
     """`clean_roster`, counting copies, filled codes, null dates and repeated ids."""
     distinct = fold_copies(tally(fellows, fellows_raw_rows="1"), "fellows_duplicate_rows")
-    standard = standardise_roster(tally(distinct, fellows_codes_filled="alc_code IS NULL"))
+    standard = standardise_roster(tally(distinct, fellows_codes_filled="alc_code IS NULL"), rules.date_layouts)
     dated = tally(standard, fellows_dates_unparsed="enrollment_date IS NULL")
-    first = fold_into_first(dated, [*within, "fellow_id"], "fellows_duplicate_keys")
+    first = fold_into_first(dated, [*rules.within, "fellow_id"], "fellows_duplicate_keys")
     return Audited(tally(first, fellows_clean_rows="1"))
 
 
@@ -57,9 +74,10 @@ def audit_weekly_log(alc: DataFrame) -> Audited:
     return Audited(tallied, standardise_weekly_log)
 
 
-def audit_responses(survey: DataFrame, within: Sequence[str] = ()) -> Audited:
+def audit_responses(survey: DataFrame, rules: Rules = DEFAULT_RULES) -> Audited:
     """`clean_responses`, counting repeated responses and phones present and standardised."""
-    first = fold_into_first(tally(survey, survey_raw_rows="1"), [*within, *RESPONSE_KEY], "survey_duplicate_keys")
+    keys = [*rules.within, *RESPONSE_KEY]
+    first = fold_into_first(tally(survey, survey_raw_rows="1"), keys, "survey_duplicate_keys")
     tallied = tally(
         standardise_responses(first),
         survey_phones_present="phone_number IS NOT NULL",
@@ -76,25 +94,23 @@ def audit_engagements(employer: DataFrame) -> Audited:
     return Audited(tallied, standardise_engagements)
 
 
-def audit_dataset(name: str, raw: DataFrame, within: Sequence[str] = ()) -> Audited:
+def audit_dataset(name: str, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Audited:
     """Clean the dataset of this name. Whole rows include the `within` columns, so only keys need them added."""
     audits = {
-        "fellows": partial(audit_roster, within=within),
+        "fellows": partial(audit_roster, rules=rules),
         "alc": audit_weekly_log,
-        "survey": partial(audit_responses, within=within),
+        "survey": partial(audit_responses, rules=rules),
         "employer": audit_engagements,
     }
     return audits[name](raw)
 
 
-def audit_identities(
-    roster: Audited, responses: DataFrame, null_emails: Nulls = Nulls.EQUAL, within: Sequence[str] = ()
-) -> Audited:
+def audit_identities(roster: Audited, responses: DataFrame, rules: Rules = DEFAULT_RULES) -> Audited:
     """`resolve_identities`, counting the drops of both passes. The roster's tallies carry over."""
-    enrolled = attach_contacts(roster.tallied, responses, within)
+    enrolled = attach_contacts(roster.tallied, responses, rules.within)
     by_email = tally(
-        fold_into_first(enrolled, [*within, "email"], "dedup_email_drops", null_emails),
+        fold_into_first(enrolled, [*rules.within, "email"], "dedup_email_drops", rules.null_emails),
         dedup_null_email_drops=f"if(email IS NULL, {tally_column('dedup_email_drops')}, 0)",
     )
-    by_phone = fold_into_first(by_email, [*within, "phone_std"], "dedup_phone_drops", Nulls.DISTINCT)
+    by_phone = fold_into_first(by_email, [*rules.within, "phone_std"], "dedup_phone_drops", Nulls.DISTINCT)
     return Audited(tally(by_phone, dedup_final_rows="1"))

@@ -4,9 +4,11 @@ Copies are recognised on raw values, before anything is standardised. Rows that
 `VARENU` against `Varenu` therefore both stay, and come out equal.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tidyroll.functions.dates import parse_date
+from tidyroll.functions.dates import DEFAULT_LAYOUTS, parse_date
 from tidyroll.functions.phones import standard_phone
 from tidyroll.functions.text import title_case
 from tidyroll.operators.dedup import drop_copies, keep_first
@@ -20,10 +22,11 @@ COHORT_WEEKS = 12
 RESPONSE_KEY = ("fellow_id", "week")
 
 
-def standardise_roster(fellows: DataFrame) -> DataFrame:
+def standardise_roster(fellows: DataFrame, date_layouts: Sequence[str] = DEFAULT_LAYOUTS) -> DataFrame:
     """Tidy state names, fill centre codes and parse enrolment dates; a bad date becomes null."""
     filled = fill_missing(fellows, "alc_code", UNKNOWN_CENTRE)
-    return filled.withColumns({"state": title_case("state"), "enrollment_date": parse_date("enrollment_date")})
+    enrolled = parse_date("enrollment_date", date_layouts)
+    return filled.withColumns({"state": title_case("state"), "enrollment_date": enrolled})
 
 
 def standardise_weekly_log(alc: DataFrame) -> DataFrame:

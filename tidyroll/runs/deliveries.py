@@ -4,6 +4,8 @@ The delivery id is simply part of every key, so no delivery affects another and
 spread over the cluster like any other data.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tidyroll.audit.issues import issue_list
 from tidyroll.datasets import DATASETS
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.tallies import totals
+from tidyroll.plans.audited import DEFAULT_RULES, Rules
 from tidyroll.runs.log import STAGES, RunLog
 from tidyroll.runs.outputs import stage_outputs, write_outputs
 from tidyroll.runs.uploads import load_uploads, stage_uploads, upload_datasets
@@ -19,7 +22,9 @@ from tidyroll.storage import materialise
 RUN_RECORDS = "run_logs"
 
 
-def run_deliveries(spark: SparkSession, csv_uploads: str, workbook_uploads: str, output_dir: str) -> DataFrame:
+def run_deliveries(
+    spark: SparkSession, csv_uploads: str, workbook_uploads: str, output_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Clean each delivery's latest file of every dataset, and return one row of results per delivery.
 
     A delivery fails at the first dataset whose file is absent or refused, and none of its data is
@@ -33,7 +38,7 @@ def run_deliveries(spark: SparkSession, csv_uploads: str, workbook_uploads: str,
 
     chosen = deliveries.where("status = 'SUCCESS'").selectExpr("inline(files)")
     raw = upload_datasets(files.join(chosen, ["dataset", "file_id"], "semi"), carry=["delivery_id"])
-    outputs = stage_outputs(spark, raw, within=["delivery_id"])
+    outputs = stage_outputs(spark, raw, replace(rules, within=("delivery_id", *rules.within)))
     write_outputs(spark, outputs, output_dir)
 
     counts = totals((output.tallied for output in outputs.values()), within=["delivery_id"])

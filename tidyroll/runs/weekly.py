@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import DATASETS, FELLOWS
 from tidyroll.errors import InputError
-from tidyroll.operators.dedup import Nulls
 from tidyroll.operators.tallies import totals
-from tidyroll.plans.audited import audit_dataset, audit_identities, audit_roster
+from tidyroll.plans.audited import DEFAULT_RULES, Rules, audit_dataset, audit_identities, audit_roster
 from tidyroll.plans.cleaning import clean_responses
 from tidyroll.runs.log import RunLog, logged_run
 from tidyroll.runs.outputs import Writer, publish, stage, stage_outputs
@@ -24,7 +23,7 @@ def run_weekly_cleaning(
     inputs: Mapping[str, str],
     output_dir: str = DEFAULT_OUTPUT_DIR,
     *,
-    null_emails: Nulls = Nulls.EQUAL,
+    rules: Rules = DEFAULT_RULES,
     write: Writer = write_csv,
 ) -> dict:
     """Check, clean and write the four datasets, and return the record saved as the run log.
@@ -36,17 +35,19 @@ def run_weekly_cleaning(
     with logged_run(spark, inputs, output_dir) as log:
         if set(inputs) != set(DATASETS):
             raise InputError(f"a run needs exactly these inputs: {', '.join(DATASETS)}")
-        publish(spark, log, stage_outputs(spark, _load(spark, log), null_emails), write)
+        publish(spark, log, stage_outputs(spark, _load(spark, log), rules), write)
     return log.record
 
 
-def run_dataset_cleaning(spark: SparkSession, dataset: str, path: str, output_dir: str) -> DataFrame:
+def run_dataset_cleaning(
+    spark: SparkSession, dataset: str, path: str, output_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Check, clean, log and write one dataset on its own, and return its clean rows.
 
     The clean roster is not written: it has one row per id, and the roster's output one per person.
     """
     with logged_run(spark, {dataset: path}, output_dir) as log:
-        output = stage(audit_dataset(dataset, _load(spark, log)[dataset]))
+        output = stage(audit_dataset(dataset, _load(spark, log)[dataset], rules))
         if dataset == FELLOWS.name:
             log.cleaned(totals([output.tallied]))
         else:
@@ -55,12 +56,12 @@ def run_dataset_cleaning(spark: SparkSession, dataset: str, path: str, output_di
 
 
 def run_identity_resolution(
-    spark: SparkSession, fellows_path: str, survey_path: str, output_dir: str, null_emails: Nulls = Nulls.EQUAL
+    spark: SparkSession, fellows_path: str, survey_path: str, output_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Produce, write and log just the final roster, and return it."""
     with logged_run(spark, {"fellows": fellows_path, "survey": survey_path}, output_dir) as log:
         raw = _load(spark, log)
-        roster = stage(audit_identities(audit_roster(raw["fellows"]), clean_responses(raw["survey"]), null_emails))
+        roster = stage(audit_identities(audit_roster(raw["fellows"], rules), clean_responses(raw["survey"]), rules))
         publish(spark, log, {"fellows": roster})
     return roster.rows
 
