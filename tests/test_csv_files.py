@@ -77,6 +77,12 @@ def test_refusals_name_their_cause(spark, tmp_path, contents, cause):
         read(spark, folder_of(tmp_path, *contents))
 
 
+def test_whole_numbers_cover_all_64_bits(spark, tmp_path):
+    ends = (-(2**63), 2**63 - 1)
+    path = folder_of(tmp_path, HEADER + "\n".join(map(str, ends)))
+    assert tuple(row[1] for row in read(spark, path)) == ends
+
+
 def test_absent_path_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="does not exist: .*nowhere"):
         read(spark, f"{tmp_path}/nowhere")

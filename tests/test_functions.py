@@ -65,6 +65,11 @@ def test_title_case_agrees_with_python(spark):
     assert_maps(spark, text.title_case("value"), {value: value.strip().title() for value in texts} | {None: None})
 
 
+def test_title_case_changes_nothing_but_letters(spark):
+    numerals = "\u2163-\u2163 \u2173"
+    assert_maps(spark, text.title_case("value"), {f"zone{numerals}b": f"Zone{numerals}B"})
+
+
 def test_name_key_ignores_case_order_and_punctuation(spark):
     assert_maps(spark, text.name_key("value"), {"Gorfe, \xc9LU  s.": "gorfe s \xe9lu", "a-b\tc": "a-b\tc", " ,.": None})
 
@@ -76,7 +81,7 @@ def test_only_exact_tokens_are_null(spark):
 
 def test_whole_numbers(spark):
     good = {"3": 3, "-1": -1, "3.0": 3, "007": 7, "9" * 18: 10**18 - 1, "NA": None, None: None}
-    bad = dict.fromkeys(["3.5", "3.00", "+3", " 3", "3\n", "1e2", "9" * 19, "\uff13"])
+    bad = dict.fromkeys(["3.5", "3.00", "+3", " 3", "3\n", "1e2", "9" * 19, "\uff13"]) | {str(2**63 - 1): 2**63 - 1}
     assert_maps(spark, cells.whole_number(F.col("value")), good | bad)
     assert_maps(spark, cells.is_bad_number(F.col("value")), {value: value in bad for value in good | bad})
 

@@ -38,7 +38,7 @@ def test_every_ranking_is_cut_down_before_its_shuffle(spark, sample_dir):
 def test_identity_resolution_reads_no_free_text_and_standardises_phones_once(spark, sample_dir):
     plan = plan_of(roster_keeping_no_email(spark, sample_dir))
     assert "reflection" not in plan
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("regexp_replace(phone_number") == 1
 
 
 def test_csv_admission_needs_no_shuffle_or_python_and_cuts_each_file_once(spark, sample_dir):

@@ -26,7 +26,8 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-_WHOLE_NUMBER = r"\A(-?[0-9]{1,18})(?:\.0)?\z"
+_WHOLE_NUMBER = r"\A(-?[0-9]+)(?:\.0)?\z"
+_UPLOADED_NUMBER = r"\A-?[0-9]{1,18}(?:\.0)?\z"
 
 # Spreadsheets count days from 1899-12-30. These are 0001-01-01, 1970-01-01 and 10000-01-01.
 _FIRST_SERIAL, _EPOCH_SERIAL, _END_SERIAL = -693_593, 25_569, 2_958_466
@@ -44,13 +45,13 @@ def null_if_token(text: Column) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """The number in text such as `3`, `-1` or `3.0`; null for anything else."""
+    """The number in text such as `3`, `-1` or `3.0`; null for anything else, or beyond 64 bits."""
     return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
 
 
 def is_bad_number(text: Column) -> Column:
-    """True for text that is neither missing nor a whole number; never null."""
-    return text.isNotNull() & ~(text.rlike(_WHOLE_NUMBER) | is_null_token(text))
+    """True for an upload's text that is neither missing nor a whole number of up to 18 digits; never null."""
+    return text.isNotNull() & ~(text.rlike(_UPLOADED_NUMBER) | is_null_token(text))
 
 
 def serial_time(text: Column) -> Column:

@@ -26,10 +26,12 @@ def strip(text: ColumnOrName) -> Column:
 def title_case(text: ColumnOrName) -> Column:
     """Strip the text and capitalise each run of letters: `kelu-DARA 4b` gives `Kelu-Dara 4B`.
 
-    `initcap` starts a word only after a space, so every run borrows one for the call.
+    `initcap` alone starts a word only after a space, and changes the case of Roman numerals too.
     """
-    spaced = F.regexp_replace(strip(text), r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    # After the added space, the runs of letters are those at odd places.
+    runs = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(r"\P{L}+|\p{L}+"), 0)
+    cased = F.transform(runs, lambda run, place: F.when(place % 2 == 1, F.initcap(run)).otherwise(run))
+    return strip(F.array_join(cased, ""))
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

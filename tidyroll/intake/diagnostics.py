@@ -7,6 +7,7 @@ from tidyroll.functions.cells import NULL_TOKENS, is_bad_number, is_null_token
 from tidyroll.functions.csv_text import has_unclosed_quote, split_fields
 from tidyroll.functions.text import ascii_lower
 from tidyroll.operators.combine import summarise
+from tidyroll.operators.standardise import computed_once
 from tidyroll.sources.records import numbered_lines, raw_cells
 from tidyroll.sources.uploads import admitted, whole_number_position
 from tidyroll.storage import materialise
@@ -29,7 +30,7 @@ def bad_records(files: DataFrame) -> DataFrame:
         .when(F.expr("surplus > 0"), "too_many_fields")
         .when(F.expr("record_no > 0") & is_bad_number(F.col("number")), "bad_number")
     )
-    faulty = measured.withColumn("problem", problem).where("problem IS NOT NULL")
+    faulty = computed_once(measured, "problem", problem).where("problem IS NOT NULL")
     return faulty.selectExpr(
         "file_id",
         "dataset",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyroll.datasets import DATASETS, ROW_NO
+from tidyroll.datasets import ROW_NO
 from tidyroll.session import side_by_side
 from tidyroll.sources.records import dataset_rows, header_names, named_fields, with_usual_columns
 from tidyroll.sources.uploads import CSV_DATASETS, admitted
@@ -12,22 +12,20 @@ OTHER_DATASETS = "other_datasets"
 
 
 def store_datasets(files: DataFrame, folder: str) -> None:
-    """Overwrite a Parquet table for each dataset in the opened CSV files, named after it.
+    """Overwrite a Parquet table for each dataset, named after it, with the records of the opened CSV files.
 
     A table has `file_id`, `record_no` and a column for each header name. Records of datasets that
-    are not expected as CSV go to `other_datasets`, partitioned by dataset, with their fields in a
-    map. `files` is read several times.
+    are not expected as CSV go to `other_datasets`, with their dataset and their fields in a map.
+    `files` is read several times.
     """
     found = header_names(files)
-    expected = [dataset.name for dataset in CSV_DATASETS]
+    unexpected = admitted(files).where(~F.col("dataset").isin([dataset.name for dataset in CSV_DATASETS]))
+    tables = {OTHER_DATASETS: named_fields(unexpected, "dataset")}
+    for dataset in CSV_DATASETS:
+        rows = dataset_rows(files, dataset, with_usual_columns(dataset, found[dataset.name]))
+        tables[dataset.name] = rows.select(f"{ROW_NO}.*", "*").drop(ROW_NO)
 
     def store(name: str) -> None:
-        if name == OTHER_DATASETS:
-            unknown = admitted(files).where(~F.col("dataset").isin(expected))
-            writer = named_fields(unknown, "dataset").write.partitionBy("dataset")
-        else:
-            rows = dataset_rows(files, DATASETS[name], with_usual_columns(DATASETS[name], found[name]))
-            writer = rows.select(f"{ROW_NO}.*", "*").drop(ROW_NO).write
-        writer.mode("overwrite").parquet(f"{folder}/{name}")
-
-    list(side_by_side(files.sparkSession, store, [*filter(found.get, expected), OTHER_DATASETS]))
+        tables[name].write.mode("overwrite").parquet(f"{folder}/{name}")
+
+    list(side_by_side(files.sparkSession, store, tables))

@@ -8,6 +8,7 @@ from tidyroll.functions.text import loose_key, name_key, name_pieces
 from tidyroll.matching.clusters import MAX_HOLDERS
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.groups import with_group
+from tidyroll.operators.standardise import computed_once
 from tidyroll.plans.identities import offered_contacts
 from tidyroll.storage import materialise
 
@@ -88,7 +89,7 @@ def _default_dates(fellows: DataFrame) -> list[str]:
 
 def _personal_contacts(responses: DataFrame) -> DataFrame:
     """Each id's `emails` and `phones`, null if it has none. A list has at most one entry per week."""
-    offered = offered_contacts(responses).distinct().withColumn("value", loose_key("value"))
+    offered = computed_once(offered_contacts(responses).distinct(), "value", loose_key("value"))
     held = materialise(offered.where("value IS NOT NULL").distinct(), "holdings")
     personal = with_group(held, ["kind", "value"], order="fellow_id").where(f"group_size <= {MAX_HOLDERS}")
     lists = summarise(

@@ -6,7 +6,7 @@ from tidyroll.datasets import ROW_NO
 from tidyroll.functions.text import loose_key
 from tidyroll.operators.combine import join_null_safe, summarise
 from tidyroll.operators.groups import repeated, with_group
-from tidyroll.operators.standardise import drop_missing
+from tidyroll.operators.standardise import computed_once, drop_missing
 from tidyroll.plans.identities import CONTACT_COLUMNS, attach_contacts
 from tidyroll.storage import materialise
 
@@ -62,7 +62,7 @@ def rekey_responses(roster: DataFrame, responses: DataFrame) -> DataFrame:
 def loose_duplicates(people: DataFrame) -> DataFrame:
     """The rows of a final roster whose id or email equals another's but for case or padding."""
     keys = people.selectExpr(ROW_NO, "fellow_id", "stack(2, 'fellow_id', fellow_id, 'email', email) AS (kind, exact)")
-    loose = drop_missing(keys.withColumn("loose_key", loose_key("exact")), "loose_key").drop("exact")
+    loose = drop_missing(computed_once(keys, "loose_key", loose_key("exact")), "loose_key").drop("exact")
     return repeated(materialise(loose, "loose-keys"), ["kind", "loose_key"]).selectExpr(
         "kind", ROW_NO, "fellow_id", "loose_key", "group_size", "first.row_no AS first_row_no"
     )

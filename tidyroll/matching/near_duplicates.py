@@ -6,7 +6,7 @@ from tidyroll.datasets import ROW_NO
 from tidyroll.functions.text import name_key
 from tidyroll.operators.edit_distance import near_pairs
 from tidyroll.operators.groups import with_group
-from tidyroll.operators.standardise import drop_missing
+from tidyroll.operators.standardise import computed_once, drop_missing
 from tidyroll.storage import materialise
 
 
@@ -17,7 +17,7 @@ def similar_names(roster: DataFrame, tile_rows: int = 1_000) -> DataFrame:
     date does not make its holders meet pairwise. Only then are the matches expanded to fellows, in
     tiles of about `tile_rows` a side so that no one task lists all pairs of a common name.
     """
-    named = roster.withColumn("name", name_key("full_name")).select(ROW_NO, "fellow_id", "birth_date", "name")
+    named = computed_once(roster, "name", name_key("full_name")).select(ROW_NO, "fellow_id", "birth_date", "name")
     grouped = with_group(drop_missing(named, "birth_date", "name"), ["birth_date", "name"])
     sized = ("first.row_no AS spelling", "group_size", f"ceil(group_size / {tile_rows}) AS tiles")
     fellows = materialise(grouped.selectExpr(*named.columns, *sized), "spellings")

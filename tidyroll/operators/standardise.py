@@ -1,11 +1,20 @@
 """Row-by-row repairs and filters. None of them shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.functions.names import quoted
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """`withColumn` for a costly value.
+
+    The optimiser copies a plain column's expression into every later filter and lambda that names
+    it. It cannot do that with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def fill_missing(rows: DataFrame, column: str, value: str) -> DataFrame:
     """Replace nulls in `column` with text. Blank text is a value and stays."""
     return rows.withColumn(column, F.coalesce(F.expr(f"string({quoted(column)})"), F.lit(value)))

@@ -1,8 +1,8 @@
 """Parquet tables that grow by numbered batches.
 
 Each batch has a folder of its own. Writing a batch again overwrites just that folder, which makes
-a retry harmless, and readers see only folders that Spark has marked as complete. A batch writes
-what changed and never the table as a whole.
+a retry harmless, and readers see only folders that Spark has marked as complete. A batch holds
+what changed, not the table as a whole.
 """
 
 from collections.abc import Sequence
@@ -19,6 +19,8 @@ from tidyroll.storage import matching_paths
 BATCH = "_batch"
 DELETED = "_deleted"
 
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class BatchTable:
     """A table to which batches only add rows. Reading gives each row its `_batch`."""
@@ -57,7 +59,7 @@ class BatchTable:
 
     def _save(self, rows: DataFrame, kind: str, batch: int) -> None:
         stamped = rows.selectExpr("*", f"bigint({batch}) AS {BATCH}")
-        stamped.write.mode("overwrite").parquet(self._folder(kind, batch))
+        stamped.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(self._folder(kind, batch))
         self._schema = stamped.schema
 
     def _load(self, folders: Sequence[str], among: RowFilter | None = None) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tidyroll.datasets import ROW_NO, Dataset
 from tidyroll.errors import InputError
-from tidyroll.functions.cells import is_bad_number, null_if_token, whole_number
+from tidyroll.functions.cells import null_if_token, whole_number
 from tidyroll.functions.csv_text import has_unclosed_quote, is_one_record, split_fields
 from tidyroll.functions.names import distinct_names, text_schema
 from tidyroll.operators.combine import summarise
+from tidyroll.operators.standardise import computed_once
 from tidyroll.sources.csv_lines import read_multiline_records
 from tidyroll.sources.source_order import number_records
 from tidyroll.storage import require_input
@@ -74,10 +75,10 @@ def _check_records(records: DataFrame, header: Sequence[str], dataset: Dataset)
     problem = problem.when(F.size("fields") > len(header), "more fields than the header")
     if dataset.whole_number:
         number = F.get("fields", header.index(dataset.whole_number))
-        problem = problem.when(is_bad_number(number), f"a {dataset.whole_number} that is not a whole number")
-    faults = records.select(ROW_NO, "_path", problem.alias("problem")).where("problem IS NOT NULL")
-    fault = faults.orderBy(ROW_NO).head()
-    if fault:
+        unreadable = null_if_token(number).isNotNull() & whole_number(number).isNull()
+        problem = problem.when(unreadable, f"a {dataset.whole_number} that is not a whole number")
+    faults = computed_once(records, "problem", problem).where("problem IS NOT NULL")
+    if fault := faults.select(ROW_NO, "_path", "problem").orderBy(ROW_NO).head():
         raise InputError(f"{dataset.name} record {fault[ROW_NO]} has {fault.problem}: {fault['_path']}")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tidyroll.datasets import ALC, EMPLOYER, FELLOWS, SURVEY, Dataset
 from tidyroll.functions.cells import is_bad_number
 from tidyroll.functions.csv_text import field_at, has_unclosed_quote, split_fields, split_records
+from tidyroll.operators.standardise import computed_once
 from tidyroll.session import spread
 from tidyroll.sources.xlsx import unpack_workbooks
 
@@ -31,7 +32,7 @@ CSV_DATASETS = (FELLOWS, ALC, EMPLOYER)
 
 def open_csv_uploads(uploads: DataFrame) -> DataFrame:
     """Cut each CSV upload into lines, and judge it as the dataset that its `dataset` column names."""
-    files = _with_header(_computed_once(uploads, "lines", split_records(F.col("content"))))
+    files = _with_header(computed_once(uploads, "lines", split_records(F.col("content"))))
     unclosed = has_unclosed_quote(F.try_element_at("lines", F.lit(-1)))
     too_long = F.exists("lines", lambda line: field_at(line, F.size("header")).isNotNull())
     checked = files.withColumns({"lost": F.isnull("content"), "malformed": unclosed | too_long})
@@ -65,7 +66,7 @@ def whole_number_position(datasets: Sequence[Dataset] = CSV_DATASETS) -> Column:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    return _computed_once(files, "header", split_fields(F.get("lines", 0)))
+    return computed_once(files, "header", split_fields(F.get("lines", 0)))
 
 
 def _judge(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
@@ -81,18 +82,13 @@ def _judge(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     position = whole_number_position(datasets)
     numbers = F.transform(F.expr("slice(lines, 2, size(lines))"), lambda line: field_at(line, position))
     verdict = F.coalesce(fault, F.when(F.exists(numbers, is_bad_number), "bad_number"), F.lit("ok"))
-    return _computed_once(files, "verdict", verdict).selectExpr(
+    return computed_once(files, "verdict", verdict).selectExpr(
         "* EXCEPT (lost, malformed)",
         f"if(verdict = 'missing_columns', array_join({absent}, ','), NULL) AS missing",
         "if(verdict = 'ok', size(lines) - 1L, NULL) AS records",
     )
 
 
-def _computed_once(files: DataFrame, name: str, value: Column) -> DataFrame:
-    """`withColumn` through a generator, which the optimiser does not copy into later filters and lambdas."""
-    return files.withColumn(name, F.explode(F.array(value)))
-
-
 def _per_dataset(datasets: Sequence[Dataset], names: Callable[[Dataset], Iterable[str]]) -> str:
     """SQL for the array of column names that `names` gives for a row's dataset; empty for others."""
     cases = (f"WHEN '{dataset.name}' THEN array({', '.join(map(repr, names(dataset)))})" for dataset in datasets)
