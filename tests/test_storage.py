@@ -2,10 +2,12 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from tidyroll import storage
+from tidyroll.session import side_by_side
 
 
 def session_with(master, shared_folder=None):
@@ -36,6 +38,18 @@ def test_a_single_machine_falls_back_to_a_temporary_folder(tmp_path, monkeypatch
     assert storage.scratch_folder(session_with("local[2]"), "label").startswith(str(tmp_path))
 
 
+def test_temporary_scratch_removes_its_own_tables_and_no_others(spark):
+    def stored_file(_):
+        return Path(urlparse(storage.materialise(spark.range(1), "label").inputFiles()[0]).path)
+
+    before = stored_file(None)
+    with storage.temporary_scratch(spark):
+        inside = list(side_by_side(spark, stored_file, range(2)))
+        assert all(path.exists() for path in inside)
+    assert before.exists() and not any(path.exists() for path in inside)
+    assert stored_file(None).parents[1] == before.parents[1]
+
+
 def test_clearing_scratch_spares_the_rest_of_the_shared_folder(spark, tmp_path):
     session = Mock(wraps=spark, _jvm=spark._jvm, _jsc=spark._jsc, conf=session_with("local", str(tmp_path)).conf)
     (tmp_path / "someone-elses").mkdir()

@@ -9,7 +9,7 @@ from tidyroll.plans.identities import CONTACT_COLUMNS, latest_contacts
 from tidyroll.sinks.batch_tables import BatchTable, KeyedTable
 from tidyroll.sources.records import dataset_rows
 from tidyroll.sources.uploads import open_workbook_uploads
-from tidyroll.storage import materialise
+from tidyroll.storage import materialise, temporary_scratch
 
 _DETAILS = (*RESPONSE_KEY, *CONTACT_COLUMNS)
 
@@ -28,29 +28,31 @@ class StoredContacts:
 
     def start(self, responses: DataFrame) -> None:
         """Store the latest contacts of clean responses as the first content."""
-        responses = materialise(responses.select(ROW_NO, *_DETAILS), "responses")
-        contacts = latest_contacts(responses).selectExpr(*_DETAILS, "bigint(NULL) AS file_id", "'kept' AS action")
-        self._commit(contacts, responses, batch=0)
+        with temporary_scratch(responses.sparkSession):
+            responses = materialise(responses.select(ROW_NO, *_DETAILS), "responses")
+            contacts = latest_contacts(responses).selectExpr(*_DETAILS, "bigint(NULL) AS file_id", "'kept' AS action")
+            self._commit(contacts, responses, batch=0)
 
     def upsert(self, workbook_uploads: DataFrame) -> None:
         """Apply the admitted workbooks. A contact gives way only to a valid phone in a higher, unseen week."""
-        batch = self._spent_weeks.next_batch()
         records = dataset_rows(open_workbook_uploads(workbook_uploads), SURVEY, SURVEY.required)
-        delivered = materialise(clean_responses(records).select(ROW_NO, *_DETAILS), "responses")
+        with temporary_scratch(workbook_uploads.sparkSession):
+            self._apply(materialise(clean_responses(records).select(ROW_NO, *_DETAILS), "responses"))
+
+    def read(self) -> DataFrame:
+        """The stored lookup."""
+        return self._contacts.read()
+
+    def _apply(self, delivered: DataFrame) -> None:
+        batch = self._spent_weeks.next_batch()
         respondents = key_filter(delivered.select("fellow_id"))
         unseen = join_null_safe(delivered, self._spent_weeks.read(batch - 1, respondents), RESPONSE_KEY, "anti")
-        stored = self._contacts.read(batch - 1, respondents)
-        offers = join_null_safe(
-            latest_contacts(unseen), stored.selectExpr("fellow_id", "struct(week, action) AS stored"), ["fellow_id"]
-        )
+        stored = self._contacts.read(batch - 1, respondents).selectExpr("fellow_id", "struct(week, action) AS stored")
+        offers = join_null_safe(latest_contacts(unseen), stored, ["fellow_id"])
         better = offers.where("stored IS NULL OR ifnull(week > stored.week, week IS NOT NULL)")
         action = "if(stored IS NULL OR stored.action = 'inserted', 'inserted', 'updated') AS action"
         self._commit(better.selectExpr(*_DETAILS, f"{ROW_NO}.file_id", action), unseen, batch)
 
-    def read(self) -> DataFrame:
-        """The stored lookup."""
-        return self._contacts.read()
-
     def _commit(self, contacts: DataFrame, responses: DataFrame, batch: int) -> None:
         # The second write completes the batch; if it is missing, the next call does both again.
         self._contacts.write(contacts, batch)

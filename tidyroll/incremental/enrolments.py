@@ -8,7 +8,7 @@ from tidyroll.plans.cleaning import clean_roster
 from tidyroll.sinks.batch_tables import BATCH, BatchTable
 from tidyroll.sources.records import dataset_rows
 from tidyroll.sources.uploads import open_csv_uploads
-from tidyroll.storage import materialise
+from tidyroll.storage import materialise, temporary_scratch
 
 
 class StoredEnrolments:
@@ -24,10 +24,12 @@ class StoredEnrolments:
 
     def merge(self, csv_uploads: DataFrame) -> None:
         """Add the first record of each new id in the admitted roster files. Stored rows are never rewritten."""
-        delivered = materialise(clean_roster(dataset_rows(open_csv_uploads(csv_uploads), FELLOWS)), "enrolments")
-        known = self._table.read(among=key_filter(delivered.select("fellow_id")))
-        new = join_null_safe(delivered, known.select("fellow_id"), ["fellow_id"], "anti")
-        self._table.write(new.select(*FELLOWS.columns, f"{ROW_NO}.*"), self._table.next_batch())
+        records = dataset_rows(open_csv_uploads(csv_uploads), FELLOWS)
+        with temporary_scratch(csv_uploads.sparkSession):
+            delivered = materialise(clean_roster(records), "enrolments")
+            known = self._table.read(among=key_filter(delivered.select("fellow_id")))
+            new = join_null_safe(delivered, known.select("fellow_id"), ["fellow_id"], "anti")
+            self._table.write(new.select(*FELLOWS.columns, f"{ROW_NO}.*"), self._table.next_batch())
 
     def read(self) -> DataFrame:
         """The stored roster."""

@@ -14,6 +14,7 @@ from tidyroll.runs.outputs import Writer, publish, stage, stage_outputs
 from tidyroll.session import side_by_side
 from tidyroll.sinks.csv_outputs import write_csv
 from tidyroll.sources.inputs import load_dataset
+from tidyroll.storage import temporary_scratch
 
 DEFAULT_OUTPUT_DIR = "./cleaned"
 
@@ -32,7 +33,7 @@ def run_weekly_cleaning(
     run, or restarting one that stopped, leaves the same rows. Any failure is saved in the log with
     the steps completed so far, and raised as `RunFailed`.
     """
-    with logged_run(spark, inputs, output_dir) as log:
+    with logged_run(spark, inputs, output_dir) as log, temporary_scratch(spark):
         if set(inputs) != set(DATASETS):
             raise InputError(f"a run needs exactly these inputs: {', '.join(DATASETS)}")
         publish(spark, log, stage_outputs(spark, _load(spark, log), rules), write)

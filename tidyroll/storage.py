@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +12,7 @@ from tidyroll.errors import InputError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SCRATCH_NAME = f"tidyroll-{uuid.uuid4().hex}"
+_scratch_name = ContextVar("scratch_name", default=f"tidyroll-{uuid.uuid4().hex}")
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -20,7 +23,7 @@ def _scratch_root(spark: SparkSession) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tidyroll-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_SCRATCH_NAME}"
+    return f"{shared.rstrip('/')}/{_scratch_name.get()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -34,6 +37,19 @@ def clear_scratch(spark: SparkSession) -> None:
     file_system.delete(root, True)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the enclosed work a scratch folder of its own, and remove that folder afterwards."""
+    outer = _scratch_name.set(f"{_scratch_name.get()}/temporary-{uuid.uuid4().hex}")
+    try:
+        yield
+    finally:
+        try:
+            clear_scratch(spark)
+        finally:
+            _scratch_name.reset(outer)
+
+
 def materialise(rows: DataFrame, label: str, by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table, partitioned `by` a column if given, and scan that.
 

@@ -9,6 +9,7 @@ from tidyroll.operators.ordered import with_previous
 from tidyroll.operators.standardise import drop_missing
 from tidyroll.plans.cleaning import standardise_responses
 from tidyroll.sinks.batch_tables import BATCH, DELETED, BatchTable, KeyedTable
+from tidyroll.storage import temporary_scratch
 from tidyroll.streaming.job import KeyedStreamJob, StreamJob
 
 _SIGHTING = (ROW_NO, "phone_std", "fellow_id", "submitted_at")
@@ -51,6 +52,13 @@ class SharedPhoneAlerts(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._sightings.write(rows, batch)
+        with temporary_scratch(self.spark):
+            self._alerts.write(self._changes(batch), batch)
+
+    def read(self) -> DataFrame:
+        return self._alerts.read()
+
+    def _changes(self, batch: int) -> DataFrame:
         fresh = self._sightings.batch(batch)
         around = fresh.selectExpr("phone_std", "explode(sequence(period - 1, period + 1)) AS period")
         linked = with_previous(
@@ -62,13 +70,9 @@ class SharedPhoneAlerts(StreamJob):
         close = linked.where(f"unix_micros(submitted_at) - unix_micros(previous.submitted_at) <= {WEEK_MICROS}")
         raised = f"fellow_id != previous.fellow_id AND {batch} IN ({BATCH}, previous.{BATCH})"
         withdrawn = f"fellow_id = previous.fellow_id AND {BATCH} < {batch} AND previous.{BATCH} = {batch}"
-        changes = close.where(f"({raised}) OR ({withdrawn})").selectExpr(
+        return close.where(f"({raised}) OR ({withdrawn})").selectExpr(
             *_SIGHTING,
             "previous.row_no AS previous_row_no",
             "previous.fellow_id AS previous_fellow_id",
             f"{withdrawn} AS {DELETED}",
         )
-        self._alerts.write(changes, batch)
-
-    def read(self) -> DataFrame:
-        return self._alerts.read()
