@@ -8,6 +8,7 @@ from tidyroll.intake.queries import csv_admission
 from tidyroll.operators.combine import join_null_safe
 from tidyroll.operators.edit_distance import near_pairs
 from tidyroll.operators.groups import with_group
+from tidyroll.operators.lookups import look_up
 from tidyroll.operators.ordered import with_previous
 from tidyroll.plans.queries import roster_keeping_no_email
 from tidyroll.reports.queries import centre_reporting_gaps
@@ -57,6 +58,10 @@ def test_a_hot_group_is_spread_when_rows_learn_their_group(skewed):
     assert largest_task_share(with_group(skewed, ["key"]), "group_size") < 1 / 3
 
 
+def test_a_hot_key_is_spread_when_rows_are_looked_up(skewed):
+    assert largest_task_share(look_up(skewed, skewed.groupBy("key").count(), ["key"], ["row_no"]), "count") < 1 / 3
+
+
 def test_a_hot_group_is_spread_when_rows_look_back(skewed):
     assert largest_task_share(with_previous(skewed, ["key"], ["row_no"], ["row_no"]), "previous.row_no") < 1 / 4
 

@@ -35,3 +35,12 @@ def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]
         seen.add(candidate.lower())
         result.append(candidate)
     return result
+
+
+def helper_name(stem: str, taken: Iterable[str]) -> str:
+    """A name for a working column that none of the `taken` names equals or starts with, ignoring case."""
+    taken = [name.lower() for name in taken]
+    name = f"_{stem}"
+    while any(other.startswith(name.lower()) for other in taken):
+        name = f"_{name}"
+    return name

@@ -64,7 +64,7 @@ def _stars(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBa
         ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
         priorities, first_at, slots = np.unique(_priority(ends, seed), return_index=True, return_inverse=True)
         nodes = ends[first_at]
-        roots = _lowest_connected(*np.split(slots, 2), len(nodes))
+        roots = lowest_connected(*np.split(slots, 2), len(nodes))
         yield pa.record_batch({"node": nodes, "root": nodes[roots], "priority": priorities[roots]})
 
 
@@ -76,7 +76,8 @@ def _priority(nodes: np.ndarray, seed: int) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def _lowest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to `size` - 1, the lowest node that the edges connect it to."""
     roots = np.arange(size)
     while not np.array_equal(one := roots[sources], other := roots[targets]):
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))

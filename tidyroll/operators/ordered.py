@@ -1,11 +1,11 @@
-"""Looking at a row's predecessor within a group of any size."""
+"""A row's predecessor or position in an order, without sorting the rows in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyroll.functions.names import listed, quoted
+from tidyroll.functions.names import helper_name, listed, quoted
 from tidyroll.session import shuffle_partitions
 from tidyroll.storage import materialise
 
@@ -35,3 +35,19 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ca
         .where("NOT _borrowed")
         .drop("_slice", "_borrowed")
     )
+
+
+def with_position(rows: DataFrame, order: Sequence[Column], into: str) -> DataFrame:
+    """Add a column `into` that numbers all rows from 0 in the given order.
+
+    Each range slice numbers its own rows; only one count per slice is added up in a single task.
+    """
+    helper = helper_name("slice", rows.columns)
+    place, before = f"{helper}_place", f"{helper}_before"
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = in_order.withColumns({helper: F.spark_partition_id(), place: F.monotonically_increasing_id()})
+    sliced = materialise(numbered, "slices")
+    sizes = sliced.groupBy(helper).agg(F.count("*").alias("size"), F.min(place).alias("first"))
+    offsets = sizes.selectExpr(helper, f"sum(size) OVER (ORDER BY {helper}) - size - first AS {before}")
+    position = (F.col(before) + F.col(place)).alias(into)
+    return sliced.join(F.broadcast(offsets), helper).select(*map(quoted, rows.columns), position)
