@@ -34,7 +34,8 @@ ODD_PAGES = [
 ]
 
 
-def by_hand(kind, uri, block, content_type="text/plain"):
+def by_hand(kind, uri, block):
+    content_type = f"application/http; msgtype={kind}" if kind in ("request", "response") else "text/plain"
     header = f"WARC/1.0\r\nwarc-type: {kind}\r\nX-Note: one\r\n  two\r\nContent-Type: {content_type}\r\n"
     header += f"WARC-Target-URI: {uri}\r\n" if uri else ""
     return f"{header}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
@@ -42,9 +43,9 @@ def by_hand(kind, uri, block, content_type="text/plain"):
 
 FOREIGN = [
     by_hand("warcinfo", None, b"software: none"),
-    by_hand("request", "http://a.example/", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", "application/http; msgtype=request"),
-    by_hand("response", "http://a.example/", b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\nhi", "application/http"),
-    by_hand("response", "https://b.example/x", b"HTTP/1.1 404 No\r\n\r\n" + random.Random(1).randbytes(50_000), "application/http"),
+    by_hand("request", "http://a.example/", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+    by_hand("response", "http://a.example/", b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\nhi"),
+    by_hand("response", "https://b.example/x", b"HTTP/1.1 404 No\r\n\r\n" + random.Random(1).randbytes(50_000)),
     by_hand("resource", "https://b.example/y", b""),
 ]
 
@@ -68,7 +69,8 @@ def test_odd_pages_come_back_whole_and_small_payloads_are_never_revisits(spark,
     assert Counter((row["page_id"], row["payload"].decode()) for row in rows) == Counter(
         (page_id, html or "") for page_id, _, html in ODD_PAGES
     )
-    assert all(row["payload_digest"].encode() == base64.b32encode(hashlib.sha1(row["payload"]).digest()) for row in rows)
+    for row in rows:
+        assert row["payload_digest"].encode() == base64.b32encode(hashlib.sha1(row["payload"]).digest())
     assert sorted(row["page_id"] for row in rows if row["record_type"] == "response") == [1, 2, 3, 4, 4, 5, 10]
     assert Counter(row["refers_to"] for row in rows) == {None: 7, 10: 81, 4: 1}
 
@@ -98,7 +100,7 @@ def test_pushed_conditions_select_what_spark_s_own_filter_does(spark, tmp_path):
     # Filtering a frame must not narrow its later uses.
     rows = everything.collect()
     assert len(rows) == 10 and {row.headers["x-note"] for row in rows} == {"one two"}
-    assert {(bytes(row.payload), row.http_content_type) for row in rows if row.http_status == 200} == {(b"hi", "text/html")}
+    assert {(row.payload, row.http_content_type) for row in rows if row.http_status == 200} == {(b"hi", "text/html")}
 
 
 def test_unwanted_payloads_are_not_inflated(spark, tmp_path):
@@ -106,12 +108,16 @@ def test_unwanted_payloads_are_not_inflated(spark, tmp_path):
     damaged = bytearray(encode_record({"WARC-Type": "resource"}, random.Random(2).randbytes(200_000).hex().encode(), 6))
     damaged[100_000:150_000] = b"\xff" * 50_000
     (tmp_path / "a.warc.gz").write_bytes(damaged + encode_record({"WARC-Type": "response"}, b"wanted", 6))
-    assert [bytes(row.payload) for row in read_warc(spark, str(tmp_path), "record_type = 'response'").collect()] == [b"wanted"]
+    assert [row.payload for row in read_warc(spark, str(tmp_path), "record_type = 'response'").collect()] == [b"wanted"]
     with pytest.raises(DamagedArchive, match="a.warc.gz"):
         read_locally(tmp_path)
 
 
-@pytest.mark.parametrize("content", [FOREIGN[3], gzip.compress(FOREIGN[3]), encode_record({}, FOREIGN[3], 1), b"x" * 500], ids=["plain", "gzip", "own gzip", "other"])
+@pytest.mark.parametrize(
+    "content",
+    [FOREIGN[3], gzip.compress(FOREIGN[3]), encode_record({}, FOREIGN[3], 1), b"x" * 500],
+    ids=["plain", "gzip", "own gzip", "other"],
+)
 def test_a_cut_or_foreign_file_is_refused_even_if_no_payload_is_wanted(tmp_path, content):
     (tmp_path / "cut.warc").write_bytes(content[:-100])
     with pytest.raises(DamagedArchive):

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyroll.llm.common.columns import or_empty
+from tidyroll.llm.common.columns import digest, or_empty
 from tidyroll.llm.warc.source import read_warc, write_warc
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.lookups import look_up
@@ -39,11 +39,11 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, cap
     targets = look_up(captures, originals, ["digest"], ["page_id", "url"], size="size")
 
     # Equal rows are counted before the payloads' one shuffle, on whose key the join then rides.
-    counted = digested.groupBy(F.struct(*_CAPTURE).alias("capture")).agg(
-        F.first("payload").alias("payload"), F.count("*").alias("copies")
-    )
-    joined = counted.join(targets.select(F.struct(*_CAPTURE).alias("capture"), "original"), "capture")
-    rows = joined.selectExpr("capture.*", "payload", "original", "explode(sequence(1, copies)) AS copy")
+    capture = digest(_name(*map(F.col, _CAPTURE))).alias("capture")
+    contents = {name: f"first({name})" for name in digested.columns}
+    counted = summarise(digested.select(capture, "*"), ["capture"], copies="count(*)", **contents)
+    joined = counted.join(targets.select(capture, "original"), "capture")
+    rows = joined.selectExpr("*", "explode(sequence(1, copies)) AS copy")
     write_warc(_records(rows, min_revisit_bytes, captured or datetime.now(timezone.utc)), folder)
 
 
@@ -111,9 +111,13 @@ def _target(url: Column) -> Column:
     return F.coalesce(url, F.lit("about:blank"))
 
 
+def _name(*parts: Column) -> Column:
+    return F.to_json(F.array(*(part.cast("string") for part in parts)))
+
+
 def _record_id(page_id: Column, url: Column, copy: Column) -> Column:
     """A name-based UUID, so that a revisit can name its response without hearing from the task that writes it."""
-    name = F.to_json(F.array(*(part.cast("string") for part in (page_id, url, F.col("digest"), copy))))
+    name = _name(page_id, url, F.col("digest"), copy)
     return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
