@@ -1,5 +1,6 @@
 """Reading and writing CSV files on disk. The damaged files are made up for the tests."""
 
+import gzip
 import itertools
 import random
 from datetime import datetime, timezone
@@ -25,7 +26,10 @@ def folder_of(tmp_path, *contents):
 
 
 def read(spark, path, dataset=ALC):
-    return sorted(map(tuple, read_csv_dataset(spark, path, dataset).collect()))
+    rows, size = read_csv_dataset(spark, path, dataset)
+    found = sorted(map(tuple, rows.collect()))
+    assert len(found) == size
+    return found
 
 
 @pytest.mark.parametrize("split_bytes", [700, 128 * 2**20])
@@ -36,13 +40,17 @@ def test_order_does_not_depend_on_splits(spark, settings, tmp_path, split_bytes)
     assert read(spark, path) == [(number, number, "A", "x") for number in range(1, 1_000)]
 
 
-def test_records_with_line_breaks_are_rejoined_across_splits(spark, settings, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 1})
+@pytest.mark.parametrize(
+    ("line_ends", "split_bytes"), [(["\n"], 150), (["\r\n"], 97), (["\r" * 90], 700), (["\n", "\r\n", "\r"], 2**20)]
+)
+def test_records_with_line_breaks_are_rejoined_across_splits(spark, settings, tmp_path, line_ends, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1})
     rng = random.Random(1)
     fields = ["a", 'b"', '"\n"', '"""\n"""', '",\r\n \n,"c"', '"1,""A"",x\n2"', '"' + "long\n" * 70 + '"']
     header = 'alc_code,"second\nname"\n'
     contents = [
-        header + "".join(f"{rng.choice(fields)},{rng.choice(fields[:-1])}\n\n" for _ in range(size))
+        header
+        + "".join(f"{rng.choice(fields)},{rng.choice(fields[:-1])}" + rng.choice(line_ends) * 2 for _ in range(size))
         for size in (30, 0, 30)
     ]
     records = [fields for content in contents for fields in cut_csv(content)[0][1:]]
@@ -50,11 +58,28 @@ def test_records_with_line_breaks_are_rejoined_across_splits(spark, settings, tm
     assert read(spark, folder_of(tmp_path, *contents), EMPLOYER) == expected
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_with_carriage_returns_and_a_quoted_break_keeps_its_records(spark, tmp_path):
+    path = folder_of(tmp_path, 'alc_code,notes\rA,"x\ry"\rB,z\r')
+    assert read(spark, path, EMPLOYER) == [(1, "A", "x\ry"), (2, "B", "z")]
+
+
+@pytest.mark.parametrize("last", ["plain", '"two\nlines"'])
+def test_a_field_is_read_alike_whatever_later_files_hold(spark, tmp_path, last):
+    (tmp_path / "part 9.csv.gz").write_bytes(gzip.compress(f"alc_code\n{last}".encode()))
+    path = folder_of(tmp_path, "\n \n", 'alc_code\n"x,y"z\nA\rB')
+    assert read(spark, path, EMPLOYER) == [(1, "x,yz"), (2, "A"), (3, "B"), (4, last.strip('"'))]
+
+
+def test_a_header_may_be_very_long(spark, tmp_path):
+    (tmp_path / "only%20one.csv.gz").write_bytes(gzip.compress(f'"{"é" * 100_000}",alc_code\nx,A'.encode()))
+    assert read(spark, str(tmp_path), EMPLOYER) == [(1, "x", "A")]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 @pytest.mark.parametrize("note", ["one line", "two\nlines", "two\r\n\r\nlines"])
 def test_harmless_dirt(spark, tmp_path, line_end, note):
     lines = ["\ufeffstate,,week_number,alc_code,State", f'"a,""b""",1,3.0," NA ","{note}"', "", " \t", 'N/A,c\\,""']
-    table = read_csv_dataset(spark, folder_of(tmp_path, line_end.join(lines)), ALC)
+    table = read_csv_dataset(spark, folder_of(tmp_path, line_end.join(lines)), ALC).rows
     assert table.columns == ["row_no", "state", "unnamed", "week_number", "alc_code", "State (2)"]
     assert sorted(table.collect()) == [(1, 'a,"b"', "1", 3, " NA ", note), (2, None, "c\\", None, None, None)]
 
@@ -67,7 +92,8 @@ def test_harmless_dirt(spark, tmp_path, line_end, note):
         ([HEADER + "1,A,x\n2,A,x,\n"], "record 2 has more fields"),
         ([HEADER + '1,A,"x\ny"\n2,A,x,y\n'], "record 2 has more fields"),
         ([HEADER + '1,A,"x\n2,A,x\n', HEADER + '3,A,"x"\n'], "a quote is never closed"),
-        ([HEADER + '1,A,"x\ny"\n2,A\r3\n'], "record 2 has a bare carriage return"),
+        (['week_number,alc_code,state,"notes\n1,A,x,y\n'], "a quote is never closed"),
+        ([HEADER + "1,A,x\n" + HEADER], "record 2 has a week_number that is not a whole number"),
         ([HEADER + "1.5,A,x\n"], "record 1 has a week_number that is not a whole number"),
         ([HEADER + "1,A,x\n", "state,alc_code,week_number\nx,A,1\n"], "do not share one header"),
     ],

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from tests.support.made_up import MONDAY
-from tests.support.tables import rows_of, stated, table_rows
+from tests.support.tables import assert_same_rows, rows_of, stated, table_rows
 from tidyroll.audit import estimates, queries
 from tidyroll.datasets import DATASETS
 from tidyroll.sources.tables import read_table
@@ -95,3 +95,11 @@ def test_bounds_hold_once_the_sketches_overflow(spark):
     assert (frequent.value, frequent.rows_estimate) == ("frequent", pytest.approx(size / 200, abs=size / 400))
     for row in estimates.value_ranges(table).collect():
         assert row.estimate == pytest.approx(size * row.per_mille / 1_000, abs=size / 2_000)
+
+
+def test_a_second_load_extends_the_stored_sketches_without_the_first_load_s_rows(spark, awkward_dir, tmp_path):
+    survey = read_table(spark, awkward_dir, "survey")
+    estimates.add_weekly_load(survey.where("row_no % 2 = 0"), str(tmp_path))
+    both = estimates.add_weekly_load(survey.where("row_no % 2 != 0"), str(tmp_path))
+    assert all(str(tmp_path) in file for file in both.inputFiles())
+    assert_same_rows(both, queries.approx_cumulative_respondents(spark, awkward_dir))

@@ -1,7 +1,9 @@
 """Stored results after batches equal the result of doing everything at once."""
 
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.brute_force import dataset_files, records_of
@@ -10,12 +12,13 @@ from tests.support.workbooks import workbook
 from tidyroll.incremental import queries
 from tidyroll.incremental.contacts import StoredContacts
 from tidyroll.incremental.roster import StoredRoster
-from tidyroll.operators.combine import key_filter
+from tidyroll.operators.combine import KeyFilter
 from tidyroll.operators.dedup import Nulls
 from tidyroll.plans.cleaning import clean_roster
 from tidyroll.session import summary_frame
-from tidyroll.sinks.batch_tables import KeyedTable
+from tidyroll.sinks.batch_tables import BatchTable, Compaction, KeyedTable
 from tidyroll.sources.tables import read_tables
+from tidyroll.streaming.monitoring import SharedPhoneAlerts
 
 
 def followed_by_uploads(data_dir, dataset):
@@ -63,7 +66,7 @@ def test_an_upsert_that_stopped_between_its_writes_is_redone(spark, tmp_path):
 
 def test_stored_roster_can_keep_fellows_without_email(spark, awkward_dir, tmp_path):
     fellows, survey = read_tables(spark, awkward_dir, "fellows", "survey")
-    stored = StoredRoster(spark, str(tmp_path), clean_roster(fellows), Nulls.DISTINCT)
+    stored = StoredRoster(spark, str(tmp_path), clean_roster(fellows), Nulls.DISTINCT, Compaction(2, 2_000))
     stored.add_responses(survey.where("row_no >= 400"), batch=0)
     stored.add_responses(survey.where("row_no < 400"), batch=1)
     expected = stated(awkward_dir, "roster_keeping_no_email")
@@ -73,14 +76,14 @@ def test_stored_roster_can_keep_fellows_without_email(spark, awkward_dir, tmp_pa
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+    return KeyedTable(spark, str(tmp_path), ["key"], compaction=Compaction(every=2, partition_bytes=1_000))
 
 
 def changes(spark, *rows):
     return summary_frame(spark, rows, "key string, value int, _deleted boolean")
 
 
-def test_batches_upsert_and_delete_across_snapshots(spark, table):
+def test_batches_upsert_and_delete_across_merged_runs(spark, table):
     table.write(changes(spark, ("a", 1, False), (None, 1, False), ("b", 1, False)), 0)
     table.write(changes(spark, ("a", 2, False), ("b", None, True)), 1)
     table.write(changes(spark, (None, 3, False)), 2)
@@ -88,7 +91,12 @@ def test_batches_upsert_and_delete_across_snapshots(spark, table):
     reopened = KeyedTable(spark, table.path, ["key"])
     assert dict(reopened.read(until=1).collect()) == {"a": 2, None: 1}
     assert dict(reopened.read().collect()) == {None: 3, "b": 4}
-    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 2
+    table.write(changes(spark, (None, None, True)), 4)
+    table.write(changes(spark, ("c", 5, False)), 5)
+    assert dict(reopened.read().collect()) == {"b": 4, "c": 5}
+    assert len({Path(file).parents[1] for file in reopened.read().inputFiles()}) == 2
+    wanted = KeyFilter(changes(spark, ("b", 0, False), (None, 0, False), ("unknown", 0, False)).select("key"))
+    assert dict(reopened.read(among=wanted).collect()) == {"b": 4}
 
 
 def test_an_unfinished_batch_is_invisible_until_it_is_redone(spark, table):
@@ -105,7 +113,51 @@ def test_replacing_stores_only_the_difference(spark, table):
         return summary_frame(spark, list(values.items()), "key string, value int")
 
     table.replace(rows(same=1, changed=1, gone=1, elsewhere=1), 0)
-    touched = key_filter(rows(same=0, changed=0, gone=0, new=0).select("key"))
+    touched = KeyFilter(rows(same=0, changed=0, gone=0, new=0).select("key"))
     table.replace(rows(same=1, changed=2, new=2), 1, among=touched)
     assert dict(table.read().collect()) == {"same": 1, "changed": 2, "new": 2, "elsewhere": 1}
     assert sorted(row.key for row in table.batch(1).collect()) == ["changed", "changed", "gone", "new"]
+
+
+@pytest.fixture
+def scanned(spark, monkeypatch):
+    """Collects, for every read of a stored table, the number of rows in the files that it opens."""
+    sizes, read = [], BatchTable.read
+
+    def counting(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        files = [file.removeprefix("file://") for file in rows.inputFiles() if f"{table.path}/" in file]
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in files))
+        return rows
+
+    monkeypatch.setattr(BatchTable, "read", counting)
+    return sizes
+
+
+def responses(spark, first, end):
+    """One made-up response an hour. Every fifth has no email."""
+    return spark.range(first, end, numPartitions=1).selectExpr(
+        "id AS row_no",
+        "string(id) AS fellow_id",
+        "1L AS week",
+        "string(5120000000 + id) AS phone_number",
+        "if(id % 5 = 0, NULL, id || '@example.com') AS email",
+        "timestamp_seconds(3600 * id) AS submitted_at",
+    )
+
+
+def test_a_small_batch_after_large_ones_reads_only_the_partitions_of_its_keys(spark, tmp_path, scanned):
+    roster = responses(spark, 0, 24_002).select("row_no", "fellow_id")
+    stored = StoredRoster(spark, str(tmp_path), roster, compaction=Compaction(every=2, partition_bytes=20_000))
+    for batch, (first, end) in enumerate(pairwise([0, 8_000, 16_000, 24_001, 24_002])):
+        scanned.clear()
+        stored.add_responses(responses(spark, first, end), batch)
+    assert max(scanned) < 24_000 / 6
+    assert [(row.fellow_id, row.change) for row in stored.changes(3).collect()] == [("24001", "insert")]
+
+
+def test_a_small_batch_of_sightings_reads_only_the_weeks_around_it(spark, tmp_path, scanned):
+    job = SharedPhoneAlerts(spark, str(tmp_path), Compaction(every=2, partition_bytes=8_000))
+    for batch, (first, end) in enumerate(pairwise([0, 8_000, 16_000, 24_000, 24_001])):
+        job.store(job.updates(responses(spark, first, end)), batch)
+    assert scanned[-1] < 24_000 / 8

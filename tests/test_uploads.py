@@ -1,6 +1,5 @@
 """Opening and loading uploaded files. The workbooks and their contents are made up for the tests."""
 
-import json
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -13,7 +12,7 @@ from tidyroll.datasets import DATASETS, EMPLOYER, SURVEY
 from tidyroll.intake.loading import OTHER_DATASETS, store_datasets
 from tidyroll.intake.queries import workbook_admission, workbook_ingest
 from tidyroll.session import summary_frame
-from tidyroll.sources.records import MAX_COLUMNS, OTHER_COLUMNS, PART_LINES, dataset_rows, header_names
+from tidyroll.sources.records import PART_LINES, dataset_rows, header_names
 from tidyroll.sources.tables import read_table
 from tidyroll.sources.uploads import open_csv_uploads
 from tidyroll.sources.xlsx import sheet_lines
@@ -79,23 +78,23 @@ def test_stored_tables_bind_columns_by_name(spark, awkward_dir, tmp_path):
     assert_same_rows(list(map(dict, stored)), [row for file in others for row in file["rows"]])
 
 
-def opened_employer_file(spark, lines):
-    upload = (1, "employer", "\n".join(lines))
-    return open_csv_uploads(summary_frame(spark, [upload], "file_id int, dataset string, content string"))
+def opened_employer_files(spark, *files):
+    uploads = [(file_id, "employer", "\n".join(lines)) for file_id, lines in enumerate(files)]
+    return open_csv_uploads(summary_frame(spark, uploads, "file_id int, dataset string, content string"))
 
 
 def test_a_large_file_is_spread_over_tasks_and_keeps_its_order(spark, many_tasks):
     numbers = range(1, 20 * PART_LINES + 1)
-    rows = dataset_rows(opened_employer_file(spark, ["alc_code", *map(str, numbers)]), EMPLOYER)
+    rows = dataset_rows(opened_employer_files(spark, ["alc_code", *map(str, numbers)]), EMPLOYER)
     found = rows.selectExpr("row_no.record_no", "int(alc_code)", "spark_partition_id() AS task").collect()
     assert sorted(row[:2] for row in found) == list(zip(numbers, numbers))
     assert max(Counter(row.task for row in found).values()) < len(numbers) / 3
 
 
-def test_columns_beyond_the_widest_table_are_kept_as_json(spark):
-    names = ["alc_code", *(f"c{number}" for number in range(MAX_COLUMNS + 5))]
-    files = opened_employer_file(spark, [",".join(names)] * 2)
-    row = dataset_rows(files, EMPLOYER, header_names(files)["employer"]).drop("row_no").head().asDict()
-    others = json.loads(row.pop(OTHER_COLUMNS))
-    assert len(row) == MAX_COLUMNS
-    assert row | others == dict(zip(names, names))
+def test_every_header_name_stays_a_column_however_wide_other_files_are(spark):
+    wide = [*(f"c{number}" for number in range(300)), "alc_code"]
+    headers = [wide, wide, ["alc_code", "stipend"]]
+    files = opened_employer_files(spark, *([",".join(names)] * 2 for names in headers))
+    rows = dataset_rows(files, EMPLOYER, header_names(files)["employer"]).orderBy("row_no").drop("row_no").collect()
+    filled = [{name: value for name, value in row.asDict().items() if value} for row in rows]
+    assert filled == [dict(zip(names, names)) for names in headers]

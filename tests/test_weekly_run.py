@@ -4,6 +4,8 @@ import json
 import re
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,12 +15,15 @@ from tests.support.workbooks import workbook
 from tidyroll.__main__ import parse_arguments, run
 from tidyroll.datasets import DATASETS
 from tidyroll.errors import InputError, RunFailed
+from tidyroll.plans.cleaning import standardise_roster_by_guess
 from tidyroll.runs.log import LOG_NAME, step_values
 from tidyroll.runs.outputs import output_path
+from tidyroll.runs.uploads import run_upload_cleaning
 from tidyroll.runs.weekly import run_identity_resolution, run_weekly_cleaning
 from tidyroll.sinks.csv_outputs import write_csv
 from tidyroll.sources.inputs import load_dataset
-from tidyroll.sources.tables import dataset_paths
+from tidyroll.sources.tables import dataset_paths, read_table, table_path
+from tidyroll.storage import matching_paths, scratch_folder
 
 FILES = {
     "fellows.csv": b"""\
@@ -53,6 +58,14 @@ def outputs(folder):
     return {name: [tuple(row.values()) for row in written_rows(output_path(str(folder), name))] for name in DATASETS}
 
 
+def options_for(tmp_path, files, *choices):
+    arguments = ["--output", str(tmp_path / "new" / "folder"), "--ordered", *choices]
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+        arguments += [f"--{Path(name).stem}", str(tmp_path / name)]
+    return parse_arguments(arguments)
+
+
 def test_command_line_options_change_the_rules(spark, tmp_path):
     dates = {"F1": "1/2/2025", "F2": "2025-03-04", "F3": "2025/03/04"}
     fellows = numbered({"fellow_id": fellow, "enrollment_date": date} for fellow, date in dates.items())
@@ -64,11 +77,7 @@ def test_command_line_options_change_the_rules(spark, tmp_path):
 
 
 def test_command_line_run_from_csv_files_and_a_workbook(spark, tmp_path, capsys):
-    arguments = ["--output", str(tmp_path / "new" / "folder"), "--ordered"]
-    for name, content in FILES.items():
-        (tmp_path / name).write_bytes(content)
-        arguments += [f"--{Path(name).stem}", str(tmp_path / name)]
-    options = parse_arguments(arguments)
+    options = options_for(tmp_path, FILES)
     assert run(spark, options) == 0
 
     written = outputs(options.output)
@@ -140,3 +149,85 @@ def test_restart_replaces_what_a_stopped_run_left(spark, awkward_dir, tmp_path):
     record = run_weekly_cleaning(spark, dataset_paths(awkward_dir), str(tmp_path))
     assert record == saved_log(tmp_path) and "error" not in record
     assert {name: len(rows) for name, rows in outputs(tmp_path).items()} == record["rows_out"] == failed["rows_out"]
+
+
+def test_a_failed_write_leaves_the_later_outputs_alone(spark, awkward_dir, tmp_path):
+    def fail_in_survey(rows, path):
+        if path == output_path(tmp_path, "survey"):
+            raise OSError("the disk is full")
+        write_csv(rows, path)
+
+    with pytest.raises(RunFailed):
+        run_weekly_cleaning(spark, dataset_paths(awkward_dir), str(tmp_path), write=fail_in_survey)
+    assert [name for name in DATASETS if Path(output_path(tmp_path, name), "_SUCCESS").exists()] == ["fellows", "alc"]
+    assert not Path(output_path(tmp_path, "employer")).exists()
+
+
+def test_a_failure_in_identity_resolution_logs_the_twelve_steps_before_it(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidyroll.runs.outputs.audit_identities", lambda *_: 1 / 0)
+    with pytest.raises(RunFailed, match="ZeroDivisionError"):
+        run_weekly_cleaning(spark, dataset_paths(awkward_dir), str(tmp_path))
+    log = saved_log(tmp_path)
+    assert list(step_values(log))[4:] == [f"{name}_{step}" for name in DATASETS for step in ("issues", "clean_rows")]
+    # Four loads and four cleanings ended, each at a time of its own.
+    assert len({step["ts"] for step in log["steps"]}) == 8 and log["rows_out"] == {}
+
+
+def test_guessed_dates_and_declared_types(spark, tmp_path):
+    enrolments = ["F0,,,,,", "F1,,,,,01/02/2025", "F2,,,,,01/15/2025", "F3,,,,,15/01/2025"]
+    files = FILES | {
+        "fellows.csv": "\n".join([",".join(DATASETS["fellows"].required), *enrolments]).encode(),
+        "alc.csv": b"week_number,alc_code,state,attendance,fee\n1,A,X,3,0.50\n1,A,X,3.0,.5\n1,A,X,many,\n",
+        "survey.xlsx": workbook([*DATASETS["survey"].required, "started"], [["F1", 1, None, None, 45666]]),
+    }
+    types = ["alc.attendance=whole", "alc.fee=number", "survey.started=time"]
+    options = options_for(tmp_path, files, "--keep-no-email", "--guess-dates", "--types", *types)
+    assert run(spark, options) == 0
+    written = outputs(options.output)
+    assert [row[5] for row in written["fellows"]] == ["", "2025-01-02", "2025-01-15", ""]
+    assert written["alc"] == [("1", "A", "X", "3", "0.5"), ("1", "A", "X", "many", "")]
+    assert written["survey"][0][4] == "2025-01-09 00:00:00"
+
+
+def test_each_part_of_a_roster_guesses_its_own_layout(spark, tmp_path):
+    dates = [("a", "13/01/2025"), ("a", "02/01/2025"), ("b", "02/01/2025"), (None, "soon"), (None, "3 Jan 2025")]
+    fellows = numbered({"town": town, "enrollment_date": date} for town, date in dates)
+    data_dir = write_tables(tmp_path, fellows=fellows)
+    roster = standardise_roster_by_guess(read_table(spark, data_dir, "fellows"), ["town"])
+    parsed = [row.enrollment_date and f"{row.enrollment_date:%m-%d}" for row in sorted(roster.collect())]
+    assert parsed == ["01-13", "01-02", "02-01", None, "01-03"]
+
+
+@pytest.mark.parametrize("route", ["files", "tables", "uploads"])
+def test_hundreds_of_columns_and_those_named_like_helpers_pass_through(spark, tmp_path, route):
+    helper_like = "_tally_x _tally_alc_raw_rows _key _id _rank _first _has_phone _metadata id record split".split()
+    further = [*helper_like, *(f"question {number}" for number in range(300 if route == "files" else 0))]
+    tables = {}
+    for name, dataset in DATASETS.items():
+        columns = [*(further if name in ("survey", "employer") else helper_like), *dataset.required]
+        first = [1 if column == dataset.whole_number else column for column in columns]
+        tables[name] = [columns, first, ["other", *first[1:]], first]
+    texts = {name: "\n".join(",".join(map(str, row)) for row in rows) for name, rows in tables.items()}
+    answers, output = workbook(tables["survey"][0], tables["survey"][1:]), str(tmp_path / "new" / "folder")
+    del texts["survey"]
+
+    if route == "files":
+        files = {f"{name}.csv": text.encode() for name, text in texts.items()} | {"survey.xlsx": answers}
+        assert run(spark, options_for(tmp_path, files)) == 0
+    elif route == "tables":
+        for name, (columns, *rows) in tables.items():
+            pq.write_table(pa.table([*map(list, zip(*rows))], columns), table_path(str(tmp_path), name))
+        run_weekly_cleaning(spark, dataset_paths(str(tmp_path)), output)
+    else:
+        uploads = [{"file_id": at, "dataset": name, "content": texts[name]} for at, name in enumerate(texts)]
+        folder = write_tables(tmp_path, csv_files=uploads, workbook_files=[{"file_id": 1, "content": answers}])
+        scratch = scratch_folder(spark, "any").rpartition("/")[0] + "/*"
+        before = matching_paths(spark, scratch)
+        roster = run_upload_cleaning(spark, f"{folder}/csv_files.parquet", f"{folder}/workbook_files.parquet", output)
+        assert roster.count() == 1 and len(matching_paths(spark, scratch)) == len(before) + 1
+
+    for name, (columns, *_) in tables.items():
+        rows = written_rows(output_path(output, name))
+        distinct = ["_tally_x", "other"] if name in ("alc", "employer") else ["_tally_x"]
+        assert sorted(row["_tally_x"] for row in rows) == distinct
+        assert all(row[column] == column for row in rows for column in columns[1:] if column in further)

@@ -11,6 +11,7 @@ from tidyroll.datasets import DATASETS
 from tidyroll.errors import RunFailed
 from tidyroll.functions.dates import DEFAULT_LAYOUTS, LAYOUTS
 from tidyroll.operators.dedup import Nulls
+from tidyroll.operators.standardise import COLUMN_TYPES
 from tidyroll.plans.audited import Rules
 from tidyroll.runs.log import LOG_NAME
 from tidyroll.runs.weekly import DEFAULT_OUTPUT_DIR, run_weekly_cleaning
@@ -25,9 +26,19 @@ def parse_arguments(arguments: Sequence[str]) -> argparse.Namespace:
         parser.add_argument(f"--{name}", required=True, metavar="PATH", help="CSV, .xlsx or .parquet input")
     parser.add_argument("--output", default=DEFAULT_OUTPUT_DIR, metavar="FOLDER", help="default: %(default)s")
     parser.add_argument("--keep-no-email", action="store_true", help="keep every fellow who has no email")
-    parser.add_argument(
+    dates = parser.add_mutually_exclusive_group()
+    dates.add_argument(
         "--date-layouts", nargs="+", choices=LAYOUTS, default=DEFAULT_LAYOUTS, help="how enrolment dates are written"
     )
+    dates.add_argument("--guess-dates", action="store_true", help="read enrolment dates in the layout of the first")
+    parser.add_argument(
+        "--types",
+        nargs="+",
+        type=_declaration,
+        default=(),
+        metavar="DATASET.COLUMN=TYPE",
+        help=f"further columns to read as one of: {', '.join(COLUMN_TYPES)}",
+    )
     parser.add_argument("--ordered", action="store_true", help="write rows in source order")
     return parser.parse_args(arguments)
 
@@ -39,7 +50,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
             spark,
             {name: getattr(options, name) for name in DATASETS},
             options.output,
-            rules=Rules(Nulls.DISTINCT if options.keep_no_email else Nulls.EQUAL, tuple(options.date_layouts)),
+            rules=_rules(options),
             write=partial(write_csv, ordered=options.ordered),
         )
     except RunFailed as failure:
@@ -62,5 +73,25 @@ def main() -> int:
         clear_scratch(spark)
 
 
+def _declaration(text: str) -> tuple[str, str, str]:
+    target, _, kind = text.rpartition("=")
+    dataset, _, column = target.partition(".")
+    if dataset not in DATASETS or kind not in COLUMN_TYPES:
+        raise argparse.ArgumentTypeError(f"not a dataset's column and a known type: {text}")
+    return dataset, column, kind
+
+
+def _rules(options: argparse.Namespace) -> Rules:
+    column_types = {}
+    for dataset, column, kind in options.types:
+        column_types.setdefault(dataset, {})[column] = kind
+    return Rules(
+        null_emails=Nulls.DISTINCT if options.keep_no_email else Nulls.EQUAL,
+        date_layouts=tuple(options.date_layouts),
+        guess_dates=options.guess_dates,
+        column_types=column_types,
+    )
+
+
 if __name__ == "__main__":
     sys.exit(main())

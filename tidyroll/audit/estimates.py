@@ -11,6 +11,7 @@ from tidyroll.functions.names import quoted
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.standardise import drop_missing
 from tidyroll.plans.cleaning import standardise_responses
+from tidyroll.sinks.batch_tables import BatchTable
 
 PER_MILLE = (1, 10, 250, 500, 750, 990, 999)
 
@@ -82,6 +83,16 @@ def weekly_sketches(survey: DataFrame) -> DataFrame:
     )
 
 
+def add_weekly_load(survey: DataFrame, folder: str) -> DataFrame:
+    """Store a load's `weekly_sketches` beside those of earlier loads, and give `respondents_to_date` of them all.
+
+    The earlier loads' responses are not read again.
+    """
+    summaries = BatchTable(survey.sparkSession, folder, searched_by=["week_start"])
+    summaries.write(weekly_sketches(survey), summaries.next_batch())
+    return respondents_to_date(summaries.read())
+
+
 def respondents_to_date(sketches: DataFrame) -> DataFrame:
     """Distinct fellows and phones per week and up to it, from `weekly_sketches` of any number of loads."""
     weeks = summarise(

@@ -12,7 +12,6 @@ from tidyroll.operators.combine import stack
 from tidyroll.operators.tallies import totals
 from tidyroll.plans.audited import audit_dataset, audit_responses
 from tidyroll.plans.cleaning import RESPONSE_KEY, clean_engagements, clean_weekly_log, standardise_responses
-from tidyroll.sinks.batch_tables import BatchTable
 from tidyroll.sources.tables import read_datasets, read_table, read_tables
 from tidyroll.storage import scratch_folder
 
@@ -122,13 +121,8 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cumulative_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct respondents and phones per week and to date, by way of stored weekly summaries.
-
-    A later load adds its own summaries as the next batch, and earlier responses are not read again.
-    """
-    summaries = BatchTable(spark, scratch_folder(spark, "weekly-sketches"))
-    summaries.write(estimates.weekly_sketches(read_table(spark, data_dir, "survey")), batch=0)
-    return estimates.respondents_to_date(summaries.read())
+    """Distinct respondents and phones per week and to date, by way of stored weekly summaries."""
+    return estimates.add_weekly_load(read_table(spark, data_dir, "survey"), scratch_folder(spark, "weekly-sketches"))
 
 
 def approx_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,11 +33,6 @@ def field_at(record: Column, position: Column) -> Column:
     return F.when(position >= 0, F.get(F.transform(F.regexp_extract_all(record, pattern, 1), _unquote), 0))
 
 
-def is_one_record(text: Column) -> Column:
-    """Whether every quoted field of the text is closed, and it has no line break outside them."""
-    return text.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
-
-
 def has_unclosed_quote(record: Column) -> Column:
     """Whether a quoted field starts in the record and does not end in it."""
     return record.contains('"') & record.rlike(rf'\A(?:{_CLOSED_FIELD}[,\r\n])*+"{_QUOTED_TEXT}\z')

@@ -55,6 +55,16 @@ def parse_date(text: ColumnOrName, layouts: Sequence[str] = DEFAULT_LAYOUTS) ->
     return F.coalesce(*(parse_layout(text, layout) for layout in layouts))
 
 
+def layout_of(text: ColumnOrName) -> Column:
+    """The first of `LAYOUTS` in which the text is a real date; else null."""
+    return F.coalesce(*(F.when(F.isnotnull(parse_layout(text, layout)), layout) for layout in LAYOUTS))
+
+
+def parse_guessed(text: ColumnOrName, guess: Column) -> Column:
+    """The reading of the text in the layout that `guess` names, or in any if that is null."""
+    return F.coalesce(*(F.when(guess.isNull() | (guess == layout), parse_layout(text, layout)) for layout in LAYOUTS))
+
+
 def period_number(column: str, length: int, origin: int = 0) -> Column:
     """Which period of `length` microseconds, counted from `origin`, holds a timestamp column."""
     elapsed = f"(unix_micros({quoted(column)}) - {origin})"

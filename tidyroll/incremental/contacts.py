@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import ROW_NO, SURVEY
-from tidyroll.operators.combine import join_null_safe, key_filter
+from tidyroll.operators.combine import KeyFilter, join_null_safe
 from tidyroll.plans.cleaning import RESPONSE_KEY, clean_responses
 from tidyroll.plans.identities import CONTACT_COLUMNS, latest_contacts
 from tidyroll.sinks.batch_tables import BatchTable, KeyedTable
@@ -24,7 +24,7 @@ class StoredContacts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._contacts = KeyedTable(spark, f"{folder}/contacts", ["fellow_id"])
-        self._spent_weeks = BatchTable(spark, f"{folder}/weeks_without_phone")
+        self._spent_weeks = BatchTable(spark, f"{folder}/weeks_without_phone", searched_by=["fellow_id"])
 
     def start(self, responses: DataFrame) -> None:
         """Store the latest contacts of clean responses as the first content."""
@@ -45,7 +45,7 @@ class StoredContacts:
 
     def _apply(self, delivered: DataFrame) -> None:
         batch = self._spent_weeks.next_batch()
-        respondents = key_filter(delivered.select("fellow_id"))
+        respondents = KeyFilter(delivered.select("fellow_id"))
         unseen = join_null_safe(delivered, self._spent_weeks.read(batch - 1, respondents), RESPONSE_KEY, "anti")
         stored = self._contacts.read(batch - 1, respondents).selectExpr("fellow_id", "struct(week, action) AS stored")
         offers = join_null_safe(latest_contacts(unseen), stored, ["fellow_id"])

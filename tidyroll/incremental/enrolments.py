@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import FELLOWS, ROW_NO
-from tidyroll.operators.combine import join_null_safe, key_filter
+from tidyroll.operators.combine import KeyFilter, join_null_safe
 from tidyroll.plans.cleaning import clean_roster
 from tidyroll.sinks.batch_tables import BATCH, BatchTable
 from tidyroll.sources.records import dataset_rows
@@ -15,7 +15,7 @@ class StoredEnrolments:
     """One row per fellow id, with the `file_id` and `record_no` that a delivered row came from."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = BatchTable(spark, folder)
+        self._table = BatchTable(spark, folder, searched_by=["fellow_id"])
 
     def start(self, roster: DataFrame) -> None:
         """Store a clean roster as the first content."""
@@ -27,7 +27,7 @@ class StoredEnrolments:
         records = dataset_rows(open_csv_uploads(csv_uploads), FELLOWS)
         with temporary_scratch(csv_uploads.sparkSession):
             delivered = materialise(clean_roster(records), "enrolments")
-            known = self._table.read(among=key_filter(delivered.select("fellow_id")))
+            known = self._table.read(among=KeyFilter(delivered.select("fellow_id")))
             new = join_null_safe(delivered, known.select("fellow_id"), ["fellow_id"], "anti")
             self._table.write(new.select(*FELLOWS.columns, f"{ROW_NO}.*"), self._table.next_batch())
 

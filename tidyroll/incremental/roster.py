@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import ROW_NO
-from tidyroll.operators.combine import RowFilter, key_filter, summarise
+from tidyroll.operators.combine import KeyFilter, join_null_safe, summarise
 from tidyroll.operators.dedup import Nulls, keep_first
 from tidyroll.plans.cleaning import RESPONSE_KEY, clean_responses
 from tidyroll.plans.identities import CONTACT_COLUMNS, attach_contacts
-from tidyroll.sinks.batch_tables import DELETED, BatchTable, KeyedTable
+from tidyroll.sinks.batch_tables import BATCH, DELETED, BatchTable, Compaction, KeyedTable, difference
+from tidyroll.storage import materialise, temporary_scratch
 
 # A fellow's row with other contacts is another row, so tables can be searched by any of these.
 _ROW_KEY = (ROW_NO, "fellow_id", *CONTACT_COLUMNS)
@@ -22,22 +23,28 @@ class StoredRoster:
     the differences are written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, roster: DataFrame, null_emails: Nulls = Nulls.EQUAL):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        roster: DataFrame,
+        null_emails: Nulls = Nulls.EQUAL,
+        compaction: Compaction = Compaction(),
+    ):
+        def table(name: str, *searched_by: str) -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/{name}", _ROW_KEY, searched_by, compaction)
+
         self._roster = roster
         self._null_emails = null_emails
-        self._responses = BatchTable(spark, f"{folder}/responses")
-        self._enrolled = KeyedTable(spark, f"{folder}/enrolled", _ROW_KEY)
-        self._email_holders = KeyedTable(spark, f"{folder}/email_holders", _ROW_KEY)
-        self.people = KeyedTable(spark, f"{folder}/people", _ROW_KEY)
+        self._responses = BatchTable(spark, f"{folder}/responses", ["fellow_id"], compaction)
+        self._enrolled = table("enrolled", "fellow_id", "email")
+        self._email_holders = table("email_holders", "email", "phone_std")
+        self.people = table("people", "phone_std")
 
     def add_responses(self, survey: DataFrame, batch: int) -> None:
         """Take raw survey rows as the batch with this number. Batches count up from 0."""
         self._responses.write(clean_responses(survey).select(ROW_NO, *RESPONSE_KEY, *CONTACT_COLUMNS), batch)
-
-        def touched(table: BatchTable, column: str) -> RowFilter | None:
-            return key_filter(table.batch(batch).select(column)) if batch else None
-
-        ids = touched(self._responses, "fellow_id")
+        ids = KeyFilter(self._responses.batch(batch).select("fellow_id")) if batch else None
         fellows = self._enrolled.read(batch - 1, ids).drop(*CONTACT_COLUMNS) if batch else self._roster
         responses = keep_first(self._responses.read(batch, ids), RESPONSE_KEY)
         self._enrolled.replace(attach_contacts(fellows, responses), batch, ids)
@@ -46,8 +53,8 @@ class StoredRoster:
             (self._enrolled, self._email_holders, "email", self._null_emails),
             (self._email_holders, self.people, "phone_std", Nulls.DISTINCT),
         ):
-            groups = touched(source, column)
-            target.replace(keep_first(source.read(batch, groups), [column], nulls), batch, groups)
+            with temporary_scratch(survey.sparkSession):
+                target.write(_first_row_changes(source, target, column, nulls, batch), batch)
 
     def changes(self, batch: int) -> DataFrame:
         """The inserts, updates and deletes that a batch made to the final roster."""
@@ -62,3 +69,22 @@ class StoredRoster:
                 for name, column in (("phone", "phone_std"), ("email", "email"))
             },
         )
+
+
+def _first_row_changes(source: KeyedTable, target: KeyedTable, column: str, nulls: Nulls, batch: int) -> DataFrame:
+    """What a batch of `source` changes in `target`, which holds its first row for each value of `column`.
+
+    A new row need only be compared with its group's first. The rest of a group, which for the fellows
+    without an email is large, is read only if that first row has left it.
+    """
+    if not batch:
+        return keep_first(source.read(batch), [column], nulls)
+    is_grouped = "true" if Nulls(nulls) is Nulls.EQUAL else f"{column} IS NOT NULL"
+    changes = source.batch(batch).drop(BATCH)
+    grouped = changes.where(is_grouped)
+    firsts = materialise(target.read(batch - 1, KeyFilter(grouped.select(column))), "firsts")
+    leaving, arriving = grouped.where(DELETED).select(*_ROW_KEY), grouped.where(f"NOT {DELETED}").drop(DELETED)
+    vacated = KeyFilter(join_null_safe(firsts, leaving, _ROW_KEY, "semi").select(column))
+    staying = join_null_safe(firsts, leaving, _ROW_KEY, "anti")
+    contenders = staying.unionByName(arriving).unionByName(source.read(batch, vacated))
+    return difference(firsts, keep_first(contenders, [column])).unionByName(changes.where(f"NOT ({is_grouped})"))

@@ -1,17 +1,15 @@
 """Joining, stacking and summarising frames."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyroll.functions.names import listed, quoted
+from tidyroll.functions.names import helper_name, listed, quoted
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
-# Keys are broadcast as eight-byte hashes, so this many make a table of about 300 MB on an executor.
-_MAX_BROADCAST_KEYS = 5_000_000
+# Keys are broadcast as eight-byte hashes, so this many make a table of about 60 MB on an executor.
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -20,23 +18,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     The keys are packed into one struct, so both sides end in a fresh exchange. That is the shape
     in which adaptive execution can split a skewed partition, or broadcast a side it has measured.
     """
-    packed = (f"xxhash64({listed(keys)}) AS _key_hash", f"struct({listed(keys)}) AS _key")
+    key = helper_name("key", [*left.columns, *right.columns])
+    packed = (f"xxhash64({listed(keys)}) AS {key}_hash", f"struct({listed(keys)}) AS {key}")
     others = (quoted(name) for name in right.columns if name not in keys)
-    joined = left.selectExpr(*packed, "*").join(right.selectExpr(*packed, *others), ["_key_hash", "_key"], how)
-    return joined.drop("_key_hash", "_key")
+    joined = left.selectExpr(*packed, "*").join(right.selectExpr(*packed, *others), [f"{key}_hash", key], how)
+    return joined.drop(f"{key}_hash", key)
 
 
-def key_filter(keys: DataFrame, max_broadcast: int = _MAX_BROADCAST_KEYS) -> RowFilter:
+class KeyFilter:
     """A filter for the rows that match some row of `keys` in all of its columns, null matching null.
 
-    The keys are counted. Few enough are broadcast as hashes, so that the filtered rows do not move;
-    a hash collision may then let a whole further key through. More are matched by a shuffled join.
+    The distinct keys are counted. Few enough are broadcast as hashes, so that the filtered rows do
+    not move; a hash collision may then let a whole further key through. More are matched by a
+    shuffled join.
     """
-    if keys.count() > max_broadcast:
-        return lambda rows: join_null_safe(rows, keys.distinct(), keys.columns, "semi")
-    key_hash = f"xxhash64({listed(keys.columns)})"
-    hashes = F.broadcast(keys.selectExpr(f"{key_hash} AS _key_hash"))
-    return lambda rows: rows.join(hashes, F.expr(f"{key_hash} = _key_hash"), "semi")
+
+    def __init__(self, keys: DataFrame, max_broadcast: int = _MAX_BROADCAST_KEYS):
+        self.keys = keys.distinct()
+        self._is_small = self.keys.count() <= max_broadcast
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        if not self._is_small:
+            return join_null_safe(rows, self.keys, self.keys.columns, "semi")
+        key_hash, wanted = F.xxhash64(*map(quoted, self.keys.columns)), helper_name("key_hash", rows.columns)
+        return rows.join(F.broadcast(self.keys.select(key_hash.alias(wanted))), key_hash == F.col(wanted), "semi")
 
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.datasets import ROW_NO
-from tidyroll.functions.names import listed, quoted
+from tidyroll.functions.names import helper_name, listed, quoted
 
 
 class Nulls(Enum):
@@ -56,5 +56,6 @@ def grouping(keys: Sequence[str], nulls: Nulls, order: str) -> list[str]:
 
 def _top_row(rows: DataFrame, group: Sequence[str], ranking: str) -> DataFrame:
     # Filtering on the bare rank is what makes Spark plan a group limit ahead of the shuffle.
-    rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {ranking}) AS _rank"
-    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
+    rank = helper_name("rank", rows.columns)
+    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {ranking}) AS {rank}")
+    return ranked.where(f"{rank} = 1").drop(rank)

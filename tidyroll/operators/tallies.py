@@ -8,25 +8,26 @@ Auditing therefore needs no second pass, and no accumulator that a retried task
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.datasets import ROW_NO
-from tidyroll.functions.names import listed, quoted
+from tidyroll.functions.names import helper_name, listed, quoted
 from tidyroll.operators.dedup import Nulls, grouping
 
-_PREFIX = "_tally_"
+# A column is a tally only if its metadata has this key, whose value is the tally's name.
+_MARK = "tidyroll.tally"
 
 
-def tally_column(name: str) -> str:
-    """The column that holds the tally called `name`."""
-    return _PREFIX + name
+def tally_columns(rows: DataFrame) -> dict[str, str]:
+    """The columns that hold the rows' tallies, by the tallies' names."""
+    return {column.metadata[_MARK]: column.name for column in rows.schema if _MARK in column.metadata}
 
 
 def tally(rows: DataFrame, **amounts: str) -> DataFrame:
     """Start a tally for each keyword. Its SQL expression gives a row's amount; true counts one."""
-    columns = (f"ifnull(bigint({amount}), 0) AS {tally_column(name)}" for name, amount in amounts.items())
-    return rows.selectExpr("*", *columns)
+    counts = (_marked(f"ifnull(bigint({amount}), 0)", name, rows) for name, amount in amounts.items())
+    return rows.select("*", *counts)
 
 
 def fold_into_first(
@@ -40,38 +41,43 @@ def fold_into_first(
 
     The rows that are dropped are counted in a new tally if `dropped_as` names one.
     """
-    sums = {name: f"sum({name})" for name in _tally_columns(rows)}
-    data = [name for name in rows.columns if name not in sums]
-    rest = [name for name in data if name not in keys and name != order]
+    sums = {name: f"sum({column})" for name, column in tally_columns(rows).items()}
     if dropped_as:
-        sums[tally_column(dropped_as)] = "count(*) - 1"
-    aggregates = {quoted(order): f"min({quoted(order)})", **sums}
+        sums[dropped_as] = "count(*) - 1"
+    data, first = _data_columns(rows), helper_name("first", rows.columns)
+    rest = [name for name in data if name not in keys and name != order]
+    aggregates = [F.min(quoted(order)).alias(order), *(_marked(total, name, rows) for name, total in sums.items())]
     if rest:
-        aggregates["_first"] = f"min_by(struct({listed(rest)}), {quoted(order)})"
-    folded = rows.groupBy(*map(F.expr, grouping(keys, nulls, order))).agg(
-        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
-    )
-    return folded.selectExpr(*(f"_first.{quoted(name)}" if name in rest else quoted(name) for name in data), *sums)
+        aggregates.append(F.expr(f"min_by(struct({listed(rest)}), {quoted(order)}) AS {first}"))
+    folded = rows.groupBy(*map(F.expr, grouping(keys, nulls, order))).agg(*aggregates)
+    values = (f"{first}.{quoted(name)}" if name in rest else quoted(name) for name in data)
+    return folded.selectExpr(*values, *tally_columns(folded).values())
 
 
 def fold_copies(rows: DataFrame, dropped_as: str, order: str = ROW_NO) -> DataFrame:
     """`drop_copies` that adds up tallies and counts the copies in a new one."""
-    data = [name for name in rows.columns if name != order and not name.startswith(_PREFIX)]
-    return fold_into_first(rows, data, dropped_as, order=order)
+    return fold_into_first(rows, [name for name in _data_columns(rows) if name != order], dropped_as, order=order)
 
 
 def without_tallies(rows: DataFrame) -> DataFrame:
     """The rows as their users see them."""
-    return rows.drop(*_tally_columns(rows))
+    return rows.drop(*tally_columns(rows).values())
 
 
 def totals(frames: Iterable[DataFrame], within: Sequence[str] = ()) -> DataFrame:
     """One row, or one per value of `within`, with a column for every tally of the frames."""
-    narrow = (frame.selectExpr(*within, *_tally_columns(frame)) for frame in frames)
+    narrow = (
+        frame.selectExpr(*within, *(f"{column} AS {name}" for name, column in tally_columns(frame).items()))
+        for frame in frames
+    )
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), narrow)
-    sums = (f"ifnull(sum({name}), 0) AS {name.removeprefix(_PREFIX)}" for name in _tally_columns(stacked))
+    sums = (f"ifnull(sum({name}), 0) AS {name}" for name in stacked.columns[len(within) :])
     return stacked.groupBy(*within).agg(*map(F.expr, sums))
 
 
-def _tally_columns(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name.startswith(_PREFIX)]
+def _data_columns(rows: DataFrame) -> list[str]:
+    return [column.name for column in rows.schema if _MARK not in column.metadata]
+
+
+def _marked(amount: str, name: str, rows: DataFrame) -> Column:
+    return F.expr(amount).alias(helper_name(f"tally_{name}", _data_columns(rows)), metadata={_MARK: name})

@@ -4,21 +4,23 @@ These give the same rows as `plans.cleaning` and `plans.identities`, and take ev
 at its own stage on the way.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tidyroll.functions.dates import DEFAULT_LAYOUTS
 from tidyroll.operators.dedup import Nulls
-from tidyroll.operators.tallies import fold_copies, fold_into_first, tally, tally_column, without_tallies
+from tidyroll.operators.standardise import with_types
+from tidyroll.operators.tallies import fold_copies, fold_into_first, tally, tally_columns, without_tallies
 from tidyroll.plans.cleaning import (
     RESPONSE_KEY,
     SENTINEL_WEEK,
     standardise_engagements,
     standardise_responses,
     standardise_roster,
+    standardise_roster_by_guess,
     standardise_weekly_log,
 )
 from tidyroll.plans.identities import attach_contacts
@@ -29,12 +31,16 @@ class Rules:
     """The choices that a run can make.
 
     `null_emails` says whether fellows without an email are one person, and `date_layouts` how
-    enrolment dates may be written. Each value of the `within` columns is cleaned on its own.
+    enrolment dates may be written; with `guess_dates` the first date decides that instead. Each
+    value of the `within` columns is cleaned on its own. `column_types` declares, by dataset, further
+    columns' types for `with_types`, which applies before rows are compared.
     """
 
     null_emails: Nulls = Nulls.EQUAL
     date_layouts: tuple[str, ...] = DEFAULT_LAYOUTS
     within: tuple[str, ...] = ()
+    guess_dates: bool = False
+    column_types: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
 
 DEFAULT_RULES = Rules()
@@ -56,7 +62,11 @@ class Audited:
 def audit_roster(fellows: DataFrame, rules: Rules = DEFAULT_RULES) -> Audited:
     """`clean_roster`, counting copies, filled codes, null dates and repeated ids."""
     distinct = fold_copies(tally(fellows, fellows_raw_rows="1"), "fellows_duplicate_rows")
-    standard = standardise_roster(tally(distinct, fellows_codes_filled="alc_code IS NULL"), rules.date_layouts)
+    counted = tally(distinct, fellows_codes_filled="alc_code IS NULL")
+    if rules.guess_dates:
+        standard = standardise_roster_by_guess(counted, rules.within)
+    else:
+        standard = standardise_roster(counted, rules.date_layouts)
     dated = tally(standard, fellows_dates_unparsed="enrollment_date IS NULL")
     first = fold_into_first(dated, [*rules.within, "fellow_id"], "fellows_duplicate_keys")
     return Audited(tally(first, fellows_clean_rows="1"))
@@ -102,15 +112,14 @@ def audit_dataset(name: str, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Au
         "survey": partial(audit_responses, rules=rules),
         "employer": audit_engagements,
     }
-    return audits[name](raw)
+    return audits[name](with_types(raw, rules.column_types.get(name, {})))
 
 
 def audit_identities(roster: Audited, responses: DataFrame, rules: Rules = DEFAULT_RULES) -> Audited:
     """`resolve_identities`, counting the drops of both passes. The roster's tallies carry over."""
     enrolled = attach_contacts(roster.tallied, responses, rules.within)
-    by_email = tally(
-        fold_into_first(enrolled, [*rules.within, "email"], "dedup_email_drops", rules.null_emails),
-        dedup_null_email_drops=f"if(email IS NULL, {tally_column('dedup_email_drops')}, 0)",
-    )
+    folded = fold_into_first(enrolled, [*rules.within, "email"], "dedup_email_drops", rules.null_emails)
+    email_drops = tally_columns(folded)["dedup_email_drops"]
+    by_email = tally(folded, dedup_null_email_drops=f"if(email IS NULL, {email_drops}, 0)")
     by_phone = fold_into_first(by_email, [*rules.within, "phone_std"], "dedup_phone_drops", Nulls.DISTINCT)
     return Audited(tally(by_phone, dedup_final_rows="1"))

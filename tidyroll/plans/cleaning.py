@@ -7,12 +7,17 @@ Copies are recognised on raw values, before anything is standardised. Rows that
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidyroll.functions.dates import DEFAULT_LAYOUTS, parse_date
+from tidyroll.datasets import ROW_NO
+from tidyroll.functions.dates import DEFAULT_LAYOUTS, layout_of, parse_date, parse_guessed
+from tidyroll.functions.names import helper_name
 from tidyroll.functions.phones import standard_phone
 from tidyroll.functions.text import title_case
 from tidyroll.operators.dedup import drop_copies, keep_first
+from tidyroll.operators.lookups import look_up
 from tidyroll.operators.standardise import drop_sentinel, fill_missing
+from tidyroll.storage import materialise
 
 # The code that stands in for a missing centre, the week that marks a void log row, and a cohort's weeks.
 UNKNOWN_CENTRE = "UNKNOWN"
@@ -24,9 +29,21 @@ RESPONSE_KEY = ("fellow_id", "week")
 
 def standardise_roster(fellows: DataFrame, date_layouts: Sequence[str] = DEFAULT_LAYOUTS) -> DataFrame:
     """Tidy state names, fill centre codes and parse enrolment dates; a bad date becomes null."""
-    filled = fill_missing(fellows, "alc_code", UNKNOWN_CENTRE)
-    enrolled = parse_date("enrollment_date", date_layouts)
-    return filled.withColumns({"state": title_case("state"), "enrollment_date": enrolled})
+    return _tidy_roster(fellows).withColumn("enrollment_date", parse_date("enrollment_date", date_layouts))
+
+
+def standardise_roster_by_guess(fellows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """`standardise_roster` in the layout of the first date, for each value of the `within` columns on its own.
+
+    A first date that could be either is read month first. If it fits no layout, each date is read alone.
+    """
+    whole, guess = helper_name("whole", fellows.columns), helper_name("guess", fellows.columns)
+    grouped = fellows.withColumn(whole, F.xxhash64(F.lit(0), *within))
+    first_date = F.expr(f"min_by(enrollment_date, {ROW_NO}) FILTER (WHERE enrollment_date IS NOT NULL)")
+    guesses = grouped.groupBy(whole, *within).agg(first_date.alias(guess)).withColumn(guess, layout_of(guess))
+    guessed = look_up(grouped, materialise(guesses, "layouts"), [whole, *within], [ROW_NO])
+    enrolled = parse_guessed("enrollment_date", F.col(guess))
+    return _tidy_roster(guessed).withColumn("enrollment_date", enrolled).drop(whole, guess)
 
 
 def standardise_weekly_log(alc: DataFrame) -> DataFrame:
@@ -45,9 +62,9 @@ def standardise_engagements(employer: DataFrame) -> DataFrame:
     return fill_missing(employer, "alc_code", UNKNOWN_CENTRE)
 
 
-def clean_roster(fellows: DataFrame) -> DataFrame:
+def clean_roster(fellows: DataFrame, date_layouts: Sequence[str] = DEFAULT_LAYOUTS) -> DataFrame:
     """The first row of each fellow id, standardised. Null ids form one group."""
-    return standardise_roster(keep_first(fellows, ["fellow_id"]))
+    return standardise_roster(keep_first(fellows, ["fellow_id"]), date_layouts)
 
 
 def clean_weekly_log(alc: DataFrame) -> DataFrame:
@@ -63,3 +80,7 @@ def clean_responses(survey: DataFrame) -> DataFrame:
 def clean_engagements(employer: DataFrame) -> DataFrame:
     """The first of each set of equal engagements, standardised."""
     return standardise_engagements(drop_copies(employer))
+
+
+def _tidy_roster(fellows: DataFrame) -> DataFrame:
+    return fill_missing(fellows, "alc_code", UNKNOWN_CENTRE).withColumn("state", title_case("state"))

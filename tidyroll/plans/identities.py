@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tidyroll.functions.names import helper_name
 from tidyroll.operators.combine import join_null_safe
 from tidyroll.operators.dedup import Nulls, keep_first, keep_latest
 from tidyroll.operators.standardise import drop_missing
@@ -14,8 +15,9 @@ CONTACT_COLUMNS = ("phone_std", "email")
 def latest_contacts(responses: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each fellow's clean response of the highest week that has a valid phone, a null week lowest."""
     # Filtering first would be pushed below the phone's standardisation, and so repeat it for every row.
-    ranked = responses.selectExpr("*", "phone_std IS NOT NULL AS _has_phone")
-    return keep_latest(ranked, [*within, "fellow_id"], by=["_has_phone", "week"]).where("_has_phone").drop("_has_phone")
+    has_phone = helper_name("has_phone", responses.columns)
+    ranked = responses.selectExpr("*", f"phone_std IS NOT NULL AS {has_phone}")
+    return keep_latest(ranked, [*within, "fellow_id"], by=[has_phone, "week"]).where(has_phone).drop(has_phone)
 
 
 def attach_contacts(roster: DataFrame, responses: DataFrame, within: Sequence[str] = ()) -> DataFrame:

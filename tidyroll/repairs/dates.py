@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidyroll.functions.cells import null_if_token
 from tidyroll.functions.csv_text import field_at
-from tidyroll.functions.dates import LAYOUTS, parse_layout
+from tidyroll.functions.dates import LAYOUTS, layout_of, parse_guessed, parse_layout
 from tidyroll.sources.records import numbered_lines
 
 
@@ -44,14 +44,8 @@ def read_guessed_layout(files: DataFrame, column: str) -> DataFrame:
     guessed = (
         files.withColumn("position", F.array_position("header", column) - 1)
         .withColumn("first_date", first_date)
-        .withColumn("guessed_layout", _layout_of("first_date"))
+        .withColumn("guessed_layout", layout_of("first_date"))
     )
     records = numbered_lines(guessed, "position", "guessed_layout").where("record_no > 0")
     texts = records.select("file_id", "record_no", date_in(F.col("line")).alias("raw_text"), "guessed_layout")
-    allowed = {layout: F.expr(f"ifnull(guessed_layout = '{layout}', true)") for layout in LAYOUTS}
-    readings = (F.when(applies, parse_layout("raw_text", layout)) for layout, applies in allowed.items())
-    return texts.withColumn("parsed", F.coalesce(*readings))
-
-
-def _layout_of(text: str) -> Column:
-    return F.coalesce(*(F.when(F.isnotnull(parse_layout(text, layout)), layout) for layout in LAYOUTS))
+    return texts.withColumn("parsed", parse_guessed("raw_text", F.col("guessed_layout")))

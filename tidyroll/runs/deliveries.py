@@ -14,10 +14,10 @@ from tidyroll.datasets import DATASETS
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.tallies import totals
 from tidyroll.plans.audited import DEFAULT_RULES, Rules
-from tidyroll.runs.log import STAGES, RunLog
-from tidyroll.runs.outputs import stage_outputs, write_outputs
+from tidyroll.runs.log import STAGES, RunLog, raw_step
+from tidyroll.runs.outputs import publish, stage_outputs
 from tidyroll.runs.uploads import load_uploads, stage_uploads, upload_datasets
-from tidyroll.storage import materialise
+from tidyroll.storage import materialise, temporary_scratch
 
 RUN_RECORDS = "run_logs"
 
@@ -33,18 +33,21 @@ def run_deliveries(
     """
     inputs = {"csv_files": csv_uploads, "workbook_files": workbook_uploads}
     log = RunLog(inputs, output_dir)
-    files = stage_uploads(*load_uploads(spark, inputs))
-    deliveries = materialise(_judge_deliveries(files), "deliveries")
-
-    chosen = deliveries.where("status = 'SUCCESS'").selectExpr("inline(files)")
-    raw = upload_datasets(files.join(chosen, ["dataset", "file_id"], "semi"), carry=["delivery_id"])
-    outputs = stage_outputs(spark, raw, replace(rules, within=("delivery_id", *rules.within)))
-    write_outputs(spark, outputs, output_dir)
-
-    counts = totals((output.tallied for output in outputs.values()), within=["delivery_id"])
-    known = (f"if(status = 'SUCCESS', ifnull({name}, 0), NULL) AS {name}" for name in counts.columns[1:])
-    results = deliveries.join(counts, "delivery_id", "left").selectExpr(*deliveries.columns, *known)
-    results = materialise(results, "delivery-results")
+    with temporary_scratch(spark) as keep:
+        files = stage_uploads(*load_uploads(spark, inputs))
+        deliveries = materialise(_judge_deliveries(files), "deliveries")
+        for name in DATASETS:
+            log.finished(raw_step(name))
+
+        chosen = deliveries.where("status = 'SUCCESS'").selectExpr("inline(files)")
+        raw = upload_datasets(files.join(chosen, ["dataset", "file_id"], "semi"), carry=["delivery_id"])
+        outputs = stage_outputs(spark, raw, replace(rules, within=("delivery_id", *rules.within)), log)
+        publish(outputs, output_dir)
+
+        counts = totals((output.tallied for output in outputs.values()), within=["delivery_id"])
+        known = (f"if(status = 'SUCCESS', ifnull({name}, 0), NULL) AS {name}" for name in counts.columns[1:])
+        results = deliveries.join(counts, "delivery_id", "left").selectExpr(*deliveries.columns, *known)
+        results = keep(results, "delivery-results")
     log.close()
     _run_records(results, log).write.mode("overwrite").json(f"{output_dir}/{RUN_RECORDS}")
     return results.drop("files")
@@ -76,7 +79,7 @@ def _judge_deliveries(files: DataFrame) -> DataFrame:
 def _run_records(results: DataFrame, log: RunLog) -> DataFrame:
     """Rows in the shape of a run log. The deliveries share the times of the job that ran them all."""
     succeeded = F.col("status") == "SUCCESS"
-    rows_out = {stage.output: stage.size for stage in STAGES}
+    rows_out = {stage.output: stage.size for stage in STAGES.values()}
 
     def if_succeeded(counts: dict[str, str]) -> Column:
         pairs = ", ".join(f"'{name}', {count}" for name, count in counts.items())
@@ -88,7 +91,7 @@ def _run_records(results: DataFrame, log: RunLog) -> DataFrame:
         F.lit(log.record["run_timestamp"]).alias("run_timestamp"),
         F.expr("map_from_arrays(files.dataset, files.file_name) AS inputs"),
         F.lit(log.record["output_dir"]).alias("output_dir"),
-        _steps(log.record["run_timestamp"].removesuffix("Z")).alias("steps"),
+        _steps(log.times).alias("steps"),
         if_succeeded({name: f"{name}_raw_rows" for name in DATASETS}).alias("rows_in"),
         if_succeeded(rows_out).alias("rows_out"),
         F.col("issues.message").alias("issues_summary"),
@@ -98,12 +101,12 @@ def _run_records(results: DataFrame, log: RunLog) -> DataFrame:
     )
 
 
-def _steps(time: str) -> Column:
+def _steps(times: dict[str, str]) -> Column:
     """The completed steps. Each has a key of its own, so they are variants rather than one struct type."""
-    values = {f"{name}_raw_rows": f"files[{at}].records" for at, name in enumerate(DATASETS)}
-    for stage in STAGES:
-        values[f"{stage.name}_issues"] = f"filter(issues, issue -> issue.dataset = '{stage.name}').message"
-        values[stage.step] = stage.size
-    steps = (f"to_variant_object(named_struct('{key}', {value}, 'ts', '{time}'))" for key, value in values.items())
+    values = [(raw_step(name), f"files[{at}].records", times[raw_step(name)]) for at, name in enumerate(DATASETS)]
+    for stage in STAGES.values():
+        messages = f"filter(issues, issue -> issue.dataset = '{stage.name}').message"
+        values += [(f"{stage.name}_issues", messages, times[stage.step]), (stage.step, stage.size, times[stage.step])]
+    steps = (f"to_variant_object(named_struct('{key}', {value}, 'ts', '{time}'))" for key, value, time in values)
     completed = f"ifnull(int(array_position(files.dataset, failed_dataset)) - 1, {len(values)})"
     return F.expr(f"slice(array({', '.join(steps)}), 1, {completed})")

@@ -4,13 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyroll.datasets import DATASETS, FELLOWS
+from tidyroll.datasets import DATASETS, FELLOWS, ROW_NO, SURVEY
 from tidyroll.errors import InputError
-from tidyroll.operators.tallies import totals
-from tidyroll.plans.audited import DEFAULT_RULES, Rules, audit_dataset, audit_identities, audit_roster
-from tidyroll.plans.cleaning import clean_responses
-from tidyroll.runs.log import RunLog, logged_run
-from tidyroll.runs.outputs import Writer, publish, stage, stage_outputs
+from tidyroll.plans.audited import DEFAULT_RULES, Rules
+from tidyroll.runs.log import RunLog, logged_run, raw_step
+from tidyroll.runs.outputs import Writer, publish, stage_outputs
 from tidyroll.session import side_by_side
 from tidyroll.sinks.csv_outputs import write_csv
 from tidyroll.sources.inputs import load_dataset
@@ -36,7 +34,7 @@ def run_weekly_cleaning(
     with logged_run(spark, inputs, output_dir) as log, temporary_scratch(spark):
         if set(inputs) != set(DATASETS):
             raise InputError(f"a run needs exactly these inputs: {', '.join(DATASETS)}")
-        publish(spark, log, stage_outputs(spark, _load(spark, log), rules), write)
+        publish(stage_outputs(spark, _load(spark, log), rules, log), output_dir, write)
     return log.record
 
 
@@ -48,12 +46,10 @@ def run_dataset_cleaning(
     The clean roster is not written: it has one row per id, and the roster's output one per person.
     """
     with logged_run(spark, {dataset: path}, output_dir) as log:
-        output = stage(audit_dataset(dataset, _load(spark, log)[dataset], rules))
-        if dataset == FELLOWS.name:
-            log.cleaned(totals([output.tallied]))
-        else:
-            publish(spark, log, {dataset: output})
-    return output.rows
+        outputs = stage_outputs(spark, _load(spark, log), rules, log)
+        if dataset != FELLOWS.name:
+            publish(outputs, output_dir)
+    return outputs[dataset].rows
 
 
 def run_identity_resolution(
@@ -62,8 +58,10 @@ def run_identity_resolution(
     """Produce, write and log just the final roster, and return it."""
     with logged_run(spark, {"fellows": fellows_path, "survey": survey_path}, output_dir) as log:
         raw = _load(spark, log)
-        roster = stage(audit_identities(audit_roster(raw["fellows"], rules), clean_responses(raw["survey"]), rules))
-        publish(spark, log, {"fellows": roster})
+        needed = {ROW_NO, *SURVEY.required, *rules.within, *rules.column_types.get(SURVEY.name, ())}
+        raw["survey"] = raw["survey"].drop(*set(raw["survey"].columns) - needed)
+        roster = stage_outputs(spark, raw, rules, log)["fellows"]
+        publish({"fellows": roster}, output_dir)
     return roster.rows
 
 
@@ -73,8 +71,9 @@ def _load(spark: SparkSession, log: RunLog) -> dict[str, DataFrame]:
     raw = dict.fromkeys(name for name in DATASETS if name in paths)
 
     def load(name: str) -> tuple[str, int]:
-        raw[name] = load_dataset(spark, DATASETS[name], paths[name])
-        return name, raw[name].count()
+        raw[name], size = load_dataset(spark, DATASETS[name], paths[name])
+        log.finished(raw_step(name))
+        return name, size
 
     log.loaded(side_by_side(spark, load, list(raw)))
     return raw

@@ -3,118 +3,193 @@
 Each batch has a folder of its own. Writing a batch again overwrites just that folder, which makes
 a retry harmless, and readers see only folders that Spark has marked as complete. A batch holds
 what changed, not the table as a whole.
+
+So that reading need not cost the whole history, batches are also merged into runs: every few of
+them into one, and every few of those again. A run is partitioned by the hash of a column that the
+table is searched by, and a batch too large for one partition becomes a run by itself. A search
+thus opens a logarithmic number of folders, and in each only the partitions that its keys fall in.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidyroll.functions.names import quoted
-from tidyroll.operators.combine import RowFilter, summarise
+from tidyroll.functions.names import helper_name, quoted
+from tidyroll.operators.combine import KeyFilter, summarise
 from tidyroll.operators.dedup import keep_latest
-from tidyroll.storage import matching_paths
+from tidyroll.storage import matching_paths, stored_bytes
 
 BATCH = "_batch"
 DELETED = "_deleted"
 
+_PART = "key_partition"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """How many folders are merged into one run, and the most bytes that its partitions hold on average."""
+
+    every: int = 8
+    partition_bytes: int = 64 << 20
+
+
+class _Folder(NamedTuple):
+    """The batches `first` to `last`. A run has a power of two of `parts`, and a plain batch none."""
+
+    path: str
+    first: int
+    last: int
+    parts: int = 0
+
+
 class BatchTable:
-    """A table to which batches only add rows. Reading gives each row its `_batch`."""
+    """A table to which batches only add rows. Reading gives each row its `_batch`.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Each of the `searched_by` columns gets runs of its own.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, searched_by: Sequence[str], compaction: Compaction = Compaction()
+    ):
         self.spark = spark
         self.path = path
+        self._searched_by = searched_by
+        self._compaction = compaction
         self._schema: StructType | None = None
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as the batch with this number."""
-        self._save(rows, "batch", batch)
+        stamped = rows.selectExpr("*", f"bigint({batch}) AS {BATCH}")
+        stamped.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(self._batch_folder(batch).path)
+        self._schema = stamped.schema
+        for column in self._searched_by:
+            self._compact(column, batch)
 
     def batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._load([self._folder("batch", batch)])
+        return self._load([self._batch_folder(batch)])
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
-        return max(self._complete("batch", None), default=-1) + 1
+        return max(self._complete_batches(), default=-1) + 1
 
-    def read(self, until: int | None = None, among: RowFilter | None = None) -> DataFrame:
+    def read(self, until: int | None = None, among: KeyFilter | None = None) -> DataFrame:
         """The table as it stood after batch `until`, by default the latest, or the part that `among` keeps."""
-        return self._load(self._folders(until), among)
-
-    def _folders(self, until: int | None) -> list[str]:
-        return [self._folder("batch", batch) for batch in self._complete("batch", until)]
+        column = next((name for name in self._searched_by if among and name in among.keys.columns), None)
+        folders = self._cover(column or self._searched_by[0], 0, until)
+        parts = max((folder.parts for folder in folders), default=0)
+        touched = None
+        if column and parts > 1:
+            touched = [part for (part,) in among.keys.select(_partition(column, parts)).distinct().collect()]
+        rows = self._load(folders, touched)
+        return self._merge(among(rows) if among else rows, folders)
+
+    def _merge(self, rows: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
+        """What the rows of some consecutive folders amount to."""
+        return rows
+
+    def _compact(self, column: str, batch: int) -> None:
+        span = 1
+        while (batch + 1) % (span * self._compaction.every) == 0:
+            span *= self._compaction.every
+        first = batch + 1 - span
+        sources = [*self._cover(column, first, batch - 1), self._batch_folder(batch)]
+        size = sum(stored_bytes(self.spark, folder.path) for folder in sources)
+        # A batch that is written again replaces the run that its first attempt left.
+        earlier = [run.parts for run in self._runs(column) if (run.first, run.last) == (first, batch)]
+        parts = earlier[0] if earlier else 1 << (size // self._compaction.partition_bytes).bit_length()
+        if span > 1 or parts > 1:
+            rows = self._merge(self._load(sources), sources).withColumn(_PART, _partition(column, parts))
+            writer = rows.hint("rebalance", _PART).write.mode("overwrite").option(_MARK_COMPLETE, True)
+            writer.parquet(f"{self.path}/by-{column}/run-{first:08d}-{batch:08d}-{parts}", partitionBy=_PART)
+
+    def _cover(self, column: str, first: int, last: int | None) -> list[_Folder]:
+        """The fewest folders that hold the complete batches from `first` to `last`."""
+        batches = [batch for batch in self._complete_batches() if first <= batch and (last is None or batch <= last)]
+        usable = set(batches)
+        longest = {run.first: run for run in self._runs(column) if run.last in usable}
+        folders = []
+        for batch in batches:
+            if not folders or batch > folders[-1].last:
+                folders.append(longest.get(batch) or self._batch_folder(batch))
+        return folders
+
+    def _load(self, folders: Sequence[_Folder], touched: Sequence[int] | None = None) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"no complete batch in {self.path}")
+        self._schema = self._schema or self.spark.read.parquet(self._batch_folder(folders[-1].last).path).schema
+        paths = []
+        for folder in folders:
+            if folder.parts and touched is not None:
+                wanted = {f"{folder.path}/{_PART}={part % folder.parts}" for part in touched}
+                paths += wanted.intersection(matching_paths(self.spark, f"{folder.path}/{_PART}=*"))
+            else:
+                paths.append(folder.path)
+        return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _folder(self, kind: str, batch: int) -> str:
-        return f"{self.path}/{kind}-{batch:08d}"
+    def _batch_folder(self, batch: int) -> _Folder:
+        return _Folder(f"{self.path}/batch-{batch:08d}", batch, batch)
 
-    def _complete(self, kind: str, until: int | None) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
-        batches = (int(marker.removesuffix("/_SUCCESS").rpartition("-")[2]) for marker in markers)
-        return sorted(batch for batch in batches if until is None or batch <= until)
+    def _complete_batches(self) -> list[int]:
+        return [int(path.rpartition("-")[2]) for path in self._complete("batch-*")]
 
-    def _save(self, rows: DataFrame, kind: str, batch: int) -> None:
-        stamped = rows.selectExpr("*", f"bigint({batch}) AS {BATCH}")
-        stamped.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(self._folder(kind, batch))
-        self._schema = stamped.schema
+    def _runs(self, column: str) -> list[_Folder]:
+        return [_Folder(path, *map(int, path.split("-")[-3:])) for path in self._complete(f"by-{column}/run-*")]
 
-    def _load(self, folders: Sequence[str], among: RowFilter | None = None) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"no complete batch in {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*folders)
-        return among(rows) if among else rows
+    def _complete(self, pattern: str) -> list[str]:
+        markers = matching_paths(self.spark, f"{self.path}/{pattern}/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
 
 class KeyedTable(BatchTable):
     """A table in which batches insert, replace and delete rows by key; null is a key like any other.
 
-    Every `snapshot_every` batches the current rows are saved as well, so that a reader merges a
-    bounded number of folders. Folders older than the two newest snapshots may then be expired.
+    It can be searched only by key columns, by default the first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 50):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        searched_by: Sequence[str] = (),
+        compaction: Compaction = Compaction(),
+    ):
+        super().__init__(spark, path, searched_by or keys[:1], compaction)
         self.keys = keys
-        self.snapshot_every = snapshot_every
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Apply one row per key. A row whose `_deleted` column is true removes its key."""
         super().write(_flagged(rows), batch)
-        if batch and batch % self.snapshot_every == 0:
-            current = self._merge([*self._folders(batch - 1), self._folder("batch", batch)])
-            self._save(_flagged(current), "snapshot", batch)
-
-    def replace(self, rows: DataFrame, batch: int, among: RowFilter | None = None) -> None:
-        """Make `rows` the content of the part of the table that `among` keeps.
-
-        Only the difference is stored. A changed row is stored twice: as it was, with `_deleted`
-        set, and as it is now.
-        """
-        if batch:
-            both = _flagged(rows).unionByName(self.read(batch - 1, among).withColumn(DELETED, F.lit(True)))
-            sides = summarise(both, [*map(quoted, rows.columns)], _sides="count(*)", **{DELETED: f"any({DELETED})"})
-            rows = sides.where("_sides = 1").drop("_sides")
-        self.write(rows, batch)
-
-    def read(self, until: int | None = None, among: RowFilter | None = None) -> DataFrame:
+
+    def replace(self, rows: DataFrame, batch: int, among: KeyFilter | None = None) -> None:
+        """Make `rows` the content of the part of the table that `among` keeps, storing only the `difference`."""
+        self.write(difference(self.read(batch - 1, among), rows) if batch else rows, batch)
+
+    def read(self, until: int | None = None, among: KeyFilter | None = None) -> DataFrame:
         """The current row of each key. `among` is applied before the merge, so it must filter on key columns."""
-        return self._merge(self._folders(until), among)
-
-    def _merge(self, folders: Sequence[str], among: RowFilter | None = None) -> DataFrame:
-        rows = self._load(folders, among)
-        if len(folders) > 1:
-            rows = keep_latest(rows, self.keys, by=[BATCH], order=DELETED)
-        return rows.where(f"NOT {DELETED}").drop(BATCH, DELETED)
-
-    def _folders(self, until: int | None) -> list[str]:
-        snapshot = max(self._complete("snapshot", until), default=-1)
-        later = [self._folder("batch", batch) for batch in self._complete("batch", until) if batch > snapshot]
-        return later if snapshot < 0 else [self._folder("snapshot", snapshot), *later]
+        return super().read(until, among).drop(BATCH, DELETED)
+
+    def _merge(self, rows: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
+        latest = keep_latest(rows, self.keys, by=[BATCH], order=DELETED) if len(folders) > 1 else rows
+        # A deletion must be remembered for as long as there are earlier batches that it applies to.
+        return latest if folders[0].first else latest.where(f"NOT {DELETED}")
+
+
+def difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The changes from some rows to others. A changed row appears as it was, with `_deleted` set, and as it is."""
+    both, sides = _flagged(new).unionByName(old.withColumn(DELETED, F.lit(True))), helper_name("sides", new.columns)
+    counted = summarise(both, [*map(quoted, new.columns)], **{sides: "count(*)", DELETED: f"any({DELETED})"})
+    return counted.where(f"{sides} = 1").drop(sides)
+
+
+def _partition(column: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(quoted(column)), F.lit(parts))
 
 
 def _flagged(rows: DataFrame) -> DataFrame:

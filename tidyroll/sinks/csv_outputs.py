@@ -8,7 +8,9 @@ from tidyroll.datasets import ROW_NO
 from tidyroll.functions.dates import day_text, utc_text
 from tidyroll.functions.names import text_schema
 from tidyroll.session import shuffle_partitions
-from tidyroll.sources.csv_files import READER_OPTIONS
+
+# Standard CSV for Spark's reader: quotes are doubled, and no other character escapes anything.
+_READER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Part files are numbered with five digits, so path order follows their numbers only this far.
 _MAX_ORDERED_FILES = 100_000
@@ -45,7 +47,7 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
 
     A task reads one part file, which is no more than a task wrote.
     """
-    return spark.read.csv(path, text_schema(columns), header=True, multiLine=True, lineSep="\n", **READER_OPTIONS)
+    return spark.read.csv(path, text_schema(columns), header=True, multiLine=True, lineSep="\n", **_READER_OPTIONS)
 
 
 def count_records(spark: SparkSession, path: str) -> DataFrame:

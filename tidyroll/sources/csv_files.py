@@ -1,85 +1,117 @@
 """Large CSV files of one layout as a checked and typed dataset."""
 
 from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidyroll.datasets import ROW_NO, Dataset
 from tidyroll.errors import InputError
 from tidyroll.functions.cells import null_if_token, whole_number
-from tidyroll.functions.csv_text import has_unclosed_quote, is_one_record, split_fields
-from tidyroll.functions.names import distinct_names, text_schema
-from tidyroll.operators.combine import summarise
+from tidyroll.functions.csv_text import has_unclosed_quote, split_fields, split_records
+from tidyroll.functions.names import distinct_names
 from tidyroll.operators.standardise import computed_once
-from tidyroll.sources.csv_lines import read_multiline_records
-from tidyroll.sources.source_order import number_records
-from tidyroll.storage import require_input
+from tidyroll.session import summary_frame
+from tidyroll.sources.csv_lines import multiline_records, one_line_records, read_lines
+from tidyroll.sources.source_order import list_splits, tell_splits
+from tidyroll.storage import read_start, require_input
 
-# Standard CSV for Spark's reader: quotes are doubled, and no other character escapes anything.
-READER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_PEEK_BYTES = 1 << 16
 
 
-def read_csv_dataset(
-    spark: SparkSession, path: str, dataset: Dataset, quoted_line_breaks: bool | None = None
-) -> DataFrame:
+class Loaded(NamedTuple):
+    """A dataset's rows, and their number."""
+
+    rows: DataFrame
+    size: int
+
+
+def read_csv_dataset(spark: SparkSession, path: str, dataset: Dataset) -> Loaded:
     """Read a headed CSV file, or a folder of files with one header, or raise `InputError` with the cause.
 
-    `row_no` numbers the records from 1 across the files in path order. Null tokens become null,
-    short records are padded, and all columns but the dataset's whole number stay text. Line breaks
-    inside quotes cost a shuffle; unless `quoted_line_breaks` says whether there are any, a first
-    scan looks for one.
+    Records and fields are cut as in uploads: at LF, CRLF or CR outside quotes. `row_no` numbers the
+    records from 1 across the files in path order. Null tokens become null, short records are padded,
+    and all columns but the dataset's whole number stay text. One pass checks and counts everything.
+    Line breaks inside quotes cost a shuffle, and a second start if the first file's beginning has none.
     """
     require_input(spark, dataset.name, path)
-    if quoted_line_breaks is None:
-        quoted_line_breaks = not spark.read.text(path).where(has_unclosed_quote(F.col("value"))).isEmpty()
-    records = _rejoined_records(spark, path) if quoted_line_breaks else _one_line_records(spark, path)
+    start = _peek(spark, path)
+    if start is None:
+        raise InputError(f"{dataset.name} input is empty: {path}")
+    header = start.header
+    dataset.check(header)
+
+    lines = read_lines(spark, path, "\r" if start.text.count("\r") > start.text.count("\n") + 1 else "\n")
+    has_breaks = any("\n" in record or "\r" in record for record in start.records)
+    for cut in [multiline_records] if has_breaks else [one_line_records, multiline_records]:
+        records = computed_once(cut(lines), "fields", split_fields(F.col("record")))
+        splits = _inspect(records, header, dataset)
+        if not any(split.unclosed for split in splits):
+            break
+    offsets, size = _admit(splits, dataset)
 
-    header = _common_header(records.where("_is_header"), dataset, path)
-    data = records.where("NOT _is_header")
-    _check_records(data, header, dataset)
+    data = tell_splits(records, offsets, "shift bigint, header_id bigint").where("NOT id <=> header_id")
     values = [null_if_token(F.get("fields", at)) for at in range(len(header))]
     if dataset.whole_number:
         at = header.index(dataset.whole_number)
         values[at] = whole_number(F.get("fields", at))
-    return data.select(ROW_NO, *values).toDF(ROW_NO, *_column_names(header, dataset))
-
-
-def _one_line_records(spark: SparkSession, path: str) -> DataFrame:
-    """Records by Spark's own reader. Headers are read as records, so that each file's can be checked."""
-    slots = spark.read.csv(path, **READER_OPTIONS).columns or ["_c0"]
-    # The reader keeps the text of a record that is too short or too long, which is then cut here.
-    scan = spark.read.csv(path, text_schema([*slots, "record"]), columnNameOfCorruptRecord="record", **READER_OPTIONS)
-    fields = F.coalesce(split_fields(F.col("record")), F.array(*slots))
-    return number_records(scan, headed=True).withColumn("fields", fields)
-
-
-def _rejoined_records(spark: SparkSession, path: str) -> DataFrame:
-    return read_multiline_records(spark, path).withColumn("fields", split_fields(F.col("record")))
-
-
-def _common_header(headers: DataFrame, dataset: Dataset, path: str) -> list[str]:
-    layouts = summarise(headers, ["fields"], example="min(_path)").orderBy("example").take(2)
-    if not layouts:
-        raise InputError(f"{dataset.name} input is empty: {path}")
-    header = [name or "" for name in layouts[0].fields]
-    dataset.check(header)
-    if len(layouts) > 1:
-        raise InputError(f"{dataset.name} files do not share one header: {layouts[1].example} differs")
-    return header
-
-
-def _check_records(records: DataFrame, header: Sequence[str], dataset: Dataset) -> None:
-    """Refuse the input at its first record that is malformed or holds a bad number."""
-    problem = F.when(~is_one_record(F.col("record")), "a bare carriage return outside quotes")
-    problem = problem.when(F.size("fields") > len(header), "more fields than the header")
+    return Loaded(data.select(F.expr("id + shift"), *values).toDF(ROW_NO, *_column_names(header, dataset)), size)
+
+
+def _peek(spark: SparkSession, path: str) -> Row | None:
+    """The opening `text` of the first file that has a record, with its `records` and their whole `header`."""
+    for file in sorted(map(unquote, spark.read.text(path).inputFiles())):
+        wanted = _PEEK_BYTES
+        while True:
+            opening = read_start(spark, file, wanted)
+            text = summary_frame(spark, [(opening.decode(errors="replace"),)], "text string")
+            records = text.withColumn("records", split_records(F.col("text")))
+            [start] = records.withColumn("header", split_fields(F.get("records", 0))).collect()
+            if len(start.records) > 1 or len(opening) < wanted:
+                break
+            wanted *= 4
+        if start.records:
+            return start
+    return None
+
+
+def _inspect(records: DataFrame, header: Sequence[str], dataset: Dataset) -> list[Row]:
+    """Per split: whether it starts with the header, whether a record leaves a quote open, and its `faults`."""
+    problem = F.when(F.size("fields") > len(header), "more fields than the header")
     if dataset.whole_number:
         number = F.get("fields", header.index(dataset.whole_number))
         unreadable = null_if_token(number).isNotNull() & whole_number(number).isNull()
         problem = problem.when(unreadable, f"a {dataset.whole_number} that is not a whole number")
-    faults = computed_once(records, "problem", problem).where("problem IS NOT NULL")
-    if fault := faults.select(ROW_NO, "_path", "problem").orderBy(ROW_NO).head():
-        raise InputError(f"{dataset.name} record {fault[ROW_NO]} has {fault.problem}: {fault['_path']}")
+    judged = computed_once(records, "problem", problem).withColumns(
+        {
+            "fault": F.expr("if(problem IS NULL, NULL, struct(id, problem))"),
+            "like_header": F.col("fields") == F.lit(list(header)),
+            "unclosed": has_unclosed_quote(F.col("record")),
+        }
+    )
+    # A header looks like a faulty record. It must not hide one, and is one unless it is its file's first.
+    faults = "array_compact(array(min(fault) FILTER (WHERE NOT like_header), max(fault) FILTER (WHERE like_header)))"
+    return list_splits(judged, headed="min_by(like_header, id)", unclosed="any(unclosed)", faults=faults)
+
+
+def _admit(splits: Sequence[Row], dataset: Dataset) -> tuple[list[tuple], int]:
+    """Refuse the input at its first fault, or give each split its shift and header id, and count the records."""
+    offsets, size = [], 0
+    for path, parts in groupby(splits, lambda split: split.path):
+        for at, split in enumerate(parts):
+            if at == 0 and not split.headed:
+                raise InputError(f"{dataset.name} files do not share one header: {path} differs")
+            header_id = split.first_id if at == 0 else None
+            size += split.records - (at == 0)
+            shift = size - split.last_id
+            for record, problem in sorted(split.faults):
+                if record != header_id:
+                    raise InputError(f"{dataset.name} record {record + shift} has {problem}: {path}")
+            offsets.append((split.split, shift, header_id))
+    return offsets, size
 
 
 def _column_names(header: Sequence[str], dataset: Dataset) -> list[str]:

@@ -1,70 +1,95 @@
-"""Reading CSV files that have line breaks inside quotes, in parallel.
+"""Cutting CSV files into records in parallel, also where quoted fields hold line breaks.
 
 Spark's `multiLine` reader gives a whole file to one task, because a split cannot know whether it
 starts inside a quoted field. Here every split works out both cases, a pass over one row per split
 settles which is true, and the lines of each record are then put back together.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyroll.datasets import ROW_NO
 from tidyroll.errors import InputError
 from tidyroll.functions.csv_text import has_unclosed_quote
 from tidyroll.operators.combine import summarise
-from tidyroll.sources.source_order import lay_end_to_end, locate
+from tidyroll.sources.source_order import PLACE, list_splits, locate, tell_splits, with_ids
 from tidyroll.storage import materialise
 
-_LINES_OF_SPLIT = "OVER (PARTITION BY _split ORDER BY _id)"
-_SPLITS_OF_FILE = "OVER (PARTITION BY _path ORDER BY _start)"
+_LINE = r"[^\r\n]*+(?:\r\n?+|\n)"
+_BLANK_LINE = r"\A[ \t\r\n]*+\z"
+_SO_FAR = "OVER (PARTITION BY split ORDER BY id)"
 
 
-def read_multiline_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each `record` of headed files with LF or CRLF line ends, with `_path`, `row_no` and `_is_header`."""
-    line = F.col("value")
-    lines = locate(spark.read.text(path, lineSep="\n")).withColumns(
-        {
-            "effect": F.array(has_unclosed_quote(line), has_unclosed_quote(F.concat(F.lit('"'), line))),
-            "blank": line.rlike(r"\A[ \t\r]*+\z"),
-        }
-    )
-    started = (f"count_if(NOT (open_before[{case}] OR blank)) {_LINES_OF_SPLIT}" for case in (0, 1))
-    lines = _follow_quotes(lines, _LINES_OF_SPLIT).selectExpr("*", f"array({', '.join(started)}) AS started")
-    lines = materialise(lines, "lines")
-
-    splits = summarise(lines, ["_path", "_start", "_split"], effect="max_by(open_after, _id)", started="max(started)")
-    splits = materialise(_follow_quotes(splits, _SPLITS_OF_FILE), "splits")
-    cut_short = summarise(splits, ["_path"], left_open="max_by(open_after[0], _start)").where("left_open").head()
-    if cut_short:
-        raise InputError(f"a quote is never closed: {cut_short['_path']}")
-
-    # A file starts outside quotes, which settles the case that holds for each of its splits.
-    settled = splits.selectExpr(
-        "_path", "_start", "_split", "int(open_before[0]) AS _case", "started[_case] AS _records"
+def read_lines(spark: SparkSession, path: str, usual_end: str) -> DataFrame:
+    """Every line of the files as a located `record`, with its LF, CRLF or CR.
+
+    Spark splits the files at the character `usual_end`, which affects only how evenly they are split.
+    """
+    text = F.concat("value", F.lit(usual_end))
+    located = locate(spark.read.text(path, lineSep=usual_end), text)
+    has_both = F.col("record").contains("\r") & F.col("record").contains("\n")
+    lines = F.when(has_both, F.regexp_extract_all("record", F.lit(_LINE), 0)).otherwise(F.array("record"))
+    return located.withColumn("record", F.explode(lines))
+
+
+def one_line_records(lines: DataFrame) -> DataFrame:
+    """The lines that are not blank, as records with their ids."""
+    records = lines.where(~F.col("record").rlike(_BLANK_LINE)).withColumn("record", _without_line_end())
+    return materialise(with_ids(records), "records")
+
+
+def multiline_records(lines: DataFrame) -> DataFrame:
+    """The records that the lines make up, each with an id and the place of its first line."""
+    line = F.col("record")
+    effect = F.array(has_unclosed_quote(line), has_unclosed_quote(F.concat(F.lit('"'), line)))
+    followed = _follow_quotes(with_ids(lines).withColumns({"effect": effect, "blank": line.rlike(_BLANK_LINE)}))
+    started = (f"count_if(NOT (open_before[{case}] OR blank)) {_SO_FAR}" for case in (0, 1))
+    staged = materialise(followed.selectExpr("*", f"array({', '.join(started)}) AS started"), "lines")
+
+    settled = tell_splits(staged, _settle(staged), "inside int, earlier bigint").selectExpr(
+        "*", "earlier + started[inside] AS number", "open_before[inside] OR open_after[inside] AS is_piece"
     )
-    pieces = lay_end_to_end(lines, settled, "started[_case]", headed=True)
-    place = ["_path", ROW_NO, "_is_header"]
-    is_piece = "(open_before[_case] OR open_after[_case])"
-    whole = pieces.where(f"NOT {is_piece} AND NOT blank").select(*place, "value")
+    whole = settled.where("NOT is_piece AND NOT blank").selectExpr(*PLACE, "record", "number AS id")
     rejoined = summarise(
-        pieces.where(is_piece),
-        place,
-        value="array_join(sort_array(collect_list(struct(_start, _id, value))).value, chr(10))",
+        settled.where("is_piece"),
+        ["path", "number"],
+        start="min(start)",
+        split="min_by(split, start)",
+        record="array_join(sort_array(collect_list(struct(start, id, record))).record, '')",
     )
-    return whole.union(rejoined).select(*place, F.regexp_replace("value", r"\r\z", "").alias("record"))
+    return whole.union(rejoined.select(*PLACE, "record", "number")).withColumn("record", _without_line_end())
+
+
+def _without_line_end() -> Column:
+    return F.rtrim("record", F.lit("\r\n"))
+
+
+def _settle(lines: DataFrame) -> list[tuple[int, int, int]]:
+    """Each split, whether it starts inside a quote, and how many records start before it."""
+    splits = list_splits(lines, open_after="max_by(open_after, id)", started="max(started)")
+    settled, earlier = [], 0
+    for path, parts in groupby(splits, lambda split: split.path):
+        inside = False
+        for split in parts:
+            settled.append((split.split, int(inside), earlier))
+            earlier, inside = earlier + split.started[inside], split.open_after[inside]
+        if inside:
+            raise InputError(f"a quote is never closed: {path}")
+    return settled
 
 
-def _follow_quotes(rows: DataFrame, window: str) -> DataFrame:
-    """Add `open_before` and `open_after`: whether a quote is open on either side of a row.
+def _follow_quotes(lines: DataFrame) -> DataFrame:
+    """Add `open_before` and `open_after`: whether a quote is open on either side of a line.
 
-    Like a row's own `effect`, each is a pair: the answer if the window starts outside a quote, and
-    if it starts inside one. A row either fixes the state or flips or keeps it, so the state is the
+    Like a line's own `effect`, each is a pair: the answer if the split starts outside a quote, and
+    if it starts inside one. A line either fixes the state or flips or keeps it, so the state is the
     parity of the flips since it was last fixed.
     """
-    last_fixed = f"max(if(effect[0] = effect[1], flips - int(effect[0]), NULL)) {window}"
+    last_fixed = f"max(if(effect[0] = effect[1], flips - int(effect[0]), NULL)) {_SO_FAR}"
     after = (f"(flips - ifnull({last_fixed}, {-case})) % 2 = 1" for case in (0, 1))
     return (
-        rows.selectExpr("*", f"count_if(effect[0]) {window} AS flips")
+        lines.selectExpr("*", f"count_if(effect[0]) {_SO_FAR} AS flips")
         .selectExpr("*", f"array({', '.join(after)}) AS open_after")
-        .selectExpr("* EXCEPT (effect, flips)", f"lag(open_after, 1, array(false, true)) {window} AS open_before")
+        .selectExpr("* EXCEPT (effect, flips)", f"lag(open_after, 1, array(false, true)) {_SO_FAR} AS open_before")
     )

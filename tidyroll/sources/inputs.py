@@ -2,45 +2,46 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tidyroll.datasets import ROW_NO, Dataset
 from tidyroll.errors import InputError
-from tidyroll.functions.cells import serial_time
-from tidyroll.functions.dates import utc_text
-from tidyroll.sources.csv_files import read_csv_dataset
+from tidyroll.operators.standardise import with_types
+from tidyroll.sources.csv_files import Loaded, read_csv_dataset
 from tidyroll.sources.records import dataset_rows, header_names
 from tidyroll.sources.source_order import in_source_order
-from tidyroll.sources.uploads import open_workbook_uploads, refused
+from tidyroll.sources.uploads import open_workbook_uploads
 from tidyroll.storage import materialise, require_input
 
 
-def load_dataset(spark: SparkSession, dataset: Dataset, path: str) -> DataFrame:
+def load_dataset(spark: SparkSession, dataset: Dataset, path: str) -> Loaded:
     """Read a file, folder or glob as `dataset`, or raise `InputError` with the cause.
 
     A path ending in `.parquet` is a table and one ending in `.xlsx` names workbooks; anything else
-    is CSV. The result has `row_no`; only a table can bring its own.
+    is CSV. The rows have `row_no`; only a table can bring its own.
     """
     ending = path.rstrip("/").rpartition(".")[2].lower()
     read = {"parquet": _read_table, "xlsx": _read_workbooks}.get(ending, read_csv_dataset)
     return read(spark, path, dataset)
 
 
-def _read_table(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+def _read_table(spark: SparkSession, path: str, dataset: Dataset) -> Loaded:
     require_input(spark, dataset.name, path)
     table = spark.read.parquet(path)
     dataset.check(table.columns)
-    return table if ROW_NO in table.columns else in_source_order(table)
+    return Loaded(table if ROW_NO in table.columns else in_source_order(table), table.count())
 
 
-def _read_workbooks(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+def _read_workbooks(spark: SparkSession, path: str, dataset: Dataset) -> Loaded:
     """Times only pass through a run, so day numbers are spelt out and any other text in their place stays."""
     require_input(spark, dataset.name, path)
     untyped = replace(dataset, serial_times=())
     uploads = spark.read.format("binaryFile").load(path).selectExpr("path AS file_id", "content")
     files = materialise(open_workbook_uploads(uploads, untyped), "workbooks")
-    if first := refused(files).orderBy("file_id").head():
+    first_refused = "min(struct(file_id, verdict, missing)) FILTER (WHERE verdict != 'ok')"
+    [(first, size)] = files.agg(F.expr(first_refused), F.sum("records")).collect()
+    if first:
         cause = f"{first.verdict} {first.missing}" if first.missing else first.verdict
         raise InputError(f"{dataset.name} workbook is refused ({cause}): {first.file_id}")
     names = header_names(files)[dataset.name]
@@ -48,7 +49,4 @@ def _read_workbooks(spark: SparkSession, path: str, dataset: Dataset) -> DataFra
         raise InputError(f"{dataset.name} input is empty: {path}")
 
     rows = dataset_rows(files, untyped, names)
-    for name in set(dataset.serial_times).intersection(rows.columns):
-        timed = rows.withColumn("_time", serial_time(F.col(name)))
-        rows = timed.withColumn(name, F.coalesce(utc_text("_time"), name)).drop("_time")
-    return rows
+    return Loaded(with_types(rows, {name: "time" for name in dataset.serial_times if name in rows.columns}), size)

@@ -15,13 +15,8 @@ from tidyroll.sources.uploads import admitted
 # Files are dealt out to tasks in parts of this many lines, so that a huge one is no straggler.
 PART_LINES = 2_000
 
-# The most common header names of a dataset become columns. Values under rarer names are kept
-# together as JSON in one more column, so that stray headers cannot widen a table without end.
-MAX_COLUMNS = 200
-OTHER_COLUMNS = "other_columns"
-
 # Names that jobs give to columns of their own; a file's column of such a name is numbered.
-_OWN_NAMES = (ROW_NO, "file_id", "record_no", "delivery_id", "phone_std", OTHER_COLUMNS)
+_OWN_NAMES = (ROW_NO, "file_id", "record_no", "delivery_id", "phone_std")
 
 # A header's names with their positions from 0. Of repeated names the first counts.
 _COLUMNS = """transform(array_distinct(header),
@@ -58,17 +53,12 @@ def named_fields(files: DataFrame, *carry: str) -> DataFrame:
 
 
 def header_names(files: DataFrame) -> dict[str, list[str]]:
-    """The names in the admitted files of each dataset, most common first, then in header order.
-
-    At most one name more than `MAX_COLUMNS` is listed, which is enough to tell that there are more.
-    """
+    """The names in the admitted files of each dataset, most common first, then in header order."""
     known = admitted(files).where(F.col("dataset").isin(*DATASETS)).selectExpr("dataset", f"inline({_COLUMNS})")
     usage = summarise(known, ["dataset", "column_name"], files="count(*)", position="min(position)")
-    rank = "row_number() OVER (PARTITION BY dataset ORDER BY files DESC, position, column_name) AS rank"
-    common = usage.selectExpr(rank, "dataset", "column_name").where(f"rank <= {MAX_COLUMNS + 1}")
     names = {name: [] for name in DATASETS}
-    for _, dataset, name in sorted(common.collect()):
-        names[dataset].append(name)
+    for used in sorted(usage.collect(), key=lambda used: (-used.files, used.position, used.column_name)):
+        names[used.dataset].append(used.column_name)
     return names
 
 
@@ -86,23 +76,12 @@ def dataset_rows(
     dataset's usual ones, and are null where a file lacks them.
     """
     names = list(names or dataset.columns)
-    bound = names[:MAX_COLUMNS]
-    values = [f"get(fields, positions[{at}]) AS {quoted(label)}" for at, label in enumerate(_labels(bound, dataset))]
-    if len(names) > MAX_COLUMNS:
-        others = "transform(unbound, other -> struct(other.column_name, get(fields, other.position) AS value))"
-        filled = f"map_from_entries(filter({others}, other -> other.value IS NOT NULL))"
-        values.append(f"nullif(to_json({filled}), '{{}}') AS {OTHER_COLUMNS}")
-
-    wanted = admitted(files, dataset).withColumn("bound", F.lit(bound))
-    located = wanted.selectExpr(
-        "*",
-        "transform(bound, name -> int(array_position(header, name)) - 1) AS positions",
-        f"sort_array(filter({_COLUMNS}, other -> NOT array_contains(bound, other.column_name))) AS unbound",
-    )
-    records = _records(located, "positions", "unbound", *carry)
+    values = [f"get(fields, positions[{at}]) AS {quoted(label)}" for at, label in enumerate(_labels(names, dataset))]
+    positions = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
+    records = _records(admitted(files, dataset).withColumn("positions", positions), "positions", *carry)
     table = records.selectExpr(*carry, f"struct(file_id, record_no) AS {ROW_NO}", *values)
     parsers = {dataset.whole_number: whole_number, **dict.fromkeys(dataset.serial_times, serial_time)}
-    return table.withColumns({name: parse(F.col(name)) for name, parse in parsers.items() if name in bound})
+    return table.withColumns({name: parse(F.col(name)) for name, parse in parsers.items() if name in names})
 
 
 def _records(files: DataFrame, *carry: str) -> DataFrame:

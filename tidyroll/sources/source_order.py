@@ -1,57 +1,59 @@
 """Numbering the records of files in their written order, however Spark splits them for reading.
 
-Records are numbered within their split, and the splits are laid end to end by a running total over
-one row each, so the records themselves are never sorted. How files are split depends on the
-executors present; a scan is therefore written once, and counting and numbering read that copy.
+Records are numbered within their split, and the splits are laid end to end from one summary row
+each, so the records themselves are never sorted. How files are split depends on the executors
+present; a scan is therefore written once, and counting and numbering read that copy.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidyroll.datasets import ROW_NO
-from tidyroll.functions.names import quoted
 from tidyroll.operators.combine import summarise
+from tidyroll.session import summary_frame
 from tidyroll.storage import materialise
 
-# An offset is a few numbers. This many cover 250 TB in splits of the default size, in about 150 MB.
+PLACE = ("path", "start", "split")
+
+# What a split is told is a few numbers. This many cover 250 TB in splits of the default size, in about 150 MB.
 _MAX_BROADCAST_SPLITS = 2_000_000
 
 
 def in_source_order(scan: DataFrame) -> DataFrame:
     """Add `row_no` to a bare file scan, counting from 1 across its files in path order."""
-    return number_records(scan, headed=False).select(ROW_NO, *map(quoted, scan.columns))
+    staged = materialise(with_ids(locate(scan, F.struct("*"))), "scan")
+    splits = list_splits(staged)
+    ends = accumulate(split.records for split in splits)
+    shifts = [(split.split, end - split.last_id) for split, end in zip(splits, ends)]
+    return tell_splits(staged, shifts, "shift bigint").selectExpr(f"id + shift AS {ROW_NO}", "record.*")
 
 
-def number_records(scan: DataFrame, headed: bool) -> DataFrame:
-    """A scan with one record per row, and the columns that `lay_end_to_end` adds."""
-    staged = materialise(locate(scan), "scan")
-    splits = summarise(staged, ["_path", "_start", "_split"], _first_id="min(_id)", _records="count(*)")
-    return lay_end_to_end(staged, splits, "_id - _first_id + 1", headed)
+def locate(scan: DataFrame, record: Column) -> DataFrame:
+    """The `record` that each row of a bare file scan gives, with its file's `path` and its `split` and its `start`."""
+    file = scan.metadataColumn("_metadata")
+    split = F.xxhash64(F.spark_partition_id(), file.file_path, file.file_block_start)
+    return scan.select(file.file_path, file.file_block_start, split, record).toDF(*PLACE, "record")
 
 
-def locate(scan: DataFrame) -> DataFrame:
-    """Add each row's `_path`, its `_split` and where that starts, and an `_id` that rises by one within it."""
-    return scan.selectExpr(
-        "*",
-        "_metadata.file_path AS _path",
-        "_metadata.file_block_start AS _start",
-        "struct(spark_partition_id(), xxhash64(_metadata.file_path, _metadata.file_block_start)) AS _split",
-        "monotonically_increasing_id() AS _id",
-    )
+def with_ids(records: DataFrame) -> DataFrame:
+    """Add an `id` that rises by one within each split."""
+    return records.withColumn("id", F.monotonically_increasing_id())
 
 
-def lay_end_to_end(rows: DataFrame, splits: DataFrame, index: str, headed: bool) -> DataFrame:
-    """Add `row_no` and `_is_header` to located rows. Headers are not counted in `row_no`.
+def list_splits(records: DataFrame, **aggregates: str) -> list[Row]:
+    """A row for each split, in source order, with its number of `records`, `first_id`, `last_id` and `aggregates`.
 
-    `splits` says how many `_records` start in each split. `index` is SQL, over the columns of both
-    frames, for the number of a row's record within its split.
+    There are no more of them than Spark itself lists when it plans the scan.
     """
-    in_file = splits.selectExpr("*", "sum(_records) OVER (PARTITION BY _path ORDER BY _start) - _records AS _in_file")
-    headers = f"int({headed} AND _in_file = 0 AND _records > 0)"
-    before = f"sum(_records - {headers}) OVER (ORDER BY url_decode(replace(_path, '+', '%2B')), _start) - _records"
-    offsets = materialise(in_file.selectExpr("* EXCEPT (_path, _start, _records)", f"{before} AS _before"), "offsets")
-    if offsets.count() <= _MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
-    return rows.join(offsets, "_split").selectExpr(
-        "*", f"_before + {index} AS {ROW_NO}", f"{headed} AND _in_file + {index} = 1 AS _is_header"
-    )
+    splits = summarise(records, PLACE, records="count(*)", first_id="min(id)", last_id="max(id)", **aggregates)
+    return sorted(splits.collect(), key=lambda split: (unquote(split.path), split.start))
+
+
+def tell_splits(records: DataFrame, values: Sequence[tuple], schema: str) -> DataFrame:
+    """Add the columns of `schema` to the records. Each of the `values` is a split followed by its values."""
+    told = summary_frame(records.sparkSession, values, f"split bigint, {schema}")
+    return records.join(F.broadcast(told) if len(values) <= _MAX_BROADCAST_SPLITS else told, "split")

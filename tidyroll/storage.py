@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,11 +39,15 @@ def clear_scratch(spark: SparkSession) -> None:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Give the enclosed work a scratch folder of its own, and remove that folder afterwards."""
+def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Give the enclosed work a scratch folder of its own, and remove that folder afterwards.
+
+    Yields a `materialise` for the results that must outlast it.
+    """
+    keep = partial(copy_context().run, materialise)
     outer = _scratch_name.set(f"{_scratch_name.get()}/temporary-{uuid.uuid4().hex}")
     try:
-        yield
+        yield keep
     finally:
         try:
             clear_scratch(spark)
@@ -72,6 +77,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of one file, decompressed if its name says so."""
+    file_system, source = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    stream = file_system.open(source)
+    try:
+        if codec := codecs.getCodec(source):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, root = _locate(spark, folder)
+    return file_system.getContentSummary(root).getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new path, inside an existing folder, at which nothing lies yet."""
     file_system, new_path = _locate(spark, target)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import ROW_NO
 from tidyroll.functions.dates import WEEK_MICROS, period_number, utc_day
-from tidyroll.operators.combine import key_filter, summarise
+from tidyroll.operators.combine import KeyFilter, summarise
 from tidyroll.operators.ordered import with_previous
 from tidyroll.operators.standardise import drop_missing
 from tidyroll.plans.cleaning import standardise_responses
-from tidyroll.sinks.batch_tables import BATCH, DELETED, BatchTable, KeyedTable
+from tidyroll.sinks.batch_tables import BATCH, DELETED, BatchTable, Compaction, KeyedTable
 from tidyroll.storage import temporary_scratch
 from tidyroll.streaming.job import KeyedStreamJob, StreamJob
 
@@ -37,14 +37,14 @@ class SharedPhoneAlerts(StreamJob):
     """An alert for each response whose phone was last given under another id at most seven days before.
 
     A new response can only affect itself and the next one of its phone within seven days. So a
-    batch revisits its own phones in the weeks around its own times, and a dummy number's history
-    is never held in one state entry or one task.
+    batch reads only the stored weeks around its own times and revisits its own phones there, and a
+    dummy number's history is never held in one state entry or one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compaction: Compaction = Compaction()):
         super().__init__(spark, folder)
-        self._sightings = BatchTable(spark, f"{folder}/sightings")
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", [ROW_NO])
+        self._sightings = BatchTable(spark, f"{folder}/sightings", ["period"], compaction)
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", [ROW_NO], compaction=compaction)
 
     def updates(self, survey: DataFrame) -> DataFrame:
         sightings = drop_missing(standardise_responses(survey).select(*_SIGHTING), *_SIGHTING)
@@ -62,7 +62,7 @@ class SharedPhoneAlerts(StreamJob):
         fresh = self._sightings.batch(batch)
         around = fresh.selectExpr("phone_std", "explode(sequence(period - 1, period + 1)) AS period")
         linked = with_previous(
-            self._sightings.read(batch, among=key_filter(around)),
+            self._sightings.read(batch, among=KeyFilter(around)),
             keys=["phone_std"],
             order=["submitted_at", ROW_NO],
             carry=[ROW_NO, "fellow_id", "submitted_at", BATCH],
