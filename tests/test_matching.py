@@ -4,12 +4,14 @@ import itertools
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.support.brute_force import edit_distance
-from tests.support.tables import assert_same_rows, rows_of, stated, table_rows
+from tests.support.tables import assert_same_rows, numbered, rows_of, stated, table_rows, write_tables
 from tidyroll.matching import queries
 from tidyroll.matching.comparison import build_profiles
+from tidyroll.matching.linkage import candidate_pairs, learn_without_labels
 from tidyroll.matching.near_duplicates import similar_names
 from tidyroll.matching.scorer import score_suspects
 from tidyroll.plans.queries import roster_and_responses
@@ -99,3 +101,30 @@ def test_linkage_without_labels_agrees_with_the_clerks(spark, sample_dir):
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_linkage_places_every_fellow(spark, request, tables):
     linked_people(spark, request.getfixturevalue(tables))
+
+
+def test_a_true_pair_is_compared_although_a_stranger_leads_its_block(spark, tmp_path):
+    # The people are made up. All that the three have in common is a phone and a birth date.
+    names = ["Unrelated Stranger", "Ada Maiden", "Adaeze Married"]
+    fellows = numbered({"fellow_id": name, "full_name": name, "birth_date": "1999-09-09"} for name in names)
+    survey = numbered({"fellow_id": name, "phone_number": "5120000001"} for name in names)
+    profiles = build_profiles(*roster_and_responses(spark, write_tables(tmp_path, fellows=fellows, survey=survey)))
+    assert sorted(candidate_pairs(profiles).collect()) == [(1, 2), (1, 3), (2, 3)]
+
+
+@pytest.mark.parametrize("size", [160, 4_000])
+def test_a_default_date_and_a_dummy_phone_weigh_alike_at_any_size(spark, tmp_path, size):
+    ids = [(str(at), 0 if at % 8 == 0 else at) for at in range(size)]
+    fellows = numbered({"fellow_id": name, "birth_date": f"day {value}"} for name, value in ids)
+    survey = numbered({"fellow_id": name, "phone_number": str(5120000000 + value)} for name, value in ids)
+    profiles = build_profiles(*roster_and_responses(spark, write_tables(tmp_path, fellows=fellows, survey=survey)))
+    common, own = sorted(profiles.where("row_no <= 2").collect())
+    assert (common.birth_date, common.birth_date_rarity, common.phones) == ("day 0", 3, [("2345120000000", 3)])
+    assert own.birth_date_rarity == own.phones[0].rarity >= 7
+
+
+def test_weights_that_have_not_settled_are_reported():
+    candidates = np.array([[5, 4, 2, 2, 2, 9, 9, 9, 40], [2, 1, 2, 1, 2, 0, 0, 9, 30], [5, 1, 2, 1, 1, 0, 0, 0, 20]])
+    strangers = np.array([[1, 1, 1, 1, 1, 0, 0, 0, 900], [2, 2, 2, 1, 1, 0, 0, 0, 100]])
+    with pytest.warns(RuntimeWarning, match="did not settle"):
+        learn_without_labels(candidates, strangers, 1e6, max_iterations=1)

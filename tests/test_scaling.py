@@ -6,11 +6,12 @@ import pytest
 
 from tidyroll.intake.queries import csv_admission
 from tidyroll.operators.combine import join_null_safe
-from tidyroll.operators.edit_distance import near_pairs
+from tidyroll.operators.edit_distance import candidates, near_pairs
 from tidyroll.operators.groups import with_group
 from tidyroll.operators.lookups import look_up
 from tidyroll.operators.ordered import with_previous
 from tidyroll.plans.queries import roster_keeping_no_email
+from tidyroll.repairs import centres
 from tidyroll.reports.queries import centre_reporting_gaps
 
 ROWS = 30_000
@@ -83,3 +84,32 @@ def test_one_large_block_is_matched_without_comparing_all_pairs(spark):
     # Comparing all 450 million pairs would take many minutes. Only rows 2n and 2n + 1 are close.
     names = spark.range(ROWS, numPartitions=8).selectExpr("'same' AS block", "md5(string(id div 2)) || id % 2 AS name")
     assert near_pairs(names, "name", ["block"]).count() == ROWS / 2
+
+
+def test_candidates_among_names_with_a_shared_prefix_grow_about_linearly(spark):
+    # Rows 2n and 2n + 1 are close. One shared signature alone would give 16 million pairs.
+    name = "'a long shared prefix ' || left(base64(unhex(md5(string(id div 2)))), 11) || id % 2 AS name"
+    small, large = (spark.range(size).selectExpr(name) for size in (1_000, 4_000))
+    few, many = (candidates(names, names, "name", [], 0).count() for names in (small, large))
+    assert many < 5 * few and many < 50 * 4_000
+
+
+def test_no_lookup_of_centre_prediction_falls_to_one_task(spark, many_tasks, monkeypatch):
+    shares = []
+
+    def measured(*arguments, **options):
+        joined = look_up(*arguments, **options)
+        shares.append(largest_task_share(joined, joined.columns[-1]))
+        return joined
+
+    monkeypatch.setattr(centres, "look_up", measured)
+    fellows = spark.range(6_000, numPartitions=8).selectExpr(
+        "id AS row_no",
+        "if(id % 2 = 0, 'capital', string(id)) AS town",
+        "'one' AS state",
+        "'one' AS track",
+        "1 AS cohort_number",
+        "'online' AS alc_code",
+    )
+    assert centres.predict_centres(fellows, fellows).count() == 6_000
+    assert len(shares) == 3 and max(shares) < 1 / 4

@@ -1,20 +1,21 @@
-"""How far two fellows agree, field by field. Every comparison is symmetric in its two sides."""
+"""How far two fellows agree, field by field. Every comparison is symmetric in its two sides.
+
+No value is set aside as a dummy. Instead an agreement counts by the rarity of the shared value, so
+that a form's default birth date or a shared office phone weighs little at any size of roster.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.datasets import ROW_NO
 from tidyroll.functions.text import loose_key, name_key, name_pieces
-from tidyroll.matching.clusters import MAX_HOLDERS
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.groups import with_group
+from tidyroll.operators.lookups import look_up
 from tidyroll.operators.standardise import computed_once
 from tidyroll.plans.identities import offered_contacts
 from tidyroll.storage import materialise
 
-# A birth date that this share of the roster holds is a form's default, not a birthday.
-DEFAULT_DATE_SHARE = 0.005
-
 # The level of a field that one of the two fellows lacks. Level 1 is plain disagreement.
 MISSING = 0
 
@@ -35,17 +36,27 @@ AGREEMENTS = {
     "name": (_SHARED_PIECE, f"{_SHARED_PIECE} AND {_ABBREVIATED}", _TYPO, "a.name = b.name"),
     "birth_date": (_SAME_AGE, _DATE_SLIP, "a.birth_date = b.birth_date"),
     "town": ("a.town = b.town",),
-    "emails": ("arrays_overlap(a.emails, b.emails)",),
-    "phones": ("arrays_overlap(a.phones, b.phones)",),
+    "emails": ("arrays_overlap(a.emails.value, b.emails.value)",),
+    "phones": ("arrays_overlap(a.phones.value, b.phones.value)",),
 }
 LEVEL_COUNTS = {field: len(conditions) + 2 for field, conditions in AGREEMENTS.items()}
 
+# For the fields whose highest level counts by rarity, SQL for that of the rarest value which `a` and `b` share.
+RARITIES = {
+    "birth_date": "if(a.birth_date = b.birth_date, a.birth_date_rarity, NULL)",
+    "emails": "array_max(array_intersect(a.emails, b.emails).rarity)",
+    "phones": "array_max(array_intersect(a.phones, b.phones).rarity)",
+}
+
 # From this level on, two names could be the same one written differently.
 SAME_NAME_FROM = 3
 
 
 def build_profiles(roster: DataFrame, responses: DataFrame) -> DataFrame:
-    """What is known of each fellow, in comparable form. Dummy contacts and default dates count as unknown."""
+    """What is known of each fellow, in comparable form.
+
+    A value has a rarity of n if about one in 2 ** n of the other fellows holds it too.
+    """
     fellows = roster.withColumns(
         {"name": name_key("full_name"), "pieces": name_pieces("full_name"), "town": loose_key("town")}
     ).selectExpr(
@@ -58,21 +69,25 @@ def build_profiles(roster: DataFrame, responses: DataFrame) -> DataFrame:
         "town",
     )
     fellows = materialise(fellows, "fellows")
-    real_date = F.when(~F.col("birth_date").isin(_default_dates(fellows)), F.col("birth_date"))
-    contacts = _personal_contacts(responses)
-    return materialise(fellows.withColumn("birth_date", real_date).join(contacts, "fellow_id", "left"), "profiles")
+    rarity = f"int(round(log2(greatest(({fellows.count()} - 1) / greatest(group_size - 1, 1), 1))))"
+    dated = with_group(fellows, ["birth_date"]).selectExpr(*fellows.columns, f"{rarity} AS birth_date_rarity")
+    return materialise(dated.join(_contacts(responses, rarity), "fellow_id", "left"), "profiles")
 
 
 def with_profiles(pairs: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
     """Add the profiles `a` and `b` that a pair names in its columns `left_<key>` and `right_<key>`."""
+    own_columns = pairs.columns
     for side, name in (("left", "a"), ("right", "b")):
-        pairs = pairs.join(profiles.selectExpr(f"{key} AS {side}_{key}", f"struct(*) AS {name}"), f"{side}_{key}")
+        named = profiles.selectExpr(f"{key} AS {side}_{key}", f"struct(*) AS {name}").where(f"{side}_{key} IS NOT NULL")
+        pairs = look_up(pairs, named, [f"{side}_{key}"], own_columns)
     return pairs
 
 
 def compare(pairs: DataFrame) -> DataFrame:
-    """Replace the profiles `a` and `b` with `levels`, the array of agreement levels of all fields."""
-    return pairs.selectExpr("* EXCEPT (a, b)", f"array({', '.join(map(_level, AGREEMENTS))}) AS levels")
+    """Replace the profiles `a` and `b` with arrays of all fields' agreement `levels` and of their `rarities`."""
+    levels = ", ".join(map(_level, AGREEMENTS))
+    rarities = ", ".join(f"ifnull({rarity}, 0)" for rarity in RARITIES.values())
+    return pairs.selectExpr("* EXCEPT (a, b)", f"array({levels}) AS levels", f"array({rarities}) AS rarities")
 
 
 def _level(field: str) -> str:
@@ -80,23 +95,16 @@ def _level(field: str) -> str:
     return f"CASE WHEN a.{field} IS NULL OR b.{field} IS NULL THEN {MISSING} {' '.join(reversed(cases))} ELSE 1 END"
 
 
-def _default_dates(fellows: DataFrame) -> list[str]:
-    """The overly common birth dates; no more than `1 / DEFAULT_DATE_SHARE` can be."""
-    most = max(MAX_HOLDERS, DEFAULT_DATE_SHARE * fellows.count())
-    common = fellows.groupBy("birth_date").count().where(f"birth_date IS NOT NULL AND count > {most}")
-    return [row.birth_date for row in common.collect()]
-
-
-def _personal_contacts(responses: DataFrame) -> DataFrame:
+def _contacts(responses: DataFrame, rarity: str) -> DataFrame:
     """Each id's `emails` and `phones`, null if it has none. A list has at most one entry per week."""
     offered = computed_once(offered_contacts(responses).distinct(), "value", loose_key("value"))
     held = materialise(offered.where("value IS NOT NULL").distinct(), "holdings")
-    personal = with_group(held, ["kind", "value"], order="fellow_id").where(f"group_size <= {MAX_HOLDERS}")
+    counted = with_group(held, ["kind", "value"], order="fellow_id")
     lists = summarise(
-        personal,
+        counted.selectExpr("*", f"struct(value, {rarity} AS rarity) AS contact"),
         ["fellow_id"],
-        emails="collect_list(value) FILTER (WHERE kind = 'email')",
-        phones="collect_list(value) FILTER (WHERE kind = 'phone')",
+        emails="sort_array(collect_list(contact) FILTER (WHERE kind = 'email'))",
+        phones="sort_array(collect_list(contact) FILTER (WHERE kind = 'phone'))",
         shared_contacts="collect_list(kind || ':' || value) FILTER (WHERE group_size > 1)",
     )
     return lists.withColumns({name: F.expr(f"if(size({name}) > 0, {name}, NULL)") for name in ("emails", "phones")})

@@ -3,24 +3,27 @@
 This is the model of Fellegi and Sunter, "A theory for record linkage" (JASA 1969), with Winkler's
 third class of pairs. Members of a household share a surname, a town and a phone all at once, and
 with two classes they would pass for one person. How often strangers agree in a field is measured
-on random pairs. How often matches and relatives do, and how many there are, is learned from the
-candidate pairs by expectation maximisation.
+on random pairs, or follows from the rarity of the value that they share. How often matches and
+relatives do, and how many there are, is learned from the candidate pairs by expectation maximisation.
 """
 
+import warnings
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tidyroll.datasets import ROW_NO
 from tidyroll.matching.clusters import with_components
-from tidyroll.matching.comparison import LEVEL_COUNTS, MISSING, SAME_NAME_FROM, compare, with_profiles
+from tidyroll.matching.comparison import LEVEL_COUNTS, MISSING, RARITIES, SAME_NAME_FROM, compare, with_profiles
 from tidyroll.matching.weights import Weights, match_probability
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.edit_distance import near_pairs
-from tidyroll.operators.groups import later_repeats, with_group
+from tidyroll.operators.groups import join_in_tiles, repeated, with_group
+from tidyroll.operators.lookups import look_up
 from tidyroll.operators.standardise import drop_missing
 from tidyroll.storage import materialise
 
-_MAX_ITERATIONS = 200
+_COMPARED = ("pieces", *LEVEL_COUNTS)
 _RANDOM_BUCKET_ROWS = 1_000
 
 
@@ -30,7 +33,8 @@ def link_people(profiles: DataFrame, threshold: float = 0.5) -> DataFrame:
     Gives each fellow `person_row_no` (the person's lowest), `person_size`, and `match_probability`:
     that of their likeliest candidate, accepted or not, or null if they have none.
     """
-    candidates = materialise(compare(with_profiles(candidate_pairs(profiles), profiles, ROW_NO)), "candidates")
+    pairs = materialise(candidate_pairs(profiles), "pairs")
+    candidates = materialise(compare(with_profiles(pairs, profiles, ROW_NO)), "candidates")
     fellows = profiles.count()
     strangers = compare(_random_pairs(profiles, fellows))
     weights = learn_without_labels(_patterns(candidates), _patterns(strangers), fellows * (fellows - 1) / 2)
@@ -48,56 +52,78 @@ def link_people(profiles: DataFrame, threshold: float = 0.5) -> DataFrame:
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """The pairs worth comparing, as `left_row_no` below `right_row_no`.
 
-    They share a contact, or a town and a name, or a birth date and an equal, abbreviated or mistyped
-    name. Fellows who agree exactly are paired with the first of them only, which connects them all
-    at a cost linear in their number.
+    They agree in two things: a contact and a birth date or a part of the name; a birth date or a
+    contact and an equal, abbreviated or mistyped name; or a town and a name. Fellows who agree in
+    everything are paired with the first of them, who stands for them all. The other members of a
+    block are all compared, in tiles.
     """
-    anchors = "array_append(ifnull(shared_contacts, array()), 'born:' || birth_date)"
-    anchored = drop_missing(profiles.selectExpr("*", f"explode({anchors}) AS anchor"), "anchor")
-    details = """
-        concat(array('name:' || name),
-               transform(filter(pieces, piece -> length(piece) > 1), piece -> initials || ' ' || piece),
-               if(anchor LIKE 'born:%', array(), array('', 'born:' || birth_date)))"""
-    keys = anchored.selectExpr(ROW_NO, "anchor", f"explode({details}) AS detail").union(
-        profiles.selectExpr(ROW_NO, "'town:' || town", "name")
-    )
-    hashed = drop_missing(keys, "anchor", "detail").selectExpr(ROW_NO, "xxhash64(anchor, detail) AS key")
-    exact = later_repeats(hashed, ["key"]).selectExpr("first.row_no AS left_row_no", f"{ROW_NO} AS right_row_no")
-
-    # A slip in a first letter or a space can reorder the sorted key, so the name as typed is tried too.
-    forms = anchored.selectExpr(ROW_NO, "anchor", "explode(array(name, array_join(pieces, ' '))) AS form")
-    spellings = summarise(forms.where("form != ''"), ["anchor", "form"], row_no=f"min({ROW_NO})")
-    near = near_pairs(materialise(spellings, "spellings"), "form", block=["anchor"]).selectExpr(
-        "least(left.row_no, right.row_no)", "greatest(left.row_no, right.row_no)"
-    )
-    return exact.union(near).where("left_row_no < right_row_no").distinct()
+    alike = materialise(with_group(profiles, _COMPARED), "alike")
+    copies = alike.where(f"{ROW_NO} != first.row_no").selectExpr("first.row_no", ROW_NO)
+    members = materialise(repeated(_blocks(alike.where(f"{ROW_NO} = first.row_no")), ["block"]), "blocks")
+    sides = (members.selectExpr("block", "group_size", f"{ROW_NO} AS {side}_row_no") for side in ("left", "right"))
+    pairs = join_in_tiles(*sides, "block", "group_size").where("left_row_no < right_row_no")
+    return pairs.drop("block").distinct().union(copies)
 
 
-def learn_without_labels(candidates: np.ndarray, strangers: np.ndarray, all_pairs: float) -> list[Weights]:
-    """The weights of matches and of relatives, from tables of level combinations followed by their counts.
+def learn_without_labels(
+    candidates: np.ndarray, strangers: np.ndarray, all_pairs: float, max_iterations: int = 100_000
+) -> list[Weights]:
+    """The weights of matches and of relatives, from tables of levels and rarities followed by their counts.
 
     Pairs that are not candidates are taken to be strangers. To begin with, so as to tell the two
     classes apart, a candidate is a match if its names could be the same, and relatives otherwise.
+    Weights that still move after `max_iterations` are returned with a `RuntimeWarning`.
     """
-    levels, counts = candidates[:, :-1], candidates[:, -1]
-    by_chance = _log_shares(strangers[:, :-1], strangers[:, -1])
+    fields = len(LEVEL_COUNTS)
+    levels, rarities, counts = candidates[:, :fields], candidates[:, fields:-1], candidates[:, -1]
+    by_chance = _log_shares(strangers[:, :fields], strangers[:, -1])
+    for field, shares in zip(LEVEL_COUNTS, by_chance):
+        if field in RARITIES:
+            shares[-1] = 0
     same_name = levels[:, list(LEVEL_COUNTS).index("name")] >= SAME_NAME_FROM
     members = counts * np.array([same_name, ~same_name], dtype=float)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         classes = [
             Weights(
                 float(np.log((pairs.sum() + 0.5) / (all_pairs - members.sum() + 0.5))),
                 [(own - chance).tolist() for own, chance in zip(_log_shares(levels, pairs), by_chance)],
+                [float(np.log(2))] * len(RARITIES),
             )
             for pairs in members
         ]
-        odds = np.exp([kind.prior + sum(map(np.take, kind.fields, levels.T)) for kind in classes])
+        odds = np.exp(
+            [kind.prior + sum(map(np.take, kind.fields, levels.T)) + rarities @ kind.rarities for kind in classes]
+        )
         before, members = members, counts * odds / (1 + odds.sum(axis=0))
         if np.allclose(before, members):
-            break
+            return classes
+    warnings.warn(f"the linkage weights did not settle in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
     return classes
 
 
+def _blocks(profiles: DataFrame) -> DataFrame:
+    """Each fellow's `row_no` with every `block` that they belong to."""
+    anchors = "array_append(ifnull(shared_contacts, array()), 'born:' || birth_date)"
+    anchored = drop_missing(profiles.selectExpr("*", f"explode({anchors}) AS anchor"), "anchor")
+    words = "filter(ifnull(pieces, array()), piece -> length(piece) > 1)"
+    details = f"""
+        concat(array('name:' || name),
+               if(anchor LIKE 'born:%', transform({words}, word -> initials || ' ' || word),
+                  array_append({words}, 'born:' || birth_date)))"""
+    keys = anchored.selectExpr(ROW_NO, "anchor", f"explode({details}) AS detail").union(
+        profiles.selectExpr(ROW_NO, "'town:' || town", "name")
+    )
+    exact = drop_missing(keys, "anchor", "detail").selectExpr(ROW_NO, "xxhash64(anchor, detail) AS block")
+
+    # A slip in a first letter or a space can reorder the sorted key, so the name as typed is tried too.
+    forms = anchored.selectExpr(ROW_NO, "anchor", "explode(array(name, array_join(pieces, ' '))) AS form")
+    spellings = materialise(forms.where("form != ''").select("anchor", "form").distinct(), "spellings")
+    close = near_pairs(spellings, "form", block=["anchor"])
+    either = materialise(close.selectExpr("inline(array(left, right))", "xxhash64(left, right) AS block"), "spellings")
+    near = look_up(forms, either, ["anchor", "form"], [ROW_NO]).select(ROW_NO, "block")
+    return materialise(exact.union(near).distinct(), "blocks")
+
+
 def _log_shares(levels: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """Per field, the log of each level's smoothed share. A missing value is no evidence either way."""
     shares = []
@@ -109,9 +135,10 @@ def _log_shares(levels: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
 
 
 def _patterns(compared: DataFrame) -> np.ndarray:
-    """Pairs counted per combination of levels, of which there are fewer than a thousand."""
-    rows = sorted([*levels, pairs] for levels, pairs in compared.groupBy("levels").count().collect())
-    return np.array(rows, dtype=np.int64).reshape(-1, len(LEVEL_COUNTS) + 1)
+    """Pairs counted per combination of levels and rarities, all of which are small integers."""
+    counted = compared.groupBy("levels", "rarities").count().collect()
+    rows = sorted([*levels, *rarities, pairs] for levels, rarities, pairs in counted)
+    return np.array(rows, dtype=np.int64).reshape(-1, len(LEVEL_COUNTS) + len(RARITIES) + 1)
 
 
 def _random_pairs(profiles: DataFrame, fellows: int) -> DataFrame:

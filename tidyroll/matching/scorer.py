@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyroll.matching.comparison import LEVEL_COUNTS, compare, with_profiles
+from tidyroll.matching.comparison import LEVEL_COUNTS, RARITIES, compare, with_profiles
 from tidyroll.matching.weights import Weights, match_probability
 from tidyroll.operators.combine import summarise
 from tidyroll.storage import materialise
@@ -25,21 +25,23 @@ def score_suspects(suspects: DataFrame, profiles: DataFrame, held_out_from: date
 
 
 def learn_from_verdicts(judged: DataFrame) -> Weights:
-    """Fit a logistic regression on agreement levels; without both verdicts, every pair gets even odds.
+    """Fit a logistic regression on levels and rarities; without both verdicts, every pair gets even odds.
 
-    There are fewer than a thousand combinations of levels, so the pairs are counted per combination
+    Those are small integers with a bounded number of combinations, so the pairs are counted per combination
     once, and the fit iterates over those weighted rows in a fixed order.
     """
-    patterns = summarise(judged, ["levels", "same_person"], pairs="count(*)")
-    patterns = materialise(patterns.repartition(1).sortWithinPartitions("levels", "same_person"), "patterns")
+    pattern = ["levels", "rarities", "same_person"]
+    patterns = summarise(judged, pattern, pairs="count(*)")
+    patterns = materialise(patterns.repartition(1).sortWithinPartitions(pattern), "patterns")
     if patterns.select("same_person").distinct().count() < 2:
-        return Weights(0.0, [[0.0] * count for count in LEVEL_COUNTS.values()])
+        return Weights(0.0, [[0.0] * count for count in LEVEL_COUNTS.values()], [0.0] * len(RARITIES))
 
     indicators = (
         f"double(levels[{at}] = {level})" for at, count in enumerate(LEVEL_COUNTS.values()) for level in range(count)
     )
-    features = array_to_vector(F.expr(f"array({', '.join(indicators)})"))
+    features = array_to_vector(F.expr(f"concat(array({', '.join(indicators)}), rarities)"))
     examples = patterns.withColumns({"features": features, "label": F.expr("double(same_person)")})
     model = LogisticRegression(weightCol="pairs", regParam=_REGULARISATION, tol=1e-4).fit(examples)
     coefficients = iter(model.coefficients.toArray().tolist())
-    return Weights(model.intercept, [[next(coefficients) for _ in range(count)] for count in LEVEL_COUNTS.values()])
+    fields = [[next(coefficients) for _ in range(count)] for count in LEVEL_COUNTS.values()]
+    return Weights(model.intercept, fields, list(coefficients))

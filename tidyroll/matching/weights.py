@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Weights:
-    """The log odds of one kind of pair against strangers: before looking, and what each field's levels add."""
+    """The log odds of one kind of pair against strangers.
+
+    They are the `prior`, plus what each of the `fields` adds at each level, plus so much for each
+    step of each of the `rarities`.
+    """
 
     prior: float
     fields: list[list[float]]
+    rarities: list[float]
 
     def log_odds(self) -> str:
-        """SQL for the log odds of a row with `levels`."""
+        """SQL for the log odds of a row with `levels` and `rarities`."""
         terms = [f"double({self.prior})"]
         for at, weights in enumerate(self.fields):
             terms.append(f"array({', '.join(f'double({weight})' for weight in weights)})[levels[{at}]]")
+        terms += (f"double({weight}) * rarities[{at}]" for at, weight in enumerate(self.rarities))
         return f"({' + '.join(terms)})"
 
 

@@ -2,87 +2,121 @@
 
 Cut a text into five segments. Two edits touch at most two of them, so the other three appear
 unchanged in the partner: before the edits, between them (shifted by one place at most) and after
-them. Both sides list those remainders as hashed signatures, and only texts with a common signature
-are compared. The number of signatures does not depend on a text's length, and the work follows the
-number of near matches rather than the square of a block's size. This extends the partition scheme
-of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2012), to longer and so more selective signatures.
+them. Both sides list those parts as hashed signatures, and only texts with a common signature are
+compared. This extends the partition scheme of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2012), to
+longer and so more selective signatures.
+
+Many texts may share a signature, say by a common prefix. Their two other segments must then lie
+within two edits themselves, so these rests are cut in the same way again. The work thus follows
+the number of near matches rather than the square of a block's size, and no pair is dropped.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from tidyroll.functions.names import listed, quoted
+from tidyroll.operators.combine import summarise
+from tidyroll.operators.groups import join_in_tiles
+from tidyroll.operators.lookups import look_up
+from tidyroll.storage import materialise
 
 MAX_EDITS = 2
 
 _SEGMENTS = 5
-_SEGMENT_PAIRS = tuple(combinations(range(_SEGMENTS), 2))
+# The two edited segments, and how far the text between them has moved.
+_CASES = tuple(
+    (low, high, shift)
+    for low, high in combinations(range(_SEGMENTS), 2)
+    for shift in ((0,) if high == low + 1 else (-1, 0, 1))
+)
+# A signature is crowded if it would give more pairs per text than cutting the texts again gives signatures.
+_MAX_PAIRS_PER_TEXT = len(_CASES)
 
 
 def near_matches(left: DataFrame, right: DataFrame, text: str, block: Sequence[str] = ()) -> DataFrame:
     """Pairs of a `left` and a `right` row with equal `block` values and texts one or two edits apart.
 
     Returns the two rows as structs `left` and `right`, and `distance` in code points. Each side
-    must hold a text once per block, and is read twice.
+    must hold a text once per block, and is read several times.
     """
-    return _verify(_candidates(left, right, text, block, range(-MAX_EDITS, MAX_EDITS + 1)), left, right, text, block)
+    return _verify(candidates(left, right, text, block, -MAX_EDITS), left, right, text, block)
 
 
 def near_pairs(rows: DataFrame, text: str, block: Sequence[str] = ()) -> DataFrame:
     """`near_matches` of a frame with itself, with every pair listed once."""
-    candidates = _candidates(rows, rows, text, block, range(MAX_EDITS + 1))
-    unordered = candidates.selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
+    found = candidates(rows, rows, text, block, 0)
+    unordered = found.selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
     return _verify(unordered, rows, rows, text, block)
 
 
-def _candidates(left: DataFrame, right: DataFrame, text: str, block: Sequence[str], growths: range) -> DataFrame:
-    """Ids of the pairs with a common signature, where left is longer than right by one of `growths`."""
-    edited = [
-        (low, high, growth, shift)
-        for low, high in _SEGMENT_PAIRS
-        for growth in growths
-        for shift in _shifts(low, high, growth)
-    ]
-    unedited = [(low, high, 0, 0) for low, high in _SEGMENT_PAIRS]
-    probes = _signatures(left, text, block, edited).withColumnRenamed("id", "left_id")
-    index = _signatures(right, text, block, unedited).withColumnRenamed("id", "right_id")
-    # Spark's size estimates ignore the fan-out to signatures, so a broadcast must not be left to it.
-    return probes.join(index.hint("merge"), "signature").where("left_id != right_id").drop("signature")
+def candidates(left: DataFrame, right: DataFrame, text: str, block: Sequence[str], min_growth: int) -> DataFrame:
+    """Ids of the pairs worth verifying, in which left is at least `min_growth` longer than right, with repeats."""
 
+    def entries(rows: DataFrame, edited: bool, growth: str) -> DataFrame:
+        return rows.selectExpr(
+            f"{_row_id(text, block)} AS id",
+            f"{edited} AS edited",
+            f"xxhash64({listed(block) or 0}) AS signature",
+            f"{quoted(text)} AS rest",
+            f"{growth} AS growth",
+        )
 
-def _shifts(low: int, high: int, growth: int) -> list[int]:
-    """How far the text between two edited segments can have moved."""
-    if high == low + 1:
-        return [0]
-    return [shift for shift in (-1, 0, 1) if abs(growth - shift) <= 1]
+    texts = entries(left, True, f"explode(sequence({min_growth}, {MAX_EDITS}))").union(entries(right, False, "0"))
+    found = []
+    while True:
+        signed = _cut(texts)
+        sizes = summarise(signed, ["signature"], size="count(*)", pairs="double(count_if(edited)) * count_if(!edited)")
+        crowded = materialise(sizes.where(f"pairs > {_MAX_PAIRS_PER_TEXT} * size").drop("pairs"), "signatures")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found, _pairs(signed.selectExpr("*", "1 AS size")))
+        sized = look_up(signed, crowded, ["signature"], ["id"], "left", size="size").fillna({"size": 1})
+        # Rests that are too short to cut are all within two edits of each other.
+        to_cut = f"size > 1 AND length(rest) - growth > {MAX_EDITS}"
+        found.append(_pairs(sized.where(f"NOT ({to_cut})")))
+        texts = materialise(sized.where(to_cut).drop("size"), "rests")
 
 
-def _signatures(rows: DataFrame, text: str, block: Sequence[str], cases: Iterable[tuple]) -> DataFrame:
+def _cut(texts: DataFrame) -> DataFrame:
+    """Each text once per case: its `signature` now also covers three segments, and its `rest` is the other two."""
+
     def start(segment: str) -> str:
         return f"int(({segment}) * base_length div {_SEGMENTS})"
 
-    head = f"left(text, {start('low')})"
-    middle = f"substr(text, {start('low + 1')} + shift + 1, {start('high')} - {start('low + 1')})"
-    tail = f"substr(text, {start('high + 1')} + growth + 1)"
-    table = ", ".join(f"struct{case}" for case in cases)
+    low, after_low, high, after_high = map(start, ("low", "low + 1", "high", "high + 1"))
+    middle = f"substr(rest, {after_low} + shift + 1, {high} - {after_low})"
+    unchanged = f"left(rest, {low}), {middle}, substr(rest, {after_high} + growth + 1)"
+    from_low_to_high = f"substr(rest, {low} + 1, {after_high} + growth - {low})"
+    changed = f"overlay({from_low_to_high} PLACING '' FROM {after_low} - {low} + shift + 1 FOR {high} - {after_low})"
+    possible = f"""
+        if(edited, high = low + 1 OR abs(growth - shift) <= 1, shift = 0) AND {after_high} + growth >= {low}
+        AND (high = low + 1 OR {after_low} + shift >= {low} AND {after_high} + growth >= {high} + shift)"""
+    cases = ", ".join(f"struct{case}" for case in _CASES)
     return (
-        rows.selectExpr(
-            f"{_row_id(text, block)} AS id",
-            f"xxhash64({listed(block) or 0}) AS block",
-            f"{quoted(text)} AS text",
-            f"bigint(length({quoted(text)})) AS length",
-        )
-        .selectExpr("*", f"inline(array({table})) AS (low, high, growth, shift)")
-        .selectExpr("*", "length - growth AS base_length")
+        texts.selectExpr("*", "bigint(length(rest)) - growth AS base_length")
         .where("base_length >= 0")
-        .selectExpr("id", f"xxhash64(block, base_length, low, high, {head}, {middle}, {tail}) AS signature")
+        .selectExpr("*", f"inline(array({cases})) AS (low, high, shift)")
+        .where(possible)
+        .selectExpr(
+            "id",
+            "edited",
+            f"xxhash64(signature, base_length, low, high, {unchanged}) AS signature",
+            f"{changed} AS rest",
+            "growth",
+        )
     )
 
 
-def _verify(candidates: DataFrame, left: DataFrame, right: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
-    pairs = candidates.distinct()
+def _pairs(signed: DataFrame) -> DataFrame:
+    left = signed.where("edited").selectExpr("signature", "size", "id AS left_id")
+    right = signed.where("NOT edited").selectExpr("signature", "size", "id AS right_id")
+    return join_in_tiles(left, right, "signature", "size").where("left_id != right_id").select("left_id", "right_id")
+
+
+def _verify(found: DataFrame, left: DataFrame, right: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
+    pairs = found.distinct()
     for side, rows in (("left", left), ("right", right)):
         identified = rows.selectExpr(f"{_row_id(text, block)} AS {side}_id", f"struct(*) AS {side}")
         pairs = pairs.join(identified, f"{side}_id")

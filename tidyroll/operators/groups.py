@@ -41,6 +41,23 @@ def with_group(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = (),
     )
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, size: str, tile_rows: int = 500) -> DataFrame:
+    """A many-to-many join on `key` in which no task pairs more than about `tile_rows` rows of each side.
+
+    Both sides have a column `size` that tells, at least roughly and equally for both, how many rows
+    share the key. Their other columns must differ in name, and decide which tile a row falls in.
+    """
+    tiles = F.ceil(F.col(size) / tile_rows)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64(*map(quoted, rows.columns)), tiles))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
+
+    tile = ["_left_tile", "_right_tile"]
+    # Spark's size estimates ignore that rows are multiplied, so a broadcast must not be left to it.
+    return tiled(left, *tile).join(tiled(right, *tile[::-1]).hint("merge"), [key, *tile]).drop(*tile)
+
+
 def _join_groups(rows: DataFrame, keys: Sequence[str], carry: Sequence[str], order: str, how: str) -> DataFrame:
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.selectExpr(

@@ -12,7 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tidyroll.datasets import ROW_NO
-from tidyroll.operators.combine import join_null_safe, summarise
+from tidyroll.operators.combine import summarise
+from tidyroll.operators.lookups import look_up
 from tidyroll.plans.cleaning import UNKNOWN_CENTRE
 from tidyroll.storage import materialise
 
@@ -48,27 +49,40 @@ def impute_centres(roster: DataFrame) -> DataFrame:
 
 
 def predict_centres(known: DataFrame, unknown: DataFrame) -> DataFrame:
-    """The likeliest centre for each `row_no` of `unknown`, and its share of the odds of all that were named."""
+    """The likeliest centre for each `row_no` of `unknown`, and its share of the odds of all that were named.
+
+    Each distinct set of traits is predicted once. Some lookups, such as that of a cohort, have only
+    a few keys, so all are salted.
+    """
+    fellows = unknown.select(ROW_NO, *TRAITS)
+    predictions = _predict(known, materialise(summarise(fellows, TRAITS, alike="count(*)"), "traits"))
+    predicted = look_up(fellows, materialise(predictions, "predictions"), TRAITS, [ROW_NO], size="alike")
+    return predicted.select(ROW_NO, "predicted_code", "confidence")
+
+
+def _predict(known: DataFrame, traits: DataFrame) -> DataFrame:
     key = ["context", "values"]
     counts = materialise(summarise(_in_contexts(known, _CONTEXTS), [*key, "alc_code"], seen="count(*)"), "counts")
     usual = summarise(counts, key, usual_code="min_by(alc_code, struct(-seen, alc_code))", fellows="sum(seen)")
 
     cases = summarise(
-        join_null_safe(_in_contexts(unknown.select(ROW_NO, *TRAITS), _CONTEXTS), usual, key, "inner"),
-        [ROW_NO, *TRAITS],
+        look_up(_in_contexts(traits, _CONTEXTS), usual, key, TRAITS),
+        traits.columns,
         named=f"collect_set(usual_code) FILTER (WHERE context < {len(PREDICTORS)})",
         overall=_by_trait("fellows"),
     )
-    candidates = _in_contexts(cases.selectExpr("* EXCEPT (named)", "explode(named) AS alc_code"), _EVIDENCE)
+    named = materialise(cases.selectExpr("* EXCEPT (named)", "explode(named) AS alc_code"), "named")
     weighed = summarise(
-        join_null_safe(candidates, counts, [*key, "alc_code"]), [ROW_NO, "alc_code", "overall"], own=_by_trait("seen")
+        look_up(_in_contexts(named, _EVIDENCE), counts, [*key, "alc_code"], TRAITS, "left"),
+        [*traits.columns, "alc_code", "overall"],
+        own=_by_trait("seen"),
     )
     # A known town already says which state it is in.
     place = f"if(overall.town IS NULL, {_lift('state')}, {_lift('town')})"
     odds = f"own.total * {place} * {_lift('track')} * {_lift('cohort_number')} AS odds"
     return summarise(
-        weighed.selectExpr(ROW_NO, "alc_code", odds),
-        [ROW_NO],
+        weighed.selectExpr(*traits.columns, "alc_code", odds),
+        traits.columns,
         predicted_code="min_by(alc_code, struct(-odds, alc_code))",
         confidence="round(max(odds) / sum(odds), 6)",
     )
