@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tidyroll.operators.combine import summarise
+from tidyroll.operators.lookups import look_up
 from tidyroll.storage import materialise
 
 # Arrow batches merged at a time: about two million edges at Spark's default batch size.
@@ -26,15 +27,18 @@ _BATCHES_PER_CHUNK = 200
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Label the nodes of an undirected graph, given as two bigint columns.
 
-    Returns `node` and `component`, which is some node of the same component.
+    Returns `node` and `component`, which is some node of the same component. The more edges a task
+    sees the more it merges, so the shrinking graph is given to ever fewer tasks.
     """
     edges = edges.toDF("source", "target")
     levels = []
     for seed in count():
-        stars = edges.distinct().mapInArrow(partial(_stars, seed=seed), "node bigint, root bigint, priority bigint")
+        edges = materialise(edges.distinct(), "edges")
+        gathered = edges.coalesce(edges.count() // edges_per_task + 1)
+        stars = gathered.mapInArrow(partial(_stars, seed=seed), "node bigint, root bigint, priority bigint")
         # A node has at most one root per chunk of edges, however many neighbours it has.
         level = summarise(stars, ["node"], parent="min_by(root, priority)", roots="collect_set(root)")
         levels.append(materialise(level, "components"))
@@ -44,14 +48,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = levels.pop().selectExpr("node", "parent AS component")
     for level in reversed(levels):
-        above = labels.withColumnRenamed("node", "parent")
-        labels = level.join(above, "parent", "left").selectExpr("node", "ifnull(component, parent) AS component")
+        above = look_up(level, labels.withColumnRenamed("node", "parent"), ["parent"], ["node"], "left")
+        labels = above.selectExpr("node", "ifnull(component, parent) AS component")
     return labels
 
 
 def _contract(level: DataFrame) -> DataFrame:
     """The edges that remain between the parents of one pass."""
-    links = level.selectExpr("parent AS one", "explode(roots) AS root")
+    # Each pair of roots is listed once, however many nodes connect them, so a giant component is no hot key.
+    links = level.selectExpr("parent AS one", "explode(roots) AS root").distinct()
     parents = level.selectExpr("node AS root", "parent AS other")
     between = links.join(parents, "root").where("one != other")
     return between.selectExpr("least(one, other) AS source", "greatest(one, other) AS target")

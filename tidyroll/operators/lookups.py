@@ -1,16 +1,36 @@
-"""Many-to-one joins that stay balanced when one key holds much of the table."""
+"""Salting, and many-to-one joins that stay balanced when one key holds much of the table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyroll.functions.names import helper_name, quoted
+from tidyroll.functions.names import helper_name, listed, quoted
 from tidyroll.session import shuffle_partitions
 
-# With this many hot keys per task, any other key fills at most a quarter of an average task.
-_HOT_KEYS_PER_TASK = 4
-_ROWS_PER_SALT = 32
+# Rows are dealt in portions of at most a quarter of an average task, or a ten-thousandth of the table.
+_PORTIONS_PER_TASK = 4
+_MAX_HOT_KEYS = 10_000
+_MIN_PORTION_ROWS = 64
+
+
+def salt_count(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> Column:
+    """Over how many tasks to deal the rows of a key: 1 for all but the most frequent, which are counted now.
+
+    `rows` may be a sample of the table, or a summary whose column `size` tells how many rows each key has.
+    """
+    portions = _PORTIONS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    key = f"xxhash64({listed(keys)})"
+    counts = rows.groupBy(F.expr(key)).agg(F.max(quoted(size)) if size else F.count("*")).toDF("key", "rows")
+    hottest = counts.where(f"rows > {_MIN_PORTION_ROWS}").orderBy(F.desc("rows")).take(min(portions, _MAX_HOT_KEYS))
+    portion = max(_MIN_PORTION_ROWS, sum(hot.rows for hot in hottest) // portions)
+    by_salts = defaultdict(list)
+    for hot in hottest:
+        if hot.rows > portion:
+            by_salts[1 << (hot.rows // portion).bit_length()].append(f"{hot.key}L")
+    cases = (F.when(F.expr(f"{key} IN ({', '.join(hashes)})"), salts) for salts, hashes in by_salts.items())
+    return F.coalesce(*cases, F.lit(1))
 
 
 def look_up(
@@ -24,45 +44,21 @@ def look_up(
     """Join `rows` to a `lookup` that has few rows per key. Null matches null; `how` is inner or left.
 
     A lookup under the session's broadcast threshold is broadcast. Otherwise the rows of the most
-    frequent keys are dealt over all tasks by their `spread_by` columns, and only those keys' lookup
+    frequent keys are dealt over many tasks by their `spread_by` columns, and only those keys' lookup
     rows are copied. Finding those keys reads the keys of `rows` once more, unless the lookup's
     column `size` already tells how many rows each has.
     """
-    helper = helper_name("lookup", [*rows.columns, *lookup.columns])
-    wanted = [*rows.columns, *(name for name in lookup.columns if name not in keys)]
-    if _fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    else:
-        rows, lookup = _salted(rows, lookup, keys, spread_by, size, helper)
-        keys = [*keys, helper]
-    twins = {key: f"{helper}_{at}" for at, key in enumerate(keys)}
+    salt = helper_name("salt", [*rows.columns, *lookup.columns])
+    is_small = _fits_broadcast(lookup)
+    salts = F.lit(1) if is_small else salt_count(lookup if size else rows, keys, size)
+    twins = {key: f"{salt}_key{at}" for at, key in enumerate([*keys, salt])}
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))).withColumnsRenamed(twins)
+    dealt = rows.withColumn(salt, F.pmod(F.xxhash64(*map(quoted, spread_by)), salts).cast("int"))
     same = [F.col(quoted(key)).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(lookup.withColumnsRenamed(twins), same, how).select(*map(quoted, wanted))
+    wanted = [*rows.columns, *(name for name in lookup.columns if name not in keys)]
+    return dealt.join(F.broadcast(copies) if is_small else copies, same, how).select(*map(quoted, wanted))
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
     threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def _salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], size: str | None, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    most = _HOT_KEYS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    key, salts = f"{salt}_key", f"{salt}_salts"
-    key_hash = _hash(keys).alias(key)
-    sizes = lookup.groupBy(key_hash).agg(F.max(quoted(size)).alias("count")) if size else rows.groupBy(key_hash).count()
-    hottest = sizes.where(F.col("count") > _ROWS_PER_SALT).orderBy(F.desc("count"), key).limit(most)
-    hot = F.broadcast(hottest.select(key, F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(most)).alias(salts)))
-
-    def with_salts(frame: DataFrame) -> DataFrame:
-        return frame.join(hot, _hash(keys) == F.col(key), "left").fillna({salts: 1})
-
-    return (
-        with_salts(rows).withColumn(salt, F.pmod(_hash(spread_by), salts)).drop(key, salts),
-        with_salts(lookup).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salts) - 1))).drop(key, salts),
-    )
-
-
-def _hash(names: Sequence[str]) -> Column:
-    return F.xxhash64(*map(quoted, names))
