@@ -43,7 +43,8 @@ def all_pairs(docs):
     expected = []
     for at, group in enumerate(components(len(docs), links)):
         head = min(group, key=lambda member: (docs[member][0] is None, docs[member][0] or 0, member))
-        expected.append({"doc_id": docs[at][0], "class_id": docs[head][0], "class_size": len(group), "kept": at == head})
+        ids = {"doc_id": docs[at][0], "class_id": docs[head][0]}
+        expected.append(ids | {"class_size": len(group), "kept": at == head})
     return expected
 
 
@@ -56,7 +57,8 @@ def edited(rng, text, edits):
 
 def test_sketches_estimate_the_exact_similarity_of_weighted_shingles():
     rng = random.Random(0)
-    texts = [" ".join(rng.choices("abcdefgh", [rng.random() ** 4 for _ in range(8)], k=length)) for length in (1, 6, 40, 300, 900)]
+    lengths = 1, 6, 40, 300, 900
+    texts = [" ".join(rng.choices("abcdefgh", [rng.random() ** 4 for _ in range(8)], k=length)) for length in lengths]
     shingles = weighted_shingles(pa.array(texts), 2)
     registers = sketches(shingles, 8_192)
     for one, other in combinations(range(len(texts)), 2):
@@ -93,20 +95,27 @@ def test_hot_groups_chains_and_odd_rows_equal_all_pairs(spark, many_tasks):
 def test_the_filter_keeps_one_whole_row_of_each_class(spark):
     rng = random.Random(3)
     text = prose(rng, 200)
-    docs = [(5, text), (2, edited(rng, text, 1)), (None, text), *[(7, "twice")] * 2, (7, "other"), (None, "alone"), (8, None)]
+    docs = [(5, text), (2, edited(rng, text, 1)), (None, text), *[(7, "twice")] * 2]
+    docs += [(7, "other"), (None, "alone"), (8, None)]
     kept = drop_near_duplicates(frame(spark, docs))
     assert keeps_its_columns(kept)
     assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter([docs[1], *docs[4:]])
 
 
-def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
+def test_near_copies_and_texts_that_quote_one_passage_cost_a_few_comparisons_each(spark, monkeypatch):
     compared, verify = [], text_duplicates._verified
-    monkeypatch.setattr(text_duplicates, "_verified", lambda pairs, *rest: compared.append(pairs) or verify(pairs, *rest))
+
+    def noting(pairs, *rest):
+        compared.append(pairs)
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(text_duplicates, "_verified", noting)
     rng = random.Random(4)
-    text = prose(rng, 200)
-    classes = near_duplicate_classes(frame(spark, [(doc_id, edited(rng, text, 1)) for doc_id in range(2_000)]))
-    assert {row.class_id for row in classes.collect()} == {0}
-    assert sum(pairs.distinct().count() for pairs in compared) < 5 * 2_000
+    text, passage = prose(rng, 200), prose(rng, 100)
+    texts = [edited(rng, text, 1) for _ in range(2_000)] + [f"{passage} {prose(rng, 18)}" for _ in range(1_000)]
+    classes = near_duplicate_classes(frame(spark, list(enumerate(texts))))
+    assert {row.class_id for row in classes.collect()} == {0, *range(2_000, 3_000)}
+    assert sum(pairs.distinct().count() for pairs in compared) < 5 * len(texts)
 
 
 def test_no_rows_give_no_rows(spark):

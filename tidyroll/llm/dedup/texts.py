@@ -7,10 +7,14 @@ per member and yet no link is lost:
 1. Each member is verified against its bucket's most central member.
 2. Members whom that left in different classes have their sketches compared in bounded tiles, and
    the plausible pairs among them are verified too.
+
+Texts that only quote one passage would make most of those pairs. They are ruled out exactly: if
+no more than the shares a and b of two texts' weight lie in shingles that occur in any other class,
+their similarity is at most 1 / (1 / a + 1 / b - 1).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -28,12 +32,14 @@ from tidyroll.llm.common.tiles import TILE, block_among, block_count, in_tiles
 from tidyroll.llm.dedup.classes import class_labels, labelled
 from tidyroll.llm.dedup.probminhash import probability_jaccard, sketches, weighted_shingles
 from tidyroll.operators.combine import summarise
-from tidyroll.operators.lookups import look_up
+from tidyroll.operators.lookups import look_up, salt_count
 from tidyroll.storage import materialise
 
 # A pair is verified unless its sketches agree this many standard deviations less than the threshold implies.
 _SKETCH_DEVIATIONS = 4
 _ROUNDING = 1e-9
+# Hot buckets and shingles are looked for in this share of the nodes. That affects the tasks' sizes and no result.
+_SAMPLED_NODES = 0.05
 
 
 @dataclass(frozen=True)
@@ -80,10 +86,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: TextSimilarity = TextSimil
 
     Of rows equal in both `doc_id` and `text`, any one stays.
     """
-    key = helper_name("row", docs.columns)
-    kept = _classified(docs, similarity).where("kept").select(F.struct("doc_id", "digest").alias(key))
-    keyed = docs.withColumn(key, F.struct("doc_id", digest(or_empty("text")).alias("digest"))).dropDuplicates([key])
-    return keyed.join(kept, key, "semi").select(*map(quoted, docs.columns))
+    key, id_bytes = helper_name("row", docs.columns), or_empty("doc_id").cast("binary")
+    kept = _classified(docs, similarity).where("kept").select(F.concat("digest", id_bytes).alias(key))
+    # Equal rows are reduced before the texts' shuffle, on whose key the join then rides.
+    keyed = docs.withColumn(key, F.concat(digest(or_empty("text")), id_bytes)).dropDuplicates([key])
+    return keyed.join(kept, key).select(*map(quoted, docs.columns))
 
 
 def _classified(docs: DataFrame, similarity: TextSimilarity) -> DataFrame:
@@ -110,47 +117,81 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: TextSimilarity) -> Dat
     suspects = materialise(with_texts.select("node", "sketch", "text"), "suspects")
 
     labels = class_labels(_verified(_pairs_with_centres(crowd), suspects, similarity))
-    members = labelled(suspects.select("node", "sketch"), labels).join(crowd.select("node", "band", "bucket"), "node")
+    unsettled = _in_mixed_buckets(labelled(crowd, labels)).select("node", "label").distinct()
+    members = _contenders(suspects.join(unsettled, "node"), similarity).join(crowd, "node")
     further = _verified(_pairs_across_classes(members, similarity), suspects, similarity)
     return labels if further.isEmpty() else class_labels(further.union(labels))
 
 
 def _shared_buckets(nodes: DataFrame, similarity: TextSimilarity) -> DataFrame:
-    """The members of all buckets of two or more. A node's `centrality` is the total size of its buckets."""
+    """The members of all buckets of two or more. A node's `centrality` is about the total size of its buckets."""
     width = similarity.band_registers
-    bands = nodes.selectExpr("node", "sketch", f"explode(sequence(0, {similarity.bands - 1})) AS band")
-    members = bands.selectExpr("node", "band", f"xxhash64(band, substr(sketch, band * {width} + 1, {width})) AS bucket")
-    sizes = materialise(summarise(members, ["bucket"], size="count(*)").where("size > 1"), "buckets")
-    shared = look_up(members, sizes, ["bucket"], ["node"], size="size")
+
+    def members(some: DataFrame) -> DataFrame:
+        bands = some.selectExpr("node", "sketch", f"explode(sequence(0, {similarity.bands - 1})) AS band")
+        bucket = f"xxhash64(band, substr(sketch, band * {width} + 1, {width})) AS bucket"
+        return bands.selectExpr("node", "band", bucket)
+
+    salted, portion = _in_portions(nodes, members, "bucket")
+    shared = salted.selectExpr("*", f"salts * count(*) {portion} AS size").where("size > 1")
     return shared.selectExpr("node", "band", "bucket", "sum(size) OVER (PARTITION BY node) AS centrality")
 
 
+def _in_portions(nodes: DataFrame, expand: Callable[[DataFrame], DataFrame], key: str) -> tuple[DataFrame, str]:
+    """The rows that the nodes expand to, and an SQL window over each `key`, or over one of a hot key's `salts`."""
+    salts = salt_count(expand(nodes.sample(_SAMPLED_NODES, seed=0)), [key])
+    return expand(nodes).withColumn("salts", salts), f"OVER (PARTITION BY {key}, pmod(xxhash64(node), salts))"
+
+
 def _pairs_with_centres(crowd: DataFrame) -> DataFrame:
     centres = summarise(crowd, ["bucket"], other="max(struct(centrality, node)).node", size="count(*)")
     pairs = look_up(crowd, materialise(centres, "centres"), ["bucket"], ["node"], size="size")
     return pairs.where("node != other").select("node", "other")
 
 
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several classes, with the bucket's `size` and its `main` class and `main_size`."""
+    shares = members.groupBy("bucket", "label").count()
+    buckets = summarise(shares, ["bucket"], main="max_by(label, count)", main_size="max(count)", size="sum(count)")
+    return look_up(members, materialise(buckets.where("main_size < size"), "mixed"), ["bucket"], ["node"], size="size")
+
+
+def _contenders(texts: DataFrame, similarity: TextSimilarity) -> DataFrame:
+    """The nodes that could still link to another class, with the `share` of their weight that other classes hold."""
+    texts = materialise(texts, "unsettled")
+    listing = partial(_shingle_shares, width=similarity.shingle_words)
+
+    def shingles(some: DataFrame) -> DataFrame:
+        return some.drop("sketch").mapInArrow(listing, "node bigint, label bigint, shingle bigint, share double")
+
+    # A hot shingle is taken to be in several classes, which can only loosen the bound.
+    salted, portion = _in_portions(texts, shingles, "shingle")
+    judged = salted.selectExpr("*", f"salts > 1 OR min(label) {portion} < max(label) {portion} AS contested")
+    shares = summarise(judged.where("contested"), ["node"], share="sum(share)")
+    enough = shares.where(F.col("share") >= similarity.threshold - _ROUNDING)
+    return materialise(texts.drop("text").join(enough, "node"), "contenders")
+
+
 def _pairs_across_classes(members: DataFrame, similarity: TextSimilarity) -> DataFrame:
     """The plausible pairs that share a bucket but not yet a class.
 
     A bucket's largest class takes the last blocks, which are paired with the others' but not with each other.
     """
-    shares = members.groupBy("bucket", "label").count()
-    buckets = summarise(shares, ["bucket"], main="max_by(label, count)", main_size="max(count)", size="sum(count)")
-    mixed = look_up(members, materialise(buckets.where("main_size < size"), "mixed"), ["bucket"], ["node"], size="size")
+    mixed = _in_mixed_buckets(members)
     main_blocks = block_count(F.col("main_size"), similarity.block_rows)
     other_blocks = block_count(F.expr("size - main_size"), similarity.block_rows)
     in_main = F.expr("label = main")
     block = F.when(in_main, other_blocks + block_among(main_blocks)).otherwise(block_among(other_blocks))
     partners = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
-    tiles = in_tiles(mixed, block, partners, "node", "label", "band", "sketch")
+    tiles = in_tiles(mixed, block, partners, "node", "label", "band", "sketch", "share")
     return tiles.mapInArrow(partial(_plausible_pairs, similarity=similarity), "node bigint, other bigint")
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: TextSimilarity) -> DataFrame:
     """Those pairs of `node` and `other` whose texts are similar enough."""
     pairs = materialise(pairs.distinct(), "pairs")
+    if pairs.count() == 0:
+        return pairs
     loaded = pairs
     for end in pairs.columns:
         texts = suspects.toDF(end, f"{end}_sketch", f"{end}_text")
@@ -167,6 +208,14 @@ def _sketch_function(similarity: TextSimilarity):
     return sketch
 
 
+def _shingle_shares(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for texts in small_batches(batches, "text"):
+        hashes, weights, bounds = weighted_shingles(texts["text"], width)
+        text = owners(bounds)
+        listed = texts.select(["node", "label"]).take(text).append_column("shingle", pa.array(hashes.view(np.int64)))
+        yield listed.append_column("share", pa.array(weights / np.bincount(text, weights)[text]))
+
+
 def _registers(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
@@ -175,6 +224,7 @@ def _plausible_pairs(batches: Iterator[pa.RecordBatch], similarity: TextSimilari
     """Compare the rows 1, 2, 3, ... places apart in all tiles at once. Only a pair's first shared band reports it."""
     for rows, bounds in whole_groups(batches, TILE):
         node, label, band, block = (rows[name].to_numpy() for name in ("node", "label", "band", "block"))
+        share = rows["share"].to_numpy()
         single_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
         registers, tile_ends = _registers(rows["sketch"]), bounds[1:][owners(bounds)]
         firsts = np.arange(len(rows))
@@ -184,6 +234,7 @@ def _plausible_pairs(batches: Iterator[pa.RecordBatch], similarity: TextSimilari
                 break
             facing = single_block[firsts] | (block[firsts] != block[firsts + distance])
             one = firsts[facing & (label[firsts] != label[firsts + distance])]
+            one = one[1 / (1 / share[one] + 1 / share[one + distance] - 1) >= similarity.threshold - _ROUNDING]
             agree = registers[one] == registers[one + distance]
             close = np.count_nonzero(agree, axis=1) >= similarity.min_agreement
             shared_bands = agree[close].reshape(-1, similarity.bands, similarity.band_registers).all(axis=2)
