@@ -85,6 +85,11 @@ def test_remembered_words_give_the_tokenizer_s_own_ids(tokenizer, encoder, texts
     assert encoded(encoder, texts) == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_every_latin_word_of_two_characters_and_a_mark_gives_the_tokenizer_s_own_ids(tokenizer, encoder):
+    text = " ".join(chr(one) + chr(other) + chr(33 + one * other % 31) for one in range(256) for other in range(256))
+    assert encoded(encoder, [text]) == [ids_of(tokenizer, text)]
+
+
 def test_a_full_word_memory_starts_afresh(tokenizer, encoder, monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_KNOWN_WORDS", 50)
     for seed in range(5):
@@ -101,7 +106,8 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
 def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
     rng = random.Random(0)
     vocabulary = [f"Word{number}" for number in range(120)]
-    texts = [" ".join(rng.choices(vocabulary, [1 / rank for rank in range(1, 121)], k=rng.randint(0, 40))) for _ in range(90)]
+    chances = [1 / rank for rank in range(1, 121)]
+    texts = [" ".join(rng.choices(vocabulary, chances, k=rng.randint(0, 40))) for _ in range(90)]
     terms = [Counter(words_of(text)) for text in texts]
     mean_length = sum(one.total() for one in terms) / len(terms)
 
@@ -124,8 +130,8 @@ def test_odd_rows_round_trip_whatever_the_partitioning(spark, tokenizer):
     docs = [(doc_id, prose(rng, rng.randint(1, 90), rng.choice(["en", "fr"]))) for doc_id in range(120)]
     docs += [(200, None), (201, ""), (202, " \n"), (None, "no id"), (None, None), (3, "an id twice")]
     docs += [(203, prose(rng, 30_000)), (204, "x" * 5_000), (205, "a " * 63), *[(206, "one row often")] * 150]
-    results = [pack_by_retrieval(frame(spark, docs, partitions=count), tokenizer_path(), 64, 1, 8_000) for count in (1, 5)]
-    pieces, again = map(rows_of, results)
+    frames = (frame(spark, docs, partitions=count) for count in (1, 5))
+    pieces, again = (rows_of(pack_by_retrieval(one, tokenizer_path(), 64, shard_bytes=8_000)) for one in frames)
     assert_round_trip(pieces, docs, tokenizer, 64)
     assert_same_rows(pieces, again)
 

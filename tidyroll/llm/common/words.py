@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidyroll.llm.common.arrays import GOLDEN, bounds_of, ranges, scramble
+from tidyroll.llm.common.arrays import GOLDEN, ranges, scramble
 
 _CHUNK = 8
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(_CHUNK + 1)], dtype=np.uint64)
@@ -23,9 +23,10 @@ class Words(NamedTuple):
 
     def spellings(self, chosen: np.ndarray) -> list[str]:
         """The words at some positions, as strings."""
-        lengths = self.lengths[chosen]
-        buffers = pa.py_buffer(bounds_of(lengths)), pa.py_buffer(self.data[ranges(self.starts[chosen], lengths)])
-        return pa.LargeStringArray.from_buffers(len(chosen), *buffers).to_pylist()
+        with_blank = self.lengths[chosen] + 1
+        spaced = self.data[ranges(self.starts[chosen], with_blank)]
+        spaced[np.cumsum(with_blank) - 1] = ord(" ")
+        return spaced.tobytes().decode().split(" ")[:-1]
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,9 @@
 
 import json
 import os
-from itertools import chain
+import re
+from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
@@ -17,8 +19,12 @@ _TOKEN = np.dtype("<u4")
 # A worker remembers about 40 bytes for each word, and starts afresh beyond this many words or ids.
 _MAX_KNOWN_WORDS = 2_000_000
 _MAX_KNOWN_IDS = 10_000_000
-_TEXTS_PER_CALL = 500
-_PROBE = "It's  two\twords,\nnot (one) 12 3 !! é 日本 x"
+
+# Most words are Latin letters and then perhaps some marks. The probe tells whether a tokenizer allows shortcuts.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = '!"#$%&)*,.:;?'
+_SIMPLE_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+_PROBE = f"It's  two\twords,\nnot (one) 12 3 !! é 日本 Unbelievable... {_LETTERS}{_MARKS}"
 
 
 class DocumentEncoder:
@@ -34,23 +40,36 @@ class DocumentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        self._by_word = marks_word_ends and np.array_equal(self._each([_PROBE])[0], self._each(_PROBE.split())[0])
+        self._word_ids = None
+        if json.loads(definition)["model"].get("end_of_word_suffix"):
+            ways = [self._shortcut(), self._text_ids] if self._tokenizer.pre_tokenizer else []
+            expected = self._text_ids(_PROBE)
+            self._word_ids = next((way for way in ways if _each(way, _PROBE.split())[0].tolist() == expected), None)
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the bounds of each text's. Null is empty."""
-        ids, bounds = self._from_words(split_words(texts)) if self._by_word else self._each(texts.to_pylist())
+        if self._word_ids:
+            ids, bounds = self._from_words(split_words(texts))
+        else:
+            ids, bounds = _each(self._text_ids, texts.fill_null("").to_pylist())
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _each(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        for at in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text or "" for text in texts[at : at + _TEXTS_PER_CALL]]
-            encoded = [one.ids for one in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids += chain.from_iterable(encoded)
-            lengths += map(len, encoded)
-        return np.array(ids, _TOKEN), bounds_of(lengths)
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _shortcut(self) -> Callable[[str], list[int]]:
+        """Hand a simple word straight to the model, having asked once how each of its characters is prepared."""
+        normalize = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
+        prepare, tokenize = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
+        prepared = {ord(char): "".join(piece for piece, _ in prepare(normalize(char))) for char in _LETTERS + _MARKS}
+
+        def word_ids(word: str) -> list[int]:
+            if simple := _SIMPLE_WORD.fullmatch(word):
+                return [token.id for piece in simple.groups() if piece for token in tokenize(piece.translate(prepared))]
+            return self._text_ids(word)
+
+        return word_ids
 
     def _from_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         if len(self._hashes) > _MAX_KNOWN_WORDS or len(self._ids) > _MAX_KNOWN_IDS:
@@ -61,7 +80,7 @@ class DocumentEncoder:
         places = np.searchsorted(self._hashes, hashes)
         new = self._hashes[places] != hashes
 
-        ids, bounds = self._each(words.spellings(examples[new]))
+        ids, bounds = _each(self._word_ids, words.spellings(examples[new]))
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         self._starts = np.insert(self._starts, places[new], len(self._ids) + bounds[:-1])
         self._lengths = np.insert(self._lengths, places[new], np.diff(bounds))
@@ -76,3 +95,11 @@ class DocumentEncoder:
         self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
         self._starts, self._lengths = np.zeros(1, np.int32), np.zeros(1, np.int32)
         self._ids = np.zeros(0, _TOKEN)
+
+
+def _each(encode: Callable[[str], list[int]], texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = array("I"), [0]
+    for text in texts:
+        ids.fromlist(encode(text))
+        bounds.append(len(ids))
+    return np.array(ids, _TOKEN), np.array(bounds)
