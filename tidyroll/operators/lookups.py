@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.functions.names import helper_name, listed, quoted
-from tidyroll.session import shuffle_partitions
+from tidyroll.session import estimated_bytes, shuffle_partitions
 
 # Rows are dealt in portions of at most a quarter of an average task, or a ten-thousandth of the table.
 _PORTIONS_PER_TASK = 4
@@ -61,4 +61,4 @@ def look_up(
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
     threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(lookup) <= threshold

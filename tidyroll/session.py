@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SMALL_FILE_BYTES = 16 << 20
+
 # No result depends on these; they keep stream state off the heap, reuse generated code, and build plans faster.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,10 +53,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for the rows. For a stored table it follows from the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has few splits but much work per row."""
+    """Give every core a share of a scan that has a few small files but much work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.isStreaming or rows.rdd.getNumPartitions() < cores else rows
+    if rows.isStreaming or (estimated_bytes(rows) < cores * _SMALL_FILE_BYTES and len(rows.inputFiles()) < cores):
+        return rows.repartition(cores, key)
+    return rows
 
 
 def summary_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
