@@ -26,7 +26,11 @@ LINKED = {
     "pwd=ab!c and nothing else": [],
     f"see https://example.com/page for {OPAQUE}": [],
     f"😀é {ACCESS} {OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
-    "postgres://bob:pw!@db.example.com:5432/x": [("account", "bob"), ("passphrase", "pw!"), ("endpoint", "db.example.com:5432")],
+    "postgres://bob:pw!@db.example.com:5432/x": [
+        ("account", "bob"),
+        ("passphrase", "pw!"),
+        ("endpoint", "db.example.com:5432"),
+    ],
     "at 192.0.2.1:22 with PASSWORD = 'letmein'": [("endpoint", "192.0.2.1:22"), ("assign", "letmein")],
     "user=alice\npwd=ab!c": [("account", "alice"), ("passphrase", "ab!c")],
     "user=alice\n \npwd=ab!c": [],
@@ -51,7 +55,8 @@ def base_row(doc_id, text):
 
 def test_strong_parts_equal_plain_matching_on_awkward_texts(spark, many_tasks, tmp_path):
     rng = random.Random(0)
-    pieces = ["token", "API_KEY", "paſſword", "toKen", "=", ": ", '"', " ", "\n", "é😀", "abc", "AKIA", ACCESS, HEX, "f" * 23]
+    pieces = ["token", "API_KEY", "paſſword", "toKen", "=", ": ", '"', " ", "\n", "é😀"]
+    pieces += ["abc", "AKIA", ACCESS, HEX, "f" * 23]
     docs = [(doc_id, "".join(rng.choices(pieces, k=rng.randint(0, 30)))) for doc_id in range(400)]
     docs += [(400, None), (None, HEX), (401, "token=token = abcdefgh"), *[(402, f"secret:{HEX}")] * 80]
     docs += [(403, f"é token={HEX} user=someone " * 5_000), (404, "a" * 1_000_000)]
@@ -61,7 +66,8 @@ def test_strong_parts_equal_plain_matching_on_awkward_texts(spark, many_tasks, t
 
 def test_the_sample_corpus_has_spans_only_where_it_has_secrets(spark, sample_dir):
     found = secret_scan(spark, sample_dir)
-    assert_same_rows(found.drop("spans"), [base_row(doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "documents")])
+    expected = [base_row(doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "documents")]
+    assert_same_rows(found.drop("spans"), expected)
     assert found.where("(spans = '') != (n_assign + n_access + n_hex = 0)").isEmpty()
 
 

@@ -78,7 +78,7 @@ def test_codewords_lie_far_apart(languages):
 
 
 def test_held_out_rows_teach_nothing(spark, tmp_path):
-    rows = [(at, text, "held" if zlib.crc32(str(at).encode()) % 5 == 0 else lang) for at, text, lang in LABELLED[280:420]]
+    rows = [(at, text, lang if zlib.crc32(str(at).encode()) % 5 else "held") for at, text, lang in LABELLED[280:420]]
     found = language_identification(spark, folder_with(tmp_path, "documents", rows, DOCUMENTS)).collect()
     assert {row.lang_pred for row in found} == set(LANGUAGES)
     assert {row.doc_id for row in found if row.held_out} == {at for at, _, lang in rows if lang == "held"}

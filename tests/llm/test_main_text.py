@@ -17,26 +17,46 @@ PARAGRAPHS = [f"Paragraph {number} tells " + "a long and winding story " * 6 + "
 BODY, TEXT = "".join(f"<p>{text}</p>" for text in PARAGRAPHS), "\n".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Another page {number}</a>' for number in range(8)) + "</ul>"
 RANT = "<p>" + "I disagree with every word of this. " * 40 + "</p>"
+SOUP = (
+    "<p>|</p>|<a href=x>|</a>|<div>|</div>|<li>|<td>|<tr>|<nav>|<svg>|</svg>|<b>|</b>|<br/>|<h1>|<article>|<header>"
+    "|</body>|<script>|<!--|<![|<?|<|>|&|&#x110000;|&#xD800;|word| "
+).split("|")
 
 CASES = {
-    "no hints at all": (f"<div>{LINKS}</div><div><div>{BODY}</div><div>{LINKS}</div></div><div>All rights kept.</div>", TEXT),
+    "no hints at all": (
+        f"<div>{LINKS}</div><div><div>{BODY}</div><div>{LINKS}</div></div><div>All rights kept.</div>",
+        TEXT,
+    ),
     "table layout": (f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(PARAGRAPHS)}<tr><td>Small print</table>", TEXT),
     "headline beside the text": (f"{LINKS}<h1>Title</h1><div>{BODY}</div>", f"Title\n{TEXT}"),
     "text in two blocks": (f"{LINKS}<div>{BODY}</div>{LINKS}<div>{BODY}</div>", f"{TEXT}\n{TEXT}"),
-    "comments longer than the article": (f'<article><p>Brief.</p></article><div id="userComments">{RANT * 5}</div>', "Brief."),
+    "comments longer than the article": (
+        f'<article><p>Brief.</p></article><div id="userComments">{RANT * 5}</div>',
+        "Brief.",
+    ),
     "furniture inside the article": (
         f'<article><header><h1>Title</h1><p>By someone</p></header><div class="ad-slot">Buy now</div>{BODY}'
         f"<aside>{RANT}</aside><form><label>Mail</label></form>{LINKS}<p hidden>No</p><p>End.</p></article>",
         f"Title\n{TEXT}\nEnd.",
     ),
-    "a wrapper with a misleading name": (f'<form><div class="has-sidebar"><h1>Title</h1>{BODY}</div></form>', f"Title\n{TEXT}"),
+    "a wrapper with a misleading name": (
+        f'<form><div class="has-sidebar"><h1>Title</h1>{BODY}</div></form>',
+        f"Title\n{TEXT}",
+    ),
     "lists, tables and quotations": (
-        f"<main>{BODY}<ul><li>a<li>b</ul><table><tr><td>c<td>d</table><blockquote>e</blockquote><pre>f\n g</pre></main>",
+        f"<main>{BODY}<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>"
+        "<blockquote>e</blockquote><pre>f\n g</pre></main>",
         f"{TEXT}\na\nb\nc\nd\ne\nf g",
     ),
-    "inline markup": ('<p>un<b>bro</b>ken, <a href="/x">linked</a>\n\t &lt;p&gt; &amp;amp; caf&eacute; &#128512;', "unbroken, linked <p> &amp; café 😀"),
+    "inline markup": (
+        '<p>un<b>bro</b>ken, <a href="/x">linked</a>\n\t &lt;p&gt; &amp;amp; caf&eacute; &#128512;',
+        "unbroken, linked <p> &amp; café 😀",
+    ),
     "unclosed and stray tags": ("<article><p><b>one<br><p>two</i></div></p></p>three", "one\ntwo\nthree"),
-    "scripts and comments": ('<title>T</title><script>a="</p><p>"</script><!-- <p>x --><![what]><p>kept<style>p{}</style>', "kept"),
+    "scripts and comments": (
+        '<title>T</title><script>a="</p><p>"</script><!-- <p>x --><![what]><p>kept<style>p{}</style>',
+        "kept",
+    ),
     "cut inside a tag": ('<p>kept</p><a href="/cut', "kept"),
     "no markup": ("AT&T: 1 < 2", "AT&T: 1 < 2"),
     "only furniture": (f"<nav>{LINKS}</nav><footer>Small print</footer>", ""),
@@ -53,21 +73,24 @@ def test_layouts(name):
 def test_density_follows_its_formula_and_falls_with_links():
     base = math.log(200 / 180 * 20 + 0.25 * 200 + math.e)
     assert composite_density(200, 4, 20, 2, 0.25) == pytest.approx(50 * math.log(10 * 2) / math.log(base))
-    assert composite_density(200, 4, 0, 0, 0.25) > composite_density(200, 4, 20, 2, 0.25) > composite_density(200, 4, 200, 4, 0.25)
+    no_links, some, only_links = (composite_density(200, 4, *links, 0.25) for links in [(0, 0), (20, 2), (200, 4)])
+    assert no_links > some > only_links
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <a href=x> </a> <div> </div> <li> <td> <tr> <nav> <svg> </svg> <b> </b> <br/> <h1>".split() + "<article> <header> </body> <script> <!-- <![ <? < > & &#x110000; &#xD800; word".split() + [" "])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
-    assert text.encode() == b"" or all(block and block == " ".join(block.split()) for block in text.split("\n"))
+    assert not text.encode() or all(block and block == " ".join(block.split()) for block in text.split("\n"))
 
 
 def test_odd_rows_each_get_their_text(spark):
     long = "\n".join([PARAGRAPHS[0]] * 10_000)
-    cases = [(1, "u", None, ""), (2, None, "", ""), *[(None, "u", "<p>😀", "😀")] * 2, (3, "u", long.replace("\n", "<p>"), long)]
+    cases = [(1, "u", None, ""), (2, None, "", ""), *[(None, "u", "<p>😀", "😀")] * 2]
+    cases += [(3, "u", long.replace("\n", "<p>"), long)]
     found = extract_main_text(frame(spark, [case[:3] for case in cases], PAGES))
-    assert_same_rows(found, [{"page_id": at, "url": url, "text": text, "n_chars": len(text)} for at, url, _, text in cases])
+    expected = [{"page_id": at, "url": url, "text": text, "n_chars": len(text)} for at, url, _, text in cases]
+    assert_same_rows(found, expected)
     assert extract_main_text(frame(spark, [], PAGES)).collect() == []
 
 

@@ -38,7 +38,8 @@ def water_filled(docs):
 
 def assert_meets_targets(rows, docs):
     sizes, targets = water_filled(docs)
-    assert Counter((row["doc_id"], row["size"]) for row in rows) == Counter((doc[0], len(words_of(doc[1]))) for doc in docs)
+    measured = Counter((doc_id, len(words_of(text))) for doc_id, text, *_ in docs)
+    assert Counter((row["doc_id"], row["size"]) for row in rows) == measured
     for source, own in grouped(rows, "source").items():
         assert {row["source_size"] for row in own} == {sizes[source]}
         assert [row["target"] for row in own] == pytest.approx([targets[source]] * len(own))
@@ -64,7 +65,7 @@ def test_odd_rows_meet_their_targets_whatever_the_partitioning(spark, many_tasks
 def test_the_seed_chooses_which_documents_are_left_out(spark):
     docs = frame(spark, [(doc_id, "word", "en", "only") for doc_id in range(200)])
     weights = cyclic_weights(docs, [1])
-    one, other = ({row.doc_id for row in mix_documents(docs, weights, Mix(0.5, seed=seed)).collect()} for seed in (1, 2))
+    one, other = (set(mix_documents(docs, weights, Mix(0.5, seed=seed)).collect()) for seed in (1, 2))
     assert len(one) == len(other) == 100
     assert 25 < len(one & other) < 75
 

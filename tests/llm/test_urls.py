@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from tests.llm.support import PAGES, frame
 from tests.support.tables import assert_same_rows, table_rows
@@ -54,7 +53,9 @@ def test_scores_equal_pagerank_on_a_graph_with_a_hub_cycles_and_dead_ends(spark,
     named = [(f"h{one}", f"h{other}") for one, other in links] + [(None, "h1"), ("h1", None)]
     seeds = [(f"h{at}", TRUST) for at in trusted * 2] + [(f"h{at}", DISTRUST) for at in blocked] + [(None, TRUST)]
     scores = propagate(
-        summary_frame(spark, named, "host string, target string"), summary_frame(spark, seeds, "host string, signal string"), 0.5
+        summary_frame(spark, named, "host string, target string"),
+        summary_frame(spark, seeds, "host string, signal string"),
+        damping=0.5,
     )
     found = np.zeros((2, 80))
     for host, *both in scores.collect():
@@ -78,7 +79,7 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     policy = UrlPolicy([Rule(ALLOW, "good.example"), Rule(BLOCK, "bad.example"), Rule(ALLOW, "bad.example")])
     listed = summary_frame(spark, [("listed.example", DISTRUST)], "host string, signal string")
     judged = judge_urls(frame(spark, pages, PAGES), policy, listed).collect()
-    assert {row.host: row.verdict for row in judged} == {f"{name}.example": verdict for name, (_, verdict) in sites.items()}
+    assert [row.verdict for row in sorted(judged)] == [verdict for _, verdict in sites.values()]
 
 
 def test_no_rows_give_no_rows(spark):

@@ -23,7 +23,8 @@ def all_pairs(rows):
     expected = []
     for (vec_id, _), links, group in zip(rows, linked.sum(axis=1), components(len(rows), np.argwhere(linked))):
         lowest = min((rows[at][0] for at in group if rows[at][0] is not None), default=None)
-        expected.append({"vec_id": vec_id, "n_links": links, "component_id": lowest, "kept": None is not vec_id == lowest})
+        kept = vec_id is not None and vec_id == lowest
+        expected.append({"vec_id": vec_id, "n_links": links, "component_id": lowest, "kept": kept})
     return expected
 
 
@@ -57,7 +58,8 @@ def test_hot_groups_chains_and_odd_rows_equal_all_pairs(spark, many_tasks):
     spread_out = unit_rows(rng.standard_normal((200, 32)))
     chain = [np.cos(step) * np.eye(32)[0] + np.sin(step) * np.eye(32)[1] for step in np.arange(8) * 0.25]
     vectors = [*spread_out, *turned(rng, spread_out[:30], 0.97), *turned(rng, spread_out[30:60], 0.899), *chain]
-    vectors += [*turned(rng, spread_out[[70] * 150], 0.99), *spread_out[[71] * 90], 1e200 * spread_out[72], 1e-200 * spread_out[72]]
+    vectors += [*turned(rng, spread_out[[70] * 150], 0.99), *spread_out[[71] * 90]]
+    vectors += [1e200 * spread_out[72], 1e-200 * spread_out[72]]
     rows = [(1_000 - at, vector.tolist()) for at, vector in enumerate(vectors)]
     rows += [rows[80], (None, rows[81][1])]
     nan, infinite, zero = [float("nan")] * 32, [float("-inf"), *[1.0] * 31], [0.0] * 32
@@ -66,8 +68,9 @@ def test_hot_groups_chains_and_odd_rows_equal_all_pairs(spark, many_tasks):
     short = [(30, [1.0, 0.0]), (31, [2.0, 0.1]), (32, [-1.0, 0.0])]
     single = [(40, [3.0]), (41, [0.5]), (42, [-1.0])]
 
-    found = near_duplicate_vectors(frame(spark, rows + broken + short + single, EMBEDDINGS), VectorSimilarity(block_rows=16))
-    assert_same_rows(found, all_pairs(rows) + [alone(vec_id) for vec_id, _ in broken] + all_pairs(short) + all_pairs(single))
+    embeddings = frame(spark, rows + broken + short + single, EMBEDDINGS)
+    expected = all_pairs(rows) + [alone(vec_id) for vec_id, _ in broken] + all_pairs(short) + all_pairs(single)
+    assert_same_rows(near_duplicate_vectors(embeddings, VectorSimilarity(block_rows=16)), expected)
 
 
 def test_recall_just_above_the_threshold(spark):

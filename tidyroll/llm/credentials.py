@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidyroll.functions.names import helper_name, quoted
 from tidyroll.llm.common.columns import digest, or_empty, using
 from tidyroll.operators.lookups import look_up
-from tidyroll.storage import materialise
+from tidyroll.storage import materialise, temporary_scratch
 
 
 class Kind(NamedTuple):
@@ -98,12 +98,13 @@ def _redacted(data: Column, spans: Column, placeholder: str) -> Column:
 
 def _findings(docs: DataFrame, reach: int) -> DataFrame:
     """The `digest` and `spans` of each distinct text that has any."""
-    parts = materialise(_parts(docs), "parts")
-    reported = parts.where("strong").unionByName(_confirmed(parts, reach))
     earlier = Window.partitionBy("digest").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     span = F.struct("start", "rank", "end", "kind", "first_byte", "end_byte", "covered_bytes")
-    spans = reported.withColumn("covered_bytes", F.zeroifnull(F.max("end_byte").over(earlier)))
-    return materialise(spans.groupBy("digest").agg(F.sort_array(F.collect_list(span)).alias("spans")), "findings")
+    with temporary_scratch(docs.sparkSession) as keep:
+        parts = materialise(_parts(docs), "parts")
+        reported = parts.where("strong").unionByName(_confirmed(parts, reach))
+        spans = reported.withColumn("covered_bytes", F.zeroifnull(F.max("end_byte").over(earlier)))
+        return keep(spans.groupBy("digest").agg(F.sort_array(F.collect_list(span)).alias("spans")), "findings")
 
 
 def _parts(docs: DataFrame) -> DataFrame:

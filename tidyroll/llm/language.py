@@ -20,7 +20,7 @@ from tidyroll.llm.common.batches import small_batches
 from tidyroll.llm.common.columns import computed_once, or_empty, words
 from tidyroll.llm.common.words import utf8_bytes
 from tidyroll.operators.lookups import look_up
-from tidyroll.storage import materialise
+from tidyroll.storage import materialise, temporary_scratch
 
 UNDETERMINED = "und"
 
@@ -53,12 +53,13 @@ def fit_languages(labelled: DataFrame, sample_size: int = 4000, feature_bits: in
     N-grams are hashed to 2 ** `feature_bits` features; raise both parameters for dozens of languages.
     Rows without a label or without a letter are not used. The model does not depend on partitioning.
     """
-    sample = computed_once(_sample(labelled, sample_size, seed), "lang", "draw", "text", words=words(F.col("text")))
     start = (F.pmod("draw", F.size("words")) + 1).cast("int")
     views = F.array("text", *(F.array_join(F.slice("words", start, count), " ") for count in _EXCERPT_WORDS))
-    texts = sample.select("lang", "draw", F.posexplode(views).alias("view", "text"))
     schema = "lang string, draw bigint, view int, slots array<int>, values array<float>"
-    examples = texts.mapInArrow(partial(_sparse_features, size=1 << feature_bits), schema).toArrow()
+    with temporary_scratch(labelled.sparkSession):
+        sample = computed_once(_sample(labelled, sample_size, seed), "*", words=words(F.col("text")))
+        texts = sample.select("lang", "draw", F.posexplode(views).alias("view", "text"))
+        examples = texts.mapInArrow(partial(_sparse_features, size=1 << feature_bits), schema).toArrow()
     examples = examples.sort_by([(name, "ascending") for name in ("draw", "lang", "view")])
     return _train(examples, 1 << feature_bits, np.random.default_rng(seed))
 

@@ -16,7 +16,7 @@ from tidyroll.llm.common.columns import or_empty, words
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.lookups import look_up
 from tidyroll.operators.ordered import with_position
-from tidyroll.storage import materialise
+from tidyroll.storage import materialise, temporary_scratch
 
 _BITS_PER_PASS = 8
 
@@ -51,7 +51,8 @@ def allocate(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     rows, and the result does not depend on partitioning.
     """
     sizes = _sizes(docs, mix)
-    planned = look_up(sizes, _plan(sizes, weights, mix, "plan"), ["source"], ["draw"], size="plan_rows")
+    plans = materialise(_plan(sizes, weights, mix, "plan"), "plans")
+    planned = look_up(sizes, plans, ["source"], ["draw"], size="plan_rows")
     return planned.withColumn("repeats", _repeats(F.col("plan"), F.col("draw"))).selectExpr(
         "doc_id", "size", "plan.source_size", "plan.target", "size * repeats AS taken", "repeats", "source"
     )
@@ -60,7 +61,8 @@ def allocate(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The rows of `docs`, with all their columns, each as often as `allocate` says."""
     plan, draw, copy = (helper_name(stem, docs.columns) for stem in ("plan", "draw", "copy"))
-    plans = _plan(_sizes(docs, mix), weights, mix, plan)
+    with temporary_scratch(docs.sparkSession) as keep:
+        plans = keep(_plan(_sizes(docs, mix), weights, mix, plan), "plans")
     planned = look_up(docs.withColumn(draw, _draw(mix)), plans, ["source"], [draw], size=f"{plan}_rows")
     copies = F.array_repeat(F.lit(0), _repeats(F.col(plan), F.col(draw)).cast("int"))
     return planned.withColumn(copy, F.explode(copies)).select(*map(quoted, docs.columns))
@@ -92,7 +94,7 @@ def _plan(sizes: DataFrame, weights: DataFrame, mix: Mix, name: str) -> DataFram
     last_draws = _last_draws(sizes, targets.where("wanted > 0")).withColumnRenamed("source", "named")
     plans = targets.join(last_draws, F.expr("source <=> named"), "left")
     fields = F.struct("source_size", "target", "epochs", "last_draw")
-    return materialise(plans.select("source", fields.alias(name), F.col("rows").alias(f"{name}_rows")), "plans")
+    return plans.select("source", fields.alias(name), F.col("rows").alias(f"{name}_rows"))
 
 
 def _water_fill(sources: DataFrame, mix: Mix) -> Column:

@@ -9,7 +9,7 @@ from tidyroll.llm.common.columns import digest, or_empty
 from tidyroll.llm.warc.source import read_warc, write_warc
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.lookups import look_up
-from tidyroll.storage import materialise
+from tidyroll.storage import materialise, temporary_scratch
 
 _PAGE_ID_FIELD = "X-Page-ID"
 # The standard's name for a revisit whose payload equals an earlier record's.
@@ -33,18 +33,9 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, cap
     """
     bodies = pages.select(F.col("page_id").cast("bigint"), "url", or_empty("html").cast("binary").alias("payload"))
     digested = bodies.withColumn("digest", F.sha1("payload"))
-    captures = materialise(digested.select(_CAPTURE).distinct(), "captures")
-    earliest = "min(struct(page_id IS NULL AS nameless, page_id, url))"
-    originals = materialise(summarise(captures, ["digest"], original=earliest, size="count(*)"), "originals")
-    targets = look_up(captures, originals, ["digest"], ["page_id", "url"], size="size")
-
-    # Equal rows are counted before the payloads' one shuffle, on whose key the join then rides.
-    capture = digest(_name(*map(F.col, _CAPTURE))).alias("capture")
-    contents = {name: f"first({name})" for name in digested.columns}
-    counted = summarise(digested.select(capture, "*"), ["capture"], copies="count(*)", **contents)
-    joined = counted.join(targets.select(capture, "original"), "capture")
-    rows = joined.selectExpr("*", "explode(sequence(1, copies)) AS copy")
-    write_warc(_records(rows, min_revisit_bytes, captured or datetime.now(timezone.utc)), folder)
+    with temporary_scratch(pages.sparkSession):
+        records = _records(_with_originals(digested), min_revisit_bytes, captured or datetime.now(timezone.utc))
+        write_warc(records, folder)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +73,21 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _with_originals(pages: DataFrame) -> DataFrame:
+    """Add the `original` page that has the same payload, and which `copy` of a repeated row this is."""
+    captures = materialise(pages.select(_CAPTURE).distinct(), "captures")
+    earliest = "min(struct(page_id IS NULL AS nameless, page_id, url))"
+    originals = materialise(summarise(captures, ["digest"], original=earliest, size="count(*)"), "originals")
+    targets = look_up(captures, originals, ["digest"], ["page_id", "url"], size="size")
+
+    # Equal rows are counted before the payloads' one shuffle, on whose key the join then rides.
+    capture = digest(_name(*map(F.col, _CAPTURE))).alias("capture")
+    contents = {name: f"first({name})" for name in pages.columns}
+    counted = summarise(pages.select(capture, "*"), ["capture"], copies="count(*)", **contents)
+    joined = counted.join(targets.select(capture, "original"), "capture")
+    return joined.selectExpr("*", "explode(sequence(1, copies)) AS copy")
+
+
 def _records(rows: DataFrame, min_revisit_bytes: int, captured: datetime) -> DataFrame:
     is_original = F.expr("page_id <=> original.page_id AND url <=> original.url AND copy = 1")
     size, original = F.octet_length("payload"), F.col("original")

@@ -174,7 +174,7 @@ def _furniture_names(element: Element) -> set[str]:
 def _outside_furniture(elements: list[Element], own_chars: list[int]) -> list[bool]:
     """Whether each element lies outside all that the page marks as a menu, advert, comment or the like.
 
-    Two kinds of mark do not count: that of a wrapper around the headline and most of the text, such
+    Two kinds of mark do not count: that of a wrapper around the headline and much of the text, such
     as `has-sidebar`, and that of an article's own header as far as its headline goes.
     """
     chars = _subtree_totals(elements, own_chars)
@@ -183,6 +183,7 @@ def _outside_furniture(elements: list[Element], own_chars: list[int]) -> list[bo
     in_headline = _inherited(elements, [element.tag in _HEADLINES for element in elements])
     marks = [set()] * len(elements)
     for at, element in enumerate(elements):
-        is_wrapper = landmarks[at] and 2 * chars[at] > chars[0] and element.tag in _CONTAINERS
+        is_large = element.tag in _CONTAINERS and 3 * chars[at] > chars[0]
+        is_wrapper = landmarks[at] and (is_large or element.tag in _ARTICLES)
         marks[at] = marks[element.parent] if is_wrapper else marks[element.parent] | _furniture_names(element)
     return [not own or (own == {"header"} and in_article[at] and in_headline[at]) for at, own in enumerate(marks)]

@@ -13,7 +13,7 @@ from tidyroll.llm.common.columns import computed_once, or_empty
 from tidyroll.llm.web.link_graph import DISTRUST, TRUST, propagate
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.lookups import look_up
-from tidyroll.storage import materialise
+from tidyroll.storage import materialise, temporary_scratch
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -66,18 +66,19 @@ def judge_urls(pages: DataFrame, policy: UrlPolicy, listed_hosts: DataFrame | No
     host = _lower_case(F.regexp_extract(url, _HOST_AND_PATH, 1))
     located = computed_once(pages, "page_id", host=host, path=F.regexp_extract(url, _HOST_AND_PATH, 2))
     ruled = computed_once(located, "*", fit=_longest_rule(policy.rules))
-
-    counts = {verdict: f"count_if(fit.verdict = '{verdict}')" for verdict in (ALLOW, BLOCK)}
-    hosts = materialise(summarise(ruled, ["host"], pages="count(*)", **counts), "hosts")
-    seeds = _seeds(hosts.where("host != ''"), policy.blocked_words)
-    if listed_hosts is not None:
-        seeds = seeds.unionByName(listed_hosts.select("host", "signal"))
     targets = F.explode(F.array_distinct(F.regexp_extract_all(or_empty("html"), F.lit(_LINKED_HOST))))
     links = pages.select(host.alias("host"), "html").where("host != ''").select("host", targets.alias("target"))
     links = links.withColumn("target", _lower_case(F.col("target")))
-    scores = propagate(links, seeds, policy.damping, policy.tolerance)
 
-    scored = materialise(hosts.select("host", "pages").join(scores, "host", "left").fillna(0.0), "scores")
+    with temporary_scratch(pages.sparkSession) as keep:
+        counts = {verdict: f"count_if(fit.verdict = '{verdict}')" for verdict in (ALLOW, BLOCK)}
+        hosts = materialise(summarise(ruled, ["host"], pages="count(*)", **counts), "hosts")
+        seeds = _seeds(hosts.where("host != ''"), policy.blocked_words)
+        if listed_hosts is not None:
+            seeds = seeds.unionByName(listed_hosts.select("host", "signal"))
+        scores = propagate(links, seeds, policy.damping, policy.tolerance)
+        scored = keep(hosts.select("host", "pages").join(scores, "host", "left").fillna(0.0), "scores")
+
     distrusted = (F.col(DISTRUST) >= policy.min_distrust) & (F.col(DISTRUST) > F.col(TRUST))
     verdict = F.coalesce("fit.verdict", F.when(distrusted, BLOCK).otherwise(ALLOW))
     judged = look_up(ruled, scored, ["host"], ["page_id", "path"], size="pages")
