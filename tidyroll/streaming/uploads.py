@@ -19,9 +19,9 @@ class CsvIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._records = BatchTable(spark, f"{folder}/records")
-        self._refused = BatchTable(spark, f"{folder}/refused")
-        self._counts = BatchTable(spark, f"{folder}/counts")
+        self._records = BatchTable(spark, f"{folder}/records", searched_by=["file_id"])
+        self._refused = BatchTable(spark, f"{folder}/refused", searched_by=["file_id"])
+        self._counts = BatchTable(spark, f"{folder}/counts", searched_by=["week_start"])
 
     def updates(self, csv_uploads: DataFrame) -> DataFrame:
         return open_csv_uploads(csv_uploads.dropDuplicates(["file_id"]))
