@@ -7,12 +7,19 @@ from xml.sax.saxutils import escape
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
+_STYLES = {"plain": 0, "date": 14, "custom date": 164, "custom number": 165}
+_CUSTOM_FORMATS = {164: "[$-409]d mmm yy", 165: "[Red]0 &quot;days&quot;"}
 
 
 class RawCell(str):
     """A cell given as the XML that follows its address: attributes, `>` and children."""
 
 
+def styled(number, style):
+    """A numeric cell in one of the `_STYLES`."""
+    return RawCell(f's="{list(_STYLES).index(style)}"><v>{number}</v>')
+
+
 def workbook(header, records, shared_text=False, title=("Made-up answers",)):
     """A workbook whose first sheet is stored second, after a sheet of rubbish. `None` omits a cell."""
     shared = {}
@@ -36,6 +43,9 @@ def workbook(header, records, shared_text=False, title=("Made-up answers",)):
         return f'<worksheet xmlns="{_MAIN}"><sheetData>{xml}</sheetData></worksheet>'
 
     sheets = '<sheet name="New" sheetId="2" r:id="new"/><sheet name="Old" sheetId="1" r:id="old"/>'
+    formats = "".join(f'<numFmt numFmtId="{key}" formatCode="{code}"/>' for key, code in _CUSTOM_FORMATS.items())
+    styles = "".join(f'<xf numFmtId="{key}"/>' for key in _STYLES.values())
+    looks = f"<numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs>"
     parts = {
         "_rels/.rels": _links(book=("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_OFFICE}"><sheets>{sheets}</sheets></workbook>',
@@ -43,7 +53,9 @@ def workbook(header, records, shared_text=False, title=("Made-up answers",)):
             old=("worksheet", "worksheets/sheet1.xml"),
             new=("worksheet", "/xl/worksheets/sheet2.xml"),
             text=("sharedStrings", "sharedStrings.xml"),
+            looks=("styles", "styles.xml"),
         ),
+        "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}">{looks}</styleSheet>',
         "xl/worksheets/sheet1.xml": sheet([["old"], ["rubbish"], [1]]),
         "xl/worksheets/sheet2.xml": sheet([title, header, *records]),
     }

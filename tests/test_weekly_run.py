@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support.brute_force import written_rows
 from tests.support.tables import numbered, write_tables
-from tests.support.workbooks import workbook
+from tests.support.workbooks import styled, workbook
 from tidyroll.__main__ import parse_arguments, run
 from tidyroll.datasets import DATASETS
 from tidyroll.errors import InputError, RunFailed
-from tidyroll.plans.cleaning import standardise_roster_by_guess
+from tidyroll.plans.audited import Rules
+from tidyroll.plans.cleaning import respell_dates
 from tidyroll.runs.log import LOG_NAME, step_values
 from tidyroll.runs.outputs import output_path
 from tidyroll.runs.uploads import run_upload_cleaning
@@ -177,24 +178,32 @@ def test_guessed_dates_and_declared_types(spark, tmp_path):
     enrolments = ["F0,,,,,", "F1,,,,,01/02/2025", "F2,,,,,01/15/2025", "F3,,,,,15/01/2025"]
     files = FILES | {
         "fellows.csv": "\n".join([",".join(DATASETS["fellows"].required), *enrolments]).encode(),
-        "alc.csv": b"week_number,alc_code,state,attendance,fee\n1,A,X,3,0.50\n1,A,X,3.0,.5\n1,A,X,many,\n",
-        "survey.xlsx": workbook([*DATASETS["survey"].required, "started"], [["F1", 1, None, None, 45666]]),
+        "alc.csv": b"week_number,alc_code,state,attendance,fee\n1,A,X,3,0.50\n1,A,X,3.0,5e-1\n1,A,X,4,\n",
+        "survey.xlsx": workbook([*DATASETS["survey"].required, "started"], [["F1", 1, "", "", styled(45666, "date")]]),
     }
-    types = ["alc.attendance=whole", "alc.fee=number", "survey.started=time"]
-    options = options_for(tmp_path, files, "--keep-no-email", "--guess-dates", "--types", *types)
+    typing = ["--guess-dates", "--date-cells", "--types", "attendance=whole", "fee=decimal"]
+    options = options_for(tmp_path, files, "--keep-no-email", *typing)
     assert run(spark, options) == 0
     written = outputs(options.output)
     assert [row[5] for row in written["fellows"]] == ["", "2025-01-02", "2025-01-15", ""]
-    assert written["alc"] == [("1", "A", "X", "3", "0.5"), ("1", "A", "X", "many", "")]
+    assert written["alc"] == [("1", "A", "X", "3", "0.5"), ("1", "A", "X", "4", "")]
     assert written["survey"][0][4] == "2025-01-09 00:00:00"
 
 
+def test_a_value_that_is_not_of_its_declared_type_stops_the_run_before_any_write(spark, tmp_path):
+    paths = dataset_paths(write_tables(tmp_path, employer=numbered([{"sector": "many"}])))
+    with pytest.raises(RunFailed, match="sector has a value that is not a whole number"):
+        run_weekly_cleaning(spark, paths, f"{tmp_path}/out", rules=Rules(column_types={"sector": "whole"}))
+    assert [path.name for path in Path(tmp_path, "out").glob("[!.]*")] == [LOG_NAME]
+    assert len(saved_log(tmp_path / "out")["steps"]) == 10
+
+
 def test_each_part_of_a_roster_guesses_its_own_layout(spark, tmp_path):
     dates = [("a", "13/01/2025"), ("a", "02/01/2025"), ("b", "02/01/2025"), (None, "soon"), (None, "3 Jan 2025")]
     fellows = numbered({"town": town, "enrollment_date": date} for town, date in dates)
     data_dir = write_tables(tmp_path, fellows=fellows)
-    roster = standardise_roster_by_guess(read_table(spark, data_dir, "fellows"), ["town"])
-    parsed = [row.enrollment_date and f"{row.enrollment_date:%m-%d}" for row in sorted(roster.collect())]
+    roster = respell_dates(read_table(spark, data_dir, "fellows"), ["town"])
+    parsed = [row.enrollment_date and row.enrollment_date[5:10] for row in sorted(roster.collect())]
     assert parsed == ["01-13", "01-02", "02-01", None, "01-03"]
 
 

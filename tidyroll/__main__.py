@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 
 from tidyroll.datasets import DATASETS
 from tidyroll.errors import RunFailed
+from tidyroll.functions.cells import COLUMN_TYPES
 from tidyroll.functions.dates import DEFAULT_LAYOUTS, LAYOUTS
 from tidyroll.operators.dedup import Nulls
-from tidyroll.operators.standardise import COLUMN_TYPES
 from tidyroll.plans.audited import Rules
 from tidyroll.runs.log import LOG_NAME
 from tidyroll.runs.weekly import DEFAULT_OUTPUT_DIR, run_weekly_cleaning
@@ -36,9 +36,10 @@ def parse_arguments(arguments: Sequence[str]) -> argparse.Namespace:
         nargs="+",
         type=_declaration,
         default=(),
-        metavar="DATASET.COLUMN=TYPE",
+        metavar="COLUMN=TYPE",
         help=f"further columns to read as one of: {', '.join(COLUMN_TYPES)}",
     )
+    parser.add_argument("--date-cells", action="store_true", help="write all date cells of workbooks as dates")
     parser.add_argument("--ordered", action="store_true", help="write rows in source order")
     return parser.parse_args(arguments)
 
@@ -73,23 +74,20 @@ def main() -> int:
         clear_scratch(spark)
 
 
-def _declaration(text: str) -> tuple[str, str, str]:
-    target, _, kind = text.rpartition("=")
-    dataset, _, column = target.partition(".")
-    if dataset not in DATASETS or kind not in COLUMN_TYPES:
-        raise argparse.ArgumentTypeError(f"not a dataset's column and a known type: {text}")
-    return dataset, column, kind
+def _declaration(text: str) -> tuple[str, str]:
+    column, _, kind = text.rpartition("=")
+    if not column or kind not in COLUMN_TYPES:
+        raise argparse.ArgumentTypeError(f"not a column and a known type: {text}")
+    return column, kind
 
 
 def _rules(options: argparse.Namespace) -> Rules:
-    column_types = {}
-    for dataset, column, kind in options.types:
-        column_types.setdefault(dataset, {})[column] = kind
     return Rules(
         null_emails=Nulls.DISTINCT if options.keep_no_email else Nulls.EQUAL,
         date_layouts=tuple(options.date_layouts),
         guess_dates=options.guess_dates,
-        column_types=column_types,
+        column_types=dict(options.types),
+        date_cells=options.date_cells,
     )
 
 

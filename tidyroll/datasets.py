@@ -1,12 +1,14 @@
 """The four datasets of the programme and what a file or table must hold to be one of them."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
 from tidyroll.errors import InputError
 
 # A row's place in its source: unique, sortable and never null. "First" always means lowest.
 ROW_NO = "row_no"
+# Which of a workbook row's cells were dates, as `column_name` and `moment`. Like `row_no` it is not exported.
+DATE_CELLS = "date_cells"
 
 
 @dataclass(frozen=True)
@@ -16,6 +18,9 @@ class Dataset:
     `optional` columns are usual but not needed. `whole_number` is the column that files must hold as
     a whole number, and workbooks hold the `serial_times` as spreadsheet day numbers. `reserved`
     columns are added by cleaning, so an input must not have them.
+
+    A run may add `declared` types, which an upload's values must have, and may ask for a workbook's
+    `date_cells` to be read as moments in every column that has no type.
     """
 
     name: str
@@ -25,6 +30,8 @@ class Dataset:
     whole_number: str | None = None
     serial_times: tuple[str, ...] = ()
     reserved: tuple[str, ...] = ()
+    declared: Mapping[str, str] = field(default_factory=dict, hash=False)
+    date_cells: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:

@@ -28,6 +28,10 @@ NULL_TOKENS = (
 
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(?:\.0)?\z"
 _UPLOADED_NUMBER = r"\A-?[0-9]{1,18}(?:\.0)?\z"
+DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+
+# The types that a column can be declared to have, and how their values must be written.
+COLUMN_TYPES = {"whole": _UPLOADED_NUMBER, "decimal": DECIMAL}
 
 # Spreadsheets count days from 1899-12-30. These are 0001-01-01, 1970-01-01 and 10000-01-01.
 _FIRST_SERIAL, _EPOCH_SERIAL, _END_SERIAL = -693_593, 25_569, 2_958_466
@@ -49,9 +53,9 @@ def whole_number(text: Column) -> Column:
     return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
 
 
-def is_bad_number(text: Column) -> Column:
-    """True for an upload's text that is neither missing nor a whole number of up to 18 digits; never null."""
-    return text.isNotNull() & ~(text.rlike(_UPLOADED_NUMBER) | is_null_token(text))
+def is_bad_number(text: Column, kind: str = "whole") -> Column:
+    """True for text that is neither missing nor written as its type of `COLUMN_TYPES` demands; never null."""
+    return text.isNotNull() & ~(text.rlike(COLUMN_TYPES[kind]) | is_null_token(text))
 
 
 def serial_time(text: Column) -> Column:

@@ -82,10 +82,14 @@ def week_start(column: str) -> Column:
     return F.timestamp_micros(week * WEEK_MICROS + _FIRST_WEEK_START)
 
 
+def utc_clock(time: Column) -> Column:
+    """What a clock in UTC shows at a time, as a timestamp without a zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
 def utc_text(column: str) -> Column:
     """A timestamp column as `YYYY-MM-DD HH:MM:SS` in UTC, with a fraction only if it has one."""
-    clock = f"timestampadd(MICROSECOND, unix_micros({quoted(column)}), TIMESTAMP_NTZ '1970-01-01')"
-    return F.expr(f"string({clock})")
+    return utc_clock(F.col(quoted(column))).cast("string")
 
 
 def day_text(column: str) -> Column:

@@ -1,8 +1,11 @@
 """The stored clean roster, to which delivered roster files add new fellows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import FELLOWS, ROW_NO
+from tidyroll.functions.dates import DEFAULT_LAYOUTS
 from tidyroll.operators.combine import KeyFilter, join_null_safe
 from tidyroll.plans.cleaning import clean_roster
 from tidyroll.sinks.batch_tables import BATCH, BatchTable
@@ -14,7 +17,8 @@ from tidyroll.storage import materialise, temporary_scratch
 class StoredEnrolments:
     """One row per fellow id, with the `file_id` and `record_no` that a delivered row came from."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, date_layouts: Sequence[str] = DEFAULT_LAYOUTS):
+        self._date_layouts = date_layouts
         self._table = BatchTable(spark, folder, searched_by=["fellow_id"])
 
     def start(self, roster: DataFrame) -> None:
@@ -26,7 +30,7 @@ class StoredEnrolments:
         """Add the first record of each new id in the admitted roster files. Stored rows are never rewritten."""
         records = dataset_rows(open_csv_uploads(csv_uploads), FELLOWS)
         with temporary_scratch(csv_uploads.sparkSession):
-            delivered = materialise(clean_roster(records), "enrolments")
+            delivered = materialise(clean_roster(records, self._date_layouts), "enrolments")
             known = self._table.read(among=KeyFilter(delivered.select("fellow_id")))
             new = join_null_safe(delivered, known.select("fellow_id"), ["fellow_id"], "anti")
             self._table.write(new.select(*FELLOWS.columns, f"{ROW_NO}.*"), self._table.next_batch())

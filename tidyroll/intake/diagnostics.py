@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyroll.functions.cells import NULL_TOKENS, is_bad_number, is_null_token
+from tidyroll.functions.cells import DECIMAL, NULL_TOKENS, is_bad_number, is_null_token
 from tidyroll.functions.csv_text import has_unclosed_quote, split_fields
 from tidyroll.functions.text import ascii_lower
 from tidyroll.operators.combine import summarise
@@ -16,7 +16,6 @@ from tidyroll.storage import materialise
 VALUE_TYPES = ("none", "integer", "decimal", "text")
 
 _INTEGER = r"\A-?[0-9]++\z"
-_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
 
 def bad_records(files: DataFrame) -> DataFrame:
@@ -86,4 +85,4 @@ def schema_drift(files: DataFrame) -> DataFrame:
 def _type_rank(text: Column) -> Column:
     """The place in `VALUE_TYPES` of the narrowest type that holds a field."""
     missing = text.isNull() | is_null_token(text)
-    return F.when(missing, 0).when(text.rlike(_INTEGER), 1).when(text.rlike(_DECIMAL), 2).otherwise(3)
+    return F.when(missing, 0).when(text.rlike(_INTEGER), 1).when(text.rlike(DECIMAL), 2).otherwise(3)

@@ -5,23 +5,25 @@ from pyspark.sql import DataFrame
 from tidyroll.datasets import ROW_NO
 from tidyroll.functions.text import loose_key
 from tidyroll.operators.combine import join_null_safe, summarise
+from tidyroll.operators.dedup import Nulls
 from tidyroll.operators.groups import repeated, with_group
 from tidyroll.operators.standardise import computed_once, drop_missing
 from tidyroll.plans.identities import CONTACT_COLUMNS, attach_contacts
 from tidyroll.storage import materialise
 
 
-def survivors(roster: DataFrame, responses: DataFrame, *carry: str) -> DataFrame:
+def survivors(roster: DataFrame, responses: DataFrame, *carry: str, null_emails: Nulls = Nulls.DISTINCT) -> DataFrame:
     """Each clean roster row with the survivor it ends at, and `via`, the moves that led there.
 
     A row moves to the first holder of its email, and from there to the first holder of that row's
-    phone. A null email or phone links nobody.
+    phone. A null phone links nobody, and neither does a null email unless `null_emails` are equal.
     """
     enrolled = attach_contacts(roster, responses).select(ROW_NO, "fellow_id", *carry, *CONTACT_COLUMNS)
     by_email = with_group(materialise(enrolled, "contacts"), ["email"], carry=["fellow_id", "phone_std"])
+    stays = "email IS NULL" if Nulls(null_emails) is Nulls.DISTINCT else "false"
     moved = by_email.selectExpr(
         f"struct({', '.join([ROW_NO, 'fellow_id', *carry])}) AS own",
-        f"if(email IS NULL, struct({ROW_NO}, fellow_id, phone_std), first) AS stand_in",
+        f"if({stays}, struct({ROW_NO}, fellow_id, phone_std), first) AS stand_in",
     )
     # Rows now rank by their stand-in. Their own number keeps the place unique, and so the salts spread.
     place = "struct(stand_in.row_no, own.row_no AS own_row_no) AS place"

@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyroll.matching import clusters, crosswalk
+from tidyroll.matching import clusters, crosswalk, reviews
 from tidyroll.matching.comparison import build_profiles
 from tidyroll.matching.linkage import link_people
 from tidyroll.matching.near_duplicates import similar_names
@@ -55,3 +55,13 @@ def learned_duplicate_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
 def probabilistic_roster_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole roster grouped into people, by weights for each kind of agreement learned without labels."""
     return link_people(build_profiles(*roster_and_responses(spark, data_dir)))
+
+
+def apply_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster's people after the clerks' verdicts: wrong removals undone, missed duplicates merged."""
+    return reviews.corrected_people(*roster_and_responses(spark, data_dir), read_table(spark, data_dir, "pair_reviews"))
+
+
+def dedup_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each way of finding duplicates merges strangers or misses a duplicate, by the clerks' verdicts."""
+    return reviews.rule_accuracy(*roster_and_responses(spark, data_dir), read_table(spark, data_dir, "pair_reviews"))

@@ -5,13 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyroll.errors import InputError
-from tidyroll.functions.cells import serial_time, whole_number
-from tidyroll.functions.dates import utc_text
-from tidyroll.functions.names import helper_name, quoted
-
-# How the text of a column is read if the column is declared to have one of these types.
-COLUMN_TYPES = {"whole": whole_number, "number": lambda text: text.try_cast("double"), "time": serial_time}
+from tidyroll.functions.cells import is_bad_number, null_if_token, whole_number
+from tidyroll.functions.names import quoted
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -24,19 +19,17 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Give each value of some columns the one spelling of its type, so that `3` and `3.0` are equal.
+    """Read the text columns that `types` declares `whole` or `decimal` as such, so that `3` and `3.0` are equal.
 
-    `types` maps columns to keys of `COLUMN_TYPES`; a `time` is a spreadsheet day number. Text that
-    is not of the type stays as it is, and so do columns that are not text.
+    A value that is not of its type fails the job. Declared columns that are absent or not text are left alone.
     """
-    if absent := sorted(set(types).difference(rows.columns)):
-        raise InputError(f"types are declared for columns that do not exist: {', '.join(absent)}")
-    value = helper_name("value", rows.columns)
+    typed = {}
     for name in [name for name, stored_as in rows.dtypes if name in types and stored_as == "string"]:
         text, kind = F.col(quoted(name)), types[name]
-        spelling = utc_text(value) if kind == "time" else F.col(value).cast("string")
-        rows = rows.withColumn(value, COLUMN_TYPES[kind](text)).withColumn(name, F.coalesce(spelling, text)).drop(value)
-    return rows
+        value = whole_number(text) if kind == "whole" else null_if_token(text).cast("double")
+        refusal = F.raise_error(f"{name} has a value that is not a {kind} number")
+        typed[name] = F.when(is_bad_number(text, kind), refusal).otherwise(value)
+    return rows.withColumns(typed)
 
 
 def fill_missing(rows: DataFrame, column: str, value: str) -> DataFrame:

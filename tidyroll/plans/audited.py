@@ -5,22 +5,24 @@ at its own stage on the way.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tidyroll.datasets import DATASETS, Dataset
 from tidyroll.functions.dates import DEFAULT_LAYOUTS
 from tidyroll.operators.dedup import Nulls
 from tidyroll.operators.standardise import with_types
 from tidyroll.operators.tallies import fold_copies, fold_into_first, tally, tally_columns, without_tallies
 from tidyroll.plans.cleaning import (
+    GUESSED_LAYOUT,
     RESPONSE_KEY,
     SENTINEL_WEEK,
+    respell_dates,
     standardise_engagements,
     standardise_responses,
     standardise_roster,
-    standardise_roster_by_guess,
     standardise_weekly_log,
 )
 from tidyroll.plans.identities import attach_contacts
@@ -32,15 +34,21 @@ class Rules:
 
     `null_emails` says whether fellows without an email are one person, and `date_layouts` how
     enrolment dates may be written; with `guess_dates` the first date decides that instead. Each
-    value of the `within` columns is cleaned on its own. `column_types` declares, by dataset, further
-    columns' types for `with_types`, which applies before rows are compared.
+    value of the `within` columns is cleaned on its own. `column_types` declares further columns
+    `whole` or `decimal` in every dataset, and `date_cells` reads the date cells of workbooks as
+    moments. Values are typed before rows are compared.
     """
 
     null_emails: Nulls = Nulls.EQUAL
     date_layouts: tuple[str, ...] = DEFAULT_LAYOUTS
     within: tuple[str, ...] = ()
     guess_dates: bool = False
-    column_types: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    column_types: Mapping[str, str] = field(default_factory=dict)
+    date_cells: bool = False
+
+    def dataset(self, name: str) -> Dataset:
+        """The dataset of this name as these rules want it read."""
+        return replace(DATASETS[name], declared=self.column_types, date_cells=self.date_cells)
 
 
 DEFAULT_RULES = Rules()
@@ -61,12 +69,11 @@ class Audited:
 
 def audit_roster(fellows: DataFrame, rules: Rules = DEFAULT_RULES) -> Audited:
     """`clean_roster`, counting copies, filled codes, null dates and repeated ids."""
-    distinct = fold_copies(tally(fellows, fellows_raw_rows="1"), "fellows_duplicate_rows")
-    counted = tally(distinct, fellows_codes_filled="alc_code IS NULL")
+    layouts = rules.date_layouts
     if rules.guess_dates:
-        standard = standardise_roster_by_guess(counted, rules.within)
-    else:
-        standard = standardise_roster(counted, rules.date_layouts)
+        fellows, layouts = respell_dates(fellows, rules.within), [GUESSED_LAYOUT]
+    distinct = fold_copies(tally(fellows, fellows_raw_rows="1"), "fellows_duplicate_rows")
+    standard = standardise_roster(tally(distinct, fellows_codes_filled="alc_code IS NULL"), layouts)
     dated = tally(standard, fellows_dates_unparsed="enrollment_date IS NULL")
     first = fold_into_first(dated, [*rules.within, "fellow_id"], "fellows_duplicate_keys")
     return Audited(tally(first, fellows_clean_rows="1"))
@@ -112,7 +119,7 @@ def audit_dataset(name: str, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Au
         "survey": partial(audit_responses, rules=rules),
         "employer": audit_engagements,
     }
-    return audits[name](with_types(raw, rules.column_types.get(name, {})))
+    return audits[name](with_types(raw, rules.column_types))
 
 
 def audit_identities(roster: Audited, responses: DataFrame, rules: Rules = DEFAULT_RULES) -> Audited:

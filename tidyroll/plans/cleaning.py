@@ -25,25 +25,30 @@ SENTINEL_WEEK = 99
 COHORT_WEEKS = 12
 
 RESPONSE_KEY = ("fellow_id", "week")
+GUESSED_LAYOUT = "iso_time"
 
 
 def standardise_roster(fellows: DataFrame, date_layouts: Sequence[str] = DEFAULT_LAYOUTS) -> DataFrame:
     """Tidy state names, fill centre codes and parse enrolment dates; a bad date becomes null."""
-    return _tidy_roster(fellows).withColumn("enrollment_date", parse_date("enrollment_date", date_layouts))
+    filled = fill_missing(fellows, "alc_code", UNKNOWN_CENTRE)
+    enrolled = parse_date("enrollment_date", date_layouts)
+    return filled.withColumns({"state": title_case("state"), "enrollment_date": enrolled})
 
 
-def standardise_roster_by_guess(fellows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """`standardise_roster` in the layout of the first date, for each value of the `within` columns on its own.
+def respell_dates(fellows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Rewrite enrolment dates in `GUESSED_LAYOUT`, reading them in the layout of the first.
 
-    A first date that could be either is read month first. If it fits no layout, each date is read alone.
+    Each uploaded file, and each value of the `within` columns, has its own first date. One that could
+    be either is read month first. If it fits no layout, each date is read on its own.
     """
-    whole, guess = helper_name("whole", fellows.columns), helper_name("guess", fellows.columns)
-    grouped = fellows.withColumn(whole, F.xxhash64(F.lit(0), *within))
+    part, guess = helper_name("part", fellows.columns), helper_name("guess", fellows.columns)
+    files = [f"{ROW_NO}.file_id"] if dict(fellows.dtypes)[ROW_NO].startswith("struct<file_id:") else []
+    grouped = fellows.withColumn(part, F.struct(F.lit(0), *within, *files))
     first_date = F.expr(f"min_by(enrollment_date, {ROW_NO}) FILTER (WHERE enrollment_date IS NOT NULL)")
-    guesses = grouped.groupBy(whole, *within).agg(first_date.alias(guess)).withColumn(guess, layout_of(guess))
-    guessed = look_up(grouped, materialise(guesses, "layouts"), [whole, *within], [ROW_NO])
-    enrolled = parse_guessed("enrollment_date", F.col(guess))
-    return _tidy_roster(guessed).withColumn("enrollment_date", enrolled).drop(whole, guess)
+    guesses = grouped.groupBy(part).agg(first_date.alias(guess)).withColumn(guess, layout_of(guess))
+    guessed = look_up(grouped, materialise(guesses, "layouts"), [part], [ROW_NO])
+    enrolled = parse_guessed("enrollment_date", F.col(guess)).cast("string")
+    return guessed.withColumn("enrollment_date", enrolled).drop(part, guess)
 
 
 def standardise_weekly_log(alc: DataFrame) -> DataFrame:
@@ -80,7 +85,3 @@ def clean_responses(survey: DataFrame) -> DataFrame:
 def clean_engagements(employer: DataFrame) -> DataFrame:
     """The first of each set of equal engagements, standardised."""
     return standardise_engagements(drop_copies(employer))
-
-
-def _tidy_roster(fellows: DataFrame) -> DataFrame:
-    return fill_missing(fellows, "alc_code", UNKNOWN_CENTRE).withColumn("state", title_case("state"))

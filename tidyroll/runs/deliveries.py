@@ -34,13 +34,13 @@ def run_deliveries(
     inputs = {"csv_files": csv_uploads, "workbook_files": workbook_uploads}
     log = RunLog(inputs, output_dir)
     with temporary_scratch(spark) as keep:
-        files = stage_uploads(*load_uploads(spark, inputs))
+        files = stage_uploads(*load_uploads(spark, inputs), rules)
         deliveries = materialise(_judge_deliveries(files), "deliveries")
         for name in DATASETS:
             log.finished(raw_step(name))
 
         chosen = deliveries.where("status = 'SUCCESS'").selectExpr("inline(files)")
-        raw = upload_datasets(files.join(chosen, ["dataset", "file_id"], "semi"), carry=["delivery_id"])
+        raw = upload_datasets(files.join(chosen, ["dataset", "file_id"], "semi"), rules, carry=["delivery_id"])
         outputs = stage_outputs(spark, raw, replace(rules, within=("delivery_id", *rules.within)), log)
         publish(outputs, output_dir)
 

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from tidyroll.datasets import DATASETS, FELLOWS, ROW_NO
 from tidyroll.operators.combine import stack
 from tidyroll.plans import cleaning
+from tidyroll.plans.audited import Rules
 from tidyroll.plans.identities import CONTACT_COLUMNS
+from tidyroll.runs.backfill import backfill_weekly_runs
 from tidyroll.runs.deliveries import run_deliveries
 from tidyroll.runs.log import leaves, read_log, run_history, step_values
 from tidyroll.runs.outputs import output_path
+from tidyroll.runs.typed_cells import typed_cells
 from tidyroll.runs.uploads import run_upload_cleaning
 from tidyroll.runs.weekly import run_dataset_cleaning, run_identity_resolution, run_weekly_cleaning
 from tidyroll.session import summary_frame
@@ -21,6 +24,12 @@ from tidyroll.storage import scratch_folder
 # The parts of a run log that differ between two runs over the same rows.
 _VARYING_KEYS = frozenset({"ts", "run_timestamp", "inputs", "output_dir", "processing_time_seconds"})
 
+# The columns in which the programme's files hold counts and amounts.
+_WHOLE_NUMBERS = ("cohort_number", "week_number", "week", "attendance", "openings", "rating", "batch.no")
+TYPED_RULES = Rules(
+    guess_dates=True, date_cells=True, column_types=dict.fromkeys(_WHOLE_NUMBERS, "whole") | {"stipend": "decimal"}
+)
+
 
 def clean_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the roster: one row per fellow id, tidy states, filled centre codes and parsed dates."""
@@ -89,6 +98,16 @@ def cleaning_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.select(f"{ROW_NO}.*", *FELLOWS.columns, *CONTACT_COLUMNS)
 
 
+def typed_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on the uploads with numbers and dates typed, and list the typed cells of its outputs."""
+    return run_upload_cleaning(spark, *_upload_paths(data_dir), scratch_folder(spark, "run"), TYPED_RULES, typed_cells)
+
+
+def weekly_run_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return what each Monday's run over the uploads would have read, published and changed."""
+    return backfill_weekly_runs(spark, *_upload_paths(data_dir), scratch_folder(spark, "history"))
+
+
 def delivery_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job for each delivery, and report its counts or why it failed."""
     results = run_deliveries(spark, *_upload_paths(data_dir), scratch_folder(spark, "run"))

@@ -8,11 +8,11 @@ from tidyroll.datasets import DATASETS, FELLOWS, ROW_NO, SURVEY
 from tidyroll.errors import InputError
 from tidyroll.plans.audited import DEFAULT_RULES, Rules
 from tidyroll.runs.log import RunLog, logged_run, raw_step
-from tidyroll.runs.outputs import Writer, publish, stage_outputs
+from tidyroll.runs.outputs import Stager, Writer, publish, stage_outputs
 from tidyroll.session import side_by_side
 from tidyroll.sinks.csv_outputs import write_csv
 from tidyroll.sources.inputs import load_dataset
-from tidyroll.storage import temporary_scratch
+from tidyroll.storage import materialise, temporary_scratch
 
 DEFAULT_OUTPUT_DIR = "./cleaned"
 
@@ -23,6 +23,7 @@ def run_weekly_cleaning(
     output_dir: str = DEFAULT_OUTPUT_DIR,
     *,
     rules: Rules = DEFAULT_RULES,
+    stage: Stager = materialise,
     write: Writer = write_csv,
 ) -> dict:
     """Check, clean and write the four datasets, and return the record saved as the run log.
@@ -34,7 +35,7 @@ def run_weekly_cleaning(
     with logged_run(spark, inputs, output_dir) as log, temporary_scratch(spark):
         if set(inputs) != set(DATASETS):
             raise InputError(f"a run needs exactly these inputs: {', '.join(DATASETS)}")
-        publish(stage_outputs(spark, _load(spark, log), rules, log), output_dir, write)
+        publish(stage_outputs(spark, _load(spark, log, rules), rules, log, stage), output_dir, write)
     return log.record
 
 
@@ -46,7 +47,7 @@ def run_dataset_cleaning(
     The clean roster is not written: it has one row per id, and the roster's output one per person.
     """
     with logged_run(spark, {dataset: path}, output_dir) as log:
-        outputs = stage_outputs(spark, _load(spark, log), rules, log)
+        outputs = stage_outputs(spark, _load(spark, log, rules), rules, log)
         if dataset != FELLOWS.name:
             publish(outputs, output_dir)
     return outputs[dataset].rows
@@ -57,21 +58,20 @@ def run_identity_resolution(
 ) -> DataFrame:
     """Produce, write and log just the final roster, and return it."""
     with logged_run(spark, {"fellows": fellows_path, "survey": survey_path}, output_dir) as log:
-        raw = _load(spark, log)
-        needed = {ROW_NO, *SURVEY.required, *rules.within, *rules.column_types.get(SURVEY.name, ())}
-        raw["survey"] = raw["survey"].drop(*set(raw["survey"].columns) - needed)
+        raw = _load(spark, log, rules)
+        raw["survey"] = raw["survey"].select(ROW_NO, *rules.within, *SURVEY.required)
         roster = stage_outputs(spark, raw, rules, log)["fellows"]
         publish({"fellows": roster}, output_dir)
     return roster.rows
 
 
-def _load(spark: SparkSession, log: RunLog) -> dict[str, DataFrame]:
+def _load(spark: SparkSession, log: RunLog, rules: Rules) -> dict[str, DataFrame]:
     """Load the run's inputs side by side, and log them in order up to the first that is refused."""
     paths = log.record["inputs"]
     raw = dict.fromkeys(name for name in DATASETS if name in paths)
 
     def load(name: str) -> tuple[str, int]:
-        raw[name], size = load_dataset(spark, DATASETS[name], paths[name])
+        raw[name], size = load_dataset(spark, rules.dataset(name), paths[name])
         log.finished(raw_step(name))
         return name, size
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidyroll.datasets import ROW_NO, Dataset
 from tidyroll.errors import InputError
-from tidyroll.operators.standardise import with_types
+from tidyroll.functions.cells import serial_time
+from tidyroll.functions.dates import utc_clock
 from tidyroll.sources.csv_files import Loaded, read_csv_dataset
 from tidyroll.sources.records import dataset_rows, header_names
 from tidyroll.sources.source_order import in_source_order
@@ -49,4 +50,6 @@ def _read_workbooks(spark: SparkSession, path: str, dataset: Dataset) -> Loaded:
         raise InputError(f"{dataset.name} input is empty: {path}")
 
     rows = dataset_rows(files, untyped, names)
-    return Loaded(with_types(rows, {name: "time" for name in dataset.serial_times if name in rows.columns}), size)
+    times = set(dataset.serial_times).intersection(rows.columns)
+    spelt = {name: F.coalesce(utc_clock(serial_time(F.col(name))).cast("string"), name) for name in times}
+    return Loaded(rows.withColumns(spelt), size)

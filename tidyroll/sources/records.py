@@ -2,21 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyroll.datasets import DATASETS, ROW_NO, Dataset
+from tidyroll.datasets import DATASETS, DATE_CELLS, ROW_NO, Dataset
 from tidyroll.functions.cells import null_if_token, serial_time, whole_number
 from tidyroll.functions.csv_text import split_fields
+from tidyroll.functions.dates import utc_clock
 from tidyroll.functions.names import distinct_names, quoted
 from tidyroll.operators.combine import summarise
+from tidyroll.operators.standardise import computed_once
 from tidyroll.sources.uploads import admitted
+from tidyroll.sources.xlsx import DATE_MARK
 
 # Files are dealt out to tasks in parts of this many lines, so that a huge one is no straggler.
 PART_LINES = 2_000
 
 # Names that jobs give to columns of their own; a file's column of such a name is numbered.
-_OWN_NAMES = (ROW_NO, "file_id", "record_no", "delivery_id", "phone_std")
+_OWN_NAMES = (ROW_NO, DATE_CELLS, "file_id", "record_no", "delivery_id", "run_at", "phone_std")
 
 # A header's names with their positions from 0. Of repeated names the first counts.
 _COLUMNS = """transform(array_distinct(header),
@@ -79,6 +82,9 @@ def dataset_rows(
     values = [f"get(fields, positions[{at}]) AS {quoted(label)}" for at, label in enumerate(_labels(names, dataset))]
     positions = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
     records = _records(admitted(files, dataset).withColumn("positions", positions), "positions", *carry)
+    if dataset.date_cells:
+        records = _with_date_cells(records, names)
+        values.append(DATE_CELLS)
     table = records.selectExpr(*carry, f"struct(file_id, record_no) AS {ROW_NO}", *values)
     parsers = {dataset.whole_number: whole_number, **dict.fromkeys(dataset.serial_times, serial_time)}
     return table.withColumns({name: parse(F.col(name)) for name, parse in parsers.items() if name in names})
@@ -89,6 +95,24 @@ def _records(files: DataFrame, *carry: str) -> DataFrame:
     return data.withColumn("fields", F.transform(split_fields(F.col("line")), null_if_token))
 
 
+def _with_date_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Spell out the fields that are marked as dates, and list them. A day outside the calendar stays a number."""
+
+    def moment(text: Column) -> Column:
+        return F.when(text.startswith(DATE_MARK), utc_clock(serial_time(F.substr(text, F.lit(2)))))
+
+    def cell(name: Column, position: Column) -> Column:
+        return F.struct(name.alias("column_name"), F.get("moments", position).alias("moment"))
+
+    spelt = F.zip_with("moments", "fields", lambda time, text: F.ifnull(time.cast("string"), text))
+    return computed_once(records, "moments", F.transform("fields", moment)).withColumns(
+        {
+            "fields": F.transform(spelt, lambda text: F.replace(text, F.lit(DATE_MARK))),
+            DATE_CELLS: F.filter(F.zip_with(F.lit(names), "positions", cell), lambda one: one.moment.isNotNull()),
+        }
+    )
+
+
 def _labels(names: Sequence[str], dataset: Dataset) -> list[str]:
     unknown = [name for name in names if name not in dataset.columns]
     taken = (*_OWN_NAMES, *dataset.reserved, *set(names).difference(unknown))

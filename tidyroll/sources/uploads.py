@@ -30,20 +30,22 @@ from tidyroll.sources.xlsx import unpack_workbooks
 CSV_DATASETS = (FELLOWS, ALC, EMPLOYER)
 
 
-def open_csv_uploads(uploads: DataFrame) -> DataFrame:
+def open_csv_uploads(uploads: DataFrame, datasets: Sequence[Dataset] = CSV_DATASETS) -> DataFrame:
     """Cut each CSV upload into lines, and judge it as the dataset that its `dataset` column names."""
     files = _with_header(computed_once(uploads, "lines", split_records(F.col("content"))))
     unclosed = has_unclosed_quote(F.try_element_at("lines", F.lit(-1)))
     too_long = F.exists("lines", lambda line: field_at(line, F.size("header")).isNotNull())
     checked = files.withColumns({"lost": F.isnull("content"), "malformed": unclosed | too_long})
-    return _judge(checked.drop("content"), CSV_DATASETS)
+    return _judge(checked.drop("content"), datasets)
 
 
 def open_workbook_uploads(uploads: DataFrame, dataset: Dataset = SURVEY, header_row: int = 2) -> DataFrame:
     """Unpack the first sheet of each workbook, below its title row, and judge it as `dataset`."""
     marked = spread(uploads, "file_id").selectExpr("*", f"'{dataset.name}' AS dataset", "content IS NULL AS lost")
     schema = StructType([*marked.drop("content").schema, *StructType.fromDDL("lines array<string>")])
-    files = marked.mapInArrow(partial(unpack_workbooks, header_row=header_row, numeric=dataset.serial_times), schema)
+    undated = {dataset.whole_number, *dataset.serial_times, *dataset.declared} if dataset.date_cells else None
+    unpack = partial(unpack_workbooks, header_row=header_row, numeric=dataset.serial_times, undated=undated)
+    files = marked.mapInArrow(unpack, schema)
     return _judge(_with_header(files).withColumn("malformed", F.isnull("lines")), [dataset])
 
 
@@ -79,9 +81,12 @@ def _judge(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
              WHEN size({absent}) > 0 THEN 'missing_columns'
              WHEN arrays_overlap(header, {reserved}) THEN 'reserved_column'
         END""")
-    position = whole_number_position(datasets)
-    numbers = F.transform(F.expr("slice(lines, 2, size(lines))"), lambda line: field_at(line, position))
-    verdict = F.coalesce(fault, F.when(F.exists(numbers, is_bad_number), "bad_number"), F.lit("ok"))
+    bad_number = F.when(_has_bad_number(whole_number_position(datasets), "whole"), "bad_number")
+    for name, kind in dict.fromkeys(declaration for dataset in datasets for declaration in dataset.declared.items()):
+        applies = F.col("dataset").isin([dataset.name for dataset in datasets if dataset.declared.get(name) == kind])
+        is_bad = F.array_contains("header", name) & _has_bad_number(F.array_position("header", name) - 1, kind)
+        bad_number = bad_number.when(applies & is_bad, f"bad_number in {name}")
+    verdict = F.coalesce(fault, bad_number, F.lit("ok"))
     return computed_once(files, "verdict", verdict).selectExpr(
         "* EXCEPT (lost, malformed)",
         f"if(verdict = 'missing_columns', array_join({absent}, ','), NULL) AS missing",
@@ -89,6 +94,11 @@ def _judge(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     )
 
 
+def _has_bad_number(position: Column, kind: str) -> Column:
+    values = F.transform(F.expr("slice(lines, 2, size(lines))"), lambda line: field_at(line, position))
+    return F.exists(values, lambda text: is_bad_number(text, kind))
+
+
 def _per_dataset(datasets: Sequence[Dataset], names: Callable[[Dataset], Iterable[str]]) -> str:
     """SQL for the array of column names that `names` gives for a row's dataset; empty for others."""
     cases = (f"WHEN '{dataset.name}' THEN array({', '.join(map(repr, names(dataset)))})" for dataset in datasets)

@@ -16,6 +16,12 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark import cloudpickle
 
+# Put before the day number of a date cell. XML forbids this character, so no text can start with it.
+DATE_MARK = "\uffff"
+
+# The built-in number formats that show a date or time, and what a custom format shows literally.
+_DATE_FORMAT_IDS = frozenset(map(str, [*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)]))
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _SHEET_ROWS, _SHEET_COLUMNS = 1_048_576, 16_384
 _LINES_PER_BATCH = 20_000
 _NEEDS_QUOTES = re.compile('[,"\r\n]')
@@ -24,14 +30,12 @@ _NEEDS_QUOTES = re.compile('[,"\r\n]')
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def unpack_workbooks(
-    batches: Iterator[pa.RecordBatch], header_row: int, numeric: Collection[str]
-) -> Iterator[pa.RecordBatch]:
+def unpack_workbooks(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
     """Replace each row's `content` with its `sheet_lines`, holding only a few unpacked files at a time."""
     for batch in batches:
         sheets, held = [], 0
         for end, content in enumerate(batch.column("content"), start=1):
-            sheets.append(sheet_lines(content.as_py() or b"", header_row, numeric))
+            sheets.append(sheet_lines(content.as_py() or b"", **options))
             held += len(sheets[-1] or ())
             if held >= _LINES_PER_BATCH or end == batch.num_rows:
                 files = batch.drop_columns("content").slice(end - len(sheets), len(sheets))
@@ -39,15 +43,18 @@ def unpack_workbooks(
                 sheets, held = [], 0
 
 
-def sheet_lines(content: bytes, header_row: int, numeric: Collection[str] = ()) -> list[str] | None:
+def sheet_lines(
+    content: bytes, header_row: int, numeric: Collection[str] = (), undated: Collection[str] | None = None
+) -> list[str] | None:
     """The first sheet from its header on, as a CSV line per row; empty without a header, `None` if unreadable.
 
     It runs to the last row with a value or an error. Errors are left empty, and so are cells that
-    are not numbers under the `numeric` header names.
+    are not numbers under the `numeric` header names. If `undated` is given, numbers formatted as
+    dates get `DATE_MARK` under all other names.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return _lines(_first_sheet_rows(archive), header_row, numeric)
+            return _lines(_first_sheet_rows(archive, undated is not None), header_row, numeric, undated or ())
     except MemoryError:
         raise
     except Exception:
@@ -55,14 +62,20 @@ def sheet_lines(content: bytes, header_row: int, numeric: Collection[str] = ())
         return None
 
 
-def _lines(rows: Iterator[tuple[int, dict]], header_row: int, numeric: Collection[str]) -> list[str]:
+def _lines(
+    rows: Iterator[tuple[int, dict]], header_row: int, numeric: Collection[str], undated: Collection[str]
+) -> list[str]:
     names, lines, width = {}, {}, 0
     for number, cells in rows:
         if number < header_row:
             continue
         if number == header_row:
-            names = {at: text for at, (text, _) in cells.items() if text}
-        texts = {at: text for at, (text, is_number) in cells.items() if is_number or names.get(at) not in numeric}
+            names = {at: text for at, (text, *_) in cells.items() if text}
+        texts = {
+            at: DATE_MARK + text if is_date and names.get(at) not in undated else text
+            for at, (text, is_number, is_date) in cells.items()
+            if is_number or names.get(at) not in numeric
+        }
         lines[number] = _csv_line(texts.get(at) or "" for at in range(max(cells) + 1))
         width = max(width, max(cells) + 1)
     if not names:
@@ -75,8 +88,8 @@ def _csv_line(texts: Iterator[str]) -> str:
     return ",".join('"' + text.replace('"', '""') + '"' if _NEEDS_QUOTES.search(text) else text for text in texts)
 
 
-def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict]]:
-    """Each row that holds something: its number, and `(text, is_number)` by column index."""
+def _first_sheet_rows(archive: zipfile.ZipFile, find_dates: bool) -> Iterator[tuple[int, dict]]:
+    """Each row that holds something: its number, and `(text, is_number, is_date)` by column index."""
     book_path = _related_parts(archive, "")["officeDocument"]
     parts = _related_parts(archive, book_path)
     sheet = ElementTree.fromstring(archive.read(book_path)).find("{*}sheets/{*}sheet")
@@ -84,6 +97,9 @@ def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict]]:
     shared = []
     if "sharedStrings" in parts and parts["sharedStrings"] in archive.namelist():
         shared = [_rich_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+    date_styles = set()
+    if find_dates and parts.get("styles") in archive.namelist():
+        date_styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"])))
 
     number = 0
     for row in _elements(archive, parts[sheet_id], "row"):
@@ -96,11 +112,21 @@ def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict]]:
                 raise ValueError(f"cell {address} of row {number} lies outside the sheet")
             text = _cell_text(cell, kind, namespace, shared)
             if text != "":
-                cells[at] = (text, kind == "n")
+                cells[at] = (text, kind == "n", kind == "n" and cell.get("s", "0") in date_styles)
         if cells:
             yield number, cells
 
 
+def _date_styles(styles: ElementTree.Element) -> set[str]:
+    """The numbers of the cell styles that show a date or time."""
+    is_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
+    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+        shown = _FORMAT_LITERALS.sub("", custom.get("formatCode", "")).lower()
+        is_date[custom.get("numFmtId")] = any(unit in shown for unit in "ymdhs")
+    formats = (style.get("numFmtId") for style in styles.iterfind("{*}cellXfs/{*}xf"))
+    return {str(at) for at, number_format in enumerate(formats) if is_date.get(number_format)}
+
+
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The paths that a part points to, by relationship id and by relationship type."""
     folder, name = posixpath.split(part)

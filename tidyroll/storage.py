@@ -1,5 +1,7 @@
 """Scratch space and small files, on any file system that the cluster can reach."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -22,7 +24,9 @@ def _scratch_root(spark: SparkSession) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidyroll-"))
+        own = tempfile.mkdtemp(prefix="tidyroll-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/{_scratch_name.get()}"
 
