@@ -105,17 +105,19 @@ def test_the_filter_keeps_one_whole_row_of_each_class(spark):
 def test_near_copies_and_texts_that_quote_one_passage_cost_a_few_comparisons_each(spark, monkeypatch):
     compared, verify = [], text_duplicates._verified
 
-    def noting(pairs, *rest):
-        compared.append(pairs)
-        return verify(pairs, *rest)
+    def noting(probes, *rest):
+        compared.append(probes.distinct().count())
+        return verify(probes, *rest)
 
     monkeypatch.setattr(text_duplicates, "_verified", noting)
     rng = random.Random(4)
     text, passage = prose(rng, 200), prose(rng, 100)
     texts = [edited(rng, text, 1) for _ in range(2_000)] + [f"{passage} {prose(rng, 18)}" for _ in range(1_000)]
+    # Each of these comes close to all the near copies and matches none.
+    texts += [f"{text} {prose(rng, 55)}" for _ in range(50)]
     classes = near_duplicate_classes(frame(spark, list(enumerate(texts))))
-    assert {row.class_id for row in classes.collect()} == {0, *range(2_000, 3_000)}
-    assert sum(pairs.distinct().count() for pairs in compared) < 5 * len(texts)
+    assert {row.class_id for row in classes.collect()} == {0, *range(2_000, len(texts))}
+    assert sum(compared) < 5 * len(texts)
 
 
 def test_no_rows_give_no_rows(spark):

@@ -23,13 +23,17 @@ def block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks).cast("int")
 
 
+def block_range(blocks: Column, first: Column | int = 0) -> Column:
+    """The numbers of so many blocks."""
+    return F.sequence(F.lit(first), first + blocks - 1)
+
+
 def in_tiles(members: DataFrame, block: Column, partners: Column, *carried: str) -> DataFrame:
-    """Copy each row to the tiles that pair its `block` with the first `partners` blocks of its `bucket`.
+    """Copy each row to the tiles that pair its `block` with each of the `partners` blocks of its `bucket`.
 
     Returns `TILE`, `block` and the `carried` columns, with each tile's rows together in block order.
     """
-    partner = F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
-    copies = members.select("bucket", block.alias("block"), partner, *carried)
+    copies = members.select("bucket", block.alias("block"), F.explode(partners).alias("partner"), *carried)
     tiles = copies.selectExpr(
         "bucket", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block", "block", *carried
     )

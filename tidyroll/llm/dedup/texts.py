@@ -5,19 +5,20 @@ Buckets are settled in two steps, so that a huge group of near copies costs abou
 per member and yet no link is lost:
 
 1. Each member is verified against its bucket's most central member.
-2. Members whom that left in different classes have their sketches compared in bounded tiles, and
-   the plausible pairs among them are verified too.
+2. Members whom that left in different classes have their sketches compared. One that comes close
+   to any member of another class is verified against that whole class.
 
-Texts that only quote one passage would make most of those pairs. They are ruled out exactly: if
-no more than the shares a and b of two texts' weight lie in shingles that occur in any other class,
-their similarity is at most 1 / (1 / a + 1 / b - 1).
+Both comparisons run in bounded tiles, which report classes and never pairs. Texts that only quote
+one passage would still come close to many classes, and are ruled out exactly: if no more than the
+shares a and b of two texts' weight lie in shingles that occur in any other class, their similarity
+is at most 1 / (1 / a + 1 / b - 1).
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,17 @@ from tidyroll.functions.names import helper_name, quoted
 from tidyroll.llm.common.arrays import owners
 from tidyroll.llm.common.batches import small_batches, whole_groups
 from tidyroll.llm.common.columns import digest, or_empty
-from tidyroll.llm.common.tiles import TILE, block_among, block_count, in_tiles
+from tidyroll.llm.common.tiles import TILE, block_among, block_count, block_range, in_tiles
 from tidyroll.llm.dedup.classes import class_labels, labelled
 from tidyroll.llm.dedup.probminhash import probability_jaccard, sketches, weighted_shingles
-from tidyroll.operators.combine import summarise
+from tidyroll.operators.combine import stack, summarise
 from tidyroll.operators.lookups import look_up, salt_count
-from tidyroll.storage import materialise
+from tidyroll.storage import materialise, temporary_scratch
 
 # A pair is verified unless its sketches agree this many standard deviations less than the threshold implies.
 _SKETCH_DEVIATIONS = 4
 _ROUNDING = 1e-9
+_PROBES = "node bigint, label bigint"
 # Hot buckets and shingles are looked for in this share of the nodes. That affects the tasks' sizes and no result.
 _SAMPLED_NODES = 0.05
 
@@ -78,7 +80,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: TextSimilarity = TextSim
     last, and a class of null ids has a null `class_id`. Of repeated rows only one is kept, and equal
     ids are ranked by a digest of the text. Other columns are ignored, and no rows give no rows.
     """
-    return _classified(docs, similarity).drop("digest")
+    with temporary_scratch(docs.sparkSession) as keep:
+        return keep(_classified(docs, similarity).drop("digest"), "classes")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: TextSimilarity = TextSimilarity()) -> DataFrame:
@@ -87,7 +90,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: TextSimilarity = TextSimil
     Of rows equal in both `doc_id` and `text`, any one stays.
     """
     key, id_bytes = helper_name("row", docs.columns), or_empty("doc_id").cast("binary")
-    kept = _classified(docs, similarity).where("kept").select(F.concat("digest", id_bytes).alias(key))
+    with temporary_scratch(docs.sparkSession) as keep:
+        kept = keep(_classified(docs, similarity).where("kept").select(F.concat("digest", id_bytes).alias(key)), "kept")
     # Equal rows are reduced before the texts' shuffle, on whose key the join then rides.
     keyed = docs.withColumn(key, F.concat(digest(or_empty("text")), id_bytes)).dropDuplicates([key])
     return keyed.join(kept, key).select(*map(quoted, docs.columns))
@@ -116,10 +120,12 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: TextSimilarity) -> Dat
     with_texts = texts.dropDuplicates(["digest"]).join(crowded, "digest")
     suspects = materialise(with_texts.select("node", "sketch", "text"), "suspects")
 
-    labels = class_labels(_verified(_pairs_with_centres(crowd), suspects, similarity))
+    alone = suspects.selectExpr("node", "node AS label")
+    labels = class_labels(_verified(_centre_probes(crowd), alone, suspects, similarity))
     unsettled = _in_mixed_buckets(labelled(crowd, labels)).select("node", "label").distinct()
-    members = _contenders(suspects.join(unsettled, "node"), similarity).join(crowd, "node")
-    further = _verified(_pairs_across_classes(members, similarity), suspects, similarity)
+    contenders = _contenders(suspects.join(unsettled, "node"), similarity)
+    members = contenders.join(crowd, "node")
+    further = _verified(_class_probes(members, similarity), contenders.select("node", "label"), suspects, similarity)
     return labels if further.isEmpty() else class_labels(further.union(labels))
 
 
@@ -129,12 +135,11 @@ def _shared_buckets(nodes: DataFrame, similarity: TextSimilarity) -> DataFrame:
 
     def members(some: DataFrame) -> DataFrame:
         bands = some.selectExpr("node", "sketch", f"explode(sequence(0, {similarity.bands - 1})) AS band")
-        bucket = f"xxhash64(band, substr(sketch, band * {width} + 1, {width})) AS bucket"
-        return bands.selectExpr("node", "band", bucket)
+        return bands.selectExpr("node", f"xxhash64(band, substr(sketch, band * {width} + 1, {width})) AS bucket")
 
     salted, portion = _in_portions(nodes, members, "bucket")
     shared = salted.selectExpr("*", f"salts * count(*) {portion} AS size").where("size > 1")
-    return shared.selectExpr("node", "band", "bucket", "sum(size) OVER (PARTITION BY node) AS centrality")
+    return shared.selectExpr("node", "bucket", "sum(size) OVER (PARTITION BY node) AS centrality")
 
 
 def _in_portions(nodes: DataFrame, expand: Callable[[DataFrame], DataFrame], key: str) -> tuple[DataFrame, str]:
@@ -143,10 +148,11 @@ def _in_portions(nodes: DataFrame, expand: Callable[[DataFrame], DataFrame], key
     return expand(nodes).withColumn("salts", salts), f"OVER (PARTITION BY {key}, pmod(xxhash64(node), salts))"
 
 
-def _pairs_with_centres(crowd: DataFrame) -> DataFrame:
-    centres = summarise(crowd, ["bucket"], other="max(struct(centrality, node)).node", size="count(*)")
-    pairs = look_up(crowd, materialise(centres, "centres"), ["bucket"], ["node"], size="size")
-    return pairs.where("node != other").select("node", "other")
+def _centre_probes(crowd: DataFrame) -> DataFrame:
+    """Each `node` with the most central member of each of its buckets, as the `label` to try."""
+    centres = summarise(crowd, ["bucket"], label="max(struct(centrality, node)).node", size="count(*)")
+    probes = look_up(crowd, materialise(centres, "centres"), ["bucket"], ["node"], size="size")
+    return probes.where("node != label").select("node", "label")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -172,31 +178,35 @@ def _contenders(texts: DataFrame, similarity: TextSimilarity) -> DataFrame:
     return materialise(texts.drop("text").join(enough, "node"), "contenders")
 
 
-def _pairs_across_classes(members: DataFrame, similarity: TextSimilarity) -> DataFrame:
-    """The plausible pairs that share a bucket but not yet a class.
+def _class_probes(members: DataFrame, similarity: TextSimilarity) -> DataFrame:
+    """Each `node` with the `label` of every other class in its buckets to which it could be linked.
 
-    A bucket's largest class takes the last blocks, which are paired with the others' but not with each other.
+    A bucket's largest class takes the first blocks, which are paired with the others' but not with each other.
     """
-    mixed = _in_mixed_buckets(members)
     main_blocks = block_count(F.col("main_size"), similarity.block_rows)
     other_blocks = block_count(F.expr("size - main_size"), similarity.block_rows)
     in_main = F.expr("label = main")
-    block = F.when(in_main, other_blocks + block_among(main_blocks)).otherwise(block_among(other_blocks))
-    partners = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
-    tiles = in_tiles(mixed, block, partners, "node", "label", "band", "sketch", "share")
-    return tiles.mapInArrow(partial(_plausible_pairs, similarity=similarity), "node bigint, other bigint")
+    block = F.when(in_main, block_among(main_blocks)).otherwise(main_blocks + block_among(other_blocks))
+    all_blocks = block_range(main_blocks + other_blocks)
+    partners = F.when(in_main, block_range(other_blocks, main_blocks)).otherwise(all_blocks)
+    tiles = in_tiles(_in_mixed_buckets(members), block, partners, "node", "label", "sketch", "share")
+    return tiles.mapInArrow(partial(_plausible_classes, similarity=similarity), _PROBES)
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, similarity: TextSimilarity) -> DataFrame:
-    """Those pairs of `node` and `other` whose texts are similar enough."""
-    pairs = materialise(pairs.distinct(), "pairs")
-    if pairs.count() == 0:
-        return pairs
-    loaded = pairs
-    for end in pairs.columns:
-        texts = suspects.toDF(end, f"{end}_sketch", f"{end}_text")
-        loaded = look_up(loaded, texts, [end], pairs.columns)
-    return materialise(loaded.mapInArrow(partial(_similar_pairs, similarity=similarity), pairs.schema), "links")
+def _verified(probes: DataFrame, classes: DataFrame, suspects: DataFrame, similarity: TextSimilarity) -> DataFrame:
+    """The `probes` whose node is similar enough to some node that has that label in `classes`."""
+    sides = materialise(stack({"probe": probes.distinct(), "member": classes}, "side"), "sides")
+    sizes = summarise(sides, ["label"], size="count(*)", probes="count_if(side = 'probe')").where("probes > 0")
+    sized = look_up(sides, materialise(sizes, "probed"), ["label"], ["node"], size="size")
+
+    member_blocks = block_count(F.expr("size - probes"), similarity.block_rows)
+    probe_blocks = block_count(F.col("probes"), similarity.block_rows)
+    is_member = F.col("side") == "member"
+    block = F.when(is_member, block_among(member_blocks)).otherwise(member_blocks + block_among(probe_blocks))
+    partners = F.when(is_member, block_range(probe_blocks, member_blocks)).otherwise(block_range(member_blocks))
+    texts = sized.withColumnRenamed("label", "bucket").join(suspects, "node")
+    tiles = in_tiles(texts, block, partners, "node", "sketch", "text")
+    return materialise(tiles.mapInArrow(partial(_confirmed_probes, similarity=similarity), _PROBES), "links")
 
 
 def _sketch_function(similarity: TextSimilarity):
@@ -220,35 +230,47 @@ def _registers(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def _plausible_pairs(batches: Iterator[pa.RecordBatch], similarity: TextSimilarity) -> Iterator[pa.RecordBatch]:
-    """Compare the rows 1, 2, 3, ... places apart in all tiles at once. Only a pair's first shared band reports it."""
+def _plausible_classes(batches: Iterator[pa.RecordBatch], similarity: TextSimilarity) -> Iterator[pa.RecordBatch]:
+    """Compare the rows 1, 2, 3, ... places apart in all tiles at once. The later row tries the earlier one's class."""
     for rows, bounds in whole_groups(batches, TILE):
-        node, label, band, block = (rows[name].to_numpy() for name in ("node", "label", "band", "block"))
-        share = rows["share"].to_numpy()
+        node, label, share, block = (rows[name].to_numpy() for name in ("node", "label", "share", "block"))
         single_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
         registers, tile_ends = _registers(rows["sketch"]), bounds[1:][owners(bounds)]
-        firsts = np.arange(len(rows))
+        firsts, found = np.arange(len(rows)), []
         for distance in count(1):
             firsts = firsts[firsts + distance < tile_ends[firsts]]
-            if not len(firsts):
-                break
             facing = single_block[firsts] | (block[firsts] != block[firsts + distance])
             one = firsts[facing & (label[firsts] != label[firsts + distance])]
             one = one[1 / (1 / share[one] + 1 / share[one + distance] - 1) >= similarity.threshold - _ROUNDING]
-            agree = registers[one] == registers[one + distance]
-            close = np.count_nonzero(agree, axis=1) >= similarity.min_agreement
-            shared_bands = agree[close].reshape(-1, similarity.bands, similarity.band_registers).all(axis=2)
-            one = one[close][shared_bands.argmax(axis=1) == band[one[close]]]
-            if len(one):
-                yield pa.record_batch({"node": node[one], "other": node[one + distance]})
-
-
-def _similar_pairs(batches: Iterator[pa.RecordBatch], similarity: TextSimilarity) -> Iterator[pa.RecordBatch]:
-    for pairs in small_batches(batches, "node_text", "other_text"):
-        agree = _registers(pairs["node_sketch"]) == _registers(pairs["other_sketch"])
-        close = pairs.filter(np.count_nonzero(agree, axis=1) >= similarity.min_agreement)
-        if len(close):
-            one = weighted_shingles(close["node_text"], similarity.shingle_words)
-            other = weighted_shingles(close["other_text"], similarity.shingle_words)
-            found = np.array([probability_jaccard(one.of(at), other.of(at)) for at in range(len(close))])
-            yield close.select(["node", "other"]).filter(found >= similarity.threshold - _ROUNDING)
+            one = one[np.sum(registers[one] == registers[one + distance], axis=1) >= similarity.min_agreement]
+            found.append(pa.record_batch({"node": node[one + distance], "label": label[one]}))
+            if not len(firsts):
+                break
+        distinct = pa.Table.from_batches(found).group_by(["node", "label"], use_threads=False).aggregate([])
+        yield from distinct.to_batches()
+
+
+def _confirmed_probes(batches: Iterator[pa.RecordBatch], similarity: TextSimilarity) -> Iterator[pa.RecordBatch]:
+    for rows, bounds in whole_groups(batches, TILE):
+        registers, texts = _registers(rows["sketch"]), rows["text"]
+        is_member = rows["block"].to_numpy() == rows["low_block"].to_numpy()
+        confirmed = np.zeros(len(rows), bool)
+        for start, end in pairwise(bounds):
+            members = np.count_nonzero(is_member[start:end])
+            confirmed[start + members : end] = _matches(texts[start:end], registers[start:end], members, similarity)
+        yield pa.record_batch({"node": rows["node"], "label": rows["bucket"]}).filter(confirmed)
+
+
+def _matches(texts: pa.Array, registers: np.ndarray, members: int, similarity: TextSimilarity) -> list[bool]:
+    """Whether each text after the first `members` is similar enough to one of those."""
+    close = np.sum(registers[members:, None] == registers[:members], axis=2) >= similarity.min_agreement
+    if not close.any():
+        return [False] * len(close)
+    parts = small_batches([pa.record_batch({"text": texts})], "text")
+    batches = (weighted_shingles(part["text"], similarity.shingle_words) for part in parts)
+    shingles = [batch.of(at) for batch in batches for at in range(len(batch.bounds) - 1)]
+    least = similarity.threshold - _ROUNDING
+    return [
+        any(probability_jaccard(probe, shingles[member]) >= least for member in np.flatnonzero(near))
+        for probe, near in zip(shingles[members:], close)
+    ]

@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.llm.common.batches import whole_groups
-from tidyroll.llm.common.tiles import TILE, block_among, block_count, in_tiles
+from tidyroll.llm.common.tiles import TILE, block_among, block_count, block_range, in_tiles
 from tidyroll.llm.dedup.classes import class_labels, labelled
 from tidyroll.llm.dedup.product_code import CapFilters, design_filters, unit_rows
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.components import lowest_connected
 from tidyroll.operators.lookups import look_up
 from tidyroll.session import spread
-from tidyroll.storage import materialise
+from tidyroll.storage import materialise, temporary_scratch
 
 # A bucket is a filter's number, with the length of its vectors above these bits.
 _FILTER_BITS = 42
@@ -58,22 +58,24 @@ def near_duplicate_vectors(embeddings: DataFrame, similarity: VectorSimilarity =
     rows give no rows.
     """
     keyed = embeddings.select("vec_id", "embedding", _key(F.col("embedding")).alias("key"))
-    distinct = summarise(
-        keyed.where("key IS NOT NULL"), ["key"], embedding="first(embedding)", copies="count(*)", first_id="min(vec_id)"
+    with temporary_scratch(embeddings.sparkSession) as keep:
+        nodes = keep(_linked_nodes(keyed.where("key IS NOT NULL"), similarity), "nodes")
+    rows = look_up(keyed.drop("embedding"), nodes, ["key"], ["vec_id"], "left").selectExpr(
+        "vec_id", "ifnull(copies - 1, 0) + ifnull(links, 0) AS n_links", "ifnull(lowest, vec_id) AS component_id"
     )
-    nodes = materialise(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    return rows.selectExpr("*", "ifnull(vec_id = component_id, false) AS kept")
+
 
+def _linked_nodes(keyed: DataFrame, similarity: VectorSimilarity) -> DataFrame:
+    """Per distinct vector's `key`: its `copies`, its `links` to other rows, and the `lowest` id that it reaches."""
+    distinct = summarise(keyed, ["key"], embedding="first(embedding)", copies="count(*)", first_id="min(vec_id)")
+    nodes = materialise(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
     found = materialise(_compare(nodes.select("node", "copies", "embedding"), similarity), "links")
     labels = class_labels(found.where("node != root").select("node", "root"))
     counted = nodes.drop("embedding").join(summarise(found, ["node"], links="sum(links)"), "node", "left")
     nodes = materialise(labelled(counted, labels), "nodes")
     classes = materialise(summarise(nodes, ["label"], lowest="min(first_id)", size="count(*)"), "classes")
-    nodes = materialise(look_up(nodes, classes, ["label"], ["node"], size="size"), "nodes")
-
-    rows = look_up(keyed.drop("embedding"), nodes, ["key"], ["vec_id"], "left").selectExpr(
-        "vec_id", "ifnull(copies - 1, 0) + ifnull(links, 0) AS n_links", "ifnull(lowest, vec_id) AS component_id"
-    )
-    return rows.selectExpr("*", "ifnull(vec_id = component_id, false) AS kept")
+    return look_up(nodes, classes, ["label"], ["node"], size="size")
 
 
 def _key(vector: Column) -> Column:
@@ -94,7 +96,7 @@ def _compare(nodes: DataFrame, similarity: VectorSimilarity) -> DataFrame:
     sizes = materialise(summarise(passed, ["bucket"], size="count(*)").where("size > 1"), "buckets")
     members = look_up(passed, sizes, ["bucket"], ["node"], size="size").join(nodes, "node")
     blocks = block_count(F.col("size"), similarity.block_rows)
-    tiles = in_tiles(members, block_among(blocks), blocks, "node", "copies", "embedding")
+    tiles = in_tiles(members, block_among(blocks), block_range(blocks), "node", "copies", "embedding")
     verify = partial(_links, codes=codes, threshold=similarity.threshold)
     return tiles.mapInArrow(verify, "node bigint, links bigint, root bigint")
 
