@@ -30,6 +30,17 @@ CASES = {
     "table layout": (f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(PARAGRAPHS)}<tr><td>Small print</table>", TEXT),
     "headline beside the text": (f"{LINKS}<h1>Title</h1><div>{BODY}</div>", f"Title\n{TEXT}"),
     "text in two blocks": (f"{LINKS}<div>{BODY}</div>{LINKS}<div>{BODY}</div>", f"{TEXT}\n{TEXT}"),
+    "a long and a short section": (f"{LINKS}<section>{BODY}</section><section><p>End.</section>", f"{TEXT}\nEnd."),
+    "unmarked notice and comments": (
+        f"<div>This site stores small files on your device.</div>{LINKS}<div><h1>Title</h1>{BODY}</div><div>"
+        + '<div><a href="/user">Someone</a><p>I read this twice and I still disagree with it.</p></div>' * 6,
+        f"Title\n{TEXT}",
+    ),
+    "a short article among unmarked blocks": (
+        f"<div>Welcome to our site and all of its pages.</div><div><h1>Title</h1><p>{PARAGRAPHS[0]}</div>"
+        "<div>Nothing on this site may be copied without our written consent, so please ask us first.</div>",
+        f"Title\n{PARAGRAPHS[0]}",
+    ),
     "comments longer than the article": (
         f'<article><p>Brief.</p></article><div id="userComments">{RANT * 5}</div>',
         "Brief.",

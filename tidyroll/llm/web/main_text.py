@@ -103,10 +103,9 @@ class _Densities:
         threshold = min(self.density[at] for at in self._path(densest))
         chosen = [False] * len(self.elements)
         for root in self._roots(densest, threshold):
-            chosen[root] = True
-            for at in range(root + 1, self.elements[root].end):
+            for at in range(root, self.elements[root].end):
                 is_noise = self.density[at] < threshold and self._is_link_list(at)
-                chosen[at] = chosen[self.elements[at].parent] and not is_noise
+                chosen[at] = (at == root or chosen[self.elements[at].parent]) and not is_noise
         return [is_chosen and allowed for is_chosen, allowed in zip(chosen, self.allowed)]
 
     def _roots(self, densest: int, threshold: float) -> Iterator[int]:
@@ -114,18 +113,25 @@ class _Densities:
         if (article := self._article(densest)) is not None:
             yield article
             return
-        main = next(at for at in self._path(densest) if self.elements[at].tag in _CONTAINERS)
+        main = self._main_block(densest)
         yield main
         ancestors = set(self._path(main)) - {main}
         for at, element in enumerate(self.elements):
             if element.parent in ancestors and at not in ancestors and at != main:
-                if element.tag == "h1" and at < main:
+                if (element.tag == "h1" and at < main) or _are_parts_of_one(element, self.elements[main]):
                     yield at
                 elif self.density[at] >= threshold:
                     block = self._densest(at)
                     if self.density_sum[block] >= _MIN_SHARE_OF_ARTICLE * self.density_sum[densest]:
                         yield block
 
+    def _main_block(self, densest: int) -> int:
+        """The container of the densest element, or a part of it that has the headline and most of its text."""
+        inside = self.elements[densest + 1 : self.elements[densest].end]
+        headed = (element.parent for element in inside if element.tag == "h1")
+        start = next((at for at in headed if 2 * self.chars[at] > self.chars[densest]), densest)
+        return next(at for at in self._path(start) if self.elements[at].tag in _CONTAINERS)
+
     def _article(self, densest: int) -> int | None:
         """The innermost article that has most of the densest element's text, or else lies around it."""
         inside = range(self.elements[densest].end - 1, densest, -1)
@@ -147,6 +153,12 @@ class _Densities:
         return _subtree_totals(self.elements, [count * allowed for count, allowed in zip(own, self.allowed)])
 
 
+def _are_parts_of_one(one: Element, other: Element) -> bool:
+    """Whether two elements are sections side by side, or are styled alike by name."""
+    kinds = {(element.parent, element.tag, element.attributes.get("class")) for element in (one, other)}
+    return len(kinds) == 1 and (one.tag == "section" or bool(one.attributes.get("class")))
+
+
 def _subtree_totals(elements: list[Element], own: list[int]) -> list[int]:
     totals = list(own)
     for at in range(len(elements) - 1, 0, -1):
