@@ -60,7 +60,7 @@ def table_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit the four loaded tables as a run would, and count their rows and those with every required value."""
     reports = {
         name: summarise(
-            load_dataset(spark, dataset, table_path(data_dir, name)),
+            load_dataset(spark, dataset, table_path(data_dir, name)).rows,
             row_count="count(*)",
             complete_rows=f"count({', '.join(dataset.required)})",
         )
