@@ -10,8 +10,9 @@ import pytest
 
 from tests.llm.support import frame, plan_of, prose, words_of
 from tests.support.tables import assert_same_rows, rows_of, table_rows
-from tidyroll.llm.quality import Reference, fit_references, judge_quality
+from tidyroll.llm.quality import Vocabulary, find_vocabularies, judge_quality
 from tidyroll.llm.queries import quality_rules
+from tidyroll.llm.text_measures import measure_texts
 
 MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -39,25 +40,27 @@ def test_measures_equal_plain_counting_on_awkward_texts(spark):
     pieces = ["a b c d ", "a b c d ", "ab ", "a ", "b\n", "\n", "\r\n", " \x0b", "é😀#", "<|>", "\xa0", "\x1c"]
     docs = [(doc_id, "".join(rng.choices(pieces, k=rng.randint(0, 50)))) for doc_id in range(300)]
     long = prose(rng, 100_000)
-    docs += [(300, None), (None, "x " * 9), (None, "x " * 8), docs[5], (301, f"{long}\n{long[:5_000]}"), (302, "#" * 500_000)]
+    docs += [(300, None), (None, "x " * 9), (None, "x " * 8), docs[5]]
+    docs += [(301, f"{long}\n{long[:5_000]}"), (302, "#" * 500_000)]
     judged = judge_quality(frame(spark, docs), []).toArrow()
     assert_same_rows(judged.select(MEASURES), [measured(*doc) for doc in docs])
     assert all(row["kept"] != row["base_failed"] and row["word_distance"] is None for row in rows_of(judged))
 
 
 def test_distances_equal_the_definition(spark):
-    reference = Reference("en", [0.15, 0.7, 0.05, 0.02, 0.04, 0.01, 0.0, 0.03], ["the", "of"], [0.1, 0.05, 0.85])
-    text = "The end of the 2 Étés, (really)! the #1 € 日本 " * 10
+    vocabulary = Vocabulary("en", ["the", "of"], [0.1, 0.05, 0.85])
+    text, usual = "The end of the 2 Étés, (really)! the #1 € 日本 " * 10, "Just plain, 1 text. " * 10
 
     def kind(char):
         category = unicodedata.category(char)
-        tests = char == " ", category in ("Ll", "Lo"), category == "Lu", char.isdigit(), char in ",()", char == "!", char == "#"
-        return [*tests, True].index(True)
+        tests = char == " ", category in ("Ll", "Lo"), category == "Lu", char.isdigit()
+        return [*tests, char in ",.()", char == "!", char == "#", True].index(True)
 
-    classes, words = Counter(map(kind, text)), words_of(text)
-    [row] = judge_quality(frame(spark, [(1, text, "en")]), [reference]).collect()
-    assert row.class_distance == pytest.approx(distance([classes[at] for at in range(8)], reference.class_shares))
-    assert row.word_distance == pytest.approx(distance([20, 10, len(words) - 30], reference.word_shares))
+    own, common = ([[*map(kind, one)].count(at) / len(one) for at in range(8)] for one in (text, usual))
+    docs = frame(spark, [(1, text, "en"), (2, usual, "en"), (3, usual * 2, "en")])
+    row = min(judge_quality(docs, [vocabulary]).collect())
+    assert row.class_distance == pytest.approx(distance(own, common))
+    assert row.word_distance == pytest.approx(distance([20, 10, len(words_of(text)) - 30], vocabulary.word_shares))
 
 
 def test_junk_goes_and_prose_stays_although_copies_of_junk_flood_the_corpus(spark, many_tasks):
@@ -69,25 +72,26 @@ def test_junk_goes_and_prose_stays_although_copies_of_junk_flood_the_corpus(spar
     junk += [(prose(rng, 200).upper(), "en"), (prose(rng, 300, "de"), "fr"), (None, "en"), ("too short", None)]
     junk += [(prose(rng, 500, "es").replace(" ", "!!! "), "en")] * 100
     docs = frame(spark, [(at, *doc) for at, doc in enumerate(clean + junk)])
-    references = fit_references(docs)
-    assert sorted(reference.lang for reference in references) == ["en", "fr"]
-    assert {row.doc_id for row in judge_quality(docs, references).collect() if row.kept} == set(range(len(clean)))
+    vocabularies = find_vocabularies(docs)
+    assert sorted(vocabulary.lang for vocabulary in vocabularies) == ["en", "fr"]
+    assert {row.doc_id for row in judge_quality(docs, vocabularies).collect() if row.kept} == set(range(len(clean)))
 
 
 def test_a_corpus_without_labels_is_its_own_reference(spark):
     rng = random.Random(2)
     docs = frame(spark, [(0, prose(rng, 200).upper()), *((at, prose(rng, 200)) for at in range(1, 20))])
-    assert [row.doc_id for row in judge_quality(docs, fit_references(docs)).collect() if not row.kept] == [0]
+    assert [row.doc_id for row in judge_quality(docs, find_vocabularies(docs)).collect() if not row.kept] == [0]
 
 
 def test_no_rows_give_no_rows(spark):
     docs = frame(spark, [])
-    assert judge_quality(docs, fit_references(docs)).collect() == []
+    assert judge_quality(docs, find_vocabularies(docs)).collect() == []
 
 
 def test_verdicts_on_the_sample_corpus_agree_with_its_labels(spark, sample_dir):
     judged = quality_rules(spark, sample_dir).toArrow()
-    assert_same_rows(judged.select(MEASURES), [measured(doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "documents")])
+    expected = [measured(doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "documents")]
+    assert_same_rows(judged.select(MEASURES), expected)
     kept = {row["doc_id"]: row["kept"] for row in rows_of(judged) if not row["base_failed"]}
     for quality in (0, 1):
         labelled = [label["doc_id"] for label in table_rows(sample_dir, "labels") if label["quality"] == quality]
@@ -95,7 +99,7 @@ def test_verdicts_on_the_sample_corpus_agree_with_its_labels(spark, sample_dir):
         assert verdicts.count(bool(quality)) >= 0.95 * len(verdicts) > 0
 
 
-def test_judging_is_one_pass_in_the_jvm_that_splits_each_text_once(spark, sample_dir):
-    plan = plan_of(judge_quality(spark.read.parquet(f"{sample_dir}/documents.parquet"), []).where("kept"))
+def test_measuring_is_one_pass_in_the_jvm_that_splits_each_text_once(spark, sample_dir):
+    plan = plan_of(measure_texts(spark.read.parquet(f"{sample_dir}/documents.parquet")).where("n_repeat_words > 0"))
     assert not re.search("Exchange|Python|Arrow", plan)
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("split(regexp_replace") == 1

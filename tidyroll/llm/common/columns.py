@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def or_empty(name: str) -> Column:
@@ -15,8 +15,8 @@ def or_empty(name: str) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The words of a text, in order. Splitting at one plain character is much faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, f"[{WHITE_SPACE[1:]}]", " "), " "), "")
 
 
 def digest(text: Column) -> Column:

@@ -2,7 +2,8 @@
 
 Prose in one language uses kinds of characters and common words in steady proportions; keyword
 lists, shouting and symbol soup do not. Each document's two histograms are compared with its
-language's by Jensen-Shannon distance.
+language's by Jensen-Shannon distance. The texts are never shuffled: one pass finds the common
+words, a second measures every document, and the rest works on those measures.
 """
 
 import math
@@ -12,28 +13,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyroll.llm.common.columns import WORD, computed_once, or_empty, using, words
+from tidyroll.llm.common.columns import computed_once, or_empty, using, words
+from tidyroll.llm.text_measures import array_total, measure_texts, word_counts
 from tidyroll.operators.combine import summarise
-from tidyroll.storage import materialise
-
-# Lower-case and caseless letters, marks and white space: most of any prose, so they are set aside first.
-_PLAIN = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-# The classes of the other characters: capitals, digits, plain punctuation, emphasis, and markup symbols.
-_SYMBOLS = r"#*$%&|<>"
-_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}、。""", r"!?¡¿", _SYMBOLS)
-_REPEAT_WINDOW = 8
-# Characters of one class come in runs, such as a number's digits, so that so many make one independent draw.
-_CHARS_PER_DRAW = 3
-# So many of the most copied texts count once each in the references, so that no flood of copies can shape them.
+from tidyroll.storage import materialise, temporary_scratch
+
+# So many of the most copied texts count once each, so that no flood of copies can shape a language's reference.
 _DISCOUNTED_TEXTS = 10_000
 _SHARE_STEPS = 10_000
 
 
-class Reference(NamedTuple):
-    """What is usual in a language. The last of `word_shares` is that of all but the `common_words`."""
+class Vocabulary(NamedTuple):
+    """A language's common words. The last of `word_shares` is that of all its other words."""
 
     lang: str | None
-    class_shares: list[float]
     common_words: list[str]
     word_shares: list[float]
 
@@ -54,102 +47,80 @@ class Limits:
     min_judged_chars: int = 100
     min_judged_words: int = 50
     noise_allowance: float = 3.0
+    # Characters of one class come in runs, such as a number's digits, so that so many make one independent draw.
+    chars_per_draw: int = 3
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 20, min_words: int = 2000, max_languages: int = 500
-) -> list[Reference]:
-    """Measure each `lang`, null being one, over every `text` of the corpus.
+def find_vocabularies(
+    docs: DataFrame, size: int = 20, max_length: int = 5, min_words: int = 2000, max_languages: int = 500
+) -> list[Vocabulary]:
+    """Count the words of each `lang`, null being one, over every `text` of the corpus.
 
-    Character classes get the median of the documents' shares, which junk does not move, and the
-    `common_words` most frequent words their pooled shares. Only the `max_languages` largest
-    languages with at least `min_words` words get a reference, which bounds the result.
+    Its common words are the `size` most frequent of up to `max_length` characters, which are its
+    function words. Only the `max_languages` largest languages with at least `min_words` words get a
+    vocabulary, which bounds the result. They are listed from the largest.
     """
-    texts = docs.select(F.col("lang").cast("string"), or_empty("text").alias("text"))
-    split = computed_once(_weighted(texts), "lang", "weight", "text", **_split(F.col("text")))
-    shares = F.transform(_shares(_class_counts()), lambda share: F.round(share * _SHARE_STEPS).cast("int"))
-    profiles = materialise(
-        split.select("lang", "weight", F.size("words").alias("n_words"), shares.alias("shares")), "profiles"
-    ).where("n_words > 0")
-    sizes = summarise(profiles, ["lang"], total="round(sum(n_words * weight))").where(F.col("total") >= min_words)
-    totals = dict(sizes.orderBy(F.desc("total"), "lang").limit(max_languages).collect())
-    chosen = F.when(F.col("lang").isNull(), None in totals).otherwise(F.col("lang").isin([*totals]))
-
-    steps = profiles.where(chosen).select("lang", "weight", F.posexplode("shares").alias("kind", "share"))
-    steps = summarise(steps, ["lang", "kind", "share"], docs="bigint(round(sum(weight)))")
-    medians = summarise(steps, ["lang", "kind"], share="percentile(share, 0.5, docs) + 1").collect()
-
-    uses = _weighted(texts.where(chosen)).select("lang", "weight", F.explode(words(F.col("text"))).alias("word"))
-    ranked = summarise(uses, ["lang", "word"], uses="round(sum(weight))").selectExpr(
-        "*", "row_number() OVER (PARTITION BY lang ORDER BY uses DESC, word) AS rank"
-    )
-    top = ranked.where(F.col("rank") <= common_words).collect()
-
-    references = []
-    for lang, total in totals.items():
-        classes = [row.share for row in sorted(medians, key=lambda row: row.kind) if row.lang == lang]
-        common = {row.word: row.uses / total for row in sorted(top, key=lambda row: row.rank) if row.lang == lang}
-        word_shares = [*common.values(), max(1 - sum(common.values()), 0.0)]
-        references.append(Reference(lang, [share / sum(classes) for share in classes], [*common], word_shares))
-    return references
-
-
-def judge_quality(docs: DataFrame, references: list[Reference], limits: Limits = Limits()) -> DataFrame:
-    """Measure and judge each row's whole `text`, without any shuffle.
-
-    Returns `doc_id`; `n_words`; `word_chars`; `n_symbols`; `n_dup_lines`, the lines with a word that
-    equal an earlier one; `n_repeat_words`, those in eight-word windows that occur more than once
-    (compared by 64-bit hash); `base_failed`; `kept`; and `class_distance` and `word_distance`, from 0 to 1.
-
-    A row whose `lang` has no reference is held against the one that shares most common words with
-    it, the largest on a tie. A distance is null, and does not count, if the text is too short for it
-    or there is no reference at all. A null text is empty and so fails. Rows with null ids and
+    uses = _weighted(docs).select("lang", "weight", F.explode(words(F.col("text"))).alias("word"))
+    short = uses.withColumn("word", F.when(F.length("word") <= max_length, F.col("word")))
+    rank = F.expr("row_number() OVER (PARTITION BY lang ORDER BY uses DESC, word)")
+    with temporary_scratch(docs.sparkSession):
+        counts = materialise(summarise(short, ["lang", "word"], uses="round(sum(weight), 3)"), "words")
+        totals = summarise(counts, ["lang"], total="round(sum(uses))").where(F.col("total") >= min_words)
+        largest = totals.orderBy(F.desc("total"), "lang").limit(max_languages).toDF("named", "total")
+        top = counts.where("word IS NOT NULL").withColumn("rank", rank).where(F.col("rank") <= size)
+        listed = summarise(top, ["lang"], common="sort_array(collect_list(struct(rank, word, uses)))")
+        found = listed.join(F.broadcast(largest), F.expr("lang <=> named")).collect()
+
+    vocabularies = []
+    for row in sorted(found, key=lambda row: (-row.total, row.lang or "")):
+        shares = [entry.uses / row.total for entry in row.common]
+        common_words = [entry.word for entry in row.common]
+        vocabularies.append(Vocabulary(row.lang, common_words, [*shares, max(1 - sum(shares), 0.0)]))
+    return vocabularies
+
+
+def judge_quality(docs: DataFrame, vocabularies: list[Vocabulary], limits: Limits = Limits()) -> DataFrame:
+    """Measure and judge each row's whole `text`.
+
+    Returns `doc_id`; the counts of `measure_texts`; `base_failed`; `kept`; and `class_distance` and
+    `word_distance`, from 0 to 1. A language's usual share of a character class is the median over
+    its documents, which junk does not move.
+
+    A row whose `lang` has no vocabulary is counted with the language that shares most common words
+    with it, the largest on a tie. A distance is null, and does not count, if the text is too short
+    for it or there is no vocabulary at all. A null text is empty and so fails. Rows with null ids and
     repeated rows each get their own result, other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select("doc_id", F.col("lang").cast("string"), or_empty("text").alias("text"))
-    split = computed_once(texts, "*", **_split(F.col("text")))
-    parts = computed_once(
-        split,
-        "doc_id",
-        "words",
-        classes=_class_counts(),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-        windows=_window_hashes(F.col("words")),
-        reference=_reference(references),
+    fields = "lang: string, common_words: array<string>, word_shares: array<double>"
+    known = F.array(*(F.struct(*map(F.lit, one)) for one in vocabularies)).cast(f"array<struct<{fields}>>")
+    vocabulary = F.get(known, F.col("language"))
+    measured = measure_texts(_weighted(docs), "doc_id", "lang", "weight")
+    measured = computed_once(measured, "*", language=_language(known))
+    counted = measured.withColumn("common", word_counts(F.col("words"), vocabulary.common_words))
+    profiles = materialise(counted.drop("words", "lang"), "profiles")
+
+    n_words, n_chars = F.col("n_words"), array_total(F.col("classes"))
+    class_distance = js_distance(_shares(F.col("classes")), F.col("class_shares"))
+    word_distance = js_distance(_shares(F.col("common")), vocabulary.word_shares)
+    compared = computed_once(
+        profiles.join(F.broadcast(_usual_classes(profiles)), "language", "left"),
+        "*",
+        class_distance=F.when(n_chars >= limits.min_judged_chars, class_distance),
+        word_distance=F.when(n_words >= limits.min_judged_words, word_distance),
     )
-    word, classes, reference = F.col("words"), F.col("classes"), F.col("reference")
-    counted = computed_once(
-        parts,
-        "doc_id",
-        n_words=F.size(word).cast("bigint"),
-        n_chars=_total(classes),
-        word_chars=_total(classes) - classes[0],
-        n_symbols=classes[len(_CLASSES) + 1].cast("bigint"),
-        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
-        n_repeat_words=_repeat_words(F.col("windows")),
-        class_bins=F.size(classes),
-        word_bins=F.size(reference.word_shares),
-        class_distance=js_distance(_shares(classes), reference.class_shares),
-        word_distance=js_distance(_shares(_word_counts(word, reference.common_words)), reference.word_shares),
-    )
-
-    n_words, n_chars = F.col("n_words"), F.col("n_chars")
-    class_distance = F.when(n_chars >= limits.min_judged_chars, F.col("class_distance"))
-    word_distance = F.when(n_words >= limits.min_judged_words, F.col("word_distance"))
 
-    def beyond(distance: Column, limit: float, bins: str, length: Column) -> Column:
-        by_chance = F.try_divide(F.col(bins) - 1, 8 * math.log(2) * length)
-        return F.ifnull(distance**2 > limit**2 + limits.noise_allowance * by_chance, F.lit(False))
+    def beyond(distance: str, limit: float, counts: str, draws: Column) -> Column:
+        by_chance = F.try_divide(F.size(counts) - 1, 8 * math.log(2) * draws)
+        return F.ifnull(F.col(distance) ** 2 > limit**2 + limits.noise_allowance * by_chance, F.lit(False))
 
     failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
-    odd_classes = beyond(class_distance, limits.max_class_distance, "class_bins", n_chars / _CHARS_PER_DRAW)
-    odd_words = beyond(word_distance, limits.max_word_distance, "word_bins", n_words)
-    return counted.select(
+    odd_classes = beyond("class_distance", limits.max_class_distance, "classes", n_chars / limits.chars_per_draw)
+    odd_words = beyond("word_distance", limits.max_word_distance, "common", n_words)
+    return compared.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         failed.alias("base_failed"),
         (~(failed | odd_classes | odd_words)).alias("kept"),
-        class_distance.alias("class_distance"),
-        word_distance.alias("word_distance"),
+        *("class_distance", "word_distance"),
     )
 
 
@@ -163,73 +134,31 @@ def js_distance(shares: Column, others: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
-def _weighted(texts: DataFrame) -> DataFrame:
-    """Add a `weight` under which all copies of a much-copied text together count as one."""
+def _weighted(docs: DataFrame) -> DataFrame:
+    """The documents with a `weight` under which all copies of a much-copied text together count as one."""
+    texts = docs.select("doc_id", F.col("lang").cast("string"), or_empty("text").alias("text"))
     keyed = texts.withColumn("key", F.xxhash64("lang", "text"))
     copied = keyed.groupBy("key").count().where("count > 1").orderBy(F.desc("count"), "key").limit(_DISCOUNTED_TEXTS)
-    return keyed.join(F.broadcast(copied), "key", "left").selectExpr("lang", "text", "1 / ifnull(count, 1) AS weight")
-
-
-def _split(text: Column) -> dict[str, Column]:
-    return {"words": words(text), "unusual": F.regexp_replace(text, _PLAIN, "")}
-
-
-def _total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+    return keyed.join(F.broadcast(copied), "key", "left").selectExpr(*texts.columns, "1 / ifnull(count, 1) AS weight")
 
 
-def _with_rest(counts: Column, total: Column) -> Column:
-    return using(counts, lambda known: F.array_append(known, (total - _total(known)).cast("int")))
-
-
-def _shares(counts: Column) -> Column:
-    def divided(known: Column) -> Column:
-        return using(_total(known), lambda total: F.transform(known, lambda count: F.try_divide(count, total)))
-
-    return using(counts, divided)
-
-
-def _class_counts() -> Column:
-    """The characters that are white space, plain letters, of each of `_CLASSES`, and anything else."""
-    in_words, unusual = F.length(F.array_join("words", "")), F.length("unusual")
-    named = (F.length(F.regexp_replace("unusual", f"[^{members}]+", "")) for members in _CLASSES)
-    plain = using(in_words, lambda count: F.array(F.length("text") - count, count - unusual))
-    return F.concat(plain, _with_rest(F.array(*named), unusual))
-
-
-def _word_counts(word: Column, common: Column) -> Column:
-    """How often each of the common words occurs, and then all others."""
-    return _with_rest(F.transform(common, lambda one: F.size(word) - F.size(F.array_remove(word, one))), F.size(word))
-
-
-def _reference(references: list[Reference]) -> Column:
-    fields = "lang: string, class_shares: array<double>, common_words: array<string>, word_shares: array<double>"
-    known = F.array(*(F.struct(*map(F.lit, one)).cast(f"struct<{fields}>") for one in references))
-    known = known.cast(f"array<struct<{fields}>>")
-    own = F.get(F.filter(known, lambda one: one.lang == F.col("lang")), 0)
+def _language(known: Column) -> Column:
+    """The position among the known vocabularies of the row's own, or else of the closest."""
+    own = F.nullifzero(F.array_position(known.lang, F.col("lang")))
     overlaps = F.transform(known, lambda one: F.size(F.array_intersect("words", one.common_words)))
-    closest = using(overlaps, lambda sizes: F.array_position(sizes, F.array_max(sizes)).cast("int") - 1)
-    return F.coalesce(own, F.get(known, closest))
-
-
-def _window_hashes(word: Column) -> Column:
-    starts = F.array_repeat(F.lit(0), F.size(word) - _REPEAT_WINDOW + 1)
-    return F.transform(starts, lambda _, at: F.xxhash64(F.slice(word, at + 1, _REPEAT_WINDOW)))
+    closest = using(overlaps, lambda sizes: F.array_position(sizes, F.array_max(sizes)))
+    return F.coalesce(own, closest).cast("int") - 1
 
 
-def _repeat_words(windows: Column) -> Column:
-    """The number of words that the repeated windows cover. Sorting brings equal windows together."""
+def _usual_classes(profiles: DataFrame) -> DataFrame:
+    """Each language's `class_shares`. Shares are rounded and counted first, so the exact median needs no sort."""
+    rounded = F.transform(_shares(F.col("classes")), lambda share: (share * _SHARE_STEPS + 0.5).cast("int"))
+    shares = profiles.where("n_words > 0").select("language", "weight", F.posexplode(rounded).alias("kind", "share"))
+    steps = summarise(shares, ["language", "kind", "share"], docs="bigint(round(sum(weight)))")
+    medians = summarise(steps, ["language", "kind"], share="ceil(percentile(share, 0.5, docs))")
+    listed = summarise(medians, ["language"], medians="sort_array(collect_list(struct(kind, share))).share")
+    return listed.select("language", _shares(F.col("medians")).alias("class_shares"))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1).hash == one.hash) | (F.get(ordered, at + 1).hash == one.hash)
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
-
-    def covered(starts: Column) -> Column:
-        whole = F.lit(_REPEAT_WINDOW)
-        return _total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, whole)))
-
-    ordered = F.sort_array(F.transform(windows, lambda one, at: F.struct(one.alias("hash"), at.alias("start"))))
-    any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(any_repeat, using(using(ordered, repeated_starts), covered)).otherwise(0)
+def _shares(counts: Column) -> Column:
+    return using(array_total(counts), lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))

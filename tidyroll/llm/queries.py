@@ -12,7 +12,7 @@ from tidyroll.llm.dedup.vectors import near_duplicate_vectors
 from tidyroll.llm.language import fit_languages, predict_language
 from tidyroll.llm.mixing import allocate, cyclic_weights
 from tidyroll.llm.packing.sequences import pack_by_retrieval
-from tidyroll.llm.quality import fit_references, judge_quality
+from tidyroll.llm.quality import find_vocabularies, judge_quality
 from tidyroll.llm.warc.pages import archive_pages, read_pages
 from tidyroll.llm.web.main_text import extract_main_text
 from tidyroll.llm.web.urls import ALLOW, BLOCK, Rule, UrlPolicy, judge_urls
@@ -88,7 +88,7 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of copies and near copies, by five-word shingles at a similarity of 0.8 or more."""
-    return near_duplicate_classes(_documents(spark, data_dir))
+    return near_duplicate_classes(_documents(spark, data_dir)).select("doc_id", "class_id", "kept")
 
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is long, varied and usual enough for its language to be kept, and the measures why."""
     docs = _documents(spark, data_dir)
-    return judge_quality(docs, fit_references(docs))
+    return judge_quality(docs, find_vocabularies(docs))
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
