@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.support import EMBEDDINGS, components, frame
 from tests.support.tables import assert_same_rows, table_rows
+from tidyroll.llm.dedup import vectors as vector_duplicates
 from tidyroll.llm.dedup.product_code import design_filters, unit_rows
 from tidyroll.llm.dedup.vectors import VectorSimilarity, near_duplicate_vectors
 from tidyroll.llm.queries import embedding_near_duplicates
@@ -59,6 +60,7 @@ def test_hot_groups_chains_and_odd_rows_equal_all_pairs(spark, many_tasks):
     chain = [np.cos(step) * np.eye(32)[0] + np.sin(step) * np.eye(32)[1] for step in np.arange(8) * 0.25]
     vectors = [*spread_out, *turned(rng, spread_out[:30], 0.97), *turned(rng, spread_out[30:60], 0.899), *chain]
     vectors += [*turned(rng, spread_out[[70] * 150], 0.99), *spread_out[[71] * 90]]
+    vectors += [*turned(rng, spread_out[[70] * 2], 0.97), *turned(rng, spread_out[[70] * 10], 0.85)]
     vectors += [1e200 * spread_out[72], 1e-200 * spread_out[72]]
     rows = [(1_000 - at, vector.tolist()) for at, vector in enumerate(vectors)]
     rows += [rows[80], (None, rows[81][1])]
@@ -73,6 +75,23 @@ def test_hot_groups_chains_and_odd_rows_equal_all_pairs(spark, many_tasks):
     assert_same_rows(near_duplicate_vectors(embeddings, VectorSimilarity(block_rows=16)), expected)
 
 
+def test_a_tight_group_of_a_third_of_the_rows_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    tiled, in_tiles = [], vector_duplicates.tiles_across_labels
+
+    def noting(mixed, *rest):
+        tiles = in_tiles(mixed, *rest)
+        tiled.append(tiles.count() / mixed.count())
+        return tiles
+
+    monkeypatch.setattr(vector_duplicates, "tiles_across_labels", noting)
+    rng = np.random.default_rng(4)
+    apart = unit_rows(rng.standard_normal((6_000, 64)))
+    rows = [(at, vector.tolist()) for at, vector in enumerate([*apart, *turned(rng, apart[[0] * 3_000], 0.98)])]
+    found = near_duplicate_vectors(frame(spark, rows, EMBEDDINGS), VectorSimilarity(block_rows=128))
+    assert dict(found.groupBy("n_links").count().collect()) == {3_000: 3_001, 0: 5_999}
+    assert found.where("kept").count() == 6_000 and tiled[0] < 2
+
+
 def test_recall_just_above_the_threshold(spark):
     rng = np.random.default_rng(3)
     ones = unit_rows(rng.standard_normal((600, 64)))

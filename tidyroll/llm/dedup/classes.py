@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyroll.llm.common.tiles import block_among, block_count, block_range, in_tiles
+from tidyroll.operators.combine import summarise
 from tidyroll.operators.components import connected_components
+from tidyroll.operators.lookups import look_up
 from tidyroll.storage import materialise
 
 
@@ -15,3 +18,24 @@ def class_labels(links: DataFrame) -> DataFrame:
 def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the `label` of each row's `node`. A node without links is its own label."""
     return rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of each `bucket` that has several labels, with its `size`, its `main` label and `main_size`."""
+    shares = members.groupBy("bucket", "label").count()
+    buckets = summarise(shares, ["bucket"], main="max_by(label, count)", main_size="max(count)", size="sum(count)")
+    return look_up(members, materialise(buckets.where("main_size < size"), "mixed"), ["bucket"], ["node"], size="size")
+
+
+def tiles_across_labels(mixed: DataFrame, block_rows: int, *carried: str) -> DataFrame:
+    """Tiles in which all rows of `in_mixed_buckets` meet, except two that both have their bucket's main label.
+
+    Those take the first blocks, which are paired with the others' but not with each other.
+    """
+    main_blocks = block_count(F.col("main_size"), block_rows)
+    other_blocks = block_count(F.expr("size - main_size"), block_rows)
+    in_main = F.expr("label = main")
+    block = F.when(in_main, block_among(main_blocks)).otherwise(main_blocks + block_among(other_blocks))
+    all_blocks = block_range(main_blocks + other_blocks)
+    partners = F.when(in_main, block_range(other_blocks, main_blocks)).otherwise(all_blocks)
+    return in_tiles(mixed, block, partners, "node", "label", *carried)

@@ -30,7 +30,7 @@ from tidyroll.llm.common.arrays import owners
 from tidyroll.llm.common.batches import small_batches, whole_groups
 from tidyroll.llm.common.columns import digest, or_empty
 from tidyroll.llm.common.tiles import TILE, block_among, block_count, block_range, in_tiles
-from tidyroll.llm.dedup.classes import class_labels, labelled
+from tidyroll.llm.dedup.classes import class_labels, in_mixed_buckets, labelled, tiles_across_labels
 from tidyroll.llm.dedup.probminhash import probability_jaccard, sketches, weighted_shingles
 from tidyroll.operators.combine import stack, summarise
 from tidyroll.operators.lookups import look_up, salt_count
@@ -122,7 +122,7 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: TextSimilarity) -> Dat
 
     alone = suspects.selectExpr("node", "node AS label")
     labels = class_labels(_verified(_centre_probes(crowd), alone, suspects, similarity))
-    unsettled = _in_mixed_buckets(labelled(crowd, labels)).select("node", "label").distinct()
+    unsettled = in_mixed_buckets(labelled(crowd, labels)).select("node", "label").distinct()
     contenders = _contenders(suspects.join(unsettled, "node"), similarity)
     members = contenders.join(crowd, "node")
     further = _verified(_class_probes(members, similarity), contenders.select("node", "label"), suspects, similarity)
@@ -155,13 +155,6 @@ def _centre_probes(crowd: DataFrame) -> DataFrame:
     return probes.where("node != label").select("node", "label")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, with the bucket's `size` and its `main` class and `main_size`."""
-    shares = members.groupBy("bucket", "label").count()
-    buckets = summarise(shares, ["bucket"], main="max_by(label, count)", main_size="max(count)", size="sum(count)")
-    return look_up(members, materialise(buckets.where("main_size < size"), "mixed"), ["bucket"], ["node"], size="size")
-
-
 def _contenders(texts: DataFrame, similarity: TextSimilarity) -> DataFrame:
     """The nodes that could still link to another class, with the `share` of their weight that other classes hold."""
     texts = materialise(texts, "unsettled")
@@ -179,17 +172,8 @@ def _contenders(texts: DataFrame, similarity: TextSimilarity) -> DataFrame:
 
 
 def _class_probes(members: DataFrame, similarity: TextSimilarity) -> DataFrame:
-    """Each `node` with the `label` of every other class in its buckets to which it could be linked.
-
-    A bucket's largest class takes the first blocks, which are paired with the others' but not with each other.
-    """
-    main_blocks = block_count(F.col("main_size"), similarity.block_rows)
-    other_blocks = block_count(F.expr("size - main_size"), similarity.block_rows)
-    in_main = F.expr("label = main")
-    block = F.when(in_main, block_among(main_blocks)).otherwise(main_blocks + block_among(other_blocks))
-    all_blocks = block_range(main_blocks + other_blocks)
-    partners = F.when(in_main, block_range(other_blocks, main_blocks)).otherwise(all_blocks)
-    tiles = in_tiles(_in_mixed_buckets(members), block, partners, "node", "label", "sketch", "share")
+    """Each `node` with the `label` of every other class in its buckets to which it could be linked."""
+    tiles = tiles_across_labels(in_mixed_buckets(members), similarity.block_rows, "sketch", "share")
     return tiles.mapInArrow(partial(_plausible_classes, similarity=similarity), _PROBES)
 
 

@@ -3,8 +3,12 @@
 Equal vectors become one node. Each node goes to the bucket of every filter that it passes, where
 cosines are computed in bounded tiles. A tile reports counts and a spanning forest and never its
 pairs, and a pair counts only in the first filter that both its vectors pass.
+
+A crowded bucket is usually one tight group. Vectors within half the linking angle of its centre
+are all linked with each other, so they are counted as a clique and compared only with the rest.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.llm.common.batches import whole_groups
-from tidyroll.llm.common.tiles import TILE, block_among, block_count, block_range, in_tiles
-from tidyroll.llm.dedup.classes import class_labels, labelled
+from tidyroll.llm.common.columns import using
+from tidyroll.llm.common.tiles import TILE, block_among, block_count
+from tidyroll.llm.dedup.classes import class_labels, in_mixed_buckets, labelled, tiles_across_labels
 from tidyroll.llm.dedup.product_code import CapFilters, design_filters, unit_rows
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.components import lowest_connected
@@ -28,6 +33,7 @@ from tidyroll.storage import materialise, temporary_scratch
 # A bucket is a filter's number, with the length of its vectors above these bits.
 _FILTER_BITS = 42
 _DECODED_ROWS = 1024
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -86,19 +92,51 @@ def _key(vector: Column) -> Column:
 
 
 def _compare(nodes: DataFrame, similarity: VectorSimilarity) -> DataFrame:
-    """Per tile and linked `node`, its number of `links` to rows there and the `root` of what they connect."""
+    """Per tile or clique and linked `node`, its number of `links` to rows there and the `root` of what they connect."""
     lengths = nodes.groupBy(F.size("embedding")).count().where("count > 1").collect()
     design = partial(design_filters, threshold=similarity.threshold, recall=similarity.recall, seed=similarity.seed)
     codes = {length: design(length, vectors // similarity.vectors_per_filter) for length, vectors in lengths}
 
     vectors = spread(nodes.drop("copies"), "node")
     passed = materialise(vectors.mapInArrow(partial(_buckets, codes=codes), "node bigint, bucket bigint"), "filters")
-    sizes = materialise(summarise(passed, ["bucket"], size="count(*)").where("size > 1"), "buckets")
-    members = look_up(passed, sizes, ["bucket"], ["node"], size="size").join(nodes, "node")
-    blocks = block_count(F.col("size"), similarity.block_rows)
-    tiles = in_tiles(members, block_among(blocks), block_range(blocks), "node", "copies", "embedding")
+    cliques = materialise(_cliques(nodes, passed, similarity), "cliques")
+    mixed = in_mixed_buckets(labelled(passed, cliques.select("node", "label")))
+    tiles = tiles_across_labels(mixed.join(nodes, "node"), similarity.block_rows, "copies", "embedding")
     verify = partial(_links, codes=codes, threshold=similarity.threshold)
-    return tiles.mapInArrow(verify, "node bigint, links bigint, root bigint")
+
+    totals = materialise(summarise(cliques, ["label"], size="count(*)", rows="sum(copies)"), "cliques")
+    counted = look_up(cliques, totals, ["label"], ["node"], size="size").selectExpr("node", "rows - copies", "label")
+    return tiles.mapInArrow(verify, "node bigint, links bigint, root bigint").union(counted)
+
+
+def _cliques(nodes: DataFrame, passed: DataFrame, similarity: VectorSimilarity) -> DataFrame:
+    """The nodes that lie close to the centre of their largest bucket, if it is crowded, with a `label` for it."""
+    crowded = summarise(passed, ["bucket"], size="count(*)").where(F.col("size") > similarity.block_rows)
+    members = look_up(passed, materialise(crowded, "crowded"), ["bucket"], ["node"], size="size")
+    homes = summarise(members, ["node"], home="max(struct(size, bucket))").join(nodes, "node")
+    homed = materialise(homes.select("node", "copies", "home.*", _unit(F.col("embedding")).alias("unit")), "homes")
+
+    # Any centre gives true links, so the mean of one block of the members will do.
+    block = homed.where(block_among(block_count(F.col("size"), similarity.block_rows)) == 0)
+    sums = summarise(block.select("bucket", "size", F.posexplode("unit")), ["bucket", "size", "pos"], total="sum(col)")
+    centres = summarise(sums, ["bucket", "size"], centre="sort_array(collect_list(struct(pos, total))).total")
+    centres = materialise(centres.withColumn("centre", _unit(F.col("centre"))), "centres")
+    placed = look_up(homed.drop("size"), centres, ["bucket"], ["node"], size="size")
+    half_angle_cosine = math.sqrt((1 + similarity.threshold) / 2)
+    inside = placed.where(_dot(F.col("unit"), F.col("centre")) >= half_angle_cosine + _ROUNDING)
+    return inside.selectExpr("node", "copies", "-bucket AS label")
+
+
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+
+def _unit(vector: Column) -> Column:
+    def divided(values: Column, by: Column) -> Column:
+        return using(by, lambda divisor: F.transform(values, lambda value: F.try_divide(value.cast("double"), divisor)))
+
+    scaled = divided(vector, F.array_max(F.transform(vector, F.abs)))
+    return using(scaled, lambda values: divided(values, F.sqrt(_dot(values, values))))
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -121,13 +159,14 @@ def _links(
 ) -> Iterator[pa.RecordBatch]:
     for rows, bounds in whole_groups(batches, TILE):
         node, copies, block, bucket, low, high = (rows[name].to_numpy() for name in ("node", "copies", "block", *TILE))
-        vectors, found = rows["embedding"], []
+        vectors, label, found = rows["embedding"], rows["label"].to_numpy(), []
         for start, end in pairwise(bounds):
             units = _units(vectors[start:end])
             one, other = _close_pairs(units, block[start:end], low[start], high[start], threshold)
             if len(one):
                 length, number = divmod(int(bucket[start]), 1 << _FILTER_BITS)
                 own = _met_first_in(number, codes[length], units, one, other)
+                own &= label[start + one] != label[start + other]
                 one, other = one[own], other[own]
                 links = np.bincount(np.r_[one, other], copies[start:end][np.r_[other, one]], len(units))
                 roots = node[start:end][lowest_connected(one, other, len(units))]
