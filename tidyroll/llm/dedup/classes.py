@@ -20,11 +20,16 @@ def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
-def in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of each `bucket` that has several labels, with its `size`, its `main` label and `main_size`."""
+def main_labels(members: DataFrame) -> DataFrame:
+    """Each `bucket` with its `size`, its most frequent label as `main`, and that label's `main_size`."""
     shares = members.groupBy("bucket", "label").count()
-    buckets = summarise(shares, ["bucket"], main="max_by(label, count)", main_size="max(count)", size="sum(count)")
-    return look_up(members, materialise(buckets.where("main_size < size"), "mixed"), ["bucket"], ["node"], size="size")
+    return summarise(shares, ["bucket"], main="max_by(label, count)", main_size="max(count)", size="sum(count)")
+
+
+def in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of each `bucket` that has several labels, with the columns of `main_labels`."""
+    mixed = materialise(main_labels(members).where("main_size < size"), "mixed")
+    return look_up(members, mixed, ["bucket"], ["node"], size="size")
 
 
 def tiles_across_labels(mixed: DataFrame, block_rows: int, *carried: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidyroll.llm.common.batches import whole_groups
 from tidyroll.llm.common.columns import using
 from tidyroll.llm.common.tiles import TILE, block_among, block_count
-from tidyroll.llm.dedup.classes import class_labels, in_mixed_buckets, labelled, tiles_across_labels
+from tidyroll.llm.dedup.classes import class_labels, labelled, main_labels, tiles_across_labels
 from tidyroll.llm.dedup.product_code import CapFilters, design_filters, unit_rows
 from tidyroll.operators.combine import summarise
 from tidyroll.operators.components import lowest_connected
@@ -99,9 +99,16 @@ def _compare(nodes: DataFrame, similarity: VectorSimilarity) -> DataFrame:
 
     vectors = spread(nodes.drop("copies"), "node")
     passed = materialise(vectors.mapInArrow(partial(_buckets, codes=codes), "node bigint, bucket bigint"), "filters")
-    cliques = materialise(_cliques(nodes, passed, similarity), "cliques")
-    mixed = in_mixed_buckets(labelled(passed, cliques.select("node", "label")))
-    tiles = tiles_across_labels(mixed.join(nodes, "node"), similarity.block_rows, "copies", "embedding")
+    sizes = materialise(summarise(passed, ["bucket"], size="count(*)").where("size > 1"), "buckets")
+    crowded = materialise(sizes.where(F.col("size") > similarity.block_rows), "crowded")
+    crowd = materialise(look_up(passed, crowded, ["bucket"], ["node"], size="size"), "crowd")
+    cliques = materialise(_cliques(nodes, crowd, similarity), "cliques")
+
+    buckets = sizes.join(main_labels(crowd.join(cliques, "node")).drop("size"), "bucket", "left")
+    mixed = materialise(buckets.fillna({"main_size": 0}).where("main_size < size"), "mixed")
+    members = look_up(passed, mixed, ["bucket"], ["node"], size="size")
+    members = members.join(labelled(nodes, cliques.select("node", "label")), "node")
+    tiles = tiles_across_labels(members, similarity.block_rows, "copies", "embedding")
     verify = partial(_links, codes=codes, threshold=similarity.threshold)
 
     totals = materialise(summarise(cliques, ["label"], size="count(*)", rows="sum(copies)"), "cliques")
@@ -109,11 +116,9 @@ def _compare(nodes: DataFrame, similarity: VectorSimilarity) -> DataFrame:
     return tiles.mapInArrow(verify, "node bigint, links bigint, root bigint").union(counted)
 
 
-def _cliques(nodes: DataFrame, passed: DataFrame, similarity: VectorSimilarity) -> DataFrame:
-    """The nodes that lie close to the centre of their largest bucket, if it is crowded, with a `label` for it."""
-    crowded = summarise(passed, ["bucket"], size="count(*)").where(F.col("size") > similarity.block_rows)
-    members = look_up(passed, materialise(crowded, "crowded"), ["bucket"], ["node"], size="size")
-    homes = summarise(members, ["node"], home="max(struct(size, bucket))").join(nodes, "node")
+def _cliques(nodes: DataFrame, crowd: DataFrame, similarity: VectorSimilarity) -> DataFrame:
+    """The nodes that lie close to the centre of their largest bucket in `crowd`, with a `label` for it."""
+    homes = summarise(crowd, ["node"], home="max(struct(size, bucket))").join(nodes, "node")
     homed = materialise(homes.select("node", "copies", "home.*", _unit(F.col("embedding")).alias("unit")), "homes")
 
     # Any centre gives true links, so the mean of one block of the members will do.
