@@ -127,4 +127,5 @@ def test_no_rows_give_no_rows(spark):
 def test_the_sample_corpus_equals_all_pairs(spark, sample_dir):
     folder = sample_dir.replace("sf0.01", "sf0.001")
     docs = [(doc["doc_id"], doc["text"]) for doc in table_rows(folder, "documents")]
-    assert_same_rows(minhash_near_duplicates(spark, folder), all_pairs(docs))
+    expected = pa.Table.from_pylist(all_pairs(docs)).select(["doc_id", "class_id", "kept"])
+    assert_same_rows(minhash_near_duplicates(spark, folder), expected)
