@@ -12,10 +12,11 @@ from tidyroll.datasets import DATASETS, EMPLOYER, SURVEY
 from tidyroll.intake.loading import OTHER_DATASETS, store_datasets
 from tidyroll.intake.queries import workbook_admission, workbook_ingest
 from tidyroll.session import summary_frame
-from tidyroll.sources.records import PART_LINES, dataset_rows, header_names
+from tidyroll.sources.records import PART_LINES, Stock, dataset_rows, each_file, header_names, in_parts, take_stock
 from tidyroll.sources.tables import read_table
 from tidyroll.sources.uploads import open_csv_uploads
 from tidyroll.sources.xlsx import sheet_lines
+from tidyroll.storage import materialise
 
 ERROR = RawCell('t="e"><v>#DIV/0!</v>')
 
@@ -91,6 +92,20 @@ def test_a_large_file_is_spread_over_tasks_and_keeps_its_order(spark, many_tasks
     assert max(Counter(row.task for row in found).values()) < len(numbers) / 3
 
 
+def test_files_stored_in_parts_count_once_and_load_without_a_shuffle(spark):
+    numbers = range(1, 3 * PART_LINES + 1)
+    large = ["alc_code,big", *map(str, numbers)]
+    small, header_only, refused = ["x,alc_code", ",1"], ["x,alc_code"], ["y"]
+    parts = materialise(in_parts(opened_employer_files(spark, large, small, header_only, refused, [])), "parts")
+    assert parts.selectExpr("max(size(lines))").first()[0] == PART_LINES
+    assert sorted(file.file_id for file in each_file(parts).collect()) == [0, 1, 2, 3, 4]
+    assert take_stock(parts)["employer"] == Stock(["alc_code", "x", "big"], records=len(numbers) + 1, refused=2)
+
+    rows = dataset_rows(parts, EMPLOYER).selectExpr("row_no.*", "int(alc_code)")
+    assert sorted(map(tuple, rows.collect())) == [*((0, number, number) for number in numbers), (1, 1, 1)]
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_header_name_stays_a_column_however_wide_other_files_are(spark):
     wide = [*(f"c{number}" for number in range(300)), "alc_code"]
     headers = [wide, wide, ["alc_code", "stipend"]]

@@ -18,6 +18,7 @@ from tidyroll.operators.timelines import FOREVER, first_over_time
 from tidyroll.plans.cleaning import RESPONSE_KEY, SENTINEL_WEEK, standardise_responses
 from tidyroll.plans.identities import CONTACT_COLUMNS
 from tidyroll.runs.uploads import load_uploads, stage_uploads, upload_datasets
+from tidyroll.sources.records import each_file
 from tidyroll.sources.uploads import admitted
 from tidyroll.storage import materialise, temporary_scratch
 
@@ -35,7 +36,8 @@ def backfill_weekly_runs(spark: SparkSession, csv_uploads: str, workbook_uploads
     uploads = load_uploads(spark, {"csv_files": csv_uploads, "workbook_files": workbook_uploads})
     with temporary_scratch(spark):
         files = stage_uploads(*(table.withColumn("run_at", due) for table in uploads))
-        _history(files, _outputs(upload_datasets(files, carry=["run_at"]))).write.parquet(history_path, "overwrite")
+        outputs = _outputs(upload_datasets(files, carry=["run_at"]))
+        _history(each_file(files), outputs).write.parquet(history_path, "overwrite")
     return spark.read.parquet(history_path)
 
 

@@ -17,6 +17,7 @@ from tidyroll.plans.audited import DEFAULT_RULES, Rules
 from tidyroll.runs.log import STAGES, RunLog, raw_step
 from tidyroll.runs.outputs import publish, stage_outputs
 from tidyroll.runs.uploads import load_uploads, stage_uploads, upload_datasets
+from tidyroll.sources.records import each_file
 from tidyroll.storage import materialise, temporary_scratch
 
 RUN_RECORDS = "run_logs"
@@ -35,7 +36,7 @@ def run_deliveries(
     log = RunLog(inputs, output_dir)
     with temporary_scratch(spark) as keep:
         files = stage_uploads(*load_uploads(spark, inputs), rules)
-        deliveries = materialise(_judge_deliveries(files), "deliveries")
+        deliveries = materialise(_judge_deliveries(each_file(files)), "deliveries")
         for name in DATASETS:
             log.finished(raw_step(name))
 

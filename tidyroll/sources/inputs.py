@@ -10,9 +10,9 @@ from tidyroll.errors import InputError
 from tidyroll.functions.cells import serial_time
 from tidyroll.functions.dates import utc_clock
 from tidyroll.sources.csv_files import Loaded, read_csv_dataset
-from tidyroll.sources.records import dataset_rows, header_names
+from tidyroll.sources.records import dataset_rows, each_file, in_parts, take_stock
 from tidyroll.sources.source_order import in_source_order
-from tidyroll.sources.uploads import open_workbook_uploads
+from tidyroll.sources.uploads import open_workbooks, refused
 from tidyroll.storage import materialise, require_input
 
 
@@ -39,17 +39,16 @@ def _read_workbooks(spark: SparkSession, path: str, dataset: Dataset) -> Loaded:
     require_input(spark, dataset.name, path)
     untyped = replace(dataset, serial_times=())
     uploads = spark.read.format("binaryFile").load(path).selectExpr("path AS file_id", "content")
-    files = materialise(open_workbook_uploads(uploads, untyped), "workbooks")
-    first_refused = "min(struct(file_id, verdict, missing)) FILTER (WHERE verdict != 'ok')"
-    [(first, size)] = files.agg(F.expr(first_refused), F.sum("records")).collect()
-    if first:
+    files = materialise(in_parts(open_workbooks(uploads, untyped)), "workbooks")
+    stock = take_stock(files)[dataset.name]
+    if stock.refused:
+        first = refused(each_file(files)).orderBy("file_id").first()
         cause = f"{first.verdict} {first.missing}" if first.missing else first.verdict
         raise InputError(f"{dataset.name} workbook is refused ({cause}): {first.file_id}")
-    names = header_names(files)[dataset.name]
-    if not names:
+    if not stock.names:
         raise InputError(f"{dataset.name} input is empty: {path}")
 
-    rows = dataset_rows(files, untyped, names)
+    rows = dataset_rows(files, untyped, stock.names)
     times = set(dataset.serial_times).intersection(rows.columns)
     spelt = {name: F.coalesce(utc_clock(serial_time(F.col(name))).cast("string"), name) for name in times}
-    return Loaded(rows.withColumns(spelt), size)
+    return Loaded(rows.withColumns(spelt), stock.records)

@@ -1,6 +1,7 @@
 """Turning opened files into rows, with columns bound by each file's own header."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tidyroll.sources.xlsx import DATE_MARK
 
 # Files are dealt out to tasks in parts of this many lines, so that a huge one is no straggler.
 PART_LINES = 2_000
+_FIRST_LINE = "first_line"
 
 # Names that jobs give to columns of their own; a file's column of such a name is numbered.
 _OWN_NAMES = (ROW_NO, DATE_CELLS, "file_id", "record_no", "delivery_id", "run_at", "phone_std")
@@ -26,13 +28,40 @@ _COLUMNS = """transform(array_distinct(header),
                         name -> struct(name AS column_name, int(array_position(header, name)) - 1 AS position))"""
 
 
-def numbered_lines(files: DataFrame, *carry: str) -> DataFrame:
-    """One row per line of the files: `file_id`, the `carry` columns, `record_no` (0 for the header) and `line`."""
+@dataclass
+class Stock:
+    """A dataset's admitted `records`, their header `names` from the most common, and its number of `refused` files."""
+
+    names: list[str] = field(default_factory=list)
+    records: int = 0
+    refused: int = 0
+
+
+def in_parts(files: DataFrame) -> DataFrame:
+    """Opened files with one row for each part of their `lines`, and at least one each.
+
+    This is the form to store them in: no value grows with its file, and a scan splits a huge one by itself.
+    """
     starts = f"sequence(0, greatest(size(lines) - 1, 0), {PART_LINES})"
-    cut = f"transform({starts}, start -> struct(start, slice(lines, start + 1, {PART_LINES}) AS lines))"
-    parts = files.selectExpr("file_id", *carry, f"inline({cut})").repartition("file_id", "start")
-    lines = parts.selectExpr("*", "posexplode(lines) AS (place, line)")
-    return lines.selectExpr("file_id", *carry, "bigint(start + place) AS record_no", "line")
+    part = f"struct(start AS {_FIRST_LINE}, slice(lines, start + 1, {PART_LINES}) AS lines)"
+    return files.selectExpr("* EXCEPT (lines)", f"inline(transform({starts}, start -> {part}))")
+
+
+def each_file(files: DataFrame) -> DataFrame:
+    """One row per opened file, whole or `in_parts`, without its lines."""
+    firsts = files.where(F.col(_FIRST_LINE) == 0) if _FIRST_LINE in files.columns else files
+    return firsts.drop(_FIRST_LINE, "lines")
+
+
+def numbered_lines(files: DataFrame, *carry: str) -> DataFrame:
+    """One row per line of the files: `file_id`, the `carry` columns, `record_no` (0 for the header) and `line`.
+
+    Whole files are first cut and dealt out. Those that were stored `in_parts` need no shuffle.
+    """
+    if _FIRST_LINE not in files.columns:
+        files = in_parts(files.select("file_id", *carry, "lines")).repartition("file_id", _FIRST_LINE)
+    lines = files.selectExpr("file_id", *carry, _FIRST_LINE, "posexplode(lines) AS (place, line)")
+    return lines.selectExpr("file_id", *carry, f"bigint({_FIRST_LINE} + place) AS record_no", "line")
 
 
 def raw_cells(files: DataFrame, *carry: str) -> DataFrame:
@@ -55,14 +84,31 @@ def named_fields(files: DataFrame, *carry: str) -> DataFrame:
     return records.selectExpr(*carry, "file_id", "record_no", f"{named} AS fields")
 
 
+def take_stock(files: DataFrame) -> dict[str, Stock]:
+    """What the opened files hold of each dataset, from one aggregate that has a row per header name."""
+    known = each_file(files).where(F.col("dataset").isin(*DATASETS))
+    columns = known.selectExpr("dataset", "records", f"inline_outer(if(verdict = 'ok', {_COLUMNS}, NULL))")
+    usage = summarise(
+        columns,
+        ["dataset", "column_name"],
+        files="count(*)",
+        place="ifnull(min(position), -1)",
+        records="sum(if(position = 0, records, 0))",
+    )
+    stocks = {name: Stock() for name in DATASETS}
+    for used in sorted(usage.collect(), key=lambda used: (-used.files, used.place, used.column_name or "")):
+        stock = stocks[used.dataset]
+        if used.place < 0:
+            stock.refused = used.files
+        else:
+            stock.names.append(used.column_name)
+            stock.records += used.records
+    return stocks
+
+
 def header_names(files: DataFrame) -> dict[str, list[str]]:
     """The names in the admitted files of each dataset, most common first, then in header order."""
-    known = admitted(files).where(F.col("dataset").isin(*DATASETS)).selectExpr("dataset", f"inline({_COLUMNS})")
-    usage = summarise(known, ["dataset", "column_name"], files="count(*)", position="min(position)")
-    names = {name: [] for name in DATASETS}
-    for used in sorted(usage.collect(), key=lambda used: (-used.files, used.position, used.column_name)):
-        names[used.dataset].append(used.column_name)
-    return names
+    return {name: stock.names for name, stock in take_stock(files).items()}
 
 
 def with_usual_columns(dataset: Dataset, found: Sequence[str]) -> list[str]:

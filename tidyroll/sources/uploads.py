@@ -40,8 +40,13 @@ def open_csv_uploads(uploads: DataFrame, datasets: Sequence[Dataset] = CSV_DATAS
 
 
 def open_workbook_uploads(uploads: DataFrame, dataset: Dataset = SURVEY, header_row: int = 2) -> DataFrame:
+    """`open_workbooks` for a table of uploads, in which one small file can hold a great many."""
+    return open_workbooks(spread(uploads, "file_id"), dataset, header_row)
+
+
+def open_workbooks(workbooks: DataFrame, dataset: Dataset = SURVEY, header_row: int = 2) -> DataFrame:
     """Unpack the first sheet of each workbook, below its title row, and judge it as `dataset`."""
-    marked = spread(uploads, "file_id").selectExpr("*", f"'{dataset.name}' AS dataset", "content IS NULL AS lost")
+    marked = workbooks.selectExpr("*", f"'{dataset.name}' AS dataset", "content IS NULL AS lost")
     schema = StructType([*marked.drop("content").schema, *StructType.fromDDL("lines array<string>")])
     undated = {dataset.whole_number, *dataset.serial_times, *dataset.declared} if dataset.date_cells else None
     unpack = partial(unpack_workbooks, header_row=header_row, numeric=dataset.serial_times, undated=undated)
