@@ -54,6 +54,17 @@ CASES = {
         f'<form><div class="has-sidebar"><h1>Title</h1>{BODY}</div></form>',
         f"Title\n{TEXT}",
     ),
+    "a wrapper named after its layout": (f'<div class="sidebar-left"><h1>Title</h1>{BODY}</div>', f"Title\n{TEXT}"),
+    "classes that only describe the article": (
+        f'{LINKS}<article class="category-social tag-ads has-comments"><h2>Title</h2>{BODY}</article>'
+        f'<ol class="commentlist"><li>{RANT}</ol>',
+        f"Title\n{TEXT}",
+    ),
+    "the site's header and the post's": (
+        f'<div class="site-header"><h1>A site</h1>{LINKS}</div><div><div class="entry-header"><h1>Title</h1>'
+        f'<p>By someone</p></div><div class="entry-content">{BODY}</div></div>',
+        f"Title\n{TEXT}",
+    ),
     "lists, tables and quotations": (
         f"<main>{BODY}<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>"
         "<blockquote>e</blockquote><pre>f\n g</pre></main>",

@@ -23,10 +23,14 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies"
-    " copyright disclaimer footer header masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments"
+    " consent cookie cookies copyright disclaimer footer gdpr header masthead menu modal nav navbar navigation"
+    " newsletter notice pager pagination popup promo related replies reply respond share sharing sidebar signup"
+    " social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# A class such as `has-comments` or `category-social` says what an element has or is about, not what it is.
+_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|category|tag)[-_]\S*")
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLES = frozenset(["article", "main"])
 _HEADLINES = frozenset(["h1", "h2"])
@@ -118,7 +122,7 @@ class _Densities:
         ancestors = set(self._path(main)) - {main}
         for at, element in enumerate(self.elements):
             if element.parent in ancestors and at not in ancestors and at != main:
-                if (element.tag == "h1" and at < main) or _are_parts_of_one(element, self.elements[main]):
+                if (at < main and self._is_headline(at)) or _are_parts_of_one(element, self.elements[main]):
                     yield at
                 elif self.density[at] >= threshold:
                     block = self._densest(at)
@@ -146,6 +150,11 @@ class _Densities:
         while at:
             yield (at := self.elements[at].parent)
 
+    def _is_headline(self, at: int) -> bool:
+        """Whether all of an element's text lies in one `h1`."""
+        inside = range(at, self.elements[at].end)
+        return any(self.elements[one].tag == "h1" and self.chars[one] == self.chars[at] for one in inside)
+
     def _is_link_list(self, at: int) -> bool:
         return self.elements[at].tag in _CONTAINERS and 2 * self.link_chars[at] > self.chars[at]
 
@@ -173,29 +182,35 @@ def _inherited(elements: list[Element], own: list[bool]) -> list[bool]:
     return flags
 
 
-def _furniture_names(element: Element) -> set[str]:
+def _name_words(element: Element) -> set[str]:
+    """The words by which an element's class and id say what it is."""
+    if not element.attributes:
+        return set()
+    names = _DESCRIBING_CLASS.sub("", f"{element.attributes.get('class')} {element.attributes.get('id')}")
+    return set(map(str.lower, _NAME_WORD.findall(names)))
+
+
+def _furniture_names(element: Element, name_words: set[str]) -> set[str]:
     """What an element is called, as far as that marks it as no part of an article."""
-    names = {element.tag} & _FURNITURE_TAGS
-    if element.attributes:
-        get = element.attributes.get
-        names |= {get("role")} & _FURNITURE_ROLES
-        names |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(f"{get('class')} {get('id')}")))
-    return names
+    role = element.attributes.get("role")
+    return {element.tag} & _FURNITURE_TAGS | {role} & _FURNITURE_ROLES | name_words & _FURNITURE_WORDS
 
 
 def _outside_furniture(elements: list[Element], own_chars: list[int]) -> list[bool]:
     """Whether each element lies outside all that the page marks as a menu, advert, comment or the like.
 
     Two kinds of mark do not count: that of a wrapper around the headline and much of the text, such
-    as `has-sidebar`, and that of an article's own header as far as its headline goes.
+    as `sidebar-left`, and that of an article's own header as far as its headline goes.
     """
     chars = _subtree_totals(elements, own_chars)
     landmarks = _subtree_totals(elements, [element.tag in ("h1", "main") for element in elements])
-    in_article = _inherited(elements, [element.tag in _ARTICLES for element in elements])
+    words = [_name_words(element) for element in elements]
+    is_article = [one.tag in _ARTICLES or bool(own & _ARTICLE_WORDS) for one, own in zip(elements, words)]
+    in_article = _inherited(elements, is_article)
     in_headline = _inherited(elements, [element.tag in _HEADLINES for element in elements])
     marks = [set()] * len(elements)
     for at, element in enumerate(elements):
         is_large = element.tag in _CONTAINERS and 3 * chars[at] > chars[0]
         is_wrapper = landmarks[at] and (is_large or element.tag in _ARTICLES)
-        marks[at] = marks[element.parent] if is_wrapper else marks[element.parent] | _furniture_names(element)
+        marks[at] = marks[element.parent] | (set() if is_wrapper else _furniture_names(element, words[at]))
     return [not own or (own == {"header"} and in_article[at] and in_headline[at]) for at, own in enumerate(marks)]
