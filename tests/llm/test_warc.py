@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -16,12 +17,14 @@ from pyspark.sql.types import StructType
 from tests.llm.support import PAGES, folder_with, frame
 from tests.support.tables import assert_same_rows, rows_of
 from tidyroll.llm.queries import warc_round_trip
+from tidyroll.llm.warc.bodies import decoded_body
 from tidyroll.llm.warc.pages import archive_pages, read_pages
 from tidyroll.llm.warc.records import DamagedArchive, encode_record
 from tidyroll.llm.warc.source import WarcReader, WarcWriter, read_warc
 from tidyroll.plain_sql import statement
 
 NESTED = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+BODY = "<p>café</p>\r\n0\r\n\r\n".encode() * 3
 ODD_PAGES = [
     *[(page_id, f"http://example.com/{page_id}", "<p>café 😀</p>") for page_id in range(90, 9, -1)],
     (1, "http://example.com/a\r\nWARC-Type: revisit", NESTED),
@@ -103,6 +106,45 @@ def test_pushed_conditions_select_what_spark_s_own_filter_does(spark, tmp_path):
     assert {(row.payload, row.http_content_type) for row in rows if row.http_status == 200} == {(b"hi", "text/html")}
 
 
+def chunked(data, size=7):
+    pieces = [data[at : at + size] for at in range(0, len(data), size)]
+    return b"".join(b"%X;note=1\r\n%s\r\n" % (len(piece), piece) for piece in [*pieces, b""])
+
+
+# The damaged payloads among these are made up for the test.
+@pytest.mark.parametrize(
+    ("content_coding", "transfer_coding", "payload", "body"),
+    [
+        ("", "", BODY, BODY),
+        ("identity", "Chunked", chunked(BODY), BODY),
+        ("gzip", "chunked", chunked(gzip.compress(BODY)), BODY),
+        ("deflate", "gzip, chunked", chunked(gzip.compress(zlib.compress(BODY))), BODY),
+        ("deflate", "", zlib.compress(BODY)[2:-4], BODY),
+        ("x-gzip", "", gzip.compress(BODY[:9]) + gzip.compress(BODY[9:]), BODY),
+        ("gzip", "chunked", b"", b""),
+        ("br", "", BODY, None),
+        ("gzip", "", gzip.compress(BODY)[:-5], None),
+        ("gzip", "chunked", chunked(gzip.compress(BODY))[:-20], None),
+        ("", "chunked", b"F" * 40 + b"\r\nshort\r\n", None),
+        ("gzip", "", gzip.compress(BODY + b"!"), None),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_http_codings_are_undone_in_reverse_order_or_give_no_body(content_coding, transfer_coding, payload, body):
+    fields = {"content-encoding": content_coding, "transfer-encoding": transfer_coding}
+    assert decoded_body(payload, fields, max_bytes=len(BODY)) == body
+
+
+def test_bodies_are_decoded_on_request_and_payloads_stay_as_stored(spark, tmp_path):
+    header = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n"
+    bodies = {chunked(gzip.compress(BODY)): BODY, chunked(gzip.compress(BODY * 99)): None}
+    records = (by_hand("response", "http://a.example/", header + payload) for payload in bodies)
+    (tmp_path / "wire.warc").write_bytes(b"".join(records))
+    found = read_warc(spark, str(tmp_path), columns=["payload", "body"], max_body_bytes=2 * len(BODY))
+    assert dict(found.collect()) == bodies
+    assert read_warc(spark, str(tmp_path), "body IS NOT NULL", ["body"]).count() == 2
+
+
 def test_unwanted_payloads_are_not_inflated(spark, tmp_path):
     # The damage in the middle of the first payload is made up for the test.
     damaged = bytearray(encode_record({"WARC-Type": "resource"}, random.Random(2).randbytes(200_000).hex().encode(), 6))

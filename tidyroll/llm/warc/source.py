@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidyroll.llm.common.columns import computed_once
+from tidyroll.llm.warc.bodies import MAX_BODY_BYTES, decoded_body
 from tidyroll.llm.warc.records import DamagedArchive, Record, encode_record, scan_records
 
 # The columns that are fields of the WARC header, with the fields' names.
@@ -40,8 +41,11 @@ COLUMNS = {
     "http_content_type": "string",
     "headers": "map<string, string>",
     "payload": "binary",
+    "body": "binary",
 }
+STORED_COLUMNS = tuple(name for name in COLUMNS if name != "body")
 
+_CONTENTS = {"payload", "body"}
 _SUFFIXES = (".warc", ".warc.gz")
 _BATCH_ROWS, _BATCH_BYTES, _BUFFER_BYTES = 2048, 8 << 20, 1 << 20
 _COMPARISONS = {
@@ -58,22 +62,25 @@ _COMPARISONS = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, where: Column | str = "true", columns: Sequence[str] = tuple(COLUMNS), **options
+    spark: SparkSession, path: str, where: Column | str = "true", columns: Sequence[str] = STORED_COLUMNS, **options
 ) -> DataFrame:
     """The records of one archive, or of all under a folder, that satisfy `where`.
 
     The result has the chosen `columns` of `COLUMNS`, and `where` may use those. Its comparisons of
     header columns with constants are decided inside the reader, which skips the payloads of the
-    records that fail. Without the `payload` column no payload is read. `headers` holds every WARC
+    records that fail. Without `payload` and `body` no payload is read. `headers` holds every WARC
     field by lower-case name, and an absent field is null. A folder without archives gives no rows;
     a damaged archive fails the job, naming the file. The option `partition_bytes` limits how much
     of several small files one task reads.
+
+    `payload` is whole and as stored. `body` is the payload with HTTP chunking, gzip and deflate
+    undone. It is null under any other coding, if it is damaged, or if it inflates beyond the option
+    `max_body_bytes`.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     options = {"min_partitions": spark.sparkContext.defaultParallelism, **options, "push_filters": "true"}
-    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
-    records = spark.read.load(path, WarcDataSource.name(), schema, **options).where(where)
+    records = spark.read.load(path, WarcDataSource.name(), _schema(columns), **options).where(where)
     # Spark 4.1 keeps one reader per loaded frame, so a filter pushed by one use of the frame would
     # also narrow its other uses. Later filters are therefore kept away from the reader.
     return computed_once(records, **{name: F.col(name) for name in columns})
@@ -98,7 +105,7 @@ class WarcDataSource(api.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
+        return _schema(STORED_COLUMNS)
 
     def reader(self, schema: StructType) -> api.DataSourceReader:
         return WarcReader(self.options, schema)
@@ -116,6 +123,7 @@ class WarcReader(api.DataSourceReader):
         self._path, self._schema = options["path"], schema
         self._partition_bytes = int(options.get("partition_bytes", 128 << 20))
         self._min_partitions = int(options.get("min_partitions", 1))
+        self._max_body_bytes = int(options.get("max_body_bytes", MAX_BODY_BYTES))
         self._takes_filters = options.get("push_filters") == "true"
         self._filters = []
 
@@ -144,7 +152,7 @@ class WarcReader(api.DataSourceReader):
         rows, held = [], 0
         for row in chain.from_iterable(self._wanted_rows(*file) for file in partition.value):
             rows.append(row)
-            held += len(row.get("payload", b""))
+            held += sum(len(row.get(name) or b"") for name in _CONTENTS)
             if len(rows) == _BATCH_ROWS or held >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, held = [], 0
@@ -157,10 +165,18 @@ class WarcReader(api.DataSourceReader):
                 for record in scan_records(io.BufferedReader(file, _BUFFER_BYTES), size):
                     row = _header_columns(record, path)
                     if all(_holds(one, row) for one in self._filters):
-                        yield row | {"payload": record.payload()} if "payload" in self._schema.names else row
+                        yield row | self._contents(record)
             except (DamagedArchive, zlib.error) as error:
                 raise DamagedArchive(f"{path}: {error}") from error
 
+    def _contents(self, record: Record) -> dict[str, bytes | None]:
+        if _CONTENTS.isdisjoint(self._schema.names):
+            return {}
+        contents = {"payload": record.payload()}
+        if "body" in self._schema.names:
+            contents["body"] = decoded_body(contents["payload"], record.http_fields, self._max_body_bytes)
+        return contents
+
 
 @dataclass
 class _WrittenFiles(api.WriterCommitMessage):
@@ -204,6 +220,10 @@ class WarcWriter(api.DataSourceArrowWriter):
             yield encode_record(present, block.as_py() or b"", self._level)
 
 
+def _schema(columns: Sequence[str]) -> str:
+    return ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), os.path.abspath(path))
 
@@ -232,7 +252,7 @@ def _is_on_header(condition: api.Filter) -> bool:
     if isinstance(condition, api.Not):
         return _is_on_header(condition.child)
     known = isinstance(condition, (*_COMPARISONS, api.IsNull, api.IsNotNull, api.EqualNullSafe))
-    return known and condition.attribute[0] in COLUMNS.keys() - {"headers", "payload"}
+    return known and condition.attribute[0] in COLUMNS.keys() - {"headers", *_CONTENTS}
 
 
 def _holds(condition: api.Filter, row: dict) -> bool | None:
