@@ -4,12 +4,14 @@ import random
 
 import numpy as np
 
-from tests.llm.support import PAGES, frame
+from tests.llm.support import PAGES, frame, plan_of
 from tests.support.tables import assert_same_rows, table_rows
 from tidyroll.llm.queries import URL_POLICY, url_filter
+from tidyroll.llm.web import link_graph
 from tidyroll.llm.web.link_graph import DISTRUST, TRUST, propagate
 from tidyroll.llm.web.urls import ALLOW, BLOCK, Rule, UrlPolicy, judge_urls
 from tidyroll.session import summary_frame
+from tidyroll.storage import materialise
 
 RULED = {
     "http://example.com/en/a?x=/y#z": ("example.com", "/en/a", "example.com/en/", BLOCK),
@@ -56,6 +58,7 @@ def test_scores_equal_pagerank_on_a_graph_with_a_hub_cycles_and_dead_ends(spark,
         summary_frame(spark, named, "host string, target string"),
         summary_frame(spark, seeds, "host string, signal string"),
         damping=0.5,
+        list_links=8,
     )
     found = np.zeros((2, 80))
     for host, *both in scores.collect():
@@ -64,6 +67,20 @@ def test_scores_equal_pagerank_on_a_graph_with_a_hub_cycles_and_dead_ends(spark,
     assert np.abs(found[1] - solved(80, [link[::-1] for link in links], blocked, 0.5)).sum() < 2e-3 * len(blocked)
 
 
+def test_a_step_of_the_walk_moves_the_scores_and_not_the_links(spark, many_tasks, monkeypatch):
+    plans = []
+
+    def noting(rows, label):
+        plans.append(plan_of(rows))
+        return materialise(rows, label)
+
+    monkeypatch.setattr(link_graph, "materialise", noting)
+    links = summary_frame(spark, [("hub", f"h{at}") for at in range(40)], "host string, target string")
+    propagate(links, summary_frame(spark, [("hub", TRUST)], "host string, signal string"), list_links=8)
+    added_shuffles = [line for line in plans[-1].splitlines() if "ENSURE_REQUIREMENTS" in line]
+    assert "InMemoryTableScan" in plans[-1] and sum("list_no" in line for line in added_shuffles) == 1
+
+
 def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     sites = {
         "good": ('<a href="http://friend.example/">', ALLOW),

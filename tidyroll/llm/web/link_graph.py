@@ -3,21 +3,41 @@
 Trust flows along links from trusted seeds, since good hosts seldom link to bad ones (Gyongyi,
 Garcia-Molina and Pedersen, 2004). Distrust flows against links from blocked seeds, since a host
 that links to a bad one is suspect (Krishnan and Raj, 2006).
+
+The links are dealt to tasks once, as short lists, and are cached there. Each step of the walk then
+shuffles only scores. An executor that is lost has its lists rebuilt from the stored links.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.operators.combine import stack, summarise
 from tidyroll.operators.lookups import look_up
+from tidyroll.session import shuffle_partitions
 from tidyroll.storage import materialise
 
 TRUST, DISTRUST = "trust", "distrust"
 
+_SENDER = ["signal", "host"]
+_LIST = [*_SENDER, "list_no"]
+
+
+class _Graph(NamedTuple):
+    """Where each signal can go from each host, as `lists` of targets, and the `hubs` that have several lists."""
+
+    lists: DataFrame
+    hubs: DataFrame
+    has_links: bool
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+
+def propagate(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, list_links: int = 512
+) -> DataFrame:
     """The `trust` and `distrust` of every `host` that a seed reaches.
 
     `links` has `host` and `target`; repeated links count once, and those with a null end or to the
@@ -25,21 +45,20 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     follows a link with the probability `damping`, and otherwise, or at a dead end, starts again at
     a seed. Scores add up to their signal's number of seeds, so a threshold means the same in a graph
     of any size. Walks are followed until what they can still add is under `tolerance` of the total.
+    A list holds about `list_links` links at most, which spreads a hub over tasks and changes no result.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 up to 1, and tolerance positive")
-    moves, degrees = _moves(links)
-    start = seeds.where("host IS NOT NULL").select("signal", "host").distinct().withColumn("mass", F.lit(1.0))
+    start = seeds.where("host IS NOT NULL").select(_SENDER).distinct().withColumn("mass", F.lit(1.0))
     steps = [materialise(start, "walks")]
-    seed_counts = walking = _masses(steps[0])
+    seed_counts = _masses(steps[0])
     visited = dict(seed_counts)
-    while any(mass * damping / (1 - damping) > tolerance * visited[signal] for signal, mass in walking.items()):
-        leaving = steps[-1].join(degrees, ["signal", "host"])
-        sent = look_up(moves, leaving, ["signal", "host"], ["target"], size="degree")
-        arrived = sent.groupBy("signal", F.col("target").alias("host"))
-        steps.append(materialise(arrived.agg((damping * F.expr("sum(mass / degree)")).alias("mass")), "walks"))
-        walking = _masses(steps[-1])
-        visited = {signal: mass + walking.get(signal, 0) for signal, mass in visited.items()}
+    with _cached_graph(links, list_links) as graph:
+        walking = seed_counts if graph.has_links else {}
+        while any(mass * damping / (1 - damping) > tolerance * visited[signal] for signal, mass in walking.items()):
+            steps.append(materialise(_step(steps[-1], graph, damping), "walks"))
+            walking = _masses(steps[-1])
+            visited = {signal: mass + walking.get(signal, 0) for signal, mass in visited.items()}
 
     # Starting again at a seed repeats the same walks, so it only scales the visits.
     scales = {signal: seed_counts.get(signal, 0) / visited.get(signal, 1) for signal in (TRUST, DISTRUST)}
@@ -47,11 +66,31 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     return summarise(reduce(DataFrame.unionByName, steps), ["host"], **scores)
 
 
-def _moves(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Where each signal can go from each host, and in how many ways."""
+@contextmanager
+def _cached_graph(links: DataFrame, list_links: int) -> Iterator[_Graph]:
     forward = materialise(links.where("host != target").select("host", "target").distinct(), "links")
     moves = stack({TRUST: forward, DISTRUST: forward.toDF("target", "host")}, "signal")
-    return moves, materialise(summarise(moves, ["signal", "host"], degree="count(*)"), "degrees")
+    degrees = summarise(moves, _SENDER, degree="count(*)", lists=f"ceil(count(*) / {list_links})")
+    hubs = materialise(degrees.where("lists > 1"), "hubs")
+
+    sized = look_up(moves, hubs, _SENDER, ["target"], "left", size="degree")
+    dealt = sized.withColumn("list_no", F.expr("pmod(xxhash64(target), ifnull(lists, 1))"))
+    placed = dealt.repartition(shuffle_partitions(links.sparkSession), *_LIST)
+    lists = summarise(placed, _LIST, degree="ifnull(max(degree), count(*))", targets="collect_list(target)")
+    lists = lists.sortWithinPartitions(_LIST).persist()
+    try:
+        # Counting fills the cache, and only then does Spark rely on how it is partitioned.
+        yield _Graph(lists, hubs, lists.count() > 0)
+    finally:
+        lists.unpersist()
+
+
+def _step(walks: DataFrame, graph: _Graph, damping: float) -> DataFrame:
+    """The `mass` of each signal that arrives at each host one link later."""
+    own_lists = "explode(sequence(0L, ifnull(lists, 1) - 1)) AS list_no"
+    leaving = walks.join(graph.hubs, _SENDER, "left").selectExpr(*_SENDER, "mass", own_lists)
+    sent = graph.lists.join(leaving, _LIST).selectExpr("signal", "mass / degree AS share", "explode(targets) AS host")
+    return sent.groupBy(_SENDER).agg((damping * F.sum("share")).alias("mass"))
 
 
 def _masses(step: DataFrame) -> dict[str, float]:
