@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from tests.llm.support import frame, grouped, prose, words_of
 from tests.support.tables import assert_same_rows, rows_of, table_rows
 from tidyroll.llm.common.words import split_words
-from tidyroll.llm.packing import tokens
-from tidyroll.llm.packing.bm25 import ShardIndex, corpus_statistics
+from tidyroll.llm.packing import layout, search, tokens
+from tidyroll.llm.packing.bm25 import Queries, ShardIndex, corpus_statistics, distinct_terms
 from tidyroll.llm.packing.sequences import pack_by_retrieval
 from tidyroll.llm.queries import TOKENIZER_FILE, retrieval_packing
 
@@ -120,9 +120,10 @@ def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
         return total
 
     index = ShardIndex(pa.array(texts[:30]), corpus_statistics(frame(spark, list(enumerate(texts)))))
-    for seed in range(30):
+    scores = np.vstack([rows for _, rows in index.scores(Queries.of(distinct_terms(pa.array(texts))))])
+    for seed in range(90):
         others = [at for at in range(30) if at != seed]
-        assert index.scores(seed)[others] == pytest.approx([bm25(terms[seed], terms[at]) for at in others], rel=1e-5)
+        assert scores[seed, others] == pytest.approx([bm25(terms[seed], terms[at]) for at in others], rel=1e-5)
 
 
 def test_odd_rows_round_trip_whatever_the_partitioning(spark, tokenizer):
@@ -134,6 +135,7 @@ def test_odd_rows_round_trip_whatever_the_partitioning(spark, tokenizer):
     pieces, again = (rows_of(pack_by_retrieval(one, tokenizer_path(), 64, shard_bytes=8_000)) for one in frames)
     assert_round_trip(pieces, docs, tokenizer, 64)
     assert_same_rows(pieces, again)
+    assert len(grouped(pieces, "sequence_id")) == math.ceil(sum(piece["length"] for piece in pieces) / 64)
 
 
 def test_windows_hold_related_documents_and_no_copies(spark):
@@ -148,6 +150,26 @@ def test_windows_hold_related_documents_and_no_copies(spark):
     assert sum(len(set(window)) < len(window) for window in ids) <= 1
 
 
+def test_a_seed_finds_its_only_neighbour_in_any_shard(spark, tokenizer, monkeypatch):
+    names = "cat dog red blue one two rain sun".split()
+    docs = list(enumerate(f"{name} {name} {last}" for name in names for last in ("a", "the")))
+    assert {len(ids_of(tokenizer, text)) for _, text in docs} == {4}
+    monkeypatch.setattr(layout, "_SEEDS_PER_PASS", 1)
+    monkeypatch.setattr(search, "_MERGED_AT_ONCE", 4)
+    pieces = rows_of(pack_by_retrieval(frame(spark, docs), tokenizer_path(), 8, shard_bytes=2_500))
+    windows = sorted(sorted(piece["doc_id"] for piece in own) for own in grouped(pieces, "sequence_id").values())
+    assert windows == [[at, at + 1] for at in range(0, len(docs), 2)]
+
+
+def test_a_window_that_outlasts_its_list_of_neighbours_asks_again(spark, monkeypatch):
+    rng = random.Random(3)
+    docs = frame(spark, [(at, prose(rng, rng.randint(3, 12))) for at in range(60)])
+    monkeypatch.setattr(layout, "_SEEDS_PER_PASS", 1)
+    from_whole_lists = rows_of(pack_by_retrieval(docs, tokenizer_path(), 128))
+    monkeypatch.setattr(layout, "_NEIGHBOURS_PER_PASS", 1)
+    assert_same_rows(pack_by_retrieval(docs, tokenizer_path(), 128), from_whole_lists)
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_by_retrieval(frame(spark, []), tokenizer_path()).count() == 0
 

@@ -1,11 +1,11 @@
 """A BM25 index that is sharded by document and weighs terms by the whole corpus.
 
-Terms are lower-cased words. A document's topic is its term of lowest hash, so two documents have
-the same topic with the probability that their vocabularies overlap. Topics are laid end to end by
-size and cut into equal shards: small topics stay together, and a large one spans many shards.
+Terms are lower-cased words. A document's score does not depend on the shard that holds it, so the
+answers of all shards to one query can be merged.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,44 +18,67 @@ from tidyroll.llm.common.batches import byte_lengths, run_bounds, small_batches
 from tidyroll.llm.common.words import Words, split_words
 from tidyroll.operators.combine import summarise
 
-# Terms and topics are counted by hash, so the statistics have one size for every corpus.
+# Terms are counted by hash, so the statistics have one size for every corpus.
 _TERM_BITS = 18
 _TERM_SLOTS = 1 << _TERM_BITS
-_TOPICS = 1 << 16
 # A posting is sorted as one integer, with its document in these low bits of the term's hash.
 _DOC_BITS = np.uint64(20)
 # Short documents count as this many bytes, which bounds the number of documents in a shard.
 _MIN_DOC_BYTES = 512
 # BM25's usual term-frequency saturation and length normalisation.
 _K1, _B = 1.2, 0.75
+# Impacts are multiples of this, which makes their sums exact in any order.
+_IMPACT_STEP = 2.0**-26
+# A term that joins more than this share of all queries and documents is cheaper to score by a matrix product.
+_DENSE_SHARE = 0.01
+_SCORES_AT_ONCE = 1 << 16
 
 
 class CorpusStatistics(NamedTuple):
-    """The inverse document frequency per term slot, the mean number of terms, and the topics' byte bounds."""
+    """The inverse document frequency per term slot, the mean number of terms, and the corpus's `shard_load`."""
 
     idf: np.ndarray
     mean_length: float
-    topic_bounds: np.ndarray
+    load: int
+
+
+class Queries(NamedTuple):
+    """Query `i` asks for the terms `vocabulary[terms[bounds[i] : bounds[i + 1]]]`; `askers` counts each one's uses."""
+
+    vocabulary: np.ndarray
+    askers: np.ndarray
+    terms: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, term_lists: pa.ListArray) -> "Queries":
+        """One query for each list of `distinct_terms`."""
+        hashes = term_lists.flatten().to_numpy().view(np.uint64)
+        vocabulary, terms, askers = np.unique(hashes, return_inverse=True, return_counts=True)
+        return cls(vocabulary, askers, terms.astype(np.int32), bounds_of(term_lists.value_lengths().to_numpy()))
 
 
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
-    """Count terms and topics over every `text`. Each task adds up its own counts before the shuffle."""
+    """Count terms over every `text`. Each task adds up its own counts before the shuffle."""
     counted = docs.select("text").mapInArrow(_count, "slot int, amount bigint")
     totals = summarise(counted, ["slot"], amount="sum(amount)").toArrow()
-    counters, (holders, topic_bytes, overall) = _new_counters()
+    counters, (holders, overall) = _new_counters()
     counters[totals["slot"].to_numpy()] = totals["amount"].to_numpy()
-    documents, terms = overall
+    documents, terms, load = overall
     holders = np.minimum(holders, documents)
     # Robertson and Sparck Jones's weight, under which a term in half of all documents says nothing.
     idf = np.log((documents - holders + 0.5) / (holders + 0.5)).clip(min=0)
-    return CorpusStatistics(idf.astype(np.float32), max(terms, 1) / max(documents, 1), bounds_of(topic_bytes))
+    return CorpusStatistics(idf.astype(np.float32), max(terms, 1) / max(documents, 1), int(load))
 
 
-def shard_numbers(texts: pa.Array, draws: np.ndarray, topic_bounds: np.ndarray, shard_bytes: int) -> np.ndarray:
-    """Each text's shard; `draws` are random integers that place it within its topic."""
-    topics = _topics(_terms(texts))
-    starts, ends = topic_bounds[topics], topic_bounds[topics + 1]
-    return (starts + draws % np.maximum(ends - starts, 1)) // shard_bytes
+def distinct_terms(texts: pa.Array) -> pa.Array:
+    """The hashes of all the distinct terms of each text."""
+    lists = [pa.array([], pa.list_(pa.int64()))]
+    for batch in small_batches([pa.record_batch({"text": texts})], "text"):
+        terms, docs, _ = _postings(_terms(batch["text"]))
+        bounds = bounds_of(np.bincount(docs, minlength=len(batch)))
+        lists.append(pa.ListArray.from_arrays(bounds, terms[np.argsort(docs, kind="stable")].view(np.int64)))
+    return pa.concat_arrays(lists)
 
 
 def shard_load(texts: pa.Array) -> np.ndarray:
@@ -64,44 +87,74 @@ def shard_load(texts: pa.Array) -> np.ndarray:
 
 
 class ShardIndex:
-    """The inverted index of one shard, whose own documents are the queries."""
+    """The inverted index of one shard, which answers queries from anywhere in the corpus."""
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
         words = _terms(texts)
         terms, docs, counts = _postings(words)
         idf = statistics.idf[_slots(terms)]
         damping = _K1 * (1 - _B + _B * np.diff(words.bounds) / statistics.mean_length)
-        self._size = len(texts)
-        self._docs, self._impacts = docs, idf * counts * (_K1 + 1) / (counts + damping[docs])
-
-        # A document's query is the posting lists of those of its terms that can score another document.
+        impacts = idf * counts * (_K1 + 1) / (counts + damping[docs])
         lists = run_bounds(terms)
-        list_of, lengths = owners(lists), np.diff(lists)
-        useful = np.flatnonzero((lengths[list_of] > 1) & (idf > 0))
-        asked = list_of[useful[np.argsort(docs[useful].astype(np.min_scalar_type(self._size)), kind="stable")]]
-        self._list_starts, self._list_lengths = lists[asked], lengths[asked]
-        self._query_bounds = bounds_of(np.bincount(docs[useful], minlength=self._size))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every other document for a query of all the distinct terms of document `seed`."""
-        query = slice(self._query_bounds[seed], self._query_bounds[seed + 1])
-        hits = ranges(self._list_starts[query], self._list_lengths[query])
-        return np.bincount(self._docs[hits], self._impacts[hits], self._size).astype(np.float64, copy=False)
+        self._size = len(texts)
+        self._docs, self._impacts = docs, np.rint(impacts / _IMPACT_STEP) * _IMPACT_STEP
+        self._terms, self._list_starts, self._list_lengths = terms[lists[:-1]], lists[:-1], np.diff(lists)
+
+    def scores(self, queries: Queries) -> Iterator[tuple[slice, np.ndarray]]:
+        """A few queries at a time: which they are, and for each a row with the BM25 score of every document."""
+        count = len(queries.bounds) - 1
+        _, asked, held = np.intersect1d(queries.vocabulary, self._terms, assume_unique=True, return_indices=True)
+        starts, lengths = np.zeros((2, len(queries.vocabulary)), np.int64)
+        starts[asked], lengths[asked] = self._list_starts[held], self._list_lengths[held]
+
+        common = np.flatnonzero(queries.askers * lengths > _DENSE_SHARE * count * self._size)
+        common = common[lengths[common] > _DENSE_SHARE**0.5 * self._size]
+        hits = ranges(starts[common], lengths[common])
+        dense = np.zeros((len(common), self._size))
+        dense[owners(bounds_of(lengths[common])), self._docs[hits]] = self._impacts[hits]
+        columns = np.full(len(lengths), len(common))
+        columns[common], lengths[common] = np.arange(len(common)), 0
+
+        step = _SCORES_AT_ONCE // max(self._size, len(common)) + 1
+        for first in range(0, count, step):
+            bounds = queries.bounds[first : first + step + 1]
+            terms, query, rows = queries.terms[bounds[0] : bounds[-1]], owners(bounds), len(bounds) - 1
+            wanted = np.zeros((rows, len(common) + 1))
+            wanted[query, columns[terms]] = 1
+            scores = wanted[:, :-1] @ dense
+            hits = ranges(starts[terms], sizes := lengths[terms])
+            cells = np.repeat(query * self._size, sizes) + self._docs.take(hits)
+            scores += np.bincount(cells, self._impacts.take(hits), scores.size).reshape(scores.shape)
+            yield slice(first, first + rows), scores
+
+
+def bounded_parts(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """All rows, in batches whose `text` has a `shard_load` of about `max_bytes`."""
+    held, size = [], 0
+    for rows in filter(len, batches):
+        ends = size + np.cumsum(loads := shard_load(rows["text"]))
+        for start, end in pairwise(run_bounds((ends - loads) // max_bytes)):
+            held.append(rows.slice(start, end - start))
+            if ends[end - 1] // max_bytes > (ends[start] - loads[start]) // max_bytes:
+                yield pa.concat_batches(held)
+                held = []
+        size = ends[-1]
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _new_counters() -> tuple[np.ndarray, list[np.ndarray]]:
-    """All counters, and views of them: documents per term, bytes per topic, and documents and terms overall."""
-    counters = np.zeros(_TERM_SLOTS + _TOPICS + 2, np.int64)
-    return counters, np.split(counters, [_TERM_SLOTS, _TERM_SLOTS + _TOPICS])
+    """All counters, and views of them: documents per term, and documents, terms and load overall."""
+    counters = np.zeros(_TERM_SLOTS + 3, np.int64)
+    return counters, np.split(counters, [_TERM_SLOTS])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counters, (holders, topic_bytes, overall) = _new_counters()
+    counters, (holders, overall) = _new_counters()
     for batch in small_batches(batches, "text"):
         words = _terms(batch["text"])
         np.add.at(holders, _slots(_postings(words)[0]), 1)
-        np.add.at(topic_bytes, _topics(words), shard_load(batch["text"]))
-        overall += (len(batch), len(words.hashes))
+        overall += (len(batch), len(words.hashes), shard_load(batch["text"]).sum())
     used = np.flatnonzero(counters)
     yield pa.record_batch({"slot": used.astype(np.int32), "amount": counters[used]})
 
@@ -120,10 +173,3 @@ def _postings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _slots(terms: np.ndarray) -> np.ndarray:
     return (terms >> np.uint64(64 - _TERM_BITS)).view(np.int64)
-
-
-def _topics(words: Words) -> np.ndarray:
-    lowest = np.zeros(len(words.bounds) - 1, np.uint64)
-    worded = np.flatnonzero(np.diff(words.bounds))
-    lowest[worded] = np.minimum.reduceat(words.hashes, words.bounds[worded])
-    return (lowest % np.uint64(_TOPICS)).view(np.int64)

@@ -1,7 +1,8 @@
 """Lexical retrieval packing: a seed document's best BM25 neighbours fill its window.
 
 After Staniszewski et al., "Structured packing in LLM training improves long context utilization"
-(2023). The text is shuffled once, to its shard, and is tokenized, indexed and packed there.
+(2023). Every seed is scored against every unused document, so the work grows with the square of
+the corpus. The text is shuffled twice: to number its rows, and to meet the places of its pieces.
 """
 
 from collections.abc import Iterator
@@ -13,22 +14,27 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyroll.llm.common.arrays import bounds_of
 from tidyroll.llm.common.batches import run_bounds, small_batches
 from tidyroll.llm.common.columns import or_empty
-from tidyroll.llm.packing.bm25 import CorpusStatistics, ShardIndex, corpus_statistics, shard_load, shard_numbers
+from tidyroll.llm.packing.bm25 import corpus_statistics, shard_load
+from tidyroll.llm.packing.layout import PLACES, Layout
+from tidyroll.llm.packing.search import NeighbourSearch
 from tidyroll.llm.packing.tokens import DocumentEncoder
+from tidyroll.operators.combine import summarise
 from tidyroll.session import shuffle_partitions
+from tidyroll.storage import materialise, scratch_folder
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint,"
     " sequence_id bigint, offset bigint, row_id bigint"
 )
-# Sequences and rows are numbered within their shard, whose number stands above these bits.
+_NUMBERED = "doc_id bigint, text string, text_hash bigint, row_id bigint, doc_tokens bigint, load bigint"
+# Rows are numbered within their shard, whose number stands above these bits.
 _SHARD_SHIFT = 36
+_PLACES_PER_WRITE = 1 << 18
 
 
 def pack_by_retrieval(
@@ -36,73 +42,85 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Lay the token ids of every `text`, each followed by `end_id`, into sequences of `window` ids.
 
-    A window starts with a seed document and takes the seed's unused neighbours, best first, from
-    a shard of about `shard_bytes` of text. The document that overflows it is cut, and its rest seeds
-    the next window, so only a shard's last sequence needs padding. Equal texts share a window only
-    if nothing else is left in their shard.
+    A window starts with a seed document and takes the seed's unused neighbours, best first, from the
+    whole corpus, of which a task indexes about `shard_bytes` at a time. The document that overflows it
+    is cut, and its rest seeds a later window, or fills one once fewer seeds are needed, so only one
+    sequence needs padding. Equal texts share a window only if nothing else is left. A few numbers per
+    document are collected to keep track of which are used.
 
     Returns one row per piece: `doc_id`; `start` and `length` within the document's `doc_tokens` ids;
     `token_ids` as little-endian 32-bit integers; `sequence_id` and the `offset` there; and `row_id`,
     which is the same for the pieces of one input row and tells repeated rows apart.
 
     A null or empty text is the end id alone. Null ids and repeated rows are packed like any other,
-    a long text spans as many sequences as it needs, and ties go to the smaller `doc_id`. Other
+    a long text spans as many sequences as it needs, and ties go by a hash of id and text. Other
     columns are ignored, and no rows give no pieces. The result does not depend on partitioning.
     """
     if window < 1:
         raise ValueError("a window must hold at least one id")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    statistics = spark.sparkContext.broadcast(tuple(corpus_statistics(texts)))
+    statistics = corpus_statistics(texts)
     tokenizer = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
-    shard_of = F.arrow_udf(_shard_function(statistics, shard_bytes), "bigint")
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    routed = hashed.withColumn("shard", shard_of("text", F.xxhash64("doc_id", "text_hash")))
-    # Neighbouring shards hold the same topics, so dealing them out in turn evens the tasks.
-    dealt = routed.repartitionById(shuffle_partitions(spark), F.col("shard").cast("int"))
-    pack = partial(_pack, statistics=statistics, tokenizer=tokenizer, window=window, end_id=end_id, size=shard_bytes)
-    return dealt.sortWithinPartitions("shard", "doc_id", "text_hash").mapInArrow(pack, _PIECES)
+    shard = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(statistics.load // shard_bytes + 1)).cast("int")
+    dealt = hashed.withColumn("shard", shard).repartitionById(shuffle_partitions(spark), F.col("shard"))
+    ordered = dealt.sortWithinPartitions("shard", "doc_id", "text_hash")
+    stored = materialise(ordered.mapInArrow(partial(_number, tokenizer=tokenizer, end_id=end_id), _NUMBERED), "texts")
 
+    search = NeighbourSearch(stored, statistics, shard_bytes)
+    layout = Layout(stored.drop("doc_id", "text").toArrow(), search, window, shard_bytes)
+    places = summarise(_store(spark, layout.places()), ["row_id"], places="collect_list(struct(*))")
+    placed = stored.select("row_id", "doc_id", "text").join(places, "row_id")
+    return placed.mapInArrow(partial(_cut, tokenizer=tokenizer, end_id=end_id), _PIECES)
 
-def _shard_function(statistics: Broadcast, shard_bytes: int):
-    def shard_of(texts: pa.Array, draws: pa.Array) -> pa.Array:
-        topic_bounds = CorpusStatistics(*statistics.value).topic_bounds
-        parts = small_batches([pa.record_batch({"text": texts, "draw": draws})], "text")
-        shards = [shard_numbers(part["text"], part["draw"].to_numpy(), topic_bounds, shard_bytes) for part in parts]
-        return pa.array(np.concatenate(shards))
 
-    return shard_of
-
-
-def _pack(
-    batches: Iterator[pa.RecordBatch], statistics: Broadcast, tokenizer: Broadcast, window: int, end_id: int, size: int
-) -> Iterator[pa.RecordBatch]:
+def _number(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
     for shard, runs in groupby(_shard_runs(batches), itemgetter(0)):
-        first_sequence = first_row = shard << _SHARD_SHIFT
-        for docs in _bounded_parts((rows for _, rows in runs), 2 * size):
-            ids, bounds = _encoder(tokenizer).encode(docs["text"], end_id)
-            lengths = np.diff(bounds)
-            index = ShardIndex(docs["text"], CorpusStatistics(*statistics.value))
-            order = _retrieval_order(index, lengths.tolist(), docs["text_hash"].to_numpy(), window)
-            doc, start, length, position = _cut(order, lengths, window)
-            spans = zip((bounds[doc] + start).tolist(), length.tolist())
-            yield pa.record_batch(
-                {
-                    "doc_id": docs["doc_id"].take(doc),
-                    "start": start,
-                    "length": length,
-                    "token_ids": [ids[at : at + count].tobytes() for at, count in spans],
-                    "doc_tokens": lengths[doc],
-                    "sequence_id": first_sequence + position // window,
-                    "offset": position % window,
-                    "row_id": first_row + doc,
-                }
-            )
-            first_sequence += position[-1] // window + 1
+        first_row = shard << _SHARD_SHIFT
+        for _, docs in runs:
+            _, bounds = _encoder(tokenizer).encode(docs["text"], end_id)
+            own = {name: docs[name] for name in ("doc_id", "text", "text_hash")}
+            row_ids, loads = first_row + np.arange(len(docs)), shard_load(docs["text"])
+            yield pa.record_batch({**own, "row_id": row_ids, "doc_tokens": np.diff(bounds), "load": loads})
             first_row += len(docs)
 
 
+def _store(spark: SparkSession, places: Iterator[pa.RecordBatch]) -> DataFrame:
+    """The places as a scratch table, written while they are still being decided."""
+    folder, held = scratch_folder(spark, "places"), []
+
+    def write() -> None:
+        spark.createDataFrame(pa.Table.from_batches(held, PLACES)).write.mode("append").parquet(folder)
+        held.clear()
+
+    for batch in places:
+        if sum(map(len, held)) >= _PLACES_PER_WRITE:
+            write()
+        held.append(batch)
+    write()
+    return spark.read.parquet(folder)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
+    for docs in small_batches(batches, "text"):
+        ids, bounds = _encoder(tokenizer).encode(docs["text"], end_id)
+        doc, places = docs["places"].value_parent_indices().to_numpy(), docs["places"].flatten()
+        start, length = (places.field(name).to_numpy() for name in ("start", "length"))
+        spans = zip((bounds[doc] + start).tolist(), length.tolist())
+        yield pa.record_batch(
+            {
+                "doc_id": docs["doc_id"].take(doc),
+                "start": start,
+                "length": length,
+                "token_ids": [ids[at : at + count].tobytes() for at, count in spans],
+                "doc_tokens": np.diff(bounds)[doc],
+                **{name: places.field(name) for name in ("sequence_id", "offset", "row_id")},
+            }
+        )
+
+
 def _encoder(tokenizer: Broadcast) -> DocumentEncoder:
     """This worker's encoder. It is kept with the worker's copy of the broadcast, and so outlasts a task."""
     local = tokenizer.value
@@ -116,45 +134,3 @@ def _shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Rec
         shards = batch["shard"].to_numpy()
         for start, end in pairwise(run_bounds(shards)):
             yield int(shards[start]), batch.slice(start, end - start)
-
-
-def _bounded_parts(shard: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The shard as one batch, or as several if identical rows, which travel together, have swollen it."""
-    held, size = [], 0
-    for rows in shard:
-        ends = size + np.cumsum(loads := shard_load(rows["text"]))
-        for start, end in pairwise(run_bounds((ends - loads) // max_bytes)):
-            held.append(rows.slice(start, end - start))
-            if ends[end - 1] // max_bytes > (ends[start] - loads[start]) // max_bytes:
-                yield pa.concat_batches(held)
-                held = []
-        size = ends[-1]
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _retrieval_order(index: ShardIndex, lengths: list[int], text_hashes: np.ndarray, window: int) -> np.ndarray:
-    """The order in which to lay out a shard's documents."""
-    penalties = np.zeros(len(lengths))
-    order, laid, window_end = [], 0, 0
-    while len(order) < len(lengths):
-        if laid % window == 0:
-            doc = penalties.argmax()
-        else:
-            if laid > window_end:
-                scores, window_end = index.scores(doc) + penalties, laid - laid % window + window
-            copies = text_hashes == text_hashes[doc]
-            scores[copies] = penalties[copies] - 1
-            doc = scores.argmax()
-        order.append(doc)
-        penalties[doc] = -np.inf
-        laid += lengths[doc]
-    return np.array(order)
-
-
-def _cut(order: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Each piece's document, start within it, length, and position among all ids laid out in `order`."""
-    bounds = bounds_of(lengths[order])
-    cuts = np.union1d(bounds, np.arange(0, bounds[-1], window))
-    turns = np.searchsorted(bounds, cuts[:-1], side="right") - 1
-    return order[turns], cuts[:-1] - bounds[turns], np.diff(cuts), cuts[:-1]
