@@ -112,6 +112,15 @@ def test_a_true_pair_is_compared_although_a_stranger_leads_its_block(spark, tmp_
     assert sorted(candidate_pairs(profiles).collect()) == [(1, 2), (1, 3), (2, 3)]
 
 
+@pytest.mark.parametrize("holders", [2, 30])
+def test_fellows_who_share_nothing_but_a_contact_are_all_compared(spark, tmp_path, holders):
+    # The people and their phone are made up. They have no names, and no two have one birth date.
+    fellows = numbered({"fellow_id": str(at), "birth_date": f"{1960 + at}-01-01"} for at in range(holders))
+    survey = numbered({"fellow_id": str(at), "phone_number": "5120000001"} for at in range(holders))
+    profiles = build_profiles(*roster_and_responses(spark, write_tables(tmp_path, fellows=fellows, survey=survey)))
+    assert sorted(candidate_pairs(profiles).collect()) == list(itertools.combinations(range(1, holders + 1), 2))
+
+
 @pytest.mark.parametrize("size", [160, 4_000])
 def test_a_default_date_and_a_dummy_phone_weigh_alike_at_any_size(spark, tmp_path, size):
     ids = [(str(at), 0 if at % 8 == 0 else at) for at in range(size)]

@@ -52,10 +52,9 @@ def link_people(profiles: DataFrame, threshold: float = 0.5) -> DataFrame:
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """The pairs worth comparing, as `left_row_no` below `right_row_no`.
 
-    They agree in two things: a contact and a birth date or a part of the name; a birth date or a
-    contact and an equal, abbreviated or mistyped name; or a town and a name. Fellows who agree in
-    everything are paired with the first of them, who stands for them all. The other members of a
-    block are all compared, in tiles.
+    They share a contact, however many others hold it; or a birth date and an equal, abbreviated or
+    mistyped name; or a town and a name. Fellows who agree in everything are paired with the first of
+    them, who stands for them all. The other members of a block are all compared, in tiles.
     """
     alike = materialise(with_group(profiles, _COMPARED), "alike")
     copies = alike.where(f"{ROW_NO} != first.row_no").selectExpr("first.row_no", ROW_NO)
@@ -103,13 +102,10 @@ def learn_without_labels(
 
 def _blocks(profiles: DataFrame) -> DataFrame:
     """Each fellow's `row_no` with every `block` that they belong to."""
-    anchors = "array_append(ifnull(shared_contacts, array()), 'born:' || birth_date)"
-    anchored = drop_missing(profiles.selectExpr("*", f"explode({anchors}) AS anchor"), "anchor")
+    contacts = profiles.selectExpr(ROW_NO, "explode(shared_contacts) AS contact")
+    anchored = drop_missing(profiles.selectExpr("*", "'born:' || birth_date AS anchor"), "anchor")
     words = "filter(ifnull(pieces, array()), piece -> length(piece) > 1)"
-    details = f"""
-        concat(array('name:' || name),
-               if(anchor LIKE 'born:%', transform({words}, word -> initials || ' ' || word),
-                  array_append({words}, 'born:' || birth_date)))"""
+    details = f"array_append(transform({words}, word -> initials || ' ' || word), 'name:' || name)"
     keys = anchored.selectExpr(ROW_NO, "anchor", f"explode({details}) AS detail").union(
         profiles.selectExpr(ROW_NO, "'town:' || town", "name")
     )
@@ -121,7 +117,8 @@ def _blocks(profiles: DataFrame) -> DataFrame:
     close = near_pairs(spellings, "form", block=["anchor"])
     either = materialise(close.selectExpr("inline(array(left, right))", "xxhash64(left, right) AS block"), "spellings")
     near = look_up(forms, either, ["anchor", "form"], [ROW_NO]).select(ROW_NO, "block")
-    return materialise(exact.union(near).distinct(), "blocks")
+    shared = contacts.selectExpr(ROW_NO, "xxhash64(contact) AS block")
+    return materialise(exact.union(near).union(shared).distinct(), "blocks")
 
 
 def _log_shares(levels: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
