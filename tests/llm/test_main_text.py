@@ -30,6 +30,13 @@ CASES = {
     "table layout": (f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(PARAGRAPHS)}<tr><td>Small print</table>", TEXT),
     "headline beside the text": (f"{LINKS}<h1>Title</h1><div>{BODY}</div>", f"Title\n{TEXT}"),
     "text in two blocks": (f"{LINKS}<div>{BODY}</div>{LINKS}<div>{BODY}</div>", f"{TEXT}\n{TEXT}"),
+    "a long and a short block": (f"{LINKS}<div>{BODY * 3}</div>{LINKS}<div>{BODY}</div>", "\n".join([TEXT] * 4)),
+    "text beside the article": (f"{LINKS}<article>{BODY * 2}</article><div>{BODY}</div>", "\n".join([TEXT] * 3)),
+    "bare text beside the article": (f"{LINKS}<article>{BODY}</article>{PARAGRAPHS[0]}", f"{TEXT}\n{PARAGRAPHS[0]}"),
+    "two further blocks in one wrapper": (
+        f"{LINKS}<main>{BODY * 3}</main>{LINKS}<div><div>{BODY}</div><div>{BODY}</div></div>",
+        "\n".join([TEXT] * 5),
+    ),
     "a long and a short section": (f"{LINKS}<section>{BODY}</section><section><p>End.</section>", f"{TEXT}\nEnd."),
     "unmarked notice and comments": (
         f"<div>This site stores small files on your device.</div>{LINKS}<div><h1>Title</h1>{BODY}</div><div>"

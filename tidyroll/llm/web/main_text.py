@@ -35,8 +35,6 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLES = frozenset(["article", "main"])
 _HEADLINES = frozenset(["h1", "h2"])
 _CONTAINERS = frozenset("article body center div dl form main ol section table td ul".split())
-# A further block must reach this share of the article's density sum.
-_MIN_SHARE_OF_ARTICLE = 0.5
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -94,40 +92,62 @@ class _Densities:
         self.density = [composite_density(*own, share) for own in counts]
 
         # Text that stands directly in an element counts like a child of its own.
-        self.density_sum = [
+        self.own_density = [
             composite_density(chars * allowed, 1, chars * linked, 0, share)
             for chars, allowed, linked in zip(self.own_chars, self.allowed, in_link)
         ]
+        self.density_sum = list(self.own_density)
         for at in range(1, len(elements)):
             self.density_sum[elements[at].parent] += self.density[at]
 
+        # The first element of highest density sum in each subtree.
+        self.densest = list(range(len(elements)))
+        for at in range(len(elements) - 1, 0, -1):
+            rivals = sorted([self.densest[at], self.densest[elements[at].parent]])
+            self.densest[elements[at].parent] = max(rivals, key=self.density_sum.__getitem__)
+
     def content(self) -> list[bool]:
         """Whether each element's own text belongs to the main text."""
-        densest = self._densest(0)
-        threshold = min(self.density[at] for at in self._path(densest))
+        threshold = min(self.density[at] for at in self._path(self.densest[0]))
+        roots, searched = self._search(threshold)
         chosen = [False] * len(self.elements)
-        for root in self._roots(densest, threshold):
-            for at in range(root, self.elements[root].end):
-                is_noise = self.density[at] < threshold and self._is_link_list(at)
-                chosen[at] = (at == root or chosen[self.elements[at].parent]) and not is_noise
+        for at, element in enumerate(self.elements):
+            if at in roots or chosen[element.parent]:
+                chosen[at] = self.density[at] >= threshold or not self._is_link_list(at)
+        for at in searched:
+            chosen[at] = chosen[at] or self.own_density[at] >= threshold
         return [is_chosen and allowed for is_chosen, allowed in zip(chosen, self.allowed)]
 
-    def _roots(self, densest: int, threshold: float) -> Iterator[int]:
-        """The subtrees that hold content: the page's own article element if the densest lies there."""
-        if (article := self._article(densest)) is not None:
-            yield article
-            return
-        main = self._main_block(densest)
-        yield main
+    def _search(self, threshold: float) -> tuple[set[int], set[int]]:
+        """The subtrees that hold content, and the elements through which the search for them went.
+
+        It goes down through every element that reaches the threshold, and keeps the densest part of each.
+        Small print that a menu parts from the article is the site's, and is passed over.
+        """
+        article = self._article(self.densest[0])
+        main = self._main_block(self.densest[0]) if article is None else article
         ancestors = set(self._path(main)) - {main}
+        roots, searched, near = {main}, set(ancestors), self._between_menus(main)
         for at, element in enumerate(self.elements):
-            if element.parent in ancestors and at not in ancestors and at != main:
-                if (at < main and self._is_headline(at)) or _are_parts_of_one(element, self.elements[main]):
-                    yield at
-                elif self.density[at] >= threshold:
-                    block = self._densest(at)
-                    if self.density_sum[block] >= _MIN_SHARE_OF_ARTICLE * self.density_sum[densest]:
-                        yield block
+            if element.parent in searched and at not in ancestors and at != main and self.chars[at]:
+                is_headline = element.parent in ancestors and at < main and self._is_headline(at)
+                if is_headline or _are_parts_of_one(element, self.elements[main]):
+                    roots.add(at)
+                elif self.density[at] >= threshold and (at in near or not self._is_small_print(at, main)):
+                    roots.add(self.densest[at])
+                    searched.add(at)
+        return roots, searched
+
+    def _between_menus(self, main: int) -> range:
+        """The elements that no link list parts from the main block."""
+        menus, end = [*filter(self._is_link_list, range(len(self.elements)))], self.elements[main].end
+        before = max((at for at in menus if self.elements[at].end <= main), default=0)
+        return range(before, min((at for at in menus if at >= end), default=len(self.elements)))
+
+    def _is_small_print(self, at: int, main: int) -> bool:
+        """Whether an element is a `div` of bare text, without even a paragraph, and less dense than the main block."""
+        is_bare = self.elements[at].tag == "div" and self.elements[at].end == at + 1
+        return is_bare and self.density[at] < self.density[main]
 
     def _main_block(self, densest: int) -> int:
         """The container of the densest element, or a part of it that has the headline and most of its text."""
@@ -142,9 +162,6 @@ class _Densities:
         candidates = [*(at for at in inside if 2 * self.chars[at] > self.chars[densest]), *self._path(densest)]
         return next((at for at in candidates if self.elements[at].tag in _ARTICLES), None)
 
-    def _densest(self, root: int) -> int:
-        return max(range(root, self.elements[root].end), key=self.density_sum.__getitem__)
-
     def _path(self, at: int) -> Iterator[int]:
         yield at
         while at:
