@@ -77,6 +77,14 @@ def test_junk_goes_and_prose_stays_although_copies_of_junk_flood_the_corpus(spar
     assert {row.doc_id for row in judge_quality(docs, vocabularies).collect() if row.kept} == set(range(len(clean)))
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_copies_count_once_however_many_texts_are_copied(spark, settings, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    texts = [f"the number{at}" for at in range(12_000)] * 2 + [f"of number{at}" for at in range(12_000)]
+    docs = frame(spark, [(at, text, "en") for at, text in enumerate(texts)])
+    assert find_vocabularies(docs) == [Vocabulary("en", ["of", "the"], [0.25, 0.25, 0.5])]
+
+
 def test_a_corpus_without_labels_is_its_own_reference(spark):
     rng = random.Random(2)
     docs = frame(spark, [(0, prose(rng, 200).upper()), *((at, prose(rng, 200)) for at in range(1, 20))])

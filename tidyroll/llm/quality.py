@@ -2,8 +2,9 @@
 
 Prose in one language uses kinds of characters and common words in steady proportions; keyword
 lists, shouting and symbol soup do not. Each document's two histograms are compared with its
-language's by Jensen-Shannon distance. The texts are never shuffled: one pass finds the common
-words, a second measures every document, and the rest works on those measures.
+language's by Jensen-Shannon distance. One pass finds the common words, a second measures every
+document, and the rest works on those measures. The texts are shuffled only for the first, and only
+if the copied ones are too many to broadcast their counts.
 """
 
 import math
@@ -16,10 +17,9 @@ from pyspark.sql import functions as F
 from tidyroll.llm.common.columns import computed_once, or_empty, using, words
 from tidyroll.llm.text_measures import array_total, measure_texts, word_counts
 from tidyroll.operators.combine import summarise
+from tidyroll.operators.lookups import look_up
 from tidyroll.storage import materialise, temporary_scratch
 
-# So many of the most copied texts count once each, so that no flood of copies can shape a language's reference.
-_DISCOUNTED_TEXTS = 10_000
 _SHARE_STEPS = 10_000
 
 
@@ -60,10 +60,10 @@ def find_vocabularies(
     function words. Only the `max_languages` largest languages with at least `min_words` words get a
     vocabulary, which bounds the result. They are listed from the largest.
     """
-    uses = _weighted(docs).select("lang", "weight", F.explode(words(F.col("text"))).alias("word"))
-    short = uses.withColumn("word", F.when(F.length("word") <= max_length, F.col("word")))
     rank = F.expr("row_number() OVER (PARTITION BY lang ORDER BY uses DESC, word)")
     with temporary_scratch(docs.sparkSession):
+        uses = _weighted(_keyed(docs)).select("lang", "weight", F.explode(words(F.col("text"))).alias("word"))
+        short = uses.withColumn("word", F.when(F.length("word") <= max_length, F.col("word")))
         counts = materialise(summarise(short, ["lang", "word"], uses="round(sum(weight), 3)"), "words")
         totals = summarise(counts, ["lang"], total="round(sum(uses))").where(F.col("total") >= min_words)
         largest = totals.orderBy(F.desc("total"), "lang").limit(max_languages).toDF("named", "total")
@@ -94,7 +94,7 @@ def judge_quality(docs: DataFrame, vocabularies: list[Vocabulary], limits: Limit
     fields = "lang: string, common_words: array<string>, word_shares: array<double>"
     known = F.array(*(F.struct(*map(F.lit, one)) for one in vocabularies)).cast(f"array<struct<{fields}>>")
     vocabulary = F.get(known, F.col("language"))
-    measured = measure_texts(_weighted(docs), "doc_id", "lang", "weight")
+    measured = measure_texts(_keyed(docs), "doc_id", "lang", "key")
     measured = computed_once(measured, "*", language=_language(known))
     counted = measured.withColumn("common", word_counts(F.col("words"), vocabulary.common_words))
     profiles = materialise(counted.drop("words", "lang"), "profiles")
@@ -103,7 +103,7 @@ def judge_quality(docs: DataFrame, vocabularies: list[Vocabulary], limits: Limit
     class_distance = js_distance(_shares(F.col("classes")), F.col("class_shares"))
     word_distance = js_distance(_shares(F.col("common")), vocabulary.word_shares)
     compared = computed_once(
-        profiles.join(F.broadcast(_usual_classes(profiles)), "language", "left"),
+        profiles.join(F.broadcast(_usual_classes(_weighted(profiles))), "language", "left"),
         "*",
         class_distance=F.when(n_chars >= limits.min_judged_chars, class_distance),
         word_distance=F.when(n_words >= limits.min_judged_words, word_distance),
@@ -134,12 +134,17 @@ def js_distance(shares: Column, others: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
-def _weighted(docs: DataFrame) -> DataFrame:
-    """The documents with a `weight` under which all copies of a much-copied text together count as one."""
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a `key` that the copies of a text in one language share."""
     texts = docs.select("doc_id", F.col("lang").cast("string"), or_empty("text").alias("text"))
-    keyed = texts.withColumn("key", F.xxhash64("lang", "text"))
-    copied = keyed.groupBy("key").count().where("count > 1").orderBy(F.desc("count"), "key").limit(_DISCOUNTED_TEXTS)
-    return keyed.join(F.broadcast(copied), "key", "left").selectExpr(*texts.columns, "1 / ifnull(count, 1) AS weight")
+    return texts.withColumn("key", F.xxhash64("lang", "text"))
+
+
+def _weighted(keyed: DataFrame) -> DataFrame:
+    """The rows with a `weight` under which all copies of a text together count as one."""
+    copied = materialise(summarise(keyed, ["key"], copies="count(*)").where("copies > 1"), "copies")
+    counted = look_up(keyed, copied, ["key"], ["doc_id"], "left", size="copies")
+    return counted.selectExpr("* EXCEPT (copies)", "1 / ifnull(copies, 1) AS weight")
 
 
 def _language(known: Column) -> Column:
