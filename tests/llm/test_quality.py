@@ -91,6 +91,15 @@ def test_a_corpus_without_labels_is_its_own_reference(spark):
     assert [row.doc_id for row in judge_quality(docs, find_vocabularies(docs)).collect() if not row.kept] == [0]
 
 
+def test_a_rare_language_is_not_judged_by_the_words_of_another(spark):
+    rng = random.Random(3)
+    rare = prose(rng, 300, "de")
+    docs = frame(spark, [(0, rare, "de"), (1, rare, None), *((at, prose(rng, 200, "fr"), "fr") for at in range(2, 20))])
+    labelled, unlabelled, *_ = sorted(judge_quality(docs, find_vocabularies(docs)).collect())
+    assert labelled.kept and labelled.word_distance is None
+    assert unlabelled.word_distance is not None
+
+
 def test_no_rows_give_no_rows(spark):
     docs = frame(spark, [])
     assert judge_quality(docs, find_vocabularies(docs)).collect() == []

@@ -87,9 +87,10 @@ def judge_quality(docs: DataFrame, vocabularies: list[Vocabulary], limits: Limit
     its documents, which junk does not move.
 
     A row whose `lang` has no vocabulary is counted with the language that shares most common words
-    with it, the largest on a tie. A distance is null, and does not count, if the text is too short
-    for it or there is no vocabulary at all. A null text is empty and so fails. Rows with null ids and
-    repeated rows each get their own result, other columns are ignored, and no rows give no rows.
+    with it, the largest on a tie. If it names a language, its words are not held against that other
+    one's, and its `word_distance` is null. A distance is also null if the text is too short for it, and
+    a null distance does not count. A null text is empty and so fails. Rows with null ids and repeated
+    rows each get their own result, other columns are ignored, and no rows give no rows.
     """
     fields = "lang: string, common_words: array<string>, word_shares: array<double>"
     known = F.array(*(F.struct(*map(F.lit, one)) for one in vocabularies)).cast(f"array<struct<{fields}>>")
@@ -97,16 +98,17 @@ def judge_quality(docs: DataFrame, vocabularies: list[Vocabulary], limits: Limit
     measured = measure_texts(_keyed(docs), "doc_id", "lang", "key")
     measured = computed_once(measured, "*", language=_language(known))
     counted = measured.withColumn("common", word_counts(F.col("words"), vocabulary.common_words))
-    profiles = materialise(counted.drop("words", "lang"), "profiles")
+    profiles = materialise(counted.drop("words"), "profiles")
 
     n_words, n_chars = F.col("n_words"), array_total(F.col("classes"))
     class_distance = js_distance(_shares(F.col("classes")), F.col("class_shares"))
     word_distance = js_distance(_shares(F.col("common")), vocabulary.word_shares)
+    has_reference = F.col("lang").isNull() | (F.col("lang") == vocabulary.lang)
     compared = computed_once(
         profiles.join(F.broadcast(_usual_classes(_weighted(profiles))), "language", "left"),
         "*",
         class_distance=F.when(n_chars >= limits.min_judged_chars, class_distance),
-        word_distance=F.when(n_words >= limits.min_judged_words, word_distance),
+        word_distance=F.when(has_reference & (n_words >= limits.min_judged_words), word_distance),
     )
 
     def beyond(distance: str, limit: float, counts: str, draws: Column) -> Column:
