@@ -1,6 +1,7 @@
 """Fuzzy and learned matching, against brute force and against verdicts that the models never saw."""
 
 import itertools
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -9,7 +10,7 @@ import pytest
 
 from tests.support.brute_force import edit_distance
 from tests.support.tables import assert_same_rows, numbered, rows_of, stated, table_rows, write_tables
-from tidyroll.matching import queries
+from tidyroll.matching import crowds, linkage, queries
 from tidyroll.matching.comparison import build_profiles
 from tidyroll.matching.linkage import candidate_pairs, learn_without_labels
 from tidyroll.matching.near_duplicates import similar_names
@@ -132,6 +133,47 @@ def test_a_default_date_and_a_dummy_phone_weigh_alike_at_any_size(spark, tmp_pat
     assert own.birth_date_rarity == own.phones[0].rarity >= 7
 
 
+def test_the_holders_of_dummy_contacts_are_linked_as_if_their_pairs_were_listed(spark, tmp_path, monkeypatch):
+    # The people and their contacts are made up.
+    rng = random.Random(0)
+    names = [f"{first} {last}" for first in ("Ada", "Adda", "A.", "Zoë") for last in ("Obi", "Obbi", "Lawal", "Eze")]
+    names += [None, "", "Obi, Ada", "Eze Eze"]
+    dates = [None, "1999-01-02", "1999-02-01", "1999-1-02", "1999-01-03", "2000-07-09", "2001-05-05", "1980-12-12", "?"]
+    details = {"full_name": names, "birth_date": dates, "town": [None, "North", "South", "West"]}
+    fellows = numbered(
+        {"fellow_id": str(at), **{name: rng.choice(values) for name, values in details.items()}} for at in range(300)
+    )
+    survey = numbered(
+        {
+            "fellow_id": str(at),
+            "week": week,
+            "phone_number": str(5120000000 + rng.choice([0, 0, 0, 0, 1, 2 + at // 2])),
+            "email": rng.choice([None, None, "none@example.com", f"{at // 2}@example.com"]),
+        }
+        for at in range(290)
+        for week in range(rng.randint(1, 2))
+    )
+    profiles = build_profiles(*roster_and_responses(spark, write_tables(tmp_path, fellows=fellows, survey=survey)))
+    listed, learned_from = [], []
+
+    def listing(rows):
+        listed.append(candidate_pairs(rows))
+        return listed[-1]
+
+    def learning(patterns, *others):
+        learned_from.append(patterns.tolist())
+        return learn_without_labels(patterns, *others)
+
+    monkeypatch.setattr(linkage, "candidate_pairs", listing)
+    monkeypatch.setattr(linkage, "learn_without_labels", learning)
+    monkeypatch.setattr(crowds, "_BLOCK_ROWS", 150)
+    in_crowds = linkage.link_people(profiles)
+    monkeypatch.setattr(linkage, "_CROWD_HOLDERS", 1_000)
+    assert_same_rows(in_crowds, linkage.link_people(profiles))
+    assert learned_from[0] == learned_from[1]
+    assert listed[0].count() < listed[1].count() / 5
+
+
 def test_weights_that_have_not_settled_are_reported():
     candidates = np.array([[5, 4, 2, 2, 2, 9, 9, 9, 40], [2, 1, 2, 1, 2, 0, 0, 9, 30], [5, 1, 2, 1, 1, 0, 0, 0, 20]])
     strangers = np.array([[1, 1, 1, 1, 1, 0, 0, 0, 900], [2, 2, 2, 1, 1, 0, 0, 0, 100]])

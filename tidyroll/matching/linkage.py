@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from tidyroll.datasets import ROW_NO
 from tidyroll.matching.clusters import with_components
 from tidyroll.matching.comparison import LEVEL_COUNTS, MISSING, RARITIES, SAME_NAME_FROM, compare, with_profiles
+from tidyroll.matching.crowds import Crowds, with_crowds
 from tidyroll.matching.weights import Weights, match_probability
 from tidyroll.operators.combine import summarise
+from tidyroll.operators.dedup import keep_first
 from tidyroll.operators.edit_distance import near_pairs
 from tidyroll.operators.groups import join_in_tiles, repeated, with_group
 from tidyroll.operators.lookups import look_up
@@ -25,6 +27,8 @@ from tidyroll.storage import materialise
 
 _COMPARED = ("pieces", *LEVEL_COUNTS)
 _RANDOM_BUCKET_ROWS = 1_000
+# From about this many holders on, a contact's pairs are compared without being listed. No result depends on it.
+_CROWD_HOLDERS = 64
 
 
 def link_people(profiles: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -33,14 +37,23 @@ def link_people(profiles: DataFrame, threshold: float = 0.5) -> DataFrame:
     Gives each fellow `person_row_no` (the person's lowest), `person_size`, and `match_probability`:
     that of their likeliest candidate, accepted or not, or null if they have none.
     """
-    pairs = materialise(candidate_pairs(profiles), "pairs")
-    candidates = materialise(compare(with_profiles(pairs, profiles, ROW_NO)), "candidates")
     fellows = profiles.count()
+    marked = with_crowds(profiles, fellows, _CROWD_HOLDERS)
+    members = materialise(keep_first(marked.where("size(crowds) > 0"), _COMPARED), "crowds")
+    crowds = None if members.isEmpty() else Crowds(members, fellows)
+    pairs = with_profiles(materialise(candidate_pairs(marked), "pairs"), marked, ROW_NO)
+    is_copy = " AND ".join(f"a.{field} <=> b.{field}" for field in _COMPARED)
+    others = pairs.where(f"arrays_overlap(a.crowds, b.crowds) IS NOT TRUE OR {is_copy}")
+    candidates = materialise(compare(others), "candidates")
+
+    patterns = _added_up(_patterns(candidates), crowds.patterns()) if crowds else _patterns(candidates)
     strangers = compare(_random_pairs(profiles, fellows))
-    weights = learn_without_labels(_patterns(candidates), _patterns(strangers), fellows * (fellows - 1) / 2)
-    scored = candidates.withColumn("probability", match_probability(*weights))
+    probability = match_probability(*learn_without_labels(patterns, _patterns(strangers), fellows * (fellows - 1) / 2))
+    scored = candidates.select("left_row_no", "right_row_no", probability.alias("probability"))
+    if crowds:
+        scored = scored.unionByName(materialise(crowds.scored(probability, threshold), "crowds"))
 
-    links = scored.where(f"probability >= {threshold}").select("left_row_no", "right_row_no")
+    links = scored.where(f"probability >= {threshold} AND right_row_no IS NOT NULL").drop("probability")
     people = with_group(with_components(profiles.select(ROW_NO, "fellow_id"), links), ["component"])
     ends = scored.selectExpr(f"explode(array(left_row_no, right_row_no)) AS {ROW_NO}", "probability")
     best = summarise(ends, [ROW_NO], match_probability="max(probability)")
@@ -138,6 +151,15 @@ def _patterns(compared: DataFrame) -> np.ndarray:
     return np.array(rows, dtype=np.int64).reshape(-1, len(LEVEL_COUNTS) + len(RARITIES) + 1)
 
 
+def _added_up(*tables: np.ndarray) -> np.ndarray:
+    """Several tables of `_patterns` as one."""
+    rows = np.vstack(tables)
+    distinct, places = np.unique(rows[:, :-1], axis=0, return_inverse=True)
+    counts = np.zeros(len(distinct), np.int64)
+    np.add.at(counts, places.ravel(), rows[:, -1])
+    return np.column_stack([distinct, counts])
+
+
 def _random_pairs(profiles: DataFrame, fellows: int) -> DataFrame:
     """Each fellow beside the one before them in a repeatable shuffle of the roster."""
     shuffled = f"xxhash64({ROW_NO})"
