@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -170,6 +171,23 @@ def test_a_window_that_outlasts_its_list_of_neighbours_asks_again(spark, monkeyp
     assert_same_rows(pack_by_retrieval(docs, tokenizer_path(), 128), from_whole_lists)
 
 
+def test_only_documents_that_can_enter_a_seed_s_list_are_merged():
+    ranks = np.array([np.arange(1_000), np.arange(1_000)[::-1]], np.int32)
+    more = search._contenders(ranks, np.array([997, 999]) << 32, np.arange(1_000), np.zeros(2, int), 1_000)
+    assert (more >> 32).tolist() == [[997, 998, 999], [999, 0, 0]]
+
+
+def test_merging_answers_holds_little_more_than_the_result():
+    answers = np.random.default_rng(0).integers(1, 1 << 62, (6, 4_096, 64))
+    slices = (tuple(row.values()) for one in answers for batch in search._slices(one) for row in batch.to_pylist())
+    tracemalloc.start()
+    merged = search._merge_slices(slices, answers[0].shape)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * merged.nbytes
+    assert np.array_equal(np.sort(merged), np.sort(np.hstack(answers))[:, -64:])
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_by_retrieval(frame(spark, []), tokenizer_path()).count() == 0
 

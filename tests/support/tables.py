@@ -61,7 +61,7 @@ def contact_columns(responses):
 
 def run_sql(folder, sql):
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in {*SCHEMAS, *(table.stem for table in Path(folder).glob("*.parquet"))}:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
 

@@ -74,6 +74,19 @@ def test_stored_roster_can_keep_fellows_without_email(spark, awkward_dir, tmp_pa
     assert 0 < stored.changes(1).count() < expected.num_rows
 
 
+def test_large_and_small_batches_keep_the_roster_current_on_ids_and_contacts_alone(spark, awkward_dir, tmp_path):
+    fellows, survey = read_tables(spark, awkward_dir, "fellows", "survey")
+    stored = StoredRoster(spark, str(tmp_path), clean_roster(fellows))
+    few = clean_roster(fellows).count() // 5
+    late = survey.row_no.isin(sorted(stated(awkward_dir, "latest_contact")["row_no"].to_pylist())[:few])
+    for batch, rows in enumerate([~late & (survey.row_no % 2 == 0), ~late & (survey.row_no % 2 == 1), late]):
+        stored.add_responses(survey.where(rows), batch)
+    assert_same_rows(stored.people.read(), stated(awkward_dir, "final_roster"))
+    assert not stored.changes(2).isEmpty()
+    steps = [*tmp_path.glob("enrolled/*/*.parquet"), *tmp_path.glob("email_holders/*/*.parquet")]
+    assert steps and not any("full_name" in pq.read_schema(file).names for file in steps)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), ["key"], compaction=Compaction(every=2, partition_bytes=1_000))

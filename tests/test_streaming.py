@@ -10,7 +10,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.support.made_up import MONDAY
 from tests.support.tables import SCHEMAS
+from tidyroll.operators.combine import KeyFilter
 from tidyroll.session import summary_frame
+from tidyroll.streaming import monitoring
 from tidyroll.streaming.cleaning import FinalRoster
 from tidyroll.streaming.monitoring import DailySurveyQuality, SharedPhoneAlerts
 from tidyroll.streaming.uploads import CsvIntake
@@ -55,6 +57,22 @@ def test_late_rows_add_change_and_withdraw_alerts(spark, deliver, tmp_path):
     assert alerts(response(0, "D", hours=100)) == {0: 1, 4: 0, 3: 5}
 
 
+def test_a_batch_with_many_phones_picks_its_weeks_alone(spark, deliver, tmp_path, monkeypatch):
+    searched = []
+
+    def noting(keys):
+        searched.append(keys.columns)
+        return KeyFilter(keys)
+
+    monkeypatch.setattr(monitoring, "KeyFilter", noting)
+    monkeypatch.setattr(monitoring, "MAX_BROADCAST_KEYS", 1)
+    job = SharedPhoneAlerts(spark, str(tmp_path))
+    deliver(job, [response(1, "A"), response(2, "B", hours=168), response(3, "C", phone=2), response(4, "D", phone=2)])
+    stored = deliver(job, [response(5, "B", hours=100)])
+    assert dict(stored.select("row_no", "previous_row_no").collect()) == {5: 1, 4: 3}
+    assert searched == [["period"], ["period"]]
+
+
 def test_fellows_drop_out_and_come_back(spark, deliver, tmp_path):
     roster = summary_frame(spark, list(enumerate("ABC")), "row_no bigint, fellow_id string")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import ROW_NO
+from tidyroll.functions.names import listed
 from tidyroll.operators.combine import KeyFilter, join_null_safe, summarise
 from tidyroll.operators.dedup import Nulls, keep_first
 from tidyroll.plans.cleaning import RESPONSE_KEY, clean_responses
@@ -12,6 +13,8 @@ from tidyroll.storage import materialise, temporary_scratch
 
 # A fellow's row with other contacts is another row, so tables can be searched by any of these.
 _ROW_KEY = (ROW_NO, "fellow_id", *CONTACT_COLUMNS)
+# A batch with more responses than this share of the roster touches too many groups to pick them out.
+_LARGE_SHARE = 0.25
 
 
 class StoredRoster:
@@ -20,7 +23,8 @@ class StoredRoster:
     Each step of the resolution has a table. A batch redoes only the groups that the step before it
     changed: the ids that responded, the emails that they gained or lost, then the phones of the
     fellows who gained or lost an email's first place. Only those groups are regrouped, and only
-    the differences are written.
+    the differences are written. A batch that touches much of the roster regroups all of it in one
+    pass. The steps carry ids and contacts alone; the roster's other columns join the final changes.
     """
 
     def __init__(
@@ -36,6 +40,7 @@ class StoredRoster:
 
         self._roster = roster
         self._null_emails = null_emails
+        self._fellows = BatchTable(spark, f"{folder}/fellows", ["fellow_id"], compaction)
         self._responses = BatchTable(spark, f"{folder}/responses", ["fellow_id"], compaction)
         self._enrolled = table("enrolled", "fellow_id", "email")
         self._email_holders = table("email_holders", "email", "phone_std")
@@ -44,17 +49,21 @@ class StoredRoster:
     def add_responses(self, survey: DataFrame, batch: int) -> None:
         """Take raw survey rows as the batch with this number. Batches count up from 0."""
         self._responses.write(clean_responses(survey).select(ROW_NO, *RESPONSE_KEY, *CONTACT_COLUMNS), batch)
-        ids = KeyFilter(self._responses.batch(batch).select("fellow_id")) if batch else None
-        fellows = self._enrolled.read(batch - 1, ids).drop(*CONTACT_COLUMNS) if batch else self._roster
-        responses = keep_first(self._responses.read(batch, ids), RESPONSE_KEY)
-        self._enrolled.replace(attach_contacts(fellows, responses), batch, ids)
-
-        for source, target, column, nulls in (
-            (self._enrolled, self._email_holders, "email", self._null_emails),
-            (self._email_holders, self.people, "phone_std", Nulls.DISTINCT),
-        ):
-            with temporary_scratch(survey.sparkSession):
-                target.write(_first_row_changes(source, target, column, nulls, batch), batch)
+        if not batch:
+            self._fellows.write(self._roster, batch)
+        respondents = self._responses.batch(batch).select("fellow_id")
+        is_large = not batch or respondents.count() > _LARGE_SHARE * self._fellows.batch(0).count()
+        self._enrolled.write(self._contact_changes(batch, None if is_large else KeyFilter(respondents)), batch)
+
+        step = _regrouped_changes if is_large else _first_row_changes
+        with temporary_scratch(survey.sparkSession):
+            by_email = step(self._enrolled, self._email_holders, "email", self._null_emails, batch)
+            self._email_holders.write(by_email, batch)
+            by_phone = step(self._email_holders, self.people, "phone_std", Nulls.DISTINCT, batch)
+            if not is_large:
+                by_phone = materialise(by_phone, "changes")
+            fellows = self._fellows.read(0, None if is_large else KeyFilter(by_phone.select("fellow_id")))
+            self.people.write(join_null_safe(fellows.drop(BATCH), by_phone.drop(ROW_NO), ["fellow_id"], "inner"), batch)
 
     def changes(self, batch: int) -> DataFrame:
         """The inserts, updates and deletes that a batch made to the final roster."""
@@ -70,6 +79,31 @@ class StoredRoster:
             },
         )
 
+    def _contact_changes(self, batch: int, ids: KeyFilter | None) -> DataFrame:
+        # A stored batch has one row per id and week, so one shuffle by id can serve both rankings.
+        responses = keep_first(self._responses.read(batch, ids).drop(BATCH).repartition("fellow_id"), RESPONSE_KEY)
+        if not batch:
+            return attach_contacts(self._fellows.batch(batch).select(ROW_NO, "fellow_id"), responses)
+        contact = f"struct({listed(CONTACT_COLUMNS)})"
+        stored = self._enrolled.read(batch - 1, ids).selectExpr(ROW_NO, "fellow_id", f"{contact} AS old")
+        both = attach_contacts(stored, responses).selectExpr(*stored.columns, f"{contact} AS new")
+        return _as_changes(both)
+
+
+def _regrouped_changes(source: KeyedTable, target: KeyedTable, column: str, nulls: Nulls, batch: int) -> DataFrame:
+    """`_first_row_changes` from `source` alone: one aggregate finds every group's first before and after."""
+    if not batch:
+        return keep_first(source.read(batch), [column], nulls)
+    is_grouped, changes = _is_grouped(column, nulls), source.batch(batch)
+    row = f"struct({listed([name for name in _ROW_KEY if name != column])})"
+    firsts = summarise(
+        source.stamped(batch).unionByName(changes.where(DELETED)).where(is_grouped),
+        [column],
+        old=f"min({row}) FILTER (WHERE {DELETED} OR {BATCH} < {batch})",
+        new=f"min({row}) FILTER (WHERE NOT {DELETED})",
+    )
+    return _as_changes(firsts).unionByName(changes.drop(BATCH).where(f"NOT ({is_grouped})"))
+
 
 def _first_row_changes(source: KeyedTable, target: KeyedTable, column: str, nulls: Nulls, batch: int) -> DataFrame:
     """What a batch of `source` changes in `target`, which holds its first row for each value of `column`.
@@ -77,14 +111,23 @@ def _first_row_changes(source: KeyedTable, target: KeyedTable, column: str, null
     A new row need only be compared with its group's first. The rest of a group, which for the fellows
     without an email is large, is read only if that first row has left it.
     """
-    if not batch:
-        return keep_first(source.read(batch), [column], nulls)
-    is_grouped = "true" if Nulls(nulls) is Nulls.EQUAL else f"{column} IS NOT NULL"
+    is_grouped = _is_grouped(column, nulls)
     changes = source.batch(batch).drop(BATCH)
     grouped = changes.where(is_grouped)
-    firsts = materialise(target.read(batch - 1, KeyFilter(grouped.select(column))), "firsts")
+    firsts = materialise(target.read(batch - 1, KeyFilter(grouped.select(column))).select(*_ROW_KEY), "firsts")
     leaving, arriving = grouped.where(DELETED).select(*_ROW_KEY), grouped.where(f"NOT {DELETED}").drop(DELETED)
     vacated = KeyFilter(join_null_safe(firsts, leaving, _ROW_KEY, "semi").select(column))
     staying = join_null_safe(firsts, leaving, _ROW_KEY, "anti")
     contenders = staying.unionByName(arriving).unionByName(source.read(batch, vacated))
     return difference(firsts, keep_first(contenders, [column])).unionByName(changes.where(f"NOT ({is_grouped})"))
+
+
+def _is_grouped(column: str, nulls: Nulls) -> str:
+    return "true" if Nulls(nulls) is Nulls.EQUAL else f"{column} IS NOT NULL"
+
+
+def _as_changes(rows: DataFrame) -> DataFrame:
+    """Where the structs `old` and `new` differ, a deletion of the one and an insertion of the other."""
+    sides = f"stack(2, old, true, new, false) AS (side, {DELETED})"
+    changed = rows.where("NOT old <=> new").selectExpr("* EXCEPT (old, new)", sides).where("side IS NOT NULL")
+    return changed.select("*", "side.*").select(*_ROW_KEY, DELETED)

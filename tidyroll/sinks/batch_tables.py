@@ -28,6 +28,8 @@ DELETED = "_deleted"
 
 _PART = "key_partition"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# A single batch is cut into at most this many partitions where it lies, without a shuffle.
+_MAX_FILES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,9 @@ class BatchTable:
         parts = earlier[0] if earlier else 1 << (size // self._compaction.partition_bytes).bit_length()
         if span > 1 or parts > 1:
             rows = self._merge(self._load(sources), sources).withColumn(_PART, _partition(column, parts))
-            writer = rows.hint("rebalance", _PART).write.mode("overwrite").option(_MARK_COMPLETE, True)
+            if span > 1 or parts > _MAX_FILES_PER_TASK:
+                rows = rows.hint("rebalance", _PART)
+            writer = rows.write.mode("overwrite").option(_MARK_COMPLETE, True)
             writer.parquet(f"{self.path}/by-{column}/run-{first:08d}-{batch:08d}-{parts}", partitionBy=_PART)
 
     def _cover(self, column: str, first: int, last: int | None) -> list[_Folder]:
@@ -173,7 +177,11 @@ class KeyedTable(BatchTable):
 
     def read(self, until: int | None = None, among: KeyFilter | None = None) -> DataFrame:
         """The current row of each key. `among` is applied before the merge, so it must filter on key columns."""
-        return super().read(until, among).drop(BATCH, DELETED)
+        return self.stamped(until, among).drop(BATCH, DELETED)
+
+    def stamped(self, until: int | None = None, among: KeyFilter | None = None) -> DataFrame:
+        """`read` with the `_batch` that wrote each row, and a `_deleted` that is false."""
+        return super().read(until, among)
 
     def _merge(self, rows: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
         latest = keep_latest(rows, self.keys, by=[BATCH], order=DELETED) if len(folders) > 1 else rows

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tidyroll.storage import matching_paths, move
+from tidyroll.storage import SCRATCH_CODEC, matching_paths, move
 from tidyroll.streaming.job import StreamJob
 
 
@@ -17,7 +17,7 @@ def backfill(job: StreamJob, *tables: DataFrame, by: str, instalments: int = 3)
     folders = {f"{job.folder}/backfill-{number}": table for number, table in enumerate(tables)}
     for folder, table in folders.items():
         dealt = table.selectExpr("*", f"pmod(xxhash64({by}), {instalments}) AS instalment")
-        dealt.write.parquet(f"{folder}/waiting", partitionBy="instalment")
+        dealt.write.parquet(f"{folder}/waiting", partitionBy="instalment", compression=SCRATCH_CODEC)
 
     streams = (spark.readStream.schema(table.schema).parquet(f"{folder}/landed-*") for folder, table in folders.items())
     writer = job.writer(*streams).trigger(availableNow=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyroll.datasets import ROW_NO
 from tidyroll.functions.dates import WEEK_MICROS, period_number, utc_day
-from tidyroll.operators.combine import KeyFilter, summarise
+from tidyroll.operators.combine import MAX_BROADCAST_KEYS, KeyFilter, summarise
 from tidyroll.operators.ordered import with_previous
 from tidyroll.operators.standardise import drop_missing
 from tidyroll.plans.cleaning import standardise_responses
@@ -38,7 +38,8 @@ class SharedPhoneAlerts(StreamJob):
 
     A new response can only affect itself and the next one of its phone within seven days. So a
     batch reads only the stored weeks around its own times and revisits its own phones there, and a
-    dummy number's history is never held in one state entry or one task.
+    dummy number's history is never held in one state entry or one task. A batch with too many phones
+    to broadcast revisits those weeks whole, since picking its phones out would shuffle them anyway.
     """
 
     def __init__(self, spark: SparkSession, folder: str, compaction: Compaction = Compaction()):
@@ -61,6 +62,8 @@ class SharedPhoneAlerts(StreamJob):
     def _changes(self, batch: int) -> DataFrame:
         fresh = self._sightings.batch(batch)
         around = fresh.selectExpr("phone_std", "explode(sequence(period - 1, period + 1)) AS period")
+        if 3 * fresh.count() > MAX_BROADCAST_KEYS:
+            around = around.drop("phone_std")
         linked = with_previous(
             self._sightings.read(batch, among=KeyFilter(around)),
             keys=["phone_std"],
