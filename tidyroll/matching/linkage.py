@@ -29,6 +29,8 @@ _COMPARED = ("pieces", *LEVEL_COUNTS)
 _RANDOM_BUCKET_ROWS = 1_000
 # From about this many holders on, a contact's pairs are compared without being listed. No result depends on it.
 _CROWD_HOLDERS = 64
+# Up to this many spellings with one birth date are cheaper to compare than to index.
+_SMALL_BLOCK = 4_096
 
 
 def link_people(profiles: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -127,7 +129,7 @@ def _blocks(profiles: DataFrame) -> DataFrame:
     # A slip in a first letter or a space can reorder the sorted key, so the name as typed is tried too.
     forms = anchored.selectExpr(ROW_NO, "anchor", "explode(array(name, array_join(pieces, ' '))) AS form")
     spellings = materialise(forms.where("form != ''").select("anchor", "form").distinct(), "spellings")
-    close = near_pairs(spellings, "form", block=["anchor"])
+    close = near_pairs(spellings, "form", block=["anchor"], small_block=_SMALL_BLOCK)
     either = materialise(close.selectExpr("inline(array(left, right))", "xxhash64(left, right) AS block"), "spellings")
     near = look_up(forms, either, ["anchor", "form"], [ROW_NO]).select(ROW_NO, "block")
     shared = contacts.selectExpr(ROW_NO, "xxhash64(contact) AS block")

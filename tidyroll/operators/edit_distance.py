@@ -45,8 +45,20 @@ def near_matches(left: DataFrame, right: DataFrame, text: str, block: Sequence[s
     return _verify(candidates(left, right, text, block, -MAX_EDITS), left, right, text, block)
 
 
-def near_pairs(rows: DataFrame, text: str, block: Sequence[str] = ()) -> DataFrame:
-    """`near_matches` of a frame with itself, with every pair listed once."""
+def near_pairs(rows: DataFrame, text: str, block: Sequence[str] = (), small_block: int = 0) -> DataFrame:
+    """`near_matches` of a frame with itself, with every pair listed once.
+
+    Blocks of at most `small_block` rows are joined without signatures. That gives the same pairs, and
+    shuffles each of their texts in place of its dozens of signatures.
+    """
+    if small_block:
+        keyed = rows.selectExpr(f"xxhash64({listed(block) or 0}) AS block", "struct(*) AS row")
+        large = materialise(summarise(keyed, ["block"], size="count(*)").where(f"size > {small_block}"), "blocks")
+        sized = look_up(keyed, large, ["block"], ["row"], "left", size="size")
+        pairs = _pairs_in_small_blocks(sized.where("size IS NULL").select("row.*"), text, block)
+        if large.isEmpty():
+            return pairs
+        return pairs.union(near_pairs(materialise(sized.where("size > 0").select("row.*"), "blocks"), text, block))
     found = candidates(rows, rows, text, block, 0)
     unordered = found.selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
     return _verify(unordered, rows, rows, text, block)
@@ -115,6 +127,16 @@ def _pairs(signed: DataFrame) -> DataFrame:
     return join_in_tiles(left, right, "signature", "size").where("left_id != right_id").select("left_id", "right_id")
 
 
+def _pairs_in_small_blocks(rows: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
+    """An edit changes at most two members of a text's set of letters, which rules out most pairs cheaply."""
+    letters = f"aggregate(split({quoted(text)}, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter) % 64))"
+    described = rows.selectExpr(f"xxhash64({listed(block) or 0})", letters, _row_id(text, block), "struct(*)")
+    left, right = (described.toDF("block", f"{side}_letters", f"{side}_id", side) for side in ("left", "right"))
+    possible = f"bit_count(left_letters ^ right_letters) <= {2 * MAX_EDITS} AND left_id < right_id"
+    distance = f"if({possible}, levenshtein(left.{quoted(text)}, right.{quoted(text)}, {MAX_EDITS}), -1) AS distance"
+    return left.join(right.hint("merge"), "block").selectExpr("left", "right", distance).where("distance > 0")
+
+
 def _verify(found: DataFrame, left: DataFrame, right: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
     pairs = found.distinct()
     for side, rows in (("left", left), ("right", right)):
