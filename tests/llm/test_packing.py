@@ -188,6 +188,22 @@ def test_merging_answers_holds_little_more_than_the_result():
     assert np.array_equal(np.sort(merged), np.sort(np.hstack(answers))[:, -64:])
 
 
+def test_a_searching_task_receives_its_texts_in_small_batches(spark, monkeypatch):
+    setting, answer = "spark.sql.execution.arrow.maxBytesPerBatch", search._answer
+
+    def small(batch):
+        assert batch.nbytes < 1 << 20
+        return batch
+
+    monkeypatch.setattr(search, "_answer", lambda batches, sent: answer(map(small, batches), sent))
+    docs = spark.range(400, numPartitions=1).selectExpr(
+        "id AS row_id", "repeat('word' || id % 200 || ' ', 1000) AS text", "id AS text_hash"
+    )
+    before, neighbours = spark.conf.get(setting), search.NeighbourSearch(docs, corpus_statistics(docs), 1 << 22)
+    assert neighbours.best(np.array([0]), [set()], np.arange(1, 400), 1).tolist() == [[199]]
+    assert spark.conf.get(setting) == before
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_by_retrieval(frame(spark, []), tokenizer_path()).count() == 0
 
