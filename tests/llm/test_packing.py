@@ -188,6 +188,19 @@ def test_merging_answers_holds_little_more_than_the_result():
     assert np.array_equal(np.sort(merged), np.sort(np.hstack(answers))[:, -64:])
 
 
+def test_queries_are_built_in_less_memory_than_one_copy_of_their_terms():
+    hashes = np.random.default_rng(0).integers(-5_000, 5_000, (2_000, 1_000))
+    lists = pa.ListArray.from_arrays(np.arange(0, hashes.size + 1, 1_000), hashes.ravel())
+    chosen = [7, *range(len(hashes))[::-1]]
+    tracemalloc.start()
+    queries = Queries.of(pa.chunked_array([lists[:3], lists[3:]]), chosen)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < hashes.nbytes
+    assert np.array_equal(queries.vocabulary[queries.terms].view(np.int64), hashes[chosen].ravel())
+    assert np.array_equal(queries.askers, np.bincount(queries.terms))
+
+
 def test_a_searching_task_receives_its_texts_in_small_batches(spark, monkeypatch):
     setting, answer = "spark.sql.execution.arrow.maxBytesPerBatch", search._answer
 
