@@ -13,7 +13,7 @@ from tidyroll.incremental import queries
 from tidyroll.incremental.contacts import StoredContacts
 from tidyroll.incremental.roster import StoredRoster
 from tidyroll.operators.combine import KeyFilter
-from tidyroll.operators.dedup import Nulls
+from tidyroll.operators.dedup import Nulls, keep_first
 from tidyroll.plans.cleaning import clean_roster
 from tidyroll.session import summary_frame
 from tidyroll.sinks.batch_tables import BatchTable, Compaction, KeyedTable
@@ -159,6 +159,32 @@ def responses(spark, first, end):
     )
 
 
+def test_a_large_batch_ranks_by_week_only_the_fellows_whom_a_repeat_could_mislead(spark, tmp_path, monkeypatch):
+    ranked = set()
+
+    def noting(rows, keys, *arguments):
+        if "week" in keys:
+            ranked.update(row.fellow_id for row in rows.collect())
+        return keep_first(rows, keys, *arguments)
+
+    def survey(*rows):
+        given = summary_frame(spark, rows, "row_no bigint, fellow_id string, week bigint, has_phone boolean")
+        phone = "if(has_phone, string(5120000000 + row_no), NULL) AS phone_number"
+        return given.selectExpr("*", phone, "row_no || '@example.com' AS email")
+
+    # The fellows are made up, and each response's contacts are made from its row number.
+    monkeypatch.setattr("tidyroll.incremental.roster.keep_first", noting)
+    roster = summary_frame(spark, list(enumerate([*"ABC", None])), "row_no bigint, fellow_id string")
+    stored = StoredRoster(spark, str(tmp_path), roster)
+    first = (11, "A", 1, True), (12, "A", 2, True), (13, "B", 2, True), (14, "C", -1, False), (15, None, None, True)
+    late = (1, "A", 2, False), (2, "B", 2, True), (3, "B", 3, False), (4, "C", -1, True), (5, None, None, False)
+    stored.add_responses(survey(*first), 0)
+    stored.add_responses(survey(*late), 1)
+    emails = dict(stored.people.read().select("fellow_id", "email").collect())
+    assert emails == {"A": "11@example.com", "B": "2@example.com", "C": "4@example.com", None: None}
+    assert ranked == {"A", "C", None}
+
+
 def test_a_small_batch_after_large_ones_reads_only_the_partitions_of_its_keys(spark, tmp_path, scanned):
     roster = responses(spark, 0, 24_002).select("row_no", "fellow_id")
     stored = StoredRoster(spark, str(tmp_path), roster, compaction=Compaction(every=2, partition_bytes=20_000))

@@ -6,7 +6,8 @@ from tidyroll.datasets import ROW_NO
 from tidyroll.functions.names import listed
 from tidyroll.operators.combine import KeyFilter, join_null_safe, summarise
 from tidyroll.operators.dedup import Nulls, keep_first
-from tidyroll.plans.cleaning import RESPONSE_KEY, clean_responses
+from tidyroll.operators.lookups import is_crowded
+from tidyroll.plans.cleaning import RESPONSE_KEY, clean_responses, standardise_responses
 from tidyroll.plans.identities import CONTACT_COLUMNS, attach_contacts
 from tidyroll.sinks.batch_tables import BATCH, DELETED, BatchTable, Compaction, KeyedTable, difference
 from tidyroll.storage import materialise, temporary_scratch
@@ -48,15 +49,16 @@ class StoredRoster:
 
     def add_responses(self, survey: DataFrame, batch: int) -> None:
         """Take raw survey rows as the batch with this number. Batches count up from 0."""
-        self._responses.write(clean_responses(survey).select(ROW_NO, *RESPONSE_KEY, *CONTACT_COLUMNS), batch)
+        is_large = not batch or survey.count() > _LARGE_SHARE * self._fellows.batch(0).count()
+        responses = (_thinned_responses if is_large else clean_responses)(survey)
+        self._responses.write(responses.select(ROW_NO, *RESPONSE_KEY, *CONTACT_COLUMNS), batch)
         if not batch:
             self._fellows.write(self._roster, batch)
         respondents = self._responses.batch(batch).select("fellow_id")
-        is_large = not batch or respondents.count() > _LARGE_SHARE * self._fellows.batch(0).count()
-        self._enrolled.write(self._contact_changes(batch, None if is_large else KeyFilter(respondents)), batch)
 
         step = _regrouped_changes if is_large else _first_row_changes
         with temporary_scratch(survey.sparkSession):
+            self._enrolled.write(self._contact_changes(batch, None if is_large else KeyFilter(respondents)), batch)
             by_email = step(self._enrolled, self._email_holders, "email", self._null_emails, batch)
             self._email_holders.write(by_email, batch)
             by_phone = step(self._email_holders, self.people, "phone_std", Nulls.DISTINCT, batch)
@@ -80,8 +82,8 @@ class StoredRoster:
         )
 
     def _contact_changes(self, batch: int, ids: KeyFilter | None) -> DataFrame:
-        # A stored batch has one row per id and week, so one shuffle by id can serve both rankings.
-        responses = keep_first(self._responses.read(batch, ids).drop(BATCH).repartition("fellow_id"), RESPONSE_KEY)
+        responses = self._responses.read(batch, ids).drop(BATCH)
+        responses = keep_first(responses, RESPONSE_KEY) if ids else _without_misleading_repeats(responses)
         if not batch:
             return attach_contacts(self._fellows.batch(batch).select(ROW_NO, "fellow_id"), responses)
         contact = f"struct({listed(CONTACT_COLUMNS)})"
@@ -90,6 +92,30 @@ class StoredRoster:
         return _as_changes(both)
 
 
+def _thinned_responses(survey: DataFrame) -> DataFrame:
+    """Standardised responses. Only the crowded ids' are shuffled, to keep their many repeats out of the store."""
+    crowded = is_crowded(survey, ["fellow_id"])
+    return clean_responses(survey.where(crowded)).unionByName(standardise_responses(survey.where(~crowded)))
+
+
+def _without_misleading_repeats(responses: DataFrame) -> DataFrame:
+    """Responses that give every fellow the same latest contact as the first of each week would.
+
+    Of several valid phones in one week the first wins anyway. So a repeat can mislead only if a fellow's
+    latest week with a valid phone was also answered without one, and only those fellows' rows are shuffled.
+    """
+    week_bit = "shiftleft(1L, int(ifnull({}, 0) % 64))".format
+    weeks = summarise(
+        responses,
+        ["fellow_id"],
+        latest="max(week) FILTER (WHERE phone_std IS NOT NULL)",
+        without_phone=f"bit_or({week_bit('week')}) FILTER (WHERE phone_std IS NULL)",
+    )
+    ids = weeks.where(f"without_phone & {week_bit('latest')} != 0").select("fellow_id")
+    doubtful = KeyFilter(materialise(ids, "doubtful"))
+    return keep_first(doubtful(responses), RESPONSE_KEY).unionByName(doubtful.others(responses))
+
+
 def _regrouped_changes(source: KeyedTable, target: KeyedTable, column: str, nulls: Nulls, batch: int) -> DataFrame:
     """`_first_row_changes` from `source` alone: one aggregate finds every group's first before and after."""
     if not batch:

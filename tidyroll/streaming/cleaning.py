@@ -6,7 +6,7 @@ row can replace a stored one.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyroll.datasets import ROW_NO
+from tidyroll.datasets import ROW_NO, SURVEY
 from tidyroll.functions.names import listed
 from tidyroll.incremental.roster import StoredRoster
 from tidyroll.operators.dedup import Nulls, drop_copies
@@ -47,6 +47,10 @@ class FinalRoster(StreamJob):
         super().__init__(spark, folder)
         self._stored = StoredRoster(spark, folder, roster, null_emails)
 
+    def updates(self, survey: DataFrame) -> DataFrame:
+        # Spark cannot prune the scan of a batch that it has handed over.
+        return survey.select(ROW_NO, *SURVEY.required)
+
     def store(self, rows: DataFrame, batch: int) -> None:
         self._stored.add_responses(rows, batch)
 
