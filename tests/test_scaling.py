@@ -13,6 +13,7 @@ from tidyroll.operators.ordered import with_previous
 from tidyroll.plans.queries import roster_keeping_no_email
 from tidyroll.repairs import centres
 from tidyroll.reports.queries import centre_reporting_gaps
+from tidyroll.storage import materialise
 
 ROWS = 30_000
 
@@ -37,6 +38,22 @@ def test_every_ranking_is_cut_down_before_its_shuffle(spark, sample_dir):
     assert len(re.findall(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)) == plan.count(" Window [") == 5
 
 
+def test_stored_rows_find_their_predecessors_with_only_the_crowded_group_sliced(skewed, monkeypatch):
+    sliced = []
+
+    def noting(rows, label):
+        sliced.append(materialise(rows, label))
+        return sliced[-1]
+
+    monkeypatch.setattr("tidyroll.operators.ordered.materialise", noting)
+    rows = skewed.selectExpr("row_no", "nullif(key % 1000, 0) AS key")
+    linked = with_previous(rows, ["key"], ["row_no"], ["row_no"], stored=True)
+    plain = rows.selectExpr("row_no", "lag(row_no) OVER (PARTITION BY key ORDER BY row_no)")
+    assert sorted(linked.select("row_no", "previous.row_no").collect()) == sorted(plain.collect())
+    assert sliced[0].select("key").distinct().collect() == [(-1,)]
+    assert largest_task_share(linked, "previous") < 0.25
+
+
 def test_identity_resolution_reads_no_free_text_and_standardises_phones_once(spark, sample_dir):
     plan = plan_of(roster_keeping_no_email(spark, sample_dir))
     assert "reflection" not in plan

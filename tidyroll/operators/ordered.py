@@ -6,17 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyroll.functions.names import helper_name, listed, quoted
+from tidyroll.operators.lookups import is_crowded
 from tidyroll.session import shuffle_partitions
 from tidyroll.storage import materialise
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], stored: bool = False
+) -> DataFrame:
     """Add `previous`: a struct of the `carry` columns of the row before this one in its group.
 
     It is null for a group's first row. `order` must be unique within a group. The rows are cut into
     even slices by range, so a huge group spans many slices, and each slice borrows the last row of
     the one before. Spark samples the cuts, so the slices are written once and then stay put.
+
+    Of rows that are `stored`, and so cheap to read again, only the crowded groups are sliced. The
+    others need one shuffle and are not written.
     """
+    if stored:
+        crowded = is_crowded(rows, keys)
+        previous = f"lag(struct({listed(carry)})) OVER (PARTITION BY {listed(keys)} ORDER BY {listed(order)})"
+        ordinary = rows.where(~crowded).selectExpr("*", f"{previous} AS previous")
+        return ordinary.unionByName(with_previous(rows.where(crowded), keys, order, carry))
     position = [*keys, *order]
     sliced = materialise(
         rows.repartitionByRange(*map(quoted, position)).withColumn("_slice", F.spark_partition_id()), "slices"

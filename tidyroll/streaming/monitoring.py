@@ -62,13 +62,14 @@ class SharedPhoneAlerts(StreamJob):
     def _changes(self, batch: int) -> DataFrame:
         fresh = self._sightings.batch(batch)
         around = fresh.selectExpr("phone_std", "explode(sequence(period - 1, period + 1)) AS period")
-        if 3 * fresh.count() > MAX_BROADCAST_KEYS:
+        if is_large := 3 * fresh.count() > MAX_BROADCAST_KEYS:
             around = around.drop("phone_std")
         linked = with_previous(
             self._sightings.read(batch, among=KeyFilter(around)),
             keys=["phone_std"],
             order=["submitted_at", ROW_NO],
             carry=[ROW_NO, "fellow_id", "submitted_at", BATCH],
+            stored=is_large,
         )
         close = linked.where(f"unix_micros(submitted_at) - unix_micros(previous.submitted_at) <= {WEEK_MICROS}")
         raised = f"fellow_id != previous.fellow_id AND {batch} IN ({BATCH}, previous.{BATCH})"
