@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import frame, grouped, prose, words_of
 from tests.support.tables import assert_same_rows, rows_of, table_rows
 from tidyroll.llm.common.words import split_words
-from tidyroll.llm.packing import layout, search, tokens
+from tidyroll.llm.packing import bm25, layout, search, tokens
 from tidyroll.llm.packing.bm25 import Queries, ShardIndex, corpus_statistics, distinct_terms
 from tidyroll.llm.packing.sequences import pack_by_retrieval
 from tidyroll.llm.queries import TOKENIZER_FILE, retrieval_packing
@@ -127,6 +127,33 @@ def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
         assert scores[seed, others] == pytest.approx([bm25(terms[seed], terms[at]) for at in others], rel=1e-5)
 
 
+def test_unrelated_texts_are_left_out_of_the_matrix_products_and_no_score_changes(spark, monkeypatch):
+    rng = random.Random(4)
+    own = [[f"topic{at % 4}word{rng.randrange(60)}" for _ in range(40)] for at in range(400)]
+    texts = pa.array([" ".join([*words, f"shared{rng.randrange(200)}"]) for words in own])
+    index = ShardIndex(texts, corpus_statistics(frame(spark, list(enumerate(texts.to_pylist())))))
+    products, matmul = [], np.matmul
+
+    def counting(left, right, **options):
+        products.append(left.size * right.shape[1])
+        return matmul(left, right, **options)
+
+    def all_scores():
+        scores = np.full((400, 400), np.nan)
+        for seeds, rows in index.scores(Queries.of(distinct_terms(texts))):
+            scores[seeds] = rows
+        return scores
+
+    monkeypatch.setattr(bm25, "_QUERIES_AT_ONCE", 100)
+    monkeypatch.setattr(bm25, "_DOCS_AT_ONCE", 20)
+    monkeypatch.setattr(np, "matmul", counting)
+    by_topic = all_scores()
+    assert 0 < sum(products) < 400 * 400 * 240 / 8
+    monkeypatch.undo()
+    monkeypatch.setattr(bm25, "_DENSE_SHARE", 1)
+    assert np.array_equal(by_topic, all_scores()) and by_topic[0::4, 1::4].any()
+
+
 def test_odd_rows_round_trip_whatever_the_partitioning(spark, tokenizer):
     rng = random.Random(1)
     docs = [(doc_id, prose(rng, rng.randint(1, 90), rng.choice(["en", "fr"]))) for doc_id in range(120)]
