@@ -1,7 +1,13 @@
 """What a large load of responses shuffles on its way into the stored roster. The responses are made up."""
 
+import pyarrow.parquet as pq
+
+from tests.support.tables import assert_same_rows, stated
 from tidyroll.incremental import roster
+from tidyroll.incremental.queries import refresh_final_roster
+from tidyroll.operators.combine import KeyFilter, join_null_safe
 from tidyroll.plans.cleaning import clean_responses
+from tidyroll.sinks.batch_tables import Compaction, KeyedTable
 
 
 def test_only_a_crowded_id_s_responses_are_shuffled_before_they_are_stored(spark, tmp_path, monkeypatch):
@@ -24,3 +30,43 @@ def test_only_a_crowded_id_s_responses_are_shuffled_before_they_are_stored(spark
     assert shuffled == ["prefilled"]
     assert spark.read.parquet(f"{tmp_path}/responses/batch-00000000").count() == 52
     assert {row.email for row in stored.people.read().collect()} == {f"{at}@example.com" for at in [*range(50), 51]}
+
+
+def test_large_loads_are_written_once_and_shuffle_only_changed_fellows(spark, many_tasks, tmp_path, monkeypatch):
+    joined = []
+
+    def noting(fellows, *arguments):
+        joined.append(fellows.count())
+        return join_null_safe(fellows, *arguments)
+
+    survey = spark.range(4_000, numPartitions=1).selectExpr(
+        "id AS row_no",
+        "string(id % 2000) AS fellow_id",
+        "id div 2000 AS week",
+        "string(5120000000 + if(id < 3990, id % 2000, id)) AS phone_number",
+        "id % 2000 || '@example.com' AS email",
+    )
+    monkeypatch.setattr(roster, "join_null_safe", noting)
+    fellows = survey.where("week = 0").select("row_no", "fellow_id")
+    stored = roster.StoredRoster(spark, str(tmp_path), fellows, compaction=Compaction(partition_bytes=10_000))
+    for week in (0, 1):
+        stored.add_responses(survey.where(survey.week == week), week)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("responses/**/*.parquet")) == 4_000
+    assert joined == [2_000, 10]
+    assert sorted(row.row_no for row in stored.changes(1).collect()) == list(range(1_990, 2_000))
+
+
+def test_a_batch_can_be_written_again_with_any_expected_size(spark, tmp_path):
+    def table():
+        return KeyedTable(spark, str(tmp_path), ["id"], compaction=Compaction(partition_bytes=5_000))
+
+    for attempt, (rows, expected_bytes) in enumerate([(100, 30_000), (0, 30_000), (9_000, 0), (100, 30_000)]):
+        table().write(spark.range(rows, numPartitions=1).selectExpr("id", f"{attempt} AS attempt"), 0, expected_bytes)
+        found = table().read(among=KeyFilter(spark.range(7, 8)))
+        assert found.collect() == ([(7, attempt)] if rows else [])
+        assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == 1
+        assert table().read().count() == table().batch(0).count() == rows
+
+
+def test_a_refresh_of_tables_too_large_to_broadcast_gives_the_same_changes(spark, many_tasks, awkward_dir):
+    assert_same_rows(refresh_final_roster(spark, awkward_dir), stated(awkward_dir, "refresh_final_roster"))

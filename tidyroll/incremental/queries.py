@@ -43,7 +43,7 @@ def refresh_final_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fellows, survey = read_tables(spark, data_dir, "fellows", "survey")
     is_earlier = F.ifnull(F.col("submitted_at") < F.lit(LAST_REFRESH), F.lit(False))
-    stored = StoredRoster(spark, scratch_folder(spark, "roster"), clean_roster(fellows))
+    stored = StoredRoster(spark, scratch_folder(spark, "roster"), clean_roster(fellows, stored=True))
     stored.add_responses(survey.where(is_earlier), batch=0)
     stored.add_responses(survey.where(~is_earlier), batch=1)
     stored.people.write(stored.people.batch(1).drop(BATCH), batch=2)

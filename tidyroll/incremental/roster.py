@@ -7,6 +7,7 @@ from tidyroll.functions.names import listed
 from tidyroll.operators.combine import KeyFilter, join_null_safe, summarise
 from tidyroll.operators.dedup import Nulls, keep_first
 from tidyroll.operators.lookups import is_crowded
+from tidyroll.operators.row_sets import can_stay_in_place, only_rows
 from tidyroll.plans.cleaning import RESPONSE_KEY, clean_responses, standardise_responses
 from tidyroll.plans.identities import CONTACT_COLUMNS, attach_contacts
 from tidyroll.sinks.batch_tables import BATCH, DELETED, BatchTable, Compaction, KeyedTable, difference
@@ -16,6 +17,8 @@ from tidyroll.storage import materialise, temporary_scratch
 _ROW_KEY = (ROW_NO, "fellow_id", *CONTACT_COLUMNS)
 # A batch with more responses than this share of the roster touches too many groups to pick them out.
 _LARGE_SHARE = 0.25
+# About what an id with its contacts takes in a stored table.
+_CONTACT_BYTES = 24
 
 
 class StoredRoster:
@@ -49,23 +52,24 @@ class StoredRoster:
 
     def add_responses(self, survey: DataFrame, batch: int) -> None:
         """Take raw survey rows as the batch with this number. Batches count up from 0."""
-        is_large = not batch or survey.count() > _LARGE_SHARE * self._fellows.batch(0).count()
-        responses = (_thinned_responses if is_large else clean_responses)(survey)
-        self._responses.write(responses.select(ROW_NO, *RESPONSE_KEY, *CONTACT_COLUMNS), batch)
+        size = survey.count()
         if not batch:
             self._fellows.write(self._roster, batch)
-        respondents = self._responses.batch(batch).select("fellow_id")
+        enrolled = self._fellows.batch(0).count()
+        is_large = not batch or size > _LARGE_SHARE * enrolled
+        responses = (_thinned_responses if is_large else clean_responses)(survey)
+        self._responses.write(responses.select(ROW_NO, *RESPONSE_KEY, *CONTACT_COLUMNS), batch, size * _CONTACT_BYTES)
+        respondents = None if is_large else KeyFilter(self._responses.batch(batch).select("fellow_id"))
 
+        # The first batch gives each step about a row for every fellow.
+        step_bytes, roster_bytes = (0, 0) if batch else (enrolled * _CONTACT_BYTES, self._fellows.batch_bytes(0))
         step = _regrouped_changes if is_large else _first_row_changes
         with temporary_scratch(survey.sparkSession):
-            self._enrolled.write(self._contact_changes(batch, None if is_large else KeyFilter(respondents)), batch)
+            self._enrolled.write(self._contact_changes(batch, respondents), batch, step_bytes)
             by_email = step(self._enrolled, self._email_holders, "email", self._null_emails, batch)
-            self._email_holders.write(by_email, batch)
+            self._email_holders.write(by_email, batch, step_bytes)
             by_phone = step(self._email_holders, self.people, "phone_std", Nulls.DISTINCT, batch)
-            if not is_large:
-                by_phone = materialise(by_phone, "changes")
-            fellows = self._fellows.read(0, None if is_large else KeyFilter(by_phone.select("fellow_id")))
-            self.people.write(join_null_safe(fellows.drop(BATCH), by_phone.drop(ROW_NO), ["fellow_id"], "inner"), batch)
+            self.people.write(self._with_details(by_phone, batch, is_large), batch, step_bytes + roster_bytes)
 
     def changes(self, batch: int) -> DataFrame:
         """The inserts, updates and deletes that a batch made to the final roster."""
@@ -81,6 +85,15 @@ class StoredRoster:
             },
         )
 
+    def _with_details(self, changes: DataFrame, batch: int, is_large: bool) -> DataFrame:
+        """The changes with the roster's other columns. After the first batch, only changed fellows are shuffled."""
+        if batch:
+            changes = materialise(changes, "changes")
+        fellows = self._fellows.read(0, None if is_large else KeyFilter(changes.select("fellow_id"))).drop(BATCH)
+        if batch and is_large and can_stay_in_place(fellows):
+            fellows = only_rows(fellows, changes)
+        return join_null_safe(fellows, changes.drop(ROW_NO), ["fellow_id"], "inner")
+
     def _contact_changes(self, batch: int, ids: KeyFilter | None) -> DataFrame:
         responses = self._responses.read(batch, ids).drop(BATCH)
         responses = keep_first(responses, RESPONSE_KEY) if ids else _without_misleading_repeats(responses)

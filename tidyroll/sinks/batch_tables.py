@@ -8,6 +8,7 @@ So that reading need not cost the whole history, batches are also merged into ru
 them into one, and every few of those again. A run is partitioned by the hash of a column that the
 table is searched by, and a batch too large for one partition becomes a run by itself. A search
 thus opens a logarithmic number of folders, and in each only the partitions that its keys fall in.
+A batch that is known to be large is partitioned as it is written, and so is not copied into a run.
 """
 
 from collections.abc import Sequence
@@ -21,15 +22,17 @@ from pyspark.sql.types import StructType
 from tidyroll.functions.names import helper_name, quoted
 from tidyroll.operators.combine import KeyFilter, summarise
 from tidyroll.operators.dedup import keep_latest
-from tidyroll.storage import matching_paths, stored_bytes
+from tidyroll.storage import SCRATCH_CODEC, matching_paths, stored_bytes
 
 BATCH = "_batch"
 DELETED = "_deleted"
 
-_PART = "key_partition"
+_PART, _PARTS = "key_partition", "key_partitions"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # A single batch is cut into at most this many partitions where it lies, without a shuffle.
 _MAX_FILES_PER_TASK = 64
+# However well rows compress, each counts as this many bytes, which bounds the rows that a search must decode.
+_MIN_ROW_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -64,10 +67,15 @@ class BatchTable:
         self._compaction = compaction
         self._schema: StructType | None = None
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store `rows` as the batch with this number."""
-        stamped = rows.selectExpr("*", f"bigint({batch}) AS {BATCH}")
-        stamped.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(self._batch_folder(batch).path)
+    def write(self, rows: DataFrame, batch: int, expected_bytes: int = 0) -> None:
+        """Store `rows` as the batch with this number. If `expected_bytes` is too low, that costs only a copy."""
+        stamped, path = rows.selectExpr("*", f"bigint({batch}) AS {BATCH}"), self._batch_folder(batch).path
+        if (parts := self._parts_for(expected_bytes)) > 1:
+            cut = _partitioned(stamped, self._searched_by[0], parts)
+            _save(cut.withColumn(_PARTS, F.lit(parts)), path, _PARTS, _PART)
+        # Without rows, a partitioned write leaves no file that tells the columns.
+        if parts == 1 or not self._in_batch(batch, f"{_PARTS}=*"):
+            _save(stamped, path)
         self._schema = stamped.schema
         for column in self._searched_by:
             self._compact(column, batch)
@@ -76,6 +84,10 @@ class BatchTable:
         """The rows that one batch wrote."""
         return self._load([self._batch_folder(batch)])
 
+    def batch_bytes(self, batch: int) -> int:
+        """The size of the files that one batch wrote."""
+        return stored_bytes(self.spark, self._batch_folder(batch).path)
+
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
         return max(self._complete_batches(), default=-1) + 1
@@ -101,16 +113,17 @@ class BatchTable:
             span *= self._compaction.every
         first = batch + 1 - span
         sources = [*self._cover(column, first, batch - 1), self._batch_folder(batch)]
-        size = sum(stored_bytes(self.spark, folder.path) for folder in sources)
+        stored = self._load(sources)
+        size = max(sum(stored_bytes(self.spark, folder.path) for folder in sources), stored.count() * _MIN_ROW_BYTES)
         # A batch that is written again replaces the run that its first attempt left.
         earlier = [run.parts for run in self._runs(column) if (run.first, run.last) == (first, batch)]
-        parts = earlier[0] if earlier else 1 << (size // self._compaction.partition_bytes).bit_length()
-        if span > 1 or parts > 1:
-            rows = self._merge(self._load(sources), sources).withColumn(_PART, _partition(column, parts))
-            if span > 1 or parts > _MAX_FILES_PER_TASK:
-                rows = rows.hint("rebalance", _PART)
-            writer = rows.write.mode("overwrite").option(_MARK_COMPLETE, True)
-            writer.parquet(f"{self.path}/by-{column}/run-{first:08d}-{batch:08d}-{parts}", partitionBy=_PART)
+        parts = earlier[0] if earlier else self._parts_for(size)
+        if span > 1 or earlier or parts > max(self._searchable(column, batch).parts, 1):
+            rows = _partitioned(self._merge(stored, sources), column, parts, rebalance=span > 1)
+            _save(rows, f"{self.path}/by-{column}/run-{first:08d}-{batch:08d}-{parts}", _PART)
+
+    def _parts_for(self, size: int) -> int:
+        return 1 << (size // self._compaction.partition_bytes).bit_length()
 
     def _cover(self, column: str, first: int, last: int | None) -> list[_Folder]:
         """The fewest folders that hold the complete batches from `first` to `last`."""
@@ -120,13 +133,14 @@ class BatchTable:
         folders = []
         for batch in batches:
             if not folders or batch > folders[-1].last:
-                folders.append(longest.get(batch) or self._batch_folder(batch))
+                folders.append(longest.get(batch) or self._searchable(column, batch))
         return folders
 
     def _load(self, folders: Sequence[_Folder], touched: Sequence[int] | None = None) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"no complete batch in {self.path}")
-        self._schema = self._schema or self.spark.read.parquet(self._batch_folder(folders[-1].last).path).schema
+        latest = self._batch_folder(folders[-1].last).path
+        self._schema = self._schema or self.spark.read.parquet(latest, recursiveFileLookup=True).schema
         paths = []
         for folder in folders:
             if folder.parts and touched is not None:
@@ -139,6 +153,14 @@ class BatchTable:
     def _batch_folder(self, batch: int) -> _Folder:
         return _Folder(f"{self.path}/batch-{batch:08d}", batch, batch)
 
+    def _searchable(self, column: str, batch: int) -> _Folder:
+        """A batch's own folder, with its partitions if they are by this column."""
+        found = self._in_batch(batch, f"{_PARTS}=*") if column == self._searched_by[0] else []
+        return _Folder(found[0], batch, batch, int(found[0].rpartition("=")[2])) if found else self._batch_folder(batch)
+
+    def _in_batch(self, batch: int, pattern: str) -> list[str]:
+        return matching_paths(self.spark, f"{self._batch_folder(batch).path}/{pattern}")
+
     def _complete_batches(self) -> list[int]:
         return [int(path.rpartition("-")[2]) for path in self._complete("batch-*")]
 
@@ -167,9 +189,9 @@ class KeyedTable(BatchTable):
         super().__init__(spark, path, searched_by or keys[:1], compaction)
         self.keys = keys
 
-    def write(self, rows: DataFrame, batch: int) -> None:
+    def write(self, rows: DataFrame, batch: int, expected_bytes: int = 0) -> None:
         """Apply one row per key. A row whose `_deleted` column is true removes its key."""
-        super().write(_flagged(rows), batch)
+        super().write(_flagged(rows), batch, expected_bytes)
 
     def replace(self, rows: DataFrame, batch: int, among: KeyFilter | None = None) -> None:
         """Make `rows` the content of the part of the table that `among` keeps, storing only the `difference`."""
@@ -200,5 +222,15 @@ def _partition(column: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(quoted(column)), F.lit(parts))
 
 
+def _partitioned(rows: DataFrame, column: str, parts: int, rebalance: bool = False) -> DataFrame:
+    rows = rows.withColumn(_PART, _partition(column, parts))
+    return rows.hint("rebalance", _PART) if rebalance or parts > _MAX_FILES_PER_TASK else rows
+
+
+def _save(rows: DataFrame, path: str, *partitions: str) -> None:
+    writer = rows.write.mode("overwrite").option(_MARK_COMPLETE, True)
+    writer.parquet(path, partitionBy=list(partitions) or None, compression=SCRATCH_CODEC)
+
+
 def _flagged(rows: DataFrame) -> DataFrame:
     return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
