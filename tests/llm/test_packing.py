@@ -244,6 +244,18 @@ def test_a_searching_task_receives_its_texts_in_small_batches(spark, monkeypatch
     assert spark.conf.get(setting) == before
 
 
+def test_the_seeds_terms_are_unpacked_only_by_the_searching_tasks(spark):
+    text = "array_join(transform(sequence(1, 2000), at -> id % 10 || 'word' || at), ' ') AS text"
+    docs = spark.range(2_000, numPartitions=4).selectExpr("id AS row_id", text, "id AS text_hash")
+    neighbours, seeds = search.NeighbourSearch(docs, corpus_statistics(docs), 1 << 22), np.arange(10, 2_000)[::-1]
+    tracemalloc.start()
+    best = neighbours.best(seeds, [set()] * len(seeds), np.arange(10), 1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(seeds) * 2_000
+    assert np.array_equal(best[:, 0], seeds % 10)
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_by_retrieval(frame(spark, []), tokenizer_path()).count() == 0
 
